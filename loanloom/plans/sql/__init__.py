@@ -1,7 +1,7 @@
 """The results of the deterministic jobs, stated independently in DuckDB's SQL.
 
 Each file is named after its job and reads views named after the input tables. `{{name}}` stands
-for another file's query, or for one of the shared building blocks in `parts`.
+for the text of another file, here or among the shared building blocks in `parts`.
 """
 
 import re
@@ -17,4 +17,4 @@ def statement(name: str) -> str:
     """One self-contained query."""
     own = files(__name__) / f"{name}.sql"
     text = (own if own.is_file() else files(__name__) / "parts" / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda include: f"(\n{statement(include[1])})", text)
+    return re.sub(r"\{\{(\w+)\}\}", lambda include: "\n" + statement(include[1]), text)
