@@ -3,9 +3,8 @@
 from loanloom.fields import Rule
 
 # A plain decimal between optional white space. A cast alone would also take '1.0d', 'inf' and hex.
-_PLAIN_DECIMAL = (
-    r"\A[ \t\r\n]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+[ \t\r\n]*+\z"
-)
+_PLAIN_DECIMAL = r"\A[ \t\r\n]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+[ \t\r\n]*+\z"
+_DIGITS = "map('1', 1D, '2', 2D, '3', 3D, '4', 4D, '0', 0D, '5', 5D)"
 
 
 def trimmed(text: str) -> str:
@@ -22,10 +21,7 @@ def finite(value: str) -> str:
 def number(text: str) -> str:
     """The finite plain decimal that `text` spells, or null."""
     # Most cells are one-digit codes, which need no regular expression.
-    return (
-        f"CASE WHEN octet_length({text}) = 1 AND contains('0123456789', {text}) THEN double(int({text}))"
-        f" WHEN {text} RLIKE r'{_PLAIN_DECIMAL}' THEN {finite(text)} END"
-    )
+    return f"coalesce({_DIGITS}[{text}], if({text} RLIKE r'{_PLAIN_DECIMAL}', {finite(text)}, NULL))"
 
 
 def is_allowed(rule: Rule, value: str) -> str:

@@ -11,7 +11,6 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,66 +19,74 @@ from pyspark.sql import DataFrame
 from loanloom.models.classifier import sigmoid
 from loanloom.models.data import TrainingData, block_of
 from loanloom.models.settings import Boosting
-from loanloom.models.trees import Nodes, TreeClassifier, best_splits, layout_of, leaves, sum_of_leaves, to_bins, walk
+from loanloom.models.trees import NEVER, Nodes, TreeClassifier, best_splits, gather, layout_of, leaves, to_bins
 from loanloom.operators.partials import PACKED, pack, reduce_partitions, unpack
 from loanloom.runtime import cached, temporary_copy
 
 MAX_DEPTH = 10
 LEAF_PENALTY = 1.0
-PASSES_PER_CHECKPOINT = 12
-UPDATES_WORTH_A_TASK = 60_000
+MIN_CURVATURE = 1e-3
+PASSES_PER_CHECKPOINT = 16
+ROWS_WORTH_A_TASK = 30_000
 # Gradients are rounded to this unit, so that their sums do not depend on the order of adding.
 _UNIT = 2.0**-20
 
-
-class _Orders(NamedTuple):
-    """What a pass needs of one model: the trees not yet in the stored log-odds, and those still growing."""
-
-    nodes: Nodes
-    depth: int
-    finished_roots: np.ndarray
-    growing_roots: np.ndarray
-    levels: np.ndarray
-
-
-def _histogram(bins: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, orders: _Orders, bin_counts: np.ndarray):
-    """Per open node and bin, the residuals as real part and the curvatures as imaginary part."""
-    chance = sigmoid(log_odds)
-    statistics = np.round((labels - chance + 1j * chance * (1 - chance)) / _UNIT) * _UNIT
-    slots, open_count = [], 0
-    for root, level in zip(orders.growing_roots, orders.levels):
-        slots.append(walk(orders.nodes, bins, root[None], level)[0] - (root + 2**level - 1) + open_count)
-        open_count += 2**level
-    cells, repeated = np.stack(slots) * bin_counts.sum(), np.tile(statistics, len(slots))
-    histogram = np.zeros(open_count * bin_counts.sum(), complex)
-    for column, start in zip(bins.T, bin_counts.cumsum() - bin_counts):
-        np.add.at(histogram[start:], (cells + column.astype(np.intp)).ravel(), repeated)
-    return histogram
-
-
-def _caught_up(batches: Iterator[pa.RecordBatch], orders: dict[int, _Orders]) -> Iterator[tuple]:
+# What a pass needs of one model: the features and cuts of the trees that the stored log-odds lack,
+# oldest first, how many levels each has so far, and the leaf values of the finished ones.
+Orders = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+def _follow(bins: np.ndarray, stored_log_odds: np.ndarray, orders: Orders) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's current log-odds, and the open node that it sits in for each growing tree."""
+    features, cuts, levels, values = orders
+    tree_starts = np.arange(len(levels))[:, None] * features.shape[1]
+    row_starts = np.arange(0, bins.size, bins.shape[1])
+    at = np.ones((len(levels), len(bins)), np.intp)
+    for level in range(levels[0]):
+        moving = at[: (levels > level).sum()]
+        nodes = moving + tree_starts[: len(moving)]
+        moving += moving + (gather(bins, row_starts + gather(features, nodes)) > gather(cuts, nodes))
+    reached, in_level = np.split(at - 2 ** levels[:, None], [len(values)])
+    widths = 2 ** levels[len(values) :, None]
+    added = gather(values, reached + tree_starts[: len(values)]).sum(axis=0)
+    return stored_log_odds + added, in_level + (widths.cumsum(axis=0) - widths)
+
+
+def _histograms(batches: Iterator[pa.RecordBatch], orders: dict[int, Orders], bin_counts: np.ndarray) -> Iterator[dict]:
+    """Per model, open node and bin, the summed residuals and curvatures of a partition."""
+    histograms = {}
+    for bins, labels, stored in unpack(batches):
+        columns = np.ascontiguousarray(bins.T) + (bin_counts.cumsum() - bin_counts)[:, None]
+        for number in stored.keys() & orders.keys():
+            log_odds, slots = _follow(bins, stored[number], orders[number])
+            chance = sigmoid(log_odds)
+            pairs = (np.rint((labels - chance) / _UNIT) + 1j * np.rint(chance * (1 - chance) / _UNIT)) * _UNIT
+            if number not in histograms:
+                levels = orders[number][2][-len(slots) :]
+                histograms[number] = np.zeros((2**levels).sum() * bin_counts.sum(), complex)
+            node_starts, repeated = slots * bin_counts.sum(), np.tile(pairs, len(slots))
+            for column in columns:
+                np.add.at(histograms[number], (node_starts + column).ravel(), repeated)
+    yield histograms
+
+
+def _caught_up(batches: Iterator[pa.RecordBatch], orders: dict[int, Orders]) -> Iterator[pa.RecordBatch]:
     """The stored blocks, with the finished trees added to the log-odds of each unfinished model."""
-    for bins, labels, log_odds in unpack(batches):
-        current = {
-            model: log_odds[model] + sum_of_leaves(order.nodes, bins, order.finished_roots, order.depth)
-            for model, order in orders.items()
-            if model in log_odds
-        }
-        yield bins, labels, current
-
-
-def _histograms(batches: Iterator[pa.RecordBatch], orders: dict[int, _Orders], bin_counts: np.ndarray) -> Iterator[dict]:
-    for bins, labels, log_odds in _caught_up(batches, orders):
-        yield {model: _histogram(bins, labels, own, orders[model], bin_counts) for model, own in log_odds.items()}
+    for bins, labels, stored in unpack(batches):
+        yield pack((bins, labels, {n: _follow(bins, stored[n], orders[n])[0] for n in stored.keys() & orders.keys()}))
 
 
-def _merit(statistics: np.ndarray) -> np.ndarray:
-    residual, curvature = statistics
-    return np.where(curvature > 1e-3, residual**2 / (curvature + LEAF_PENALTY), -np.inf)
+def _merit(sums: np.ndarray) -> np.ndarray:
+    merit = sums.real**2 / (sums.imag + LEAF_PENALTY)
+    merit[sums.imag < MIN_CURVATURE] = -np.inf
+    return merit
 
 
 class _Model:
-    """One growing model. Its trees are complete, and tree t gets its level l in pass t + l."""
+    """One growing model, whose tree t gets its level l in pass t + l.
+
+    The trees are complete: node 1 is the root, and node i has the children 2i and 2i + 1.
+    """
 
     def __init__(self, data: TrainingData, setting: Boosting, held_out: int):
         if not 1 <= setting.max_depth <= MAX_DEPTH or setting.tree_count < 1:
@@ -87,86 +94,81 @@ class _Model:
         good, bad = data.label_counts(held_out)
         self.setting, self.held_out, self.base_log_odds = setting, held_out, math.log(bad / good)
         self.pass_count = setting.tree_count + setting.max_depth - 1
-        self.tree_size = 2 ** (setting.max_depth + 1) - 1
+        shape = setting.tree_count, 2**setting.max_depth
+        self.features, self.cuts = np.zeros(shape, np.int16), np.full(shape, NEVER, np.uint8)
+        self.values = np.zeros(shape)
         self.gains = np.zeros((setting.tree_count, len(data.features)))
-        self.nodes = leaves(setting.tree_count * self.tree_size)
-        inner = np.arange(self.tree_size // 2, dtype=np.int32)
-        self.nodes.left.reshape(-1, self.tree_size)[:, inner] += inner + 1
 
     def _finished(self, pass_no: int) -> int:
         return max(pass_no - self.setting.max_depth + 1, 0)
 
-    def _growing(self, pass_no: int) -> np.ndarray:
-        return np.arange(self._finished(pass_no), min(pass_no + 1, self.setting.tree_count))
+    def _started(self, pass_no: int) -> int:
+        return min(pass_no + 1, self.setting.tree_count)
 
-    def orders(self, pass_no: int, checkpoint_pass: int) -> _Orders:
+    def orders(self, pass_no: int, checkpoint_pass: int) -> Orders:
         """The work of a pass on log-odds that were stored just before `checkpoint_pass`."""
-        first, growing = self._finished(checkpoint_pass), self._growing(pass_no)
-        start, stop = first * self.tree_size, (growing[-1] + 1) * self.tree_size
-        feature, cut, left, value = (array[start:stop] for array in self.nodes)
-        roots = np.arange(0, stop - start, self.tree_size)
-        nodes = Nodes(feature, cut, left - start, value)
-        return _Orders(nodes, self.setting.max_depth, *np.split(roots, [-len(growing)]), pass_no - growing)
+        trees = np.arange(self._finished(checkpoint_pass), self._started(pass_no))
+        levels = np.minimum(pass_no - trees, self.setting.max_depth)
+        return self.features[trees], self.cuts[trees], levels, self.values[trees[0] : self._finished(pass_no)]
 
     def grow(self, pass_no: int, histogram: np.ndarray, bin_counts: np.ndarray) -> None:
         """Split the open nodes. One without a useful split sends all of its rows to the left."""
-        trees = self._growing(pass_no)
-        open_nodes = np.concatenate(
-            [tree * self.tree_size + np.arange(width - 1, 2 * width - 1) for tree, width in zip(trees, 2 ** (pass_no - trees))]
-        )
-        layout = layout_of(np.tile(np.arange(len(bin_counts)), (len(open_nodes), 1)), bin_counts)
-        splits = best_splits(np.stack([histogram.real, histogram.imag]), layout, _merit)
+        growing = np.arange(self._finished(pass_no), self._started(pass_no))
+        widths = 2 ** (pass_no - growing)
+        trees, nodes = growing.repeat(widths), np.concatenate([np.arange(width, 2 * width) for width in widths])
+        layout = layout_of(np.tile(np.arange(len(bin_counts)), (len(nodes), 1)), bin_counts)
+        splits = best_splits(histogram, layout, _merit)
         useful = splits.gain > 0
-        self.nodes.feature[open_nodes[useful]] = splits.feature[useful]
-        self.nodes.cut[open_nodes[useful]] = splits.cut[useful]
-        np.add.at(self.gains, (open_nodes // self.tree_size, splits.feature), splits.gain)
-        for side, (residual, curvature) in enumerate([splits.left + splits.right * ~useful, splits.right * useful]):
-            step = self.setting.learning_rate * residual / (curvature + LEAF_PENALTY)
-            self.nodes.value[self.nodes.left[open_nodes] + side] = step
+        self.features[trees, nodes], self.cuts[trees, nodes] = splits.feature, np.where(useful, splits.cut, NEVER)
+        np.add.at(self.gains, (trees, splits.feature), splits.gain)
+        if 2 * widths[0] == self.values.shape[1]:
+            sums = np.column_stack([splits.left + splits.right * ~useful, splits.right * useful])[: widths[0]].ravel()
+            self.values[growing[0]] = self.setting.learning_rate * sums.real / (sums.imag + LEAF_PENALTY)
 
     def prefix(self, data: TrainingData, tree_count: int) -> TreeClassifier:
         """The classifier of the first `tree_count` trees."""
-        size = tree_count * self.tree_size
+        inner = self.values.shape[1] - 1
+        nodes = leaves(tree_count * (2 * inner + 1))
+        by_tree = Nodes(*(array.reshape(tree_count, -1) for array in nodes))
+        by_tree.feature[:, :inner], by_tree.cut[:, :inner] = self.features[:tree_count, 1:], self.cuts[:tree_count, 1:]
+        by_tree.left[:, :inner] += np.arange(1, inner + 1, dtype=np.int32)
+        by_tree.value[:, inner:] = self.values[:tree_count]
         return TreeClassifier(
             data.features,
             [cuts.tolist() for cuts in data.thresholds],
             self.setting.max_depth,
             self.gains[:tree_count].sum(axis=0).tolist(),
             self.base_log_odds,
-            np.arange(0, size, self.tree_size),
-            Nodes(*(array[:size] for array in self.nodes)),
+            np.arange(tree_count) * (2 * inner + 1),
+            nodes,
         )
 
 
 def _initial_state(data: TrainingData, models: Sequence[_Model]) -> DataFrame:
-    """Blocks of bins, labels and log-odds by model, with each training set in partitions of its own."""
+    """Blocks of bins, labels and log-odds by model. Each fold's training set has partitions of its own."""
     thresholds = data.thresholds
-    bases = {number: (model.held_out, model.base_log_odds) for number, model in enumerate(models)}
-    training_sets = sorted({model.held_out for model in models})
+    bases = {model.held_out: {} for model in models}
+    for number, model in enumerate(models):
+        bases[model.held_out][number] = model.base_log_odds
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block, set_of_row = block_of(batch.drop_columns("held_out")), batch["held_out"].to_numpy()
-            for held_out in np.unique(set_of_row):
-                rows = set_of_row == held_out
-                log_odds = {number: np.full(rows.sum(), base) for number, (fold, base) in bases.items() if fold == held_out}
-                yield pack((to_bins(block.matrix[rows], thresholds), block.labels[rows].astype(np.uint8), log_odds))
+            block, own = block_of(batch.drop_columns("held_out")), bases[batch["held_out"][0].as_py()]
+            log_odds = {number: np.full(len(batch), base) for number, base in own.items()}
+            yield pack((to_bins(block.matrix, thresholds), block.labels.astype(np.uint8), log_odds))
 
-    updates = sum(data.label_counts(model.held_out).sum() * model.setting.max_depth for model in models)
-    most = max(data.rows.sparkSession.sparkContext.defaultParallelism, data.partition_count)
-    copies = data.rows.selectExpr("*", f"explode(array({', '.join(map(str, training_sets))})) AS held_out")
-    arranged = copies.where("fold != held_out").repartitionByRange(
-        min(most, 1 + math.ceil(updates / UPDATES_WORTH_A_TASK)), "held_out", "lot"
-    )
-    return arranged.sortWithinPartitions("held_out").mapInArrow(to_blocks, PACKED)
+    slices = min(math.ceil(data.label_counts(models[0].held_out).sum() / ROWS_WORTH_A_TASK), data.partition_count)
+    copies = data.rows.selectExpr("*", f"posexplode(array({', '.join(map(str, bases))})) AS (set_no, held_out)")
+    placed = copies.where("fold != held_out").selectExpr("*", f"int(set_no * {slices} + pmod(lot, {slices})) AS place")
+    return placed.repartitionById(len(bases) * slices, "place").drop("set_no", "place").mapInArrow(to_blocks, PACKED)
 
 
 def _boost(data: TrainingData, models: Sequence[_Model]) -> None:
     bin_counts = np.array([len(cuts) + 1 for cuts in data.thresholds])
     pass_count = max(model.pass_count for model in models)
 
-    def orders_for(pass_no: int, checkpoint_pass: int) -> dict[int, _Orders]:
-        return {n: model.orders(pass_no, checkpoint_pass) for n, model in enumerate(models) if pass_no < model.pass_count}
+    def orders_for(pass_no: int, checkpoint_pass: int) -> dict[int, Orders]:
+        return {n: m.orders(pass_no, checkpoint_pass) for n, m in enumerate(models) if pass_no < m.pass_count}
 
     upcoming = _initial_state(data, models)
     with ExitStack() as held:
@@ -181,7 +183,7 @@ def _boost(data: TrainingData, models: Sequence[_Model]) -> None:
                 for number, histogram in reduce_partitions(state, summarise, partition_count=partition_count).items():
                     models[number].grow(pass_no, histogram, bin_counts)
             catch_up = partial(_caught_up, orders=orders_for(next_checkpoint, checkpoint_pass))
-            upcoming = state.mapInArrow(lambda batches, catch_up=catch_up: map(pack, catch_up(batches)), PACKED)
+            upcoming = state.mapInArrow(catch_up, PACKED)
 
 
 def fit_boosting(data: TrainingData, fits: Sequence[tuple[Boosting, int]]) -> list[TreeClassifier]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.fields import ID, LABEL
 from loanloom.models.data import Block, TrainingData, blocks_in
-from loanloom.models.forest_growth import Growth, Rules, bootstrap_draws, label_histogram
+from loanloom.models.forest_growth import Growth, Rules, bootstrap_draws, label_histogram, labelled_bins
 from loanloom.models.settings import Forest
 from loanloom.models.trees import NEVER, Nodes, TreeClassifier, to_bins, walk
 from loanloom.operators.columns import aggregate
@@ -63,8 +63,9 @@ class _Plan:
         """One block's label counts for the open nodes of all trunks."""
         slots = self.trunks.slots().take(self.trunk_nodes(bins))
         draws = bootstrap_draws(block.lots, self.trunks.salts) * (block.folds != self.held_out) * (slots >= 0)
-        drawn = np.nonzero(draws)
-        return label_histogram(self.trunks.layout, bins, block.labels, drawn[1], slots[drawn], draws[drawn])
+        cells, drawn = labelled_bins(bins, block.labels), np.nonzero(draws)
+        row_starts = drawn[1] * bins.shape[1]
+        return label_histogram(self.trunks.layout, cells, row_starts, slots[drawn], draws[drawn].astype(float))
 
     def has_branches(self) -> np.ndarray:
         """Per trunk node, whether trees go on growing from it."""

@@ -6,27 +6,37 @@ from typing import NamedTuple
 import numpy as np
 
 from loanloom.models.settings import Forest
-from loanloom.models.trees import Layout, Nodes, best_splits, layout_of, leaves
+from loanloom.models.trees import Layout, Nodes, best_splits, descend, gather, layout_of, leaves
 
-# How often a row is drawn, by 16 random bits: Poisson with mean 1, the limit of sampling n of n rows.
-_DRAW_CHANCES = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(9)]) * 2**16
+# How often a row is drawn, by 12 random bits: Poisson with mean 1, the limit of sampling n of n rows.
+_POISSON = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(9)])
+_DRAWS = np.searchsorted(_POISSON, (np.arange(2**12) + 0.5) / 2**12).astype(np.uint8)
 
 
 def bootstrap_draws(lots: np.ndarray, salts: np.ndarray) -> np.ndarray:
     """How often each tree, identified by a random salt, draws each row."""
     mixed = (lots.astype(np.uint64) ^ salts[:, None]) * np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
-    return np.searchsorted(_DRAW_CHANCES, (mixed >> np.uint64(48)).astype(float))
+    return gather(_DRAWS, (mixed >> np.uint64(52)).view(np.int64))
+
+
+def labelled_bins(bins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Each cell's bin and its row's label as one number, so that one lookup finds both."""
+    return 2 * bins + labels.astype(np.uint8)[:, None]
 
 
 def label_histogram(
-    layout: Layout, bins: np.ndarray, labels: np.ndarray, rows: np.ndarray, slots: np.ndarray, draws: np.ndarray
+    layout: Layout, cells: np.ndarray, row_starts: np.ndarray, slots: np.ndarray, draws: np.ndarray
 ) -> np.ndarray:
-    """Good and bad draws per cell of the layout, for rows that sit in the given open nodes."""
-    cells = layout.starts.take(slots, axis=0)
-    cells += bins.ravel().take((rows * bins.shape[1])[:, None] + layout.candidates.take(slots, axis=0))
-    cells += (labels.take(rows).astype(np.intp) * layout.size)[:, None]
-    return np.bincount(cells.ravel(), draws.repeat(cells.shape[1]), 2 * layout.size).reshape(2, -1)
+    """Good and bad draws per bin of the layout, for rows of `labelled_bins` that sit in open nodes."""
+    histogram = np.zeros(2 * layout.size)
+    for features, starts in zip(layout.candidates.T, layout.starts.T):
+        np.add.at(histogram, gather(2 * starts, slots) + gather(cells, row_starts + gather(features, slots)), draws)
+    return histogram.view(complex)
+
+
+def _size(counts: np.ndarray) -> np.ndarray:
+    return counts.real + counts.imag
 
 
 class Rules(NamedTuple):
@@ -63,47 +73,51 @@ class Growth:
         """Split the open nodes by Gini impurity, and open those children larger than `reopen_above`."""
         splits = best_splits(histogram, self.layout, self._merit)
         self.nodes.value[self.open_nodes] = self._bad_share(splits.left + splits.right)
-        self.size[self.open_nodes] = (splits.left + splits.right).sum(axis=0)
+        self.size[self.open_nodes] = _size(splits.left + splits.right)
         useful = (splits.gain > 0) & (self.size[self.open_nodes] >= self.rules.setting.min_split_rows)
         parents, first_child = self.open_nodes[useful], len(self.tree)
         self.nodes.feature[parents], self.nodes.cut[parents] = splits.feature[useful], splits.cut[useful]
         self.nodes.left[parents] = first_child + 2 * np.arange(len(parents))
         self.gain[parents] = splits.gain[useful]
 
-        counts = np.stack([splits.left[:, useful], splits.right[:, useful]], axis=2).reshape(2, -1)
-        size, depth = counts.sum(axis=0), self.depth[parents].repeat(2) + 1
+        counts = np.column_stack([splits.left[useful], splits.right[useful]]).ravel()
+        size, depth = _size(counts), self.depth[parents].repeat(2) + 1
         children = leaves(len(size), first_child)._replace(value=self._bad_share(counts))
         self.nodes = Nodes(*map(np.concatenate, zip(self.nodes, children)))
         self.tree = np.concatenate([self.tree, self.tree[parents].repeat(2)])
         self.depth, self.size = np.concatenate([self.depth, depth]), np.concatenate([self.size, size])
         self.gain = np.concatenate([self.gain, np.zeros(len(size))])
-        may_split = counts.all(axis=0) & (depth < self.rules.setting.max_depth) & (size > reopen_above)
+        may_split = (counts.real * counts.imag > 0) & (depth < self.rules.setting.max_depth) & (size > reopen_above)
         self._open(first_child + np.flatnonzero(may_split))
 
     def finish(self, bins: np.ndarray, labels: np.ndarray, lots: np.ndarray, fallback: float) -> None:
         """Grow all remaining levels on the given rows. A tree that draws none of them predicts `fallback`."""
-        draws = bootstrap_draws(lots, self.salts)
-        slots, rows = np.nonzero(draws)
-        draws = draws[slots, rows].astype(float)
-        while len(self.open_nodes):
-            at = self.open_nodes.take(slots)
-            self.split(label_histogram(self.layout, bins, labels, rows, slots, draws))
-            goes_right = bins.ravel().take(rows * bins.shape[1] + self.nodes.feature.take(at)) > self.nodes.cut.take(at)
-            slots = self.slots().take(self.nodes.left.take(at) + goes_right)
-            moving = np.flatnonzero(slots >= 0)
-            slots, rows, draws = slots.take(moving), rows.take(moving), draws.take(moving)
+        cells, draws = labelled_bins(bins, labels), bootstrap_draws(lots, self.salts)
+        drawn = np.flatnonzero(draws > 0)
+        slots = drawn // max(len(bins), 1)
+        row_starts, draws = (drawn - slots * len(bins)) * bins.shape[1], gather(draws, drawn).astype(float)
+        while len(parents := self.open_nodes):
+            self.split(label_histogram(self.layout, cells, row_starts, slots, draws))
+            if len(self.open_nodes):
+                just_split = Nodes(*(array[parents] for array in self.nodes))
+                slots = gather(self.slots(), descend(just_split, slots, bins, row_starts))
+                if slots.min() < 0:
+                    moving = np.flatnonzero(slots >= 0)
+                    slots, row_starts, draws = (gather(array, moving) for array in (slots, row_starts, draws))
         self.nodes.value[self.size == 0] = fallback
 
     def _open(self, nodes: np.ndarray) -> None:
         feature_count = len(self.rules.bin_counts)
         tried = max(math.isqrt(feature_count), 1)
         candidates = self.random.random((len(nodes), feature_count), np.float32).argsort(axis=1)[:, :tried]
-        self.open_nodes, self.layout = nodes, layout_of(np.ascontiguousarray(candidates), self.rules.bin_counts)
+        self.open_nodes, self.layout = nodes, layout_of(candidates, self.rules.bin_counts)
 
     def _bad_share(self, counts: np.ndarray) -> np.ndarray:
-        good, bad = counts * self.rules.class_weights[:, None]
-        return bad / np.maximum(good + bad, 1e-300)
+        good_weight, bad_weight = self.rules.class_weights
+        return counts.imag / (counts.real * (good_weight / bad_weight) + counts.imag + 1e-300)
 
     def _merit(self, counts: np.ndarray) -> np.ndarray:
-        merit = self._bad_share(counts) * (counts[1] * self.rules.class_weights[1])
-        return np.where(counts[0] + counts[1] >= self.rules.setting.min_leaf_rows, merit, -np.inf)
+        """Rises, over both sides of a split, in proportion to the fall in weighted Gini impurity."""
+        merit = self._bad_share(counts) * counts.imag
+        merit[_size(counts) < self.rules.setting.min_leaf_rows] = -np.inf
+        return merit

@@ -1,4 +1,9 @@
-"""What forests and boosted trees share: flat node arrays, binning and the choice of splits."""
+"""What forests and boosted trees share: flat node arrays, binning and the choice of splits.
+
+Both choose splits from histograms of two sums per bin: good and bad draws for a forest, residuals
+and curvatures for boosting. Such a pair is held as one complex number, so that one array
+operation serves both sums.
+"""
 
 import base64
 import io
@@ -11,7 +16,7 @@ import numpy as np
 from loanloom.models.classifier import Classifier, sigmoid
 
 NEVER = 255
-_CELLS_AT_ONCE = 100_000
+_CELLS_AT_ONCE = 16_000
 
 
 class Nodes(NamedTuple):
@@ -37,12 +42,23 @@ def to_bins(matrix: np.ndarray, thresholds: Sequence[Sequence[float]]) -> np.nda
     return np.stack([np.searchsorted(cuts, column) for cuts, column in zip(thresholds, matrix.T)], 1).astype(np.uint8)
 
 
+def gather(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """`values.flat[indices]` for indices that are known to be valid, at twice the checked speed."""
+    return values.take(indices, mode="clip")
+
+
+def descend(nodes: Nodes, at: np.ndarray, bins: np.ndarray, row_starts: np.ndarray) -> np.ndarray:
+    """Move rows, given by where they start in `bins`, from the nodes `at` to the next ones."""
+    goes_right = gather(bins, row_starts + gather(nodes.feature, at)) > gather(nodes.cut, at)
+    return (gather(nodes.left, at) + goes_right).astype(np.intp)
+
+
 def walk(nodes: Nodes, bins: np.ndarray, start: np.ndarray, steps: int) -> np.ndarray:
     """The node of each tree and row after `steps` from `start`, given per tree or per tree and row."""
-    at = start if start.ndim == 2 else np.broadcast_to(start[:, None], (len(start), len(bins)))
-    row_starts, flat = np.arange(len(bins)) * bins.shape[1], bins.ravel()
+    at = start if start.ndim == 2 else start.repeat(len(bins)).reshape(len(start), len(bins))
+    row_starts = np.arange(0, bins.size, bins.shape[1])
     for _ in range(steps):
-        at = np.add(nodes.left.take(at), flat.take(row_starts + nodes.feature.take(at)) > nodes.cut.take(at), dtype=np.intp)
+        at = descend(nodes, at, bins, row_starts)
     return at
 
 
@@ -50,7 +66,7 @@ def sum_of_leaves(nodes: Nodes, bins: np.ndarray, roots: np.ndarray, depth: int)
     """Per row, the sum over trees of the value that it reaches within `depth` steps."""
     result, stride = np.zeros(len(bins)), 1 + _CELLS_AT_ONCE // max(len(bins), 1)
     for first in range(0, len(roots), stride):
-        result += nodes.value.take(walk(nodes, bins, roots[first : first + stride], depth)).sum(axis=0)
+        result += gather(nodes.value, walk(nodes, bins, roots[first : first + stride], depth)).sum(axis=0)
     return result
 
 
@@ -69,7 +85,7 @@ def layout_of(candidates: np.ndarray, bin_counts: np.ndarray) -> Layout:
 
 
 class Splits(NamedTuple):
-    """Each open node's best split, with the two summed statistics on either side of it."""
+    """Each open node's best split, with the pair of sums on either side of it."""
 
     feature: np.ndarray
     cut: np.ndarray
@@ -79,15 +95,15 @@ class Splits(NamedTuple):
 
 
 def best_splits(histogram: np.ndarray, layout: Layout, merit: Callable[[np.ndarray], np.ndarray]) -> Splits:
-    """Maximise the summed `merit` of both sides, given two statistics per cell of the layout.
+    """Maximise the summed `merit` of both sides, taking the first candidate and cut on ties.
 
     `merit` is minus infinity for a side that is too small. A node without a useful split has gain 0.
     """
     starts = layout.starts.ravel()
     lengths = np.diff(starts, append=layout.size)
-    running = np.concatenate([np.zeros((2, 1)), histogram.cumsum(axis=1)], axis=1)
-    left = running[:, 1:] - running[:, starts].repeat(lengths, axis=1)
-    right = running[:, starts + lengths].repeat(lengths, axis=1) - running[:, 1:]
+    running = histogram.cumsum()
+    left = running - (running[starts] - histogram[starts]).repeat(lengths)
+    right = running[starts + lengths - 1].repeat(lengths) - running
     merits = merit(left) + merit(right)
 
     node_starts = layout.starts[:, 0]
@@ -95,9 +111,9 @@ def best_splits(histogram: np.ndarray, layout: Layout, merit: Callable[[np.ndarr
     winners = np.flatnonzero(merits == best.repeat(np.diff(node_starts, append=layout.size)))
     cell = winners[np.searchsorted(winners, node_starts)]
     segment = np.searchsorted(starts, cell, side="right") - 1
-    unsplit = merit(left[:, cell] + right[:, cell]).clip(0)
+    unsplit = np.maximum(merit(left[cell] + right[cell]), 0)
     gain = np.where(best > unsplit * (1 + 1e-12), best - unsplit, 0.0)
-    return Splits(layout.candidates.ravel()[segment], cell - starts[segment], gain, left[:, cell], right[:, cell])
+    return Splits(layout.candidates.ravel()[segment], cell - starts[segment], gain, left[cell], right[cell])
 
 
 @dataclass(frozen=True, eq=False)

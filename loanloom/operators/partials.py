@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from loanloom.functions.sql import quoted
+from loanloom.runtime import is_small
 
 PACKED = "packed binary"
 FAN_IN = 32
@@ -62,7 +63,7 @@ def reduce_partitions(
             yield pack(reduce(merge, chain([first], summaries)))
 
     parts = df.mapInArrow(lambda batches: merged(summarise(batches)), PACKED)
-    remaining = df.rdd.getNumPartitions() if partition_count is None else partition_count
+    remaining = partition_count or (1 if is_small(df) else df.rdd.getNumPartitions())
     while remaining > FAN_IN:
         remaining = math.ceil(remaining / FAN_IN)
         parts = parts.repartition(remaining).mapInArrow(lambda batches: merged(unpack(batches)), PACKED)
