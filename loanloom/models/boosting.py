@@ -3,7 +3,7 @@
 Growing trees one after another costs a pass per level. Here consecutive trees overlap instead:
 each pass adds a level to every unfinished tree and starts a new one. The upper splits of a tree
 therefore see the gradients of a few trees ago, while its last splits and its leaf values see
-current ones. All folds and settings of a grid advance in the same passes, and models that differ
+current ones. The folds and learning rates of a grid share their passes, and models that differ
 only in their number of trees are prefixes of one another.
 """
 
@@ -21,12 +21,12 @@ from loanloom.models.data import TrainingData, block_of
 from loanloom.models.settings import Boosting
 from loanloom.models.trees import NEVER, Nodes, TreeClassifier, best_splits, gather, layout_of, leaves, to_bins
 from loanloom.operators.partials import PACKED, pack, reduce_partitions, unpack
-from loanloom.runtime import cached, temporary_copy
+from loanloom.runtime import cached, concurrently, temporary_copy
 
 MAX_DEPTH = 10
 LEAF_PENALTY = 1.0
 MIN_CURVATURE = 1e-3
-PASSES_PER_CHECKPOINT = 16
+PASSES_PER_CHECKPOINT = 13
 ROWS_WORTH_A_TASK = 30_000
 # Gradients are rounded to this unit, so that their sums do not depend on the order of adding.
 _UNIT = 2.0**-20
@@ -190,5 +190,8 @@ def fit_boosting(data: TrainingData, fits: Sequence[tuple[Boosting, int]]) -> li
     """One model per setting and held-out fold."""
     longest = {(s.learning_rate, s.max_depth, fold): s for s, fold in sorted(fits, key=lambda fit: fit[0].tree_count)}
     models = {key: _Model(data, setting, held_out=key[-1]) for key, setting in longest.items()}
-    _boost(data, list(models.values()))
+    # Each depth has passes of its own, so executors work on one while the splits of another are chosen.
+    depths = {setting.max_depth for setting, _ in fits}
+    teams = ([model for model in models.values() if model.setting.max_depth == depth] for depth in depths)
+    concurrently(data.rows.sparkSession, *(partial(_boost, data, team) for team in teams))
     return [models[s.learning_rate, s.max_depth, fold].prefix(data, s.tree_count) for s, fold in fits]

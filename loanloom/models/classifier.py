@@ -19,6 +19,13 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(log_odds, -700)))
 
 
+def standardise(matrix: np.ndarray, means: Sequence[float], deviations: Sequence[float]) -> np.ndarray:
+    """Z-scores, with 0 for missing values and constant features."""
+    scores = (matrix - means) / np.where(np.array(deviations) > 0, deviations, np.inf)
+    scores[np.isnan(scores)] = 0.0
+    return scores
+
+
 def matrix_column(function: Callable[[np.ndarray], np.ndarray], inputs: Sequence[str], outputs: Sequence[str] = ()) -> Column:
     """Apply a function of a feature matrix to Arrow batches of rows.
 

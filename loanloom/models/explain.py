@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.fields import FEATURES, ID, SEED
 from loanloom.functions.sql import array_of, literal, quoted
-from loanloom.models.classifier import matrix_column
+from loanloom.models.classifier import matrix_column, standardise
 from loanloom.models.stored import LeafModel, LinearTerms
 from loanloom.operators.columns import aggregate, present
 from loanloom.operators.partials import as_doubles, reduce_partitions, to_matrix
@@ -115,8 +115,10 @@ def local_surrogates(
     kept = np.vstack([np.ones(len(features), bool), halves, ~halves])
     donors = np.vstack([np.zeros(len(features)), donors, donors])
     closeness = np.exp(-(~kept).sum(axis=1) / (2 * 0.75**2 * len(features)))
-    design = np.insert(kept.astype(float), 0, 1.0, axis=1)
-    ridge = np.diag([0.0, *[1.0] * len(features)])
+    # The replacing values get slopes of their own, which takes most of the noise out of the effects.
+    replacements = ~kept * standardise(donors, donors[1:].mean(axis=0), donors[1:].std(axis=0))
+    design = np.column_stack([np.ones(len(kept)), kept, replacements])
+    ridge = np.diag([0.0, *[1.0] * 2 * len(features)])
     regression = np.linalg.solve(design.T * closeness @ design + ridge, design.T * closeness)
 
     def explain_some(rows: np.ndarray) -> np.ndarray:
@@ -125,7 +127,8 @@ def local_surrogates(
         lines = chances @ regression.T
         unexplained = (chances - lines @ design.T) ** 2 @ closeness
         spread = (chances - np.average(chances, 1, closeness, keepdims=True)) ** 2 @ closeness
-        return np.column_stack([chances[:, 0], lines.sum(axis=1), 1 - unexplained / spread.clip(1e-18), lines])
+        effects = lines[:, : 1 + len(features)]
+        return np.column_stack([chances[:, 0], effects.sum(axis=1), 1 - unexplained / spread.clip(1e-18), effects])
 
     def explain(matrix: np.ndarray) -> np.ndarray:
         stride = 1 + _VARIATIONS_AT_ONCE // len(kept)

@@ -222,7 +222,7 @@ def held_out_forest_scores(data: TrainingData, settings: Sequence[Forest], branc
         for trees, growth in plan.branches(node, records):
             at, depth = np.arange(len(trees)), plan.trunks.depth[node]
             for number, setting in covering[plan.rules.setting].items():
-                if setting.max_depth > plan.trunks.depth[node]:
+                if setting.max_depth >= plan.trunks.depth[node]:
                     steps = min(setting.max_depth, growth.depth.max()) - depth
                     at, depth = walk(growth.nodes, bins, at, steps), depth + steps
                     values = growth.nodes.value.take(at[trees < setting.tree_count])

@@ -9,19 +9,13 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions import arithmetic
 from loanloom.functions.sql import literal, quoted, total
-from loanloom.models.classifier import Classifier, sigmoid
+from loanloom.models.classifier import Classifier, sigmoid, standardise
 from loanloom.models.data import NO_FOLD, TrainingData
 from loanloom.models.newton import Objective, minimise
 from loanloom.models.settings import KernelSvm, LinearSvm, Logistic
 from loanloom.operators.columns import require_columns, with_expressions
 
 
-def standardise(matrix: np.ndarray, means: Sequence[float], deviations: Sequence[float]) -> np.ndarray:
-    """Z-scores, with 0 for missing values and constant features."""
-    scores = (matrix - means) / np.where(np.array(deviations) > 0, deviations, np.inf)
-    return np.where(np.isnan(scores), 0.0, scores)
-
-
 def radial_kernel(rows: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
     """exp(-gamma * squared distance) between each row and each landmark."""
     distances = (rows**2).sum(axis=1)[:, None] - 2 * rows @ landmarks.T + (landmarks**2).sum(axis=1)

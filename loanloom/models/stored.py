@@ -103,12 +103,13 @@ class Interval(NamedTuple):
 
 def _intervals(tests: Sequence, features: Sequence[str]) -> list[Interval] | None:
     """A leaf's tests as one interval per feature, or None if one of them can never hold."""
-    bounds = defaultdict(lambda: [-math.inf, math.inf])
+    bounds = defaultdict(lambda: (-math.inf, math.inf))
     for test in tests:
-        if test is None or None in test or test.field_name not in features or math.isnan(test.threshold):
+        name, threshold, at_most = test or (None, None, None)
+        if name not in features or at_most is None or threshold is None or math.isnan(threshold):
             return None
-        own = bounds[features.index(test.field_name)]
-        own[test.at_most] = (min if test.at_most else max)(own[test.at_most], test.threshold)
+        low, high = bounds[features.index(name)]
+        bounds[features.index(name)] = (low, min(high, threshold)) if at_most else (max(low, threshold), high)
     return [Interval(feature, low, high) for feature, (low, high) in sorted(bounds.items())]
 
 

@@ -19,9 +19,14 @@ def unusable_reports(reports: DataFrame) -> DataFrame:
     return reports.where(f"{_REPORTED_LABEL} IS NULL")
 
 
+def usable_reports(reports: DataFrame) -> DataFrame:
+    """The reports whose raw label is 0 or 1."""
+    return reports.where(f"{_REPORTED_LABEL} IS NOT NULL")
+
+
 def report_facts(reports: DataFrame) -> DataFrame:
     """What each usable report says about its loan, ready for `merge_facts`."""
-    usable = reports.selectExpr(ID, "reported_at", f"{_REPORTED_LABEL} AS label").where("label IS NOT NULL")
+    usable = usable_reports(reports).selectExpr(ID, "reported_at", f"{_REPORTED_LABEL} AS label")
     return usable.selectExpr(
         ID,
         "reported_at AS first_reported_at",

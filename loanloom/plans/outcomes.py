@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.fields import ID, LABEL, RAW_LABEL
-from loanloom.operators.outcomes import loan_facts, merge_facts, unusable_reports, with_current_label
+from loanloom.operators.outcomes import loan_facts, merge_facts, unusable_reports, usable_reports, with_current_label
 from loanloom.operators.skew import join_lookup
 from loanloom.sources.merged import MergedTable
 from loanloom.sources.output import Output
@@ -24,7 +24,8 @@ def merge_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None =
     table.upsert(facts)
     loans = table.read()
 
-    strays = join_lookup(reports, loans.where("is_known IS NULL").select(ID), ID, ["reported_at", RAW_LABEL])
+    unknown_ids = loans.where("is_known IS NULL").select(ID)
+    strays = join_lookup(usable_reports(reports).distinct(), unknown_ids, ID, ["reported_at", RAW_LABEL])
     rejected = unusable_reports(reports).selectExpr("*", "'unusable_label' AS reason").unionByName(
         strays.selectExpr("*", "'unknown_application' AS reason")
     )

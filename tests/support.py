@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -53,6 +54,11 @@ def read_json(path: Path):
     return json.loads(path.read_text(encoding="utf-8"))
 
 
+def read_csv_folder(folder: Path) -> pd.DataFrame:
+    """A CSV table that a job has written, in the order of its files."""
+    return pd.concat(map(pd.read_csv, sorted(folder.glob("part-*.csv"))), ignore_index=True)
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """A small table's rows as plain tuples, sorted with nulls first."""
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
