@@ -1,15 +1,17 @@
 """From raw text to numbers, valid values and labels."""
 
 from loanloom.fields import Rule
+from loanloom.functions.sql import in_own_method
 
 # A plain decimal between optional white space. A cast alone would also take '1.0d', 'inf' and hex.
 _PLAIN_DECIMAL = r"\A[ \t\r\n]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+[ \t\r\n]*+\z"
 _DIGITS = "map('1', 1D, '2', 2D, '3', 3D, '4', 4D, '0', 0D, '5', 5D)"
+_MOST_CODES_TO_LOOK_UP = 12
 
 
 def trimmed(text: str) -> str:
     """The text without surrounding spaces, tabs and line breaks."""
-    return rf"btrim({text}, ' \t\r\n')"
+    return rf"if(octet_length({text}) = 1 AND {text} > ' ', {text}, btrim({text}, ' \t\r\n'))"
 
 
 def finite(value: str) -> str:
@@ -40,9 +42,15 @@ def valid_value(rule: Rule, value: str) -> str:
     return f"CASE WHEN {is_allowed(rule, value)} THEN {typed} END"
 
 
-def bad_label(raw_label: str) -> str:
-    """1 for a bad loan (raw label 0), 0 for a good one (raw label 1), else null."""
-    return f"CASE {raw_label} WHEN 0D THEN 1 WHEN 1D THEN 0 END"
+def valid_value_of_text(rule: Rule, text: str) -> str:
+    """`valid_value` of the text's `number`. A code's usual spellings are simply looked up."""
+    if not rule.whole or rule.high is None or rule.high - rule.low > _MOST_CODES_TO_LOOK_UP:
+        return valid_value(rule, number(text))
+    codes = range(rule.low, rule.high + 1)
+    by_spelling = ", ".join(f"'{code}{ending}', {code}" for ending in ("", ".0") for code in codes)
+    by_number = ", ".join(f"{code}D, {code}" for code in codes)
+    parsed = f"if({text} RLIKE r'{_PLAIN_DECIMAL}', double({text}), NULL)"
+    return in_own_method(f"coalesce(map({by_spelling})[{text}], map({by_number})[{parsed}])")
 
 
 def decimal_text(value: str) -> str:

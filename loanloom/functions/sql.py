@@ -30,6 +30,15 @@ def pick(values: Iterable, position: str) -> str:
     return f"{array_of(map(literal, values))}[{position}]"
 
 
+def in_own_method(expression: str) -> str:
+    """The same value, in a form that Spark compiles into a method of its own.
+
+    Spark does so for any expression that occurs twice. Otherwise twenty parsed fields share one
+    method that is too long for the JVM to turn into machine code.
+    """
+    return f"greatest({expression}, {expression})"
+
+
 def total(terms: Sequence[str], empty: str = "0D") -> str:
     """The sum of `terms`, nested evenly so that long sums stay shallow expressions."""
     if len(terms) <= 1:

@@ -22,7 +22,7 @@ from loanloom.operators.sampling import draw_distinct
 
 MAX_PATH_FEATURES = 8
 VARIATION_COUNT = 256
-_VARIATIONS_AT_ONCE = 32_768
+_VARIATIONS_AT_ONCE = 4096
 
 
 def linear_contributions(valid: DataFrame, model: LinearTerms) -> DataFrame:

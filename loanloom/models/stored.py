@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from loanloom.runtime import collect_bounded
 
 INTERCEPT = "intercept"
 MAX_TERMS = 10_000
-MAX_LEAVES = 200_000
+MAX_LEAVES = 50_000
 
 
 class Term(NamedTuple):
@@ -142,15 +143,35 @@ class LeafModel:
         """Per interval, which rows lie in it. Leaves share most of their conditions."""
         return [(matrix[:, feature] > low) & (matrix[:, feature] <= high) for feature, low, high in self.intervals]
 
+    @cached_property
+    def _lookups(self) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+        """Bit masks for scoring without walking any tree (Lucchese et al. 2015).
+
+        Each feature has its thresholds, and for each gap between them one bit per leaf that a value
+        there allows. Each byte of such bits has the sum of leaf values for each of its 256 states.
+        """
+        leaf_count = 8 * (1 + len(self.values) // 8)
+        per_feature = []
+        for feature in range(len(self.features)):
+            bounds = [bound for interval in self.intervals if interval.feature == feature for bound in interval[1:]]
+            # NaN sorts last and lies in no interval, so missing values get a row of their own.
+            points = np.unique([*bounds, np.inf, np.nan])
+            per_feature.append((points, np.ones((len(points), leaf_count), bool)))
+        for leaf, path in enumerate(self.paths):
+            for feature, low, high in (self.intervals[position] for position in path):
+                points, allows = per_feature[feature]
+                allows[:, leaf] = (points > low) & (points <= high)
+        values = np.pad(self.values, (0, leaf_count - len(self.values)))
+        sums = values.reshape(-1, 8) @ np.unpackbits(np.arange(256, dtype=np.uint8)[None], axis=0)
+        return [(points, np.packbits(allows, axis=1)) for points, allows in per_feature], sums
+
     def log_odds(self, matrix: np.ndarray) -> np.ndarray:
         """The log-odds of a bad loan for each row of a feature matrix."""
-        holds, result = self.conditions(matrix), np.zeros(len(matrix))
-        for path, value in zip(self.paths, self.values):
-            reached = np.ones(len(matrix), bool)
-            for position in path:
-                reached &= holds[position]
-            result[np.flatnonzero(reached)] += value
-        return result
+        masks, sums = self._lookups
+        reached = np.full((len(matrix), len(sums)), 255, np.uint8)
+        for (points, allows), column in zip(masks, matrix.T):
+            reached &= allows.take(np.searchsorted(points, column), axis=0)
+        return sum(by_state.take(states) for by_state, states in zip(sums, np.ascontiguousarray(reached.T)))
 
     def probability(self, matrix: np.ndarray) -> np.ndarray:
         """The chance of a bad loan for each row of a feature matrix."""

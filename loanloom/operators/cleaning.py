@@ -16,13 +16,13 @@ from loanloom.fields import (
     FEATURES,
     LABEL,
     LOWEST_ALLOWED,
-    NOISE,
     RAW_LABEL,
+    RAW_LABEL_RULE,
     REQUIRED_COLUMNS,
     Rule,
 )
-from loanloom.functions.parsing import bad_label, finite, number, trimmed, valid_value
-from loanloom.functions.sql import literal, quoted
+from loanloom.functions.parsing import finite, number, trimmed, valid_value, valid_value_of_text
+from loanloom.functions.sql import in_own_method, literal, quoted
 from loanloom.operators.columns import absent, present, with_expressions
 from loanloom.operators.duplicates import applicant_groups, keep_first_copy, undisputed_rows
 from loanloom.operators.imputation import Imputer
@@ -33,37 +33,39 @@ FENCE_FACTOR = 1.5
 
 
 def trim_text(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Strip white space from text columns and turn empty text into null."""
-    types = dict(df.dtypes)
-    return with_expressions(
-        df, {name: f"nullif({trimmed(quoted(name))}, '')" for name in columns if types.get(name) == "string"}
-    )
+    """Strip white space from text columns and make null the same as empty text."""
+    texts = [name for name in columns if (name, "string") in df.dtypes]
+    return with_expressions(df, {name: in_own_method(f"coalesce({trimmed(quoted(name))}, '')") for name in texts})
 
 
 def parse_numbers(df: DataFrame, columns: Iterable[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Turn text or numeric columns into finite doubles, and anything else in them into null."""
     types = dict(df.dtypes)
-    return with_expressions(
-        df, {name: (number if types[name] == "string" else finite)(quoted(name)) for name in present(df, columns)}
-    )
-
+    parsed = {
+        name: in_own_method(number(quoted(name))) if types[name] == "string" else finite(quoted(name))
+        for name in present(df, columns)
+    }
+    return with_expressions(df, parsed)
 
-def keep_valid(numbers: DataFrame, rules: Sequence[Rule] = FEATURE_RULES) -> DataFrame:
-    """Null the parsed numbers that `rules` forbid, and replace a raw label by `target_bad`."""
-    columns = numbers.columns
-    valid = {rule.name: valid_value(rule, quoted(rule.name)) for rule in rules if rule.name in columns}
-    label = {LABEL: bad_label(RAW_LABEL)} if RAW_LABEL in columns else {}
-    return with_expressions(numbers, valid | label).drop(RAW_LABEL)
 
-
-def derive_label(raw: DataFrame) -> DataFrame:
-    """Replace the raw label, if there is one, by `target_bad` and touch nothing else."""
-    return keep_valid(parse_numbers(raw, [RAW_LABEL]), rules=())
+def clean_values(df: DataFrame, rules: Sequence[Rule] = FEATURE_RULES) -> DataFrame:
+    """Give each text or numeric field its typed, valid value or null, and turn a raw label into `target_bad`."""
+    types = dict(df.dtypes)
+    cleaned = {
+        rule.name: (
+            valid_value_of_text(rule, rule.name) if types[rule.name] == "string" else valid_value(rule, finite(rule.name))
+        )
+        for rule in (*rules, RAW_LABEL_RULE)
+        if rule.name in types
+    }
+    if RAW_LABEL in cleaned:
+        cleaned[LABEL] = f"1 - {cleaned.pop(RAW_LABEL)}"
+    return with_expressions(df, cleaned).drop(RAW_LABEL)
 
 
-def clean_values(raw: DataFrame, keep_noise: bool = False) -> DataFrame:
-    """Give every feature its typed, valid value or null, and derive `target_bad`."""
-    return keep_valid(parse_numbers(raw if keep_noise else raw.drop(NOISE)))
+def derive_label(df: DataFrame) -> DataFrame:
+    """Turn the raw label, if there is one, into `target_bad` and touch nothing else."""
+    return clean_values(df, rules=())
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ class Cleaner(Step):
 
     def transform(self, df: DataFrame) -> DataFrame:
         complete = with_expressions(df, dict.fromkeys(absent(df, FEATURES), "double(NULL)"))
-        return keep_valid(parse_numbers(complete), () if self.keep_forbidden else FEATURE_RULES)
+        return derive_label(parse_numbers(complete, FEATURES)) if self.keep_forbidden else clean_values(complete)
 
 
 def labelled(df: DataFrame) -> DataFrame:

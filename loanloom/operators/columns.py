@@ -63,12 +63,9 @@ def cells(df: DataFrame, expressions: Iterable[str], keep: Sequence[str] = ()) -
     return df.selectExpr(*map(quoted, keep), f"posexplode({values}) AS (position, value)")
 
 
-def value_counts(
-    df: DataFrame, columns: Sequence[str], groups: Sequence[str] = (), keep_nulls: bool = False
-) -> DataFrame:
+def value_counts(df: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """How often each number occurs: `groups`, `feature_name`, `value` and `row_count`."""
-    long = cells(df, map(quoted, columns), groups)
-    long = long if keep_nulls else long.where("value IS NOT NULL")
+    long = cells(df, map(quoted, columns), groups).where("value IS NOT NULL")
     return aggregate(long, [*groups, "position", "value"], row_count="count(*)").selectExpr(
         *map(quoted, groups), f"string({pick(columns, 'position')}) AS feature_name", "value", "row_count"
     )

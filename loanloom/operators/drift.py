@@ -38,8 +38,9 @@ class Thresholds:
 DEFAULT_THRESHOLDS = Thresholds()
 
 
-def _of_features(counts: DataFrame, features: Sequence[str]) -> DataFrame:
-    return counts.where(f"feature_name IN ({', '.join(map(literal, features)) or 'NULL'})")
+def of_features(counts: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The counts of some features' non-null values."""
+    return counts.where(f"value IS NOT NULL AND feature_name IN ({', '.join(map(literal, features)) or 'NULL'})")
 
 
 def _side_by_side(reference: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -136,7 +137,7 @@ def feature_tests(
 ) -> DataFrame:
     """The test that suits each feature: 'ks' for continuous ones and 'chi_square' for codes."""
     results = [
-        test(_of_features(reference, features), _of_features(current, features), groups, thresholds).selectExpr(
+        test(of_features(reference, features), of_features(current, features), groups, thresholds).selectExpr(
             *groups,
             "feature_name",
             f"'{name}' AS test_name",

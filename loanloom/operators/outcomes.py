@@ -7,11 +7,11 @@ cannot matter, and a loan with very many reports is reduced on the map side.
 
 from pyspark.sql import DataFrame
 
-from loanloom.fields import ID, LABEL, RAW_LABEL
-from loanloom.functions.parsing import bad_label, number
+from loanloom.fields import ID, LABEL, RAW_LABEL, RAW_LABEL_RULE
+from loanloom.functions.parsing import valid_value_of_text
 from loanloom.operators.columns import aggregate
 
-_REPORTED_LABEL = bad_label(number(f"string({RAW_LABEL})"))
+_REPORTED_LABEL = f"(1 - {valid_value_of_text(RAW_LABEL_RULE, f'string({RAW_LABEL})')})"
 
 
 def unusable_reports(reports: DataFrame) -> DataFrame:
@@ -61,6 +61,6 @@ def with_current_label(loans: DataFrame) -> DataFrame:
 
 
 def label_applications(applications: DataFrame, reports: DataFrame) -> DataFrame:
-    """The applications that have an outcome, each once, with their current `target_bad`."""
+    """Of distinct applications, those that have an outcome, with their current `target_bad`."""
     labels = with_current_label(merge_facts(report_facts(reports))).select(ID, LABEL)
-    return applications.dropDuplicates([ID]).join(labels, ID)
+    return applications.join(labels, ID)

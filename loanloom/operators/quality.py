@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from loanloom.fields import APPLICATION_RULES, FEATURES, ID, LABEL, REQUIRED_COLUMNS, Rule
+from loanloom.fields import APPLICATION_RULES, FEATURE_RULES, FEATURES, ID, LABEL, REQUIRED_COLUMNS, Rule
 from loanloom.functions.parsing import is_allowed, number, trimmed
 from loanloom.functions.sql import array_of, count_true, literal, pick, quoted
 from loanloom.operators.columns import absent, aggregate, present
@@ -14,30 +14,52 @@ from loanloom.runtime import concurrently, small_table
 CELL_KINDS = ("blank", "not_numeric", "below", "above", "fraction", "valid")
 
 
-def _classified_cells(raw: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Every cell's field `position`, its `value` and, as `kind`, its index in `CELL_KINDS`."""
+def _present_rules(raw: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
+    return [rule for rule in rules if rule.name in raw.columns]
+
+
+def _spellings(raw: DataFrame, rules: Sequence[Rule], groups: Sequence[str] = ()) -> DataFrame:
+    """Per group and `field_name`, each distinct text's `size`, its `number` and its `kind` of `CELL_KINDS`.
+
+    Fields have few spellings, so counting before parsing leaves almost nothing to parse.
+    """
     texts = f"CAST({array_of(f'string({quoted(rule.name)})' for rule in rules)} AS array<string>)"
-    long = raw.selectExpr(f"posexplode({texts}) AS (position, text)").selectExpr("*", f"{number('text')} AS value")
+    long = raw.selectExpr(*groups, f"posexplode({texts}) AS (position, text)")
+    counted = aggregate(long, [*groups, "position", "text"], size="count(*)")
     tests = (
-        f"value IS NULL AND coalesce({trimmed('text')}, '') = ''",
-        "value IS NULL",
-        f"value < {pick((rule.low for rule in rules), 'position')}",
-        f"value > {pick((rule.high for rule in rules), 'position')}",
-        f"value != rint(value) AND {pick((rule.whole for rule in rules), 'position')}",
+        f"coalesce({trimmed('text')}, '') = ''",
+        "number IS NULL",
+        f"number < {pick((rule.low for rule in rules), 'position')}",
+        f"number > {pick((rule.high for rule in rules), 'position')}",
+        f"number != rint(number) AND {pick((rule.whole for rule in rules), 'position')}",
+        "true",
+    )
+    # Mentioning the count keeps the optimizer from moving later filters, and the parsing in them, before it.
+    return counted.selectExpr("*", f"if(size > 0, {number('text')}, NULL) AS number").selectExpr(
+        *groups,
+        f"string({pick((rule.name for rule in rules), 'position')}) AS field_name",
+        "size",
+        "number",
+        f"CASE {' '.join(f'WHEN {test} THEN {kind!r}' for test, kind in zip(tests, CELL_KINDS))} END AS kind",
     )
-    branches = " ".join(f"WHEN {test} THEN {kind}" for kind, test in enumerate(tests))
-    return long.selectExpr("position", "value", f"CASE {branches} ELSE {len(tests)} END AS kind")
+
+
+def valid_value_counts(raw: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """The `value_counts` of a raw table's features after cleaning, with null for all other cells."""
+    cleaned = _spellings(raw, _present_rules(raw, FEATURE_RULES), groups).selectExpr(
+        "*", "field_name AS feature_name", "if(kind = 'valid', number, NULL) AS value"
+    )
+    return aggregate(cleaned, [*groups, "feature_name", "value"], row_count="sum(size)")
 
 
 def field_profile(raw: DataFrame, rules: Sequence[Rule] = APPLICATION_RULES) -> DataFrame:
     """Per field that the table has, how many cells fall into each of `CELL_KINDS`."""
-    rules = [rule for rule in rules if rule.name in raw.columns]
-    counted = aggregate(_classified_cells(raw, rules), ["position", "kind"], size="count(*)")
-    sizes = [[0] * len(CELL_KINDS) for _ in rules]
-    for position, kind, size in counted.collect():
-        sizes[position][kind] = size
+    rules = _present_rules(raw, rules)
+    sizes = {rule.name: dict.fromkeys(CELL_KINDS, 0) for rule in rules}
+    for name, kind, size in aggregate(_spellings(raw, rules), ["field_name", "kind"], size="sum(size)").collect():
+        sizes[name][kind] = size
     schema = "field_name string, row_count bigint, " + ", ".join(f"{kind}_count bigint" for kind in CELL_KINDS)
-    return small_table(raw.sparkSession, [(rule.name, sum(row), *row) for rule, row in zip(rules, sizes)], schema)
+    return small_table(raw.sparkSession, [(name, sum(of.values()), *of.values()) for name, of in sizes.items()], schema)
 
 
 def validation_report(raw: DataFrame, profile: DataFrame) -> dict:
@@ -54,17 +76,9 @@ def validation_report(raw: DataFrame, profile: DataFrame) -> dict:
 
 def forbidden_codes(raw: DataFrame, rules: Sequence[Rule] = APPLICATION_RULES) -> DataFrame:
     """Each number that a coded field holds but does not allow, and how often."""
-    rules = [rule for rule in rules if rule.whole and rule.name in raw.columns]
-    texts = f"CAST({array_of(f'string({quoted(rule.name)})' for rule in rules)} AS array<string>)"
-    # Counting the few distinct spellings first leaves almost nothing to parse.
-    long = raw.selectExpr(f"posexplode({texts}) AS (position, text)").where("text IS NOT NULL")
-    spellings = aggregate(long, ["position", "text"], size="count(*)")
-    numbers = spellings.selectExpr("*", f"{number('text')} AS invalid_value")
-    allowed = f"{array_of(is_allowed(rule, 'invalid_value') for rule in rules)}[position]"
-    named = numbers.where(f"NOT {allowed}").selectExpr(
-        "*", f"string({pick((rule.name for rule in rules), 'position')}) AS field_name"
-    )
-    return aggregate(named, ["field_name", "invalid_value"], row_count="sum(size)")
+    spellings = _spellings(raw, [rule for rule in _present_rules(raw, rules) if rule.whole])
+    forbidden = spellings.where("number IS NOT NULL AND kind != 'valid'").withColumnRenamed("number", "invalid_value")
+    return aggregate(forbidden, ["field_name", "invalid_value"], row_count="sum(size)")
 
 
 def breach_counts(rules: Sequence[Rule]) -> dict[str, str]:

@@ -7,7 +7,7 @@ from loanloom.functions.arithmetic import sigmoid
 from loanloom.functions.decisions import recommendation, risk_level
 from loanloom.functions.documents import opens_with, parse_document
 from loanloom.functions.sql import literal
-from loanloom.operators.cleaning import keep_valid, parse_numbers
+from loanloom.operators.cleaning import clean_values
 
 DECISION_COLUMNS = ("prediction", "probability", "risk_level", "recommendation")
 
@@ -35,7 +35,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     texts = applications.selectExpr(
         "*", *(f"try_variant_get(item, '$.{name}', 'string') AS {name}" for name in REQUEST_FIELDS)
     )
-    valid = keep_valid(parse_numbers(texts, REQUEST_FIELDS), REQUEST_RULES)
+    valid = clean_values(texts, REQUEST_RULES)
     failing = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in REQUEST_FIELDS)
     return valid.selectExpr("*", f"if(is_unreadable, 'body', concat_ws(',', {failing})) AS reasons").selectExpr(
         *carried,

@@ -10,14 +10,15 @@ from loanloom.operators.requests import (
     decide,
     rejected_applications,
 )
-from loanloom.plans.inputs import APPROVAL_MODEL, documents, stored_terms
+from loanloom.plans.inputs import APPROVAL_MODEL, spread_documents, stored_terms
 from loanloom.runtime import cached, concurrently
 from loanloom.sources.output import Output
+from loanloom.sources.tables import load
 
 
 def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that share an id are exact copies, which a hash aggregation removes without a sort."""
-    return check_requests(documents(spark, data_dir, "score_requests", "request_id").distinct())
+    return check_requests(spread_documents(load(spark, data_dir, "score_requests").distinct(), "request_id"))
 
 
 def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

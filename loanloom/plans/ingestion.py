@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.fields import AMOUNT, FEATURES, ID, LABEL, NOISE
 from loanloom.functions.sql import array_of, literal
-from loanloom.operators.cleaning import clean_values
 from loanloom.operators.columns import aggregate, with_expressions
-from loanloom.plans.inputs import LABELLED_FEATURES, documents, labelled_history, raw_columns
-from loanloom.runtime import cached, collect_bounded, concurrently, small_table
+from loanloom.plans.inputs import LABELLED_FEATURES, history, labelled_history, spread_documents
+from loanloom.runtime import collect_bounded, concurrently, small_table
 from loanloom.sources.formats import FORMATS, check_format
 from loanloom.sources.output import Output
 from loanloom.sources.snapshots import SnapshotStore
@@ -34,7 +33,7 @@ def ingest_application_files(spark: SparkSession, data_dir: str, output_dir: str
 
     Files that an earlier run has loaded are skipped, and malformed lines go to a quarantine table.
     """
-    return _ingest(documents(spark, data_dir, "upload_files", "file_id"), output_dir)
+    return _ingest(spread_documents(load(spark, data_dir, "upload_files"), "file_id"), output_dir)
 
 
 def ingest_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,9 +52,9 @@ def convert_table_formats(
     """Store the typed applications in each format, and return some columns of every copy as read back."""
     formats = [check_format(name) for name in formats]
     output = Output.of_job(spark, output_dir, "formats")
-    raw = raw_columns(spark, data_dir, "applications", ["submitted_at", *LABELLED_FEATURES, NOISE])
-    with cached(with_expressions(clean_values(raw, keep_noise=True), {NOISE: f"nullif({NOISE}, '')"})) as table:
-        copies = concurrently(spark, *(partial(output.table, name, table, name) for name in formats))
+    valid = history(spark, data_dir, ["submitted_at", *LABELLED_FEATURES, NOISE])
+    table = with_expressions(valid, {NOISE: f"nullif({NOISE}, '')"})
+    copies = concurrently(spark, *(partial(output.table, name, table, name) for name in formats))
     shown = (
         copy.selectExpr(f"'{name}' AS format_name", ID, "submitted_at", AMOUNT, "verw", LABEL, NOISE)
         for name, copy in zip(formats, copies)

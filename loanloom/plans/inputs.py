@@ -21,15 +21,24 @@ APPROVAL_MODEL = "api_model"
 _DOCUMENT_BYTES_WORTH_A_TASK = 64 << 10
 
 
-def raw_columns(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str]) -> DataFrame:
-    """The id of a table of applications, and those of `columns` that it has."""
-    raw = require_columns(load(spark, data_dir, table), ID)
-    return spread(raw.selectExpr(ID, *present(raw, columns)), ID)
+def _id_and(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return require_columns(raw, ID).selectExpr(ID, *present(raw, columns))
+
+
+def raw_history(spark: SparkSession, data_dir: str, columns: Sequence[str] = LABELLED_FEATURES) -> DataFrame:
+    """The id of each past application, and those of `columns` that the table has."""
+    return _id_and(load(spark, data_dir, "applications"), columns)
+
+
+def raw_feed(spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATURES) -> DataFrame:
+    """The same for each new application, once however often it was delivered."""
+    return _id_and(load(spark, data_dir, "new_applications"), columns).distinct()
 
 
 def history(spark: SparkSession, data_dir: str, columns: Sequence[str] = LABELLED_FEATURES) -> DataFrame:
     """The valid values of past applications, with `target_bad` in place of the raw label."""
-    return clean_values(raw_columns(spark, data_dir, "applications", columns))
+    raw = raw_history(spark, data_dir, columns)
+    return clean_values(spread(raw, ID) if len(columns) >= len(FEATURES) else raw)
 
 
 def labelled_history(spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATURES) -> DataFrame:
@@ -37,14 +46,9 @@ def labelled_history(spark: SparkSession, data_dir: str, columns: Sequence[str]
     return labelled(require_columns(history(spark, data_dir, [*columns, RAW_LABEL, LABEL]), LABEL))
 
 
-def deliveries(spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATURES) -> DataFrame:
-    """The valid values of new applications, as often as each was delivered."""
-    return clean_values(raw_columns(spark, data_dir, "new_applications", columns))
-
-
 def feed(spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATURES) -> DataFrame:
     """The valid values of new applications, each once."""
-    return deliveries(spark, data_dir, columns).dropDuplicates([ID])
+    return clean_values(raw_feed(spark, data_dir, columns))
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,14 +57,14 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(clean_strictly(valid))
 
 
-def documents(spark: SparkSession, data_dir: str, table: str, key: str) -> DataFrame:
-    """A table of CSV or JSON texts, which take long to parse for their compressed size."""
-    return spread(load(spark, data_dir, table), key, _DOCUMENT_BYTES_WORTH_A_TASK)
+def spread_documents(table: DataFrame, key: str) -> DataFrame:
+    """`spread` for CSV or JSON texts, which take long to parse for their compressed size."""
+    return spread(table, key, _DOCUMENT_BYTES_WORTH_A_TASK)
 
 
 def parsed_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result documents of training runs, parsed."""
-    return parse_summaries(documents(spark, data_dir, "run_summaries", "summary_id"))
+    return parse_summaries(spread_documents(load(spark, data_dir, "run_summaries"), "summary_id"))
 
 
 def stored_terms(spark: SparkSession, data_dir: str, model_name: str) -> LinearTerms:

@@ -9,7 +9,7 @@ from loanloom.fields import CODES, CONTINUOUS, FEATURES, ID, LABEL
 from loanloom.functions.arithmetic import sigmoid, week_start
 from loanloom.functions.sql import literal
 from loanloom.models.stored import LinearTerms
-from loanloom.operators.columns import present, value_counts
+from loanloom.operators.columns import aggregate, present
 from loanloom.operators.drift import (
     DEFAULT_THRESHOLDS,
     Thresholds,
@@ -18,37 +18,36 @@ from loanloom.operators.drift import (
     feature_tests,
     ks_tests,
     metric_changes,
+    of_features,
 )
 from loanloom.operators.drift_profile import ReferenceProfile
 from loanloom.operators.metrics import classification_metrics, metrics_as_rows
 from loanloom.operators.outcomes import label_applications
 from loanloom.operators.profiling import histograms
+from loanloom.operators.quality import valid_value_counts
 from loanloom.operators.steps import load_step
-from loanloom.plans.inputs import deliveries, feed, history, labelled_history
+from loanloom.plans.inputs import feed, history, labelled_history, raw_feed, raw_history
 from loanloom.runtime import concurrently, materialize
 from loanloom.sources.formats import replace_partitions
 from loanloom.sources.output import Output
 from loanloom.sources.tables import load
 
-_EVERY_ROW = "every_row"
 
-
-def stored_counts(sides: Sequence[DataFrame], groups: Sequence[str] = ()) -> list[DataFrame]:
-    """Each side's `value_counts` by those of `groups` that it has, from one scan that also counts its rows."""
-    counts = [
-        value_counts(side.selectExpr("*", f"1 AS {_EVERY_ROW}"), [*present(side, FEATURES), _EVERY_ROW], present(side, groups))
-        for side in sides
-    ]
-    return concurrently(sides[0].sparkSession, *(partial(materialize, side) for side in counts))
+def _stored_counts(reference: DataFrame, current: DataFrame, groups: Sequence[str] = ()) -> list[DataFrame]:
+    """The valid values of both raw sides, counted by those of `groups` that the side has."""
+    counts = (valid_value_counts(side, present(side, groups)) for side in (reference, current))
+    return concurrently(reference.sparkSession, *(partial(materialize, side) for side in counts))
 
 
 def _row_counts(counts: DataFrame, group: str, name: str) -> DataFrame:
-    return counts.where(f"feature_name = '{_EVERY_ROW}'").selectExpr(group, f"row_count AS {name}")
+    """The rows of each group, which every feature's counts add up to."""
+    per_feature = aggregate(counts, [group, "feature_name"], size="sum(row_count)")
+    return aggregate(per_feature, [group], **{name: "max(size)"})
 
 
 def _both_sides(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> list[DataFrame]:
-    sides = stored_counts([history(spark, data_dir, columns), feed(spark, data_dir, columns)])
-    return [side.where(f"feature_name != '{_EVERY_ROW}'") for side in sides]
+    sides = _stored_counts(raw_history(spark, data_dir, columns), raw_feed(spark, data_dir, columns))
+    return [of_features(side, columns) for side in sides]
 
 
 def drift_ks_tests(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -75,13 +74,13 @@ def weekly_drift_monitor(
     a rerun replaces only the weeks that it covers.
     """
     output = Output.of_job(spark, output_dir, "weekly_drift")
-    dated = deliveries(spark, data_dir, ["submitted_at", *FEATURES]).where("submitted_at IS NOT NULL")
+    dated = raw_feed(spark, data_dir, ["submitted_at", *FEATURES]).where("submitted_at IS NOT NULL")
     if first_week:
         dated = dated.where(f"submitted_at >= {week_start(literal(str(first_week)))}")
     if last_week:
         dated = dated.where(f"submitted_at < {week_start(literal(str(last_week)))} + 7")
-    weeks = dated.distinct().selectExpr("*", f"{week_start('submitted_at')} AS week_start")
-    reference, current = stored_counts([history(spark, data_dir, FEATURES), weeks], ["week_start"])
+    weeks = dated.selectExpr("*", f"{week_start('submitted_at')} AS week_start")
+    reference, current = _stored_counts(raw_history(spark, data_dir, FEATURES), weeks, ["week_start"])
     tests = materialize(feature_tests(reference, current, ["week_start"], thresholds))
     verdicts = drift_verdicts(_row_counts(current, "week_start", "row_count"), tests, ["week_start"], thresholds)
     concurrently(
@@ -94,8 +93,8 @@ def weekly_drift_monitor(
 
 def drift_by_branch(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Locate drift by comparing each branch's new applications with that branch's own history."""
-    sides = [read(spark, data_dir, ["branch_id", *FEATURES]).where("branch_id IS NOT NULL") for read in (history, feed)]
-    reference, current = stored_counts(sides, ["branch_id"])
+    sides = (read(spark, data_dir, ["branch_id", *FEATURES]) for read in (raw_history, raw_feed))
+    reference, current = _stored_counts(*(side.where("branch_id IS NOT NULL") for side in sides), ["branch_id"])
     branches = _row_counts(reference, "branch_id", "reference_rows").join(
         _row_counts(current, "branch_id", "current_rows"), "branch_id"
     )
@@ -105,9 +104,8 @@ def drift_by_branch(spark: SparkSession, data_dir: str, thresholds: Thresholds =
 
 def drift_densities(spark: SparkSession, data_dir: str, bin_count: int = 30) -> DataFrame:
     """Compute the density histograms that show how the continuous features have moved."""
-    reference = history(spark, data_dir, CONTINUOUS).selectExpr("*", "'reference' AS side_name")
-    current = feed(spark, data_dir, CONTINUOUS).selectExpr("*", "'current' AS side_name")
-    counts = materialize(value_counts(reference.unionByName(current), CONTINUOUS, ["side_name"]))
+    reference, current = _both_sides(spark, data_dir, CONTINUOUS)
+    counts = reference.selectExpr("*", "'reference' AS side_name").union(current.selectExpr("*", "'current'"))
     return histograms(counts, ["side_name"], bin_count).drop("bin_high")
 
 
@@ -141,7 +139,7 @@ def performance_alerts(
         return valid.selectExpr(*kept, *scores)
 
     past = with_log_odds(labelled_history(spark, data_dir), LABEL)
-    dated = deliveries(spark, data_dir, ["submitted_at", *FEATURES]).where("submitted_at IS NOT NULL")
+    dated = feed(spark, data_dir, ["submitted_at", *FEATURES]).where("submitted_at IS NOT NULL")
     recent = with_log_odds(dated, ID, f"{week_start('submitted_at')} AS week_start")
     # The history joins the weeks as one more group, the one without a date.
     cases = label_applications(recent, load(spark, data_dir, "loan_outcomes")).unionByName(past, True)

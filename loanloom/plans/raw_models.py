@@ -14,7 +14,7 @@ from loanloom.operators.outcomes import label_applications
 from loanloom.operators.profiling import label_balance
 from loanloom.operators.sampling import TEST_SHARE, assign_split
 from loanloom.operators.selection import Ranking
-from loanloom.plans.inputs import LIVE_MODEL, deliveries, labelled_history, stored_terms
+from loanloom.plans.inputs import LIVE_MODEL, feed, labelled_history, stored_terms
 from loanloom.plans.monitoring import weekly_drift_monitor
 from loanloom.plans.scoring import score_with_saved_model
 from loanloom.plans.training import held_out_side, metrics_by, train_side
@@ -85,7 +85,7 @@ def retrain_on_drift(
         return not weekly_drift_monitor(spark, data_dir, output.path("monitoring")).where("severity = 'high'").isEmpty()
 
     def split_recent_loans() -> tuple[DataFrame, bool]:
-        loans = label_applications(deliveries(spark, data_dir), load(spark, data_dir, "loan_outcomes"))
+        loans = label_applications(feed(spark, data_dir), load(spark, data_dir, "loan_outcomes"))
         scored = stored_terms(spark, data_dir, model_name).score(loans)
         recent = materialize(scored.selectExpr(*loans.columns, "prob_class_1 AS old_prob"))
         usable_labels = label_balance(recent).where(f"row_count >= {MIN_ROWS_PER_LABEL}").collect()

@@ -13,7 +13,7 @@ from loanloom.operators.columns import present
 from loanloom.operators.imputation import Imputer
 from loanloom.operators.metrics import summarise_predictions, with_prediction
 from loanloom.operators.steps import load_step
-from loanloom.plans.inputs import LIVE_MODEL, raw_columns, stored_terms
+from loanloom.plans.inputs import LIVE_MODEL, raw_feed, stored_terms
 from loanloom.runtime import materialize, spread
 from loanloom.sources.formats import check_format
 from loanloom.sources.output import Output
@@ -32,7 +32,7 @@ def fill_from_batch(valid: DataFrame) -> DataFrame:
 
 def _with_input_kept(raw: DataFrame) -> DataFrame:
     """Each application once, with a copy of its raw columns that cleaning leaves alone."""
-    return spread(raw, ID).distinct().selectExpr("*", "struct(*) AS input")
+    return raw.distinct().selectExpr("*", "struct(*) AS input")
 
 
 def _write_predictions(scored: DataFrame, output: Output, output_format: str, **notes) -> DataFrame:
@@ -80,8 +80,7 @@ def score_with_saved_model(
 
 
 def _stored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = raw_columns(spark, data_dir, "new_applications", FEATURES)
-    return materialize(Cleaner().transform(raw).dropDuplicates([ID]))
+    return materialize(Cleaner().transform(raw_feed(spark, data_dir)))
 
 
 def _trees_and_filled_feed(spark: SparkSession, data_dir: str) -> tuple[LeafModel, DataFrame]:

@@ -13,7 +13,7 @@ ranked AS (
         rank() OVER (PARTITION BY subject ORDER BY prob_class_1)
             + (count(*) OVER (PARTITION BY subject, prob_class_1) - 1) / 2 AS mid_rank,
         avg(target_bad) OVER (PARTITION BY subject ORDER BY prob_class_1 DESC) AS precision_here
-    FROM judged WHERE prob_class_1 BETWEEN 0 AND 1
+    FROM judged WHERE isfinite(prob_class_1) AND prob_class_1 BETWEEN 0 AND 1
 ),
 by_score AS (
     SELECT subject,

@@ -7,7 +7,7 @@ WITH scored_cells AS (
 ),
 cases AS (
     SELECT {'model_name': model_name, 'week_start': row_key.week_start} AS subject, row_key.label AS target_bad,
-        (z > 0)::INTEGER AS prediction, 1 / (1 + exp(-round(z, 12))) AS prob_class_1
+        (z > 0)::INTEGER AS prediction, 1 / (1 + exp(-z)) AS prob_class_1
     FROM ({{linear_log_odds}}) WHERE model_name IN ('best_model', 'previous_model')
 ),
 quality AS (

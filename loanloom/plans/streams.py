@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.fields import FEATURES, ID
 from loanloom.functions.arithmetic import week_start
 from loanloom.operators.cleaning import clean_values, parse_numbers
-from loanloom.operators.columns import present, value_counts
 from loanloom.operators.drift import DEFAULT_THRESHOLDS, Thresholds
 from loanloom.operators.outcomes import loan_facts
-from loanloom.plans.inputs import APPROVAL_MODEL, LIVE_MODEL, history, stored_terms
+from loanloom.operators.quality import valid_value_counts
+from loanloom.plans.inputs import APPROVAL_MODEL, LIVE_MODEL, raw_history, stored_terms
 from loanloom.sources.formats import read_table
 from loanloom.sources.output import Output
 from loanloom.sources.storage import exists
@@ -16,7 +16,7 @@ from loanloom.sources.tables import load_stream
 from loanloom.streaming.applications import EVENT_DATE, DriftSink, ScoreSink, daily_quality_table, quality_counts
 from loanloom.streaming.decisions import DecisionSink
 from loanloom.streaming.outcomes import AccuracySink, LabelSink
-from loanloom.streaming.runner import CATCH_UP, Pace, run_stream
+from loanloom.streaming.runner import CATCH_UP, Pace, once_each, run_stream
 
 
 def _scored_feed(spark: SparkSession, data_dir: str, model_name: str, pace: Pace) -> DataFrame:
@@ -35,7 +35,7 @@ def stream_decide_requests(
     output = Output.of_job(spark, output_dir, "live_decisions")
     sink = DecisionSink(output, lambda: stored_terms(spark, data_dir, model_name))
     requests = load_stream(spark, data_dir, "score_requests", pace.files_per_batch)
-    run_stream(requests.dropDuplicates(["request_id"]), sink, output, pace)
+    run_stream(once_each(requests, "request_id"), sink, output, pace)
     return sink.answers()
 
 
@@ -52,7 +52,7 @@ def stream_score_applications(
     scores = _scored_feed(spark, data_dir, model_name, pace).selectExpr(
         ID, EVENT_DATE, "branch_id", "prediction", "prob_class_1"
     )
-    run_stream(scores.dropDuplicates([ID]), sink, output, pace)
+    run_stream(once_each(scores, ID), sink, output, pace)
     return sink.summary()
 
 
@@ -63,7 +63,7 @@ def stream_validate_daily(
     output = Output.of_job(spark, output_dir, "live_quality")
     table = daily_quality_table(output)
     counts = quality_counts(parse_numbers(load_stream(spark, data_dir, "new_applications", pace.files_per_batch)))
-    run_stream(counts.dropDuplicates([ID]), table.upsert, output, pace)
+    run_stream(once_each(counts, ID), table.upsert, output, pace)
     return table.read()
 
 
@@ -79,12 +79,11 @@ def stream_drift_alerts(
     if exists(spark, output.path("reference_counts.parquet/_SUCCESS")):
         reference = read_table(spark, output.path("reference_counts.parquet"))
     else:
-        past = history(spark, data_dir, FEATURES)
-        reference = output.table("reference_counts.parquet", value_counts(past, present(past, FEATURES)))
+        reference = output.table("reference_counts.parquet", valid_value_counts(raw_history(spark, data_dir)))
     sink = DriftSink(output, reference, thresholds)
     dated = load_stream(spark, data_dir, "new_applications", pace.files_per_batch).where("submitted_at IS NOT NULL")
-    once = dated.selectExpr(ID, "date(submitted_at) AS event_date", *FEATURES).dropDuplicates([ID])
-    run_stream(clean_values(once), sink, output, pace)
+    by_day = dated.selectExpr(ID, "date(submitted_at) AS event_date", *FEATURES)
+    run_stream(once_each(by_day, ID), sink, output, pace)
     return sink.results()
 
 

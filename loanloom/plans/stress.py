@@ -10,7 +10,7 @@ from loanloom.fields import CONTINUOUS, FEATURES, ID, LABEL, SEED
 from loanloom.functions.sql import literal
 from loanloom.models.stored import LeafModel
 from loanloom.operators.cleaning import Cleaner, labelled
-from loanloom.operators.columns import require_columns
+from loanloom.operators.columns import require_columns, value_counts
 from loanloom.operators.drift import DEFAULT_THRESHOLDS, Thresholds, drift_verdicts, feature_tests, metric_changes
 from loanloom.operators.metrics import classification_metrics, metrics_as_rows
 from loanloom.operators.perturbation import (
@@ -27,7 +27,6 @@ from loanloom.operators.perturbation import (
 from loanloom.operators.sampling import assign_split, resample
 from loanloom.operators.scaling import moments
 from loanloom.plans.inputs import history, training_rows
-from loanloom.plans.monitoring import stored_counts
 from loanloom.plans.scoring import fill_from_batch
 from loanloom.runtime import concurrently, materialize, small_table
 from loanloom.sources.formats import read_first_existing, read_table
@@ -96,7 +95,9 @@ def _scenario_results(sets: dict[str, DataFrame], thresholds: Thresholds) -> lis
     altered = reduce(DataFrame.union, (sets[name] for name in names))
 
     def test_features() -> tuple[list, list]:
-        tests = feature_tests(*stored_counts([sets[_REFERENCE].drop("scenario"), altered], ["scenario"]), ["scenario"], thresholds)
+        counts = value_counts(sets[_REFERENCE], FEATURES), value_counts(altered, FEATURES, ["scenario"])
+        stored = concurrently(spark, *(partial(materialize, side) for side in counts))
+        tests = feature_tests(*stored, ["scenario"], thresholds)
         rows = tests.collect()
         subjects = small_table(spark, [(name,) for name in names], "scenario string")
         return rows, drift_verdicts(subjects, small_table(spark, rows, tests.schema), ["scenario"], thresholds).collect()

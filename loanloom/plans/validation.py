@@ -14,7 +14,7 @@ from loanloom.operators.quality import (
     quality_by_group,
     validation_report,
 )
-from loanloom.plans.inputs import LABELLED_FEATURES, history, raw_columns
+from loanloom.plans.inputs import LABELLED_FEATURES, history, raw_history
 from loanloom.sources.output import Output
 from loanloom.sources.tables import load
 
@@ -36,7 +36,7 @@ def validate_applications(spark: SparkSession, data_dir: str, output_dir: str |
 
 def invalid_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the forbidden numbers that occur in each coded field, and how often."""
-    return forbidden_codes(raw_columns(spark, data_dir, "applications", LABELLED_FEATURES))
+    return forbidden_codes(raw_history(spark, data_dir))
 
 
 def most_missing_fields(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

@@ -76,26 +76,29 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The size estimate that Spark itself consults before a broadcast; huge where unknown."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def input_bytes(df: DataFrame) -> int:
+    """The size of all that `df` reads, by the statistics that Spark consults before a broadcast.
+
+    Spark reports a huge size for an input that it knows nothing about.
+    """
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether all of `df` is less than one task's worth of data, so that skew cannot matter."""
-    return estimated_bytes(df) < int(df.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
+    """Whether `df` comes from less than one task's worth of data, so that skew cannot matter."""
+    return input_bytes(df) < int(df.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
 
 
 def spread(df: DataFrame, key: str, bytes_per_task: int = _BYTES_WORTH_A_TASK) -> DataFrame:
-    """Let idle cores share the work on an input too small for Spark to split by itself.
+    """Let idle cores share the work on an input too small for Spark to split, by a unique `key`.
 
     Larger inputs are returned as they are, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(df)
-    tasks = min(cores, size // bytes_per_task)
+    size = input_bytes(df)
+    tasks = min(df.sparkSession.sparkContext.defaultParallelism, size // bytes_per_task)
     splits = size // _SMALLEST_FILE_SPLIT + 1
-    return df.repartition(tasks, key) if tasks > 2 * splits else df
+    return df.repartition(tasks, key) if size < 3 * _SMALLEST_FILE_SPLIT and tasks > 2 * splits else df
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -36,7 +36,7 @@ def _split_fields(line: str) -> str:
 
 
 def _headers_and_lines(files: DataFrame) -> DataFrame:
-    text = r"if(startswith(csv_text, '﻿'), substr(csv_text, 2), coalesce(csv_text, ''))"
+    text = r"if(startswith(csv_text, '\ufeff'), substr(csv_text, 2), coalesce(csv_text, ''))"
     lines = files.selectExpr("file_id", rf"array_remove(split({text}, r'\r?\n'), '') AS lines")
     # A quote that a header leaves open runs to the end of that line.
     closed = _split_fields("""concat(lines[0], '"')""")

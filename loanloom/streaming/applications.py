@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from loanloom.fields import FEATURE_RULES, FEATURES, ID
-from loanloom.operators.columns import aggregate, value_counts, with_expressions
+from loanloom.fields import FEATURE_RULES, ID
+from loanloom.operators.columns import aggregate, with_expressions
 from loanloom.operators.drift import Thresholds, feature_tests
-from loanloom.operators.quality import breach_counts
+from loanloom.operators.quality import breach_counts, valid_value_counts
 from loanloom.runtime import collect_bounded, concurrently, temporary_copy
 from loanloom.sources.merged import MergedTable, replacing_table, summing_table
 from loanloom.sources.output import Output
@@ -93,11 +93,11 @@ class DriftSink:
         )
         self.tests = replacing_table(output.spark, output.path("daily_tests"), results, ["event_date", "feature_name"])
 
-    def __call__(self, valid: DataFrame, batch_no: int) -> None:
-        days = collect_bounded(valid.select("event_date").distinct(), MAX_DAYS_PER_BATCH, "days in a batch")
+    def __call__(self, raw: DataFrame, batch_no: int) -> None:
+        days = collect_bounded(raw.select("event_date").distinct(), MAX_DAYS_PER_BATCH, "days in a batch")
         if not days:
             return
-        self.counts.upsert(value_counts(valid, FEATURES, ["event_date"]), batch_no)
+        self.counts.upsert(valid_value_counts(raw, ["event_date"]), batch_no)
         touched = self.counts.read().where(f"event_date IN ({', '.join(f'DATE {str(day)!r}' for (day,) in days)})")
         with temporary_copy(touched) as current:
             tests = feature_tests(self.reference, current, ["event_date"], self.thresholds)

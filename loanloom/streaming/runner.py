@@ -1,8 +1,10 @@
-"""Running a stream into a sink."""
+"""Deduplicating a stream and running it into a sink."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from loanloom.runtime import cached
@@ -20,6 +22,17 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def once_each(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each key, however long ago that arrived."""
+
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    # Stateful deduplication has no map side, so without this a flood of copies would reach one task.
+    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates([key])
+
+
 def run_stream(stream: DataFrame, sink: Callable[[DataFrame, int], None], output: Output, pace: Pace) -> None:
     """Pass each micro-batch and its number to `sink`, resuming from the checkpoint in `output`."""
 

@@ -53,7 +53,7 @@ _BODIES = [
 ]
 
 _UPLOADS = [
-    '﻿\r\n"hoehe",Verw,kredit,hoehe, moral\r\n 500\t,1,null,600\r\n\r\n"7,""0"""\n1,2,3,4,5,6\n"open,1\n \n,,"",\n',
+    '\ufeff\r\n"hoehe",Verw,kredit,hoehe, moral\r\n 500\t,1,null,600\r\n\r\n"7,""0"""\n1,2,3,4,5,6\n"open,1\n \n,,"",\n',
     "kredit",
     "\n\r\n",
     'other\n5" disk\n' + '"' + "x" * 50_000 + '"',

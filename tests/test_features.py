@@ -34,6 +34,14 @@ def test_constant_columns_are_exactly_constant_however_their_sums_round(spark):
     assert rows_of(defined) == [("x", "x", 1001, 1.0)]
 
 
+def test_correlations_use_only_the_rows_that_have_both_values(spark):
+    rows = [(1e15, 7.3, None), (1.0, 0.1, 1.0), (2.0, 0.1, 3.0), (4.0, 0.1, 2.0)]
+    table = small_table(spark, rows, "a double, b double, c double").coalesce(1)
+    found = {(a, b): r for a, b, _, r in correlations(table, table.columns).collect()}
+    assert found["a", "c"] == found["c", "a"] == pytest.approx(np.corrcoef([1, 2, 4], [1, 3, 2])[0, 1], rel=1e-12)
+    assert found["b", "c"] is None
+
+
 def test_an_encoder_orders_labels_as_text_and_names_stray_numbers(spark):
     rows = [([2.0, 10.0][index % 2], value) for index, value in enumerate([-1.0, 2.5, *map(float, range(9))])]
     encoder = CategoryEncoder.fit(small_table(spark, rows, "few double, many double"), ["few", "many"])

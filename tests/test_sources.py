@@ -24,7 +24,7 @@ from tests.support import NOON, add_rows, applicant, rows_of
 @pytest.mark.parametrize("format_name", FORMATS)
 def test_values_survive_each_format(spark, tmp_path, format_name):
     chance = random.Random(2)
-    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "'", "null", "é", "貸", "🙂", "﻿", "a"]
+    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "'", "null", "é", "貸", "🙂", "\ufeff", "a"]
     rows = [
         (
             number,
@@ -122,7 +122,7 @@ def test_a_folder_of_csv_files_is_ingested_and_a_missing_one_fails(spark, tmp_pa
     with pytest.raises(FileNotFoundError):
         ingest_csv_folder(spark, str(tmp_path / "inbox"))
     (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox" / "a.csv").write_text("﻿hoehe,verw\n300,1\n", encoding="utf-8")
+    (tmp_path / "inbox" / "a.csv").write_text("\ufeffhoehe,verw\n300,1\n", encoding="utf-8")
     (tmp_path / "inbox" / "b.csv").write_text("verw,extra,hoehe\n2,x,400\n")
     (tmp_path / "inbox" / "notes.txt").write_text("hoehe\n999\n")
     assert rows_of(ingest_csv_folder(spark, str(tmp_path / "inbox")).select("hoehe", "verw")) == [("300", "1"), ("400", "2")]
