@@ -15,21 +15,22 @@ from pyspark.sql import DataFrame
 from loanloom import plans
 from loanloom.session import start_session
 
+_HELPER_MODULES = ("inputs", "sql")
+
 logger = logging.getLogger(__name__)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions in `loanloom.plans` that go from a session and a data folder to a table."""
-    found = {}
-    for module_info in pkgutil.iter_modules(plans.__path__):
-        module = import_module(f"{plans.__name__}.{module_info.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            signature = inspect.signature(function)
-            is_job = list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
-            if is_job and not name.startswith("_") and not function.__module__.endswith(".inputs"):
-                if function.__module__ == module.__name__:
-                    found[name] = function
-    return found
+    """The public functions of the job modules that start from a session and a data folder."""
+    names = (info.name for info in pkgutil.iter_modules(plans.__path__) if info.name not in _HELPER_MODULES)
+    return {
+        name: function
+        for module in (import_module(f"{plans.__name__}.{name}") for name in names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
 
 
 def _json_value(text: str):
@@ -60,8 +61,12 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
             else:
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, type=_reader(parameter), default=parameter.default, help="default: %(default)s")
+                command.add_argument(
+                    "--" + parameter.name.replace("_", "-"),
+                    type=_reader(parameter),
+                    default=parameter.default,
+                    help="default: %(default)s",
+                )
     return parser
 
 

@@ -26,7 +26,9 @@ def standardise(matrix: np.ndarray, means: Sequence[float], deviations: Sequence
     return scores
 
 
-def matrix_column(function: Callable[[np.ndarray], np.ndarray], inputs: Sequence[str], outputs: Sequence[str] = ()) -> Column:
+def matrix_column(
+    function: Callable[[np.ndarray], np.ndarray], inputs: Sequence[str], outputs: Sequence[str] = ()
+) -> Column:
     """Apply a function of a feature matrix to Arrow batches of rows.
 
     It returns one double per row, or with `outputs` one column for each field of a struct.

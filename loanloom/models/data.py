@@ -73,9 +73,14 @@ class TrainingData:
     fold_moments: np.ndarray
 
     @property
-    def folds(self) -> range:
-        """The numbers of the folds."""
-        return range(1, self.fold_moments.shape[1])
+    def folds(self) -> list[int]:
+        """The folds that can be held out, which leaves out one that holds every row of a label."""
+        return [fold for fold in range(1, self.fold_moments.shape[1]) if self.label_counts(fold).all()]
+
+    @property
+    def has_both_labels(self) -> bool:
+        """Whether there is anything to learn."""
+        return bool(self.label_counts().all())
 
     def label_counts(self, held_out: int = NO_FOLD) -> np.ndarray:
         """The numbers of good and bad rows outside a fold."""

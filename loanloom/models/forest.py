@@ -100,7 +100,8 @@ def _per_branching_node(
 ) -> DataFrame:
     """Shuffle rows to the trunk nodes that have branches, and call `work(plan_no, node, records)` on each."""
     thresholds = data.thresholds
-    record = np.dtype([("id", "i8"), ("lot", "i8"), ("label", "u1"), ("fold", "i2"), ("bins", "u1", (len(thresholds),))])
+    row_facts = [("id", "i8"), ("lot", "i8"), ("label", "u1"), ("fold", "i2")]
+    record = np.dtype([*row_facts, ("bins", "u1", (len(thresholds),))])
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_in(batches):
@@ -230,7 +231,8 @@ def held_out_forest_scores(data: TrainingData, settings: Sequence[Forest], branc
         return as_batch(rows["id"], rows["label"], plan.held_out, sums)
 
     schema = f"{ID} bigint, fold_no int, {LABEL} int, " + ", ".join(f"{name} double" for name in shares)
-    parts = data.blocks.mapInArrow(from_trunks, schema).union(_per_branching_node(data, plans, added_by_branches, schema))
+    from_branches = _per_branching_node(data, plans, added_by_branches, schema)
+    parts = data.blocks.mapInArrow(from_trunks, schema).union(from_branches)
     # Rounding hides the order in which the parts were added, so equal scores stay tied.
     scores = f"array({', '.join(f'rint(sum({name}) * 1e12) / 1e12' for name in shares)})"
     summed = aggregate(parts, [ID, "fold_no", LABEL], scores=scores)

@@ -139,7 +139,8 @@ def fit_kernel(data: TrainingData, fits: Sequence[tuple[KernelSvm, int]]) -> lis
         strengths, directions = np.linalg.eigh(radial_kernel(landmarks, landmarks, gamma))
         usable = strengths > 1e-10 * strengths.max()
         shell = KernelClassifier(data.features, means.tolist(), deviations.tolist(), gamma, landmarks.tolist(), 0.0, [])
-        return partial(_whitened_similarities, shell=shell, whitening=directions[:, usable] / np.sqrt(strengths[usable]))
+        whitening = directions[:, usable] / np.sqrt(strengths[usable])
+        return partial(_whitened_similarities, shell=shell, whitening=whitening)
 
     objectives = [
         Objective(

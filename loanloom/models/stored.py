@@ -180,4 +180,5 @@ class LeafModel:
     def score(self, filled: DataFrame) -> DataFrame:
         """Add `log_odds`, `prob_class_1` and `prediction`."""
         scored = filled.withColumn("log_odds", matrix_column(self.log_odds, self.features))
-        return scored.selectExpr("*", f"{arithmetic.sigmoid('log_odds')} AS prob_class_1", "int(log_odds > 0) AS prediction")
+        chance = arithmetic.sigmoid("log_odds")
+        return scored.selectExpr("*", f"{chance} AS prob_class_1", "int(log_odds > 0) AS prediction")

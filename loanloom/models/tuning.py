@@ -55,7 +55,7 @@ def _fit_all(data: TrainingData, fits: Sequence[tuple[Setting, int]]) -> list[Cl
     learners = {_LEARNERS[type(setting)] for setting, _ in fits}
     if len(learners) > 1:
         raise ValueError("Models that share passes must all be linear, or all of one kind")
-    if not all(data.label_counts(held_out).all() for _, held_out in fits):
+    if not data.has_both_labels:
         raise ValueError("Training needs both good and bad loans")
     return learners.pop()(data, fits) if fits else []
 

@@ -51,13 +51,13 @@ def parse_numbers(df: DataFrame, columns: Iterable[str] = REQUIRED_COLUMNS) -> D
 def clean_values(df: DataFrame, rules: Sequence[Rule] = FEATURE_RULES) -> DataFrame:
     """Give each text or numeric field its typed, valid value or null, and turn a raw label into `target_bad`."""
     types = dict(df.dtypes)
-    cleaned = {
-        rule.name: (
-            valid_value_of_text(rule, rule.name) if types[rule.name] == "string" else valid_value(rule, finite(rule.name))
-        )
-        for rule in (*rules, RAW_LABEL_RULE)
-        if rule.name in types
-    }
+
+    def clean(rule: Rule) -> str:
+        if types[rule.name] == "string":
+            return valid_value_of_text(rule, quoted(rule.name))
+        return valid_value(rule, finite(quoted(rule.name)))
+
+    cleaned = {rule.name: clean(rule) for rule in (*rules, RAW_LABEL_RULE) if rule.name in types}
     if RAW_LABEL in cleaned:
         cleaned[LABEL] = f"1 - {cleaned.pop(RAW_LABEL)}"
     return with_expressions(df, cleaned).drop(RAW_LABEL)

@@ -14,7 +14,7 @@ from loanloom.fields import LABEL
 from loanloom.functions.arithmetic import ratio_or_zero
 from loanloom.operators.columns import aggregate, with_expressions
 from loanloom.operators.skew import running_totals
-from loanloom.runtime import materialize
+from loanloom.runtime import collect_bounded, materialize
 
 METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "roc_auc", "average_precision")
 FOLD_METRICS = ("accuracy", "weighted_f1", "roc_auc", "average_precision")
@@ -112,6 +112,12 @@ def classification_metrics(predictions: DataFrame, groups: Sequence[str]) -> Dat
     )
 
 
+def metrics_by(scores: DataFrame, group: str) -> dict[str, dict[str, float | None]]:
+    """The metrics of probabilities for each of the few values of `group`, such as the sides of a split."""
+    rows = collect_bounded(classification_metrics(with_prediction(scores), [group]), 10_000, f"values of {group}")
+    return {row[group]: {name: value for name, value in row.asDict().items() if name != group} for row in rows}
+
+
 def curve_points(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per distinct `threshold`, the running counts from which both curves are read."""
     ranked = _ranked(predictions).withColumnRenamed("prob_class_1", "threshold")

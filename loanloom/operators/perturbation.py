@@ -31,10 +31,8 @@ def shift_means(df: DataFrame, moments: Mapping[str, Moments], factor: float = M
 
 def change_variances(df: DataFrame, moments: Mapping[str, Moments], factor: float = VARIANCE_FACTOR) -> DataFrame:
     """Multiply the variance of each column of `moments` by `factor`, keeping its mean."""
-    stretch = literal(math.sqrt(factor))
-    return with_expressions(
-        df, {name: f"{literal(m.mean)} + ({quoted(name)} - {literal(m.mean)}) * {stretch}" for name, m in moments.items()}
-    )
+    stretch, means = literal(math.sqrt(factor)), {name: literal(m.mean) for name, m in moments.items()}
+    return with_expressions(df, {name: f"{m} + ({quoted(name)} - {m}) * {stretch}" for name, m in means.items()})
 
 
 def blank_cells(

@@ -56,6 +56,16 @@ def assign_split(df: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
     return with_expressions(df, {"split_name": f"array('test', 'train')[{part}]"})
 
 
+def train_side(split: DataFrame) -> DataFrame:
+    """The rows of a split that models may learn from."""
+    return split.where("split_name = 'train'")
+
+
+def held_out_side(split: DataFrame) -> DataFrame:
+    """The rows of a split on which models are judged."""
+    return split.where("split_name = 'test'")
+
+
 def assign_folds(df: DataFrame, fold_count: int = FOLD_COUNT, seed: int = SEED, key: str = ID) -> DataFrame:
     """Add `fold_no` from 1. Within each label, the folds' sizes differ by at most one row."""
     if fold_count < 2:
@@ -85,7 +95,8 @@ def draw_distinct(df: DataFrame, size: int, seed: int = SEED, key: str = ID) ->
     to fetch their rows.
     """
     keys = df.select(key).distinct().selectExpr(f"{random_bits(seed, 'draw', quoted(key))} AS lot", key)
-    in_order = aggregate(keys.orderBy("lot", key).limit(size), [], drawn=f"sort_array(collect_list(struct(lot, {key})))")
+    winners = keys.orderBy("lot", key).limit(size)
+    in_order = aggregate(winners, [], drawn=f"sort_array(collect_list(struct(lot, {key})))")
     drawn = in_order.selectExpr(f"posexplode(drawn.{key}) AS (position, {key})")
     rows = df.join(F.broadcast(drawn), key).dropDuplicates([key])
     return rows.selectExpr("position + 1 AS draw_no", *map(quoted, df.columns))

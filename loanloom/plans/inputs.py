@@ -22,7 +22,7 @@ _DOCUMENT_BYTES_WORTH_A_TASK = 64 << 10
 
 
 def _id_and(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return require_columns(raw, ID).selectExpr(ID, *present(raw, columns))
+    return raw.selectExpr(ID, *present(raw, columns))
 
 
 def raw_history(spark: SparkSession, data_dir: str, columns: Sequence[str] = LABELLED_FEATURES) -> DataFrame:

@@ -55,7 +55,9 @@ def drift_ks_tests(spark: SparkSession, data_dir: str, thresholds: Thresholds =
     return ks_tests(*_both_sides(spark, data_dir, CONTINUOUS), thresholds=thresholds)
 
 
-def drift_chi_square_tests(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def drift_chi_square_tests(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Test each coded feature for drift between the history and the new applications."""
     return chi_square_tests(*_both_sides(spark, data_dir, CODES), thresholds=thresholds)
 
@@ -144,9 +146,8 @@ def performance_alerts(
     # The history joins the weeks as one more group, the one without a date.
     cases = label_applications(recent, load(spark, data_dir, "loan_outcomes")).unionByName(past, True)
     stacked = ", ".join(f"{literal(model.name)}, z{i}" for i, model in enumerate(models))
-    predictions = cases.selectExpr("week_start", LABEL, f"stack({len(models)}, {stacked}) AS (model_name, z)").selectExpr(
-        "*", "int(z > 0) AS prediction", f"{sigmoid('z')} AS prob_class_1"
-    )
+    scores = cases.selectExpr("week_start", LABEL, f"stack({len(models)}, {stacked}) AS (model_name, z)")
+    predictions = scores.selectExpr("*", "int(z > 0) AS prediction", f"{sigmoid('z')} AS prob_class_1")
     groups = ["model_name", "week_start"]
     quality = materialize(metrics_as_rows(classification_metrics(predictions, groups), groups))
     reference = quality.where("week_start IS NULL").drop("week_start")

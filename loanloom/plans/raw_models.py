@@ -9,15 +9,14 @@ from loanloom.fields import ID, LABEL, SEED
 from loanloom.models.preparation import FEATURE_COUNT, FeatureConfig, fit_raw_model
 from loanloom.models.settings import Logistic, setting_of
 from loanloom.models.trees import TreeClassifier
-from loanloom.operators.metrics import with_prediction
+from loanloom.operators.metrics import metrics_by, with_prediction
 from loanloom.operators.outcomes import label_applications
 from loanloom.operators.profiling import label_balance
-from loanloom.operators.sampling import TEST_SHARE, assign_split
+from loanloom.operators.sampling import TEST_SHARE, assign_split, held_out_side, train_side
 from loanloom.operators.selection import Ranking
 from loanloom.plans.inputs import LIVE_MODEL, feed, labelled_history, stored_terms
 from loanloom.plans.monitoring import weekly_drift_monitor
 from loanloom.plans.scoring import score_with_saved_model
-from loanloom.plans.training import held_out_side, metrics_by, train_side
 from loanloom.runtime import concurrently, materialize
 from loanloom.sources.ledger import Run, log_runs
 from loanloom.sources.output import Output
@@ -69,7 +68,8 @@ def train_and_score_feed(
     """Train a raw-to-score model on the history, and score each new application with the saved file."""
     output = Output.of_job(spark, output_dir, "fresh_scores")
     train_from_raw(spark, data_dir, output.path("training"), kind)
-    return score_with_saved_model(spark, data_dir, output.path("training/model.json"), output.path("scoring"), threshold)
+    model_path = output.path("training/model.json")
+    return score_with_saved_model(spark, data_dir, model_path, output.path("scoring"), threshold)
 
 
 def retrain_on_drift(
@@ -100,7 +100,8 @@ def retrain_on_drift(
     both = split.selectExpr(ID, LABEL, "split_name", f"{retrained} AS retrained", "old_prob", f"{new_prob} AS new_prob")
     both = output.table("scores.parquet", both)
 
-    stacked = held_out_side(both).selectExpr(LABEL, "stack(2, 'old', old_prob, 'new', new_prob) AS (model, prob_class_1)")
+    by_model = "stack(2, 'old', old_prob, 'new', new_prob) AS (model, prob_class_1)"
+    stacked = held_out_side(both).selectExpr(LABEL, by_model)
     comparison = {"new_version": version if retrained else None, "test_metrics": metrics_by(stacked, "model")}
     output.document("comparison", {"severe_drift": is_drifted, "retrained": retrained} | comparison)
     return both

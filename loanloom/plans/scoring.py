@@ -10,7 +10,7 @@ from loanloom.models.explain import VARIATION_COUNT, linear_contributions, local
 from loanloom.models.stored import LeafModel, with_threshold
 from loanloom.operators.cleaning import Cleaner
 from loanloom.operators.columns import present
-from loanloom.operators.imputation import Imputer
+from loanloom.operators.imputation import fill_from_batch
 from loanloom.operators.metrics import summarise_predictions, with_prediction
 from loanloom.operators.steps import load_step
 from loanloom.plans.inputs import LIVE_MODEL, raw_feed, stored_terms
@@ -25,11 +25,6 @@ _BYTES_WORTH_EXPLAINING_APART = 8 << 10
 logger = logging.getLogger(__name__)
 
 
-def fill_from_batch(valid: DataFrame) -> DataFrame:
-    """Close the gaps of every feature, codes too, with its median in this very table."""
-    return Imputer.fit(valid, by_median=FEATURES, by_mode=()).transform(valid)
-
-
 def _with_input_kept(raw: DataFrame) -> DataFrame:
     """Each application once, with a copy of its raw columns that cleaning leaves alone."""
     return raw.distinct().selectExpr("*", "struct(*) AS input")
@@ -60,7 +55,9 @@ def score_applications(
         logger.warning("The input lacks fields of %s: %s", model_name, ", ".join(missing))
     scored = model.score(Cleaner().transform(_with_input_kept(raw)), threshold)
     output = Output.of_job(spark, output_dir, "scoring")
-    return _write_predictions(scored, output, output_format, model=model_name, threshold=threshold, missing_fields=missing)
+    return _write_predictions(
+        scored, output, output_format, model=model_name, threshold=threshold, missing_fields=missing
+    )
 
 
 def score_with_saved_model(

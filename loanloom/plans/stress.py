@@ -1,7 +1,7 @@
 """Stress-testing a model with deliberately altered data."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,10 @@ from loanloom.fields import CONTINUOUS, FEATURES, ID, LABEL, SEED
 from loanloom.functions.sql import literal
 from loanloom.models.stored import LeafModel
 from loanloom.operators.cleaning import Cleaner, labelled
-from loanloom.operators.columns import require_columns, value_counts
+from loanloom.operators.columns import aggregate, require_columns, value_counts
 from loanloom.operators.drift import DEFAULT_THRESHOLDS, Thresholds, drift_verdicts, feature_tests, metric_changes
-from loanloom.operators.metrics import classification_metrics, metrics_as_rows
+from loanloom.operators.imputation import fill_from_batch
+from loanloom.operators.metrics import classification_metrics, metrics_as_rows, with_prediction
 from loanloom.operators.perturbation import (
     BLANK_RATE,
     MEAN_SHIFT,
@@ -24,22 +25,20 @@ from loanloom.operators.perturbation import (
     shift_means,
     swap_codes,
 )
-from loanloom.operators.sampling import assign_split, resample
+from loanloom.operators.sampling import assign_split, held_out_side, resample
 from loanloom.operators.scaling import moments
+from loanloom.operators.steps import load_step
 from loanloom.plans.inputs import history, training_rows
-from loanloom.plans.scoring import fill_from_batch
-from loanloom.runtime import concurrently, materialize, small_table
+from loanloom.runtime import concurrently, materialize
 from loanloom.sources.formats import read_first_existing, read_table
 from loanloom.sources.output import Output
 from loanloom.sources.tables import load
 
 _REFERENCE = "reference"
 _SHOWN_METRICS = {"accuracy": "accuracy", "f1": "weighted_f1", "auc": "roc_auc"}
-_CONSOLIDATED = (
-    "scenario string, reference_rows bigint, drifted_features int, drift_detected boolean, severity string, "
-    + "".join(f"reference_{name} double, current_{name} double, " for name in _SHOWN_METRICS)
-    + "alert_count int, critical boolean"
-)
+
+# Adds `prediction` and `prob_class_1` to rows without gaps.
+Scorer = Callable[[DataFrame], DataFrame]
 
 logger = logging.getLogger(__name__)
 
@@ -64,18 +63,33 @@ def shift_random_codes(spark: SparkSession, data_dir: str, share: float = SWAP_S
     return swap_codes(training_rows(spark, data_dir), share, seed=seed)
 
 
-def _scored_sets(
-    reference: DataFrame, model: LeafModel, scenarios: Sequence[str], seed: int, output: Output
-) -> dict[str, DataFrame]:
-    """The reference and each scenario's altered resample of it, with their gaps kept and their scores added."""
-    spark = output.spark
+def _load_scorer(spark: SparkSession, data_dir: str, model_path: str | None) -> Scorer:
+    if model_path and model_path.endswith(".json"):
+        saved = load_step(spark, model_path)
+        return lambda filled: with_prediction(saved.transform(filled))
+    return LeafModel.load(read_table(spark, model_path) if model_path else load(spark, data_dir, "model_leaves")).score
+
+
+def _load_reference(spark: SparkSession, data_dir: str, paths: Sequence[str], seed: int) -> DataFrame:
+    if paths:
+        typed = Cleaner(keep_forbidden=True).transform(read_first_existing(spark, paths))
+        table = labelled(require_columns(typed, ID, LABEL))
+    else:
+        table = training_rows(spark, data_dir)
+    half = held_out_side(assign_split(table, 0.5, seed))
+    return materialize(half.selectExpr(ID, *FEATURES, LABEL))
+
+
+def _score_sets(reference: DataFrame, scorer: Scorer, scenarios: Sequence[str], seed: int, output: Output) -> DataFrame:
+    """The reference and each scenario's altered resample of it, scored, with their gaps kept for the tests."""
     sample, found = concurrently(
-        spark, lambda: materialize(resample(reference, seed=seed)), lambda: moments(reference, CONTINUOUS)
+        output.spark, lambda: materialize(resample(reference, seed=seed)), lambda: moments(reference, CONTINUOUS)
     )
 
     def score(name: str, rows: DataFrame) -> DataFrame:
-        scored = model.score(fill_from_batch(rows.selectExpr("*", f"struct({', '.join(FEATURES)}) AS unfilled")))
-        return materialize(scored.selectExpr(f"'{name}' AS scenario", "unfilled.*", LABEL, "prediction", "prob_class_1"))
+        scored = scorer(fill_from_batch(rows.selectExpr("*", f"struct({', '.join(FEATURES)}) AS unfilled")))
+        columns = f"{literal(name)} AS scenario", "unfilled.*", LABEL, "prediction", "prob_class_1"
+        return materialize(scored.selectExpr(*columns))
 
     def attempt(name: str) -> DataFrame | None:
         try:
@@ -85,52 +99,51 @@ def _scored_sets(
             output.document(f"{name}/results", {"scenario": name, "error": str(error)})
             return None
 
-    sets = concurrently(spark, partial(score, _REFERENCE, reference), *(partial(attempt, name) for name in scenarios))
-    return {name: rows for name, rows in zip([_REFERENCE, *scenarios], sets) if rows is not None}
-
-
-def _scenario_results(sets: dict[str, DataFrame], thresholds: Thresholds) -> list[dict]:
-    """Tests, metrics and alerts of all scenarios from one plan each; a few dozen rows per scenario."""
-    spark, names = sets[_REFERENCE].sparkSession, [name for name in sets if name != _REFERENCE]
-    altered = reduce(DataFrame.union, (sets[name] for name in names))
-
-    def test_features() -> tuple[list, list]:
-        counts = value_counts(sets[_REFERENCE], FEATURES), value_counts(altered, FEATURES, ["scenario"])
-        stored = concurrently(spark, *(partial(materialize, side) for side in counts))
-        tests = feature_tests(*stored, ["scenario"], thresholds)
-        rows = tests.collect()
-        subjects = small_table(spark, [(name,) for name in names], "scenario string")
-        return rows, drift_verdicts(subjects, small_table(spark, rows, tests.schema), ["scenario"], thresholds).collect()
-
-    def compare_quality() -> list:
-        quality = metrics_as_rows(classification_metrics(altered.union(sets[_REFERENCE]), ["scenario"]), ["scenario"])
-        quality, is_reference = small_table(spark, quality.collect(), quality.schema), f"scenario = {literal(_REFERENCE)}"
-        reference = quality.where(is_reference).drop("scenario")
-        return metric_changes(reference, quality.where(f"NOT {is_reference}"), thresholds).collect()
-
-    (tests, verdicts), changes = concurrently(spark, test_features, compare_quality)
-    return [
-        verdict.asDict()
-        | {
-            "tests": [row.asDict() for row in sorted(tests) if row.scenario == verdict.scenario],
-            "metrics": {row.metric_name: row.asDict() for row in changes if row.scenario == verdict.scenario},
-            "alerts": [row.asDict() for row in changes if row.scenario == verdict.scenario and row.severity != "none"],
-        }
-        for verdict in sorted(verdicts, key=lambda verdict: names.index(verdict.scenario))
-    ]
-
-
-def _consolidated_row(result: dict, reference_rows: int) -> tuple:
-    shown = (result["metrics"].get(metric, {}) for metric in _SHOWN_METRICS.values())
-    return (
-        result["scenario"],
-        reference_rows,
-        result["drifted_features"],
-        result["drift_detected"],
-        result["severity"],
-        *(values.get(side) for values in shown for side in ("reference_value", "current_value")),
-        len(result["alerts"]),
-        result["severity"] == "high" or bool(result["alerts"]),
+    actions = [partial(score, _REFERENCE, reference), *(partial(attempt, name) for name in scenarios)]
+    return reduce(DataFrame.union, (rows for rows in concurrently(output.spark, *actions) if rows is not None))
+
+
+def _reference_and_altered(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_reference = f"scenario = {literal(_REFERENCE)}"
+    stored = materialize(table)
+    return stored.where(is_reference).drop("scenario"), stored.where(f"NOT {is_reference}")
+
+
+def _nested_results(scored: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Per scenario, its drift verdict with the lists `tests`, `metrics` and `alerts`."""
+    group = ["scenario"]
+    counts = value_counts(scored, FEATURES, group)
+    quality = metrics_as_rows(classification_metrics(scored, group), group)
+    tests, changes = concurrently(
+        scored.sparkSession,
+        lambda: materialize(feature_tests(*_reference_and_altered(counts), group, thresholds)),
+        lambda: metric_changes(*_reference_and_altered(quality), thresholds),
+    )
+
+    def as_list(table: DataFrame, name: str) -> DataFrame:
+        entry = f"struct({', '.join(table.drop(*group).columns)})"
+        return aggregate(table, group, **{name: f"sort_array(collect_list({entry}))"})
+
+    lists = as_list(changes, "metrics").join(as_list(tests, "tests"), group, "left")
+    verdicts = drift_verdicts(lists, tests, group, thresholds)
+    return verdicts.selectExpr("*", "filter(metrics, metric -> metric.severity != 'none') AS alerts")
+
+
+def _consolidate(results: DataFrame, reference_rows: int) -> DataFrame:
+    shown = (
+        f"get(filter(metrics, metric -> metric.metric_name = '{metric}'), 0).{side}_value AS {side}_{short}"
+        for short, metric in _SHOWN_METRICS.items()
+        for side in ("reference", "current")
+    )
+    return results.selectExpr(
+        "scenario",
+        f"{reference_rows}L AS reference_rows",
+        "drifted_features",
+        "drift_detected",
+        "severity",
+        *shown,
+        "size(alerts) AS alert_count",
+        "severity = 'high' OR size(alerts) > 0 AS critical",
     )
 
 
@@ -144,27 +157,17 @@ def drift_scenario_run(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Stress the stored tree model with altered resamples of reference data, and consolidate the alerts.
+    """Stress a model with altered resamples of reference data, test for drift and consolidate the alerts.
 
     The reference is a stratified half of the first existing table in `reference_paths`, by default
-    of the training rows. A scenario that fails is reported in its result file and left out.
+    of the training rows. `model_path` names a saved model.json or a table of leaves; the default is
+    the stored tree model. A scenario that fails is reported in its result file and left out.
     """
     if unknown := [name for name in scenarios if name not in SCENARIOS]:
         raise ValueError(f"Unknown scenarios {unknown}; choose from {', '.join(SCENARIOS)}")
-    output = Output.of_job(spark, output_dir, "drift_scenarios")
-    model = LeafModel.load(read_table(spark, model_path) if model_path else load(spark, data_dir, "model_leaves"))
-    if reference_paths:
-        typed = Cleaner(keep_forbidden=True).transform(read_first_existing(spark, reference_paths))
-        table = labelled(require_columns(typed, ID, LABEL))
-    else:
-        table = training_rows(spark, data_dir)
-    reference = materialize(assign_split(table, 0.5, seed).where("split_name = 'test'").selectExpr(ID, *FEATURES, LABEL))
-
-    sets, reference_rows = concurrently(
-        spark, lambda: _scored_sets(reference, model, scenarios, seed, output), reference.count
-    )
-    results = _scenario_results(sets, thresholds) if len(sets) > 1 else []
-    for result in results:
-        output.document(f"{result['scenario']}/results", result)
-    rows = [_consolidated_row(result, reference_rows) for result in results]
-    return output.table("consolidated.parquet", small_table(spark, rows, _CONSOLIDATED).coalesce(1))
+    output, scorer = Output.of_job(spark, output_dir, "drift_scenarios"), _load_scorer(spark, data_dir, model_path)
+    reference = _load_reference(spark, data_dir, reference_paths, seed)
+    results = materialize(_nested_results(_score_sets(reference, scorer, scenarios, seed, output), thresholds))
+    for result in results.collect():
+        output.document(f"{result.scenario}/results", result.asDict(recursive=True))
+    return output.table("consolidated.parquet", _consolidate(results, reference.count()))

@@ -20,8 +20,13 @@ SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `SETTINGS`, leaving alone whatever the session has set explicitly."""
-    for key, value in SETTINGS.items():
+    """Apply `SETTINGS`, leaving alone whatever the session has set explicitly.
+
+    A local session also gets one shuffle partition per core, since streams cannot adapt that number.
+    """
+    context = spark.sparkContext
+    on_one_machine = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    for key, value in (SETTINGS | on_one_machine if context.master.startswith("local") else SETTINGS).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

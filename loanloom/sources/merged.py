@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanloom.operators.columns import aggregate
-from loanloom.runtime import small_table
+from loanloom.runtime import input_bytes, small_table
 from loanloom.sources.formats import write_table
 from loanloom.sources.storage import find
 
@@ -29,15 +29,17 @@ class MergedTable:
     `merge` reduces rows to one per key and must give the same result however they are ordered
     or grouped; without it, batches are simply appended. A batch counts only once it is completely
     written, and writing its number again replaces it, so interrupted and replayed upserts lose and
-    double nothing. Every `snapshot_every` batches the merged table is written out, after which
-    older folders are no longer read and may be expired.
+    double nothing.
+
+    Once there are `snapshot_after` batches and they make up a fifth of the data, the merged table
+    is written out. Older folders are then no longer read and may be expired.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     merge: Callable[[DataFrame], DataFrame] = _keep_all
-    snapshot_every: int = 50
+    snapshot_after: int = 50
 
     def next_batch_no(self) -> int:
         """The number that follows the last finished batch."""
@@ -47,9 +49,8 @@ class MergedTable:
         """Merge a batch into the table. A stream passes its own batch number."""
         batch_no = self.next_batch_no() if batch_no is None else batch_no
         write_table(self.merge(changes), f"{self.path}/batch={batch_no}")
-        if (batch_no + 1) % self.snapshot_every == 0:
-            if batch_no not in finished_numbers(self.spark, self.path, "snapshot"):
-                write_table(self.read(), f"{self.path}/snapshot={batch_no}")
+        if self._is_due_for_snapshot():
+            write_table(self.read(), f"{self.path}/snapshot={batch_no}")
 
     def read(self) -> DataFrame:
         """The current content, one row per key."""
@@ -60,6 +61,13 @@ class MergedTable:
         """The unmerged rows from before a batch, so that a caller can narrow them to some keys first."""
         return self._scan(list(self._live_folders(before=batch_no)))
 
+    def _is_due_for_snapshot(self) -> bool:
+        folders = list(self._live_folders())
+        batches = [name for name in folders if name.startswith("batch=")]
+        if len(batches) < self.snapshot_after:
+            return False
+        return input_bytes(self._scan(batches)) >= input_bytes(self._scan(folders)) / 5
+
     def _live_folders(self, before: float = float("inf")) -> dict[str, int]:
         snapshots = [n for n in finished_numbers(self.spark, self.path, "snapshot") if n < before][-1:]
         covered = max(snapshots, default=-1)
@@ -77,7 +85,8 @@ def replacing_table(spark: SparkSession, path: str, schema: StructType, key: Seq
 
     def newest(rows: DataFrame) -> DataFrame:
         others = ", ".join(name for name in schema.names if name not in key)
-        return aggregate(rows, key, row=f"max_by(struct({others}), batch_no)").select(*key, "row.*").select(schema.names)
+        latest = aggregate(rows, key, row=f"max_by(struct({others}), batch_no)")
+        return latest.selectExpr(*(name if name in key else f"row.{name}" for name in schema.names))
 
     return MergedTable(spark, path, schema, newest)
 

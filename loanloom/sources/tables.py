@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.fields import FEATURES, NOISE, RAW_LABEL
+from loanloom.fields import FEATURES, ID, NOISE, RAW_LABEL
 from loanloom.operators.columns import with_expressions
 from loanloom.session import configure
 from loanloom.sources.formats import FORMATS, format_of, read_first_existing
@@ -105,6 +105,8 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     candidates = [f"{data_dir}/{name}.{suffix}" for suffix in reversed(FORMATS)]
     table = read_first_existing(spark, [*candidates, data_dir] if format_of(data_dir) else candidates)
+    if name in ("applications", "new_applications"):
+        table = _complete_plain_export(table)
     declared = COLUMN_TYPES[name]
     casts = {
         column: f"CAST({column} AS {declared[column]})"
@@ -114,6 +116,13 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return with_expressions(table, casts)
 
 
+def _complete_plain_export(table: DataFrame) -> DataFrame:
+    """A plain export of applicants calls the age `alter` and has no ids; they follow its file order."""
+    if "lebensalter" not in table.columns:
+        table = table.withColumnRenamed("alter", "lebensalter")
+    return table if ID in table.columns else table.selectExpr(f"monotonically_increasing_id() AS {ID}", "*")
+
+
 def load_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow `name`.parquet, one file or a growing folder, as a stream under its declared schema."""
     if not exists(spark, f"{data_dir}/{name}.parquet"):

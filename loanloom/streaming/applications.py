@@ -84,9 +84,8 @@ class DriftSink:
 
     def __init__(self, output: Output, reference: DataFrame, thresholds: Thresholds):
         self.output, self.reference, self.thresholds = output, reference, thresholds
-        self.counts = summing_table(
-            output.spark, output.path("daily_counts"), "event_date date, feature_name string, value double", ["row_count"]
-        )
+        counted = "event_date date, feature_name string, value double"
+        self.counts = summing_table(output.spark, output.path("daily_counts"), counted, ["row_count"])
         results = StructType.fromDDL(
             "event_date date, feature_name string, test_name string, current_count bigint,"
             " test_statistic double, p_value double, drift_detected boolean, batch_no bigint"

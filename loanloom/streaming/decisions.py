@@ -18,7 +18,11 @@ from loanloom.sources.merged import MergedTable
 from loanloom.sources.output import Output
 
 _APPLICATION = "request_id bigint, item_no int, received_at timestamp_ntz"
-_DECISION = "prediction int, probability double, risk_level string, recommendation string"
+_DECISIONS = (
+    f"{_APPLICATION}, prediction int, probability double, risk_level string, recommendation string,"
+    " model_name string, decided_at timestamp"
+)
+_REJECTIONS = f"{_APPLICATION}, reasons string, rejected_json string"
 
 
 class DecisionSink:
@@ -26,12 +30,8 @@ class DecisionSink:
 
     def __init__(self, output: Output, load_model: Callable[[], LinearTerms]):
         self.load_model = load_model
-        self.decisions = MergedTable(
-            output.spark, output.path("decisions"), f"{_APPLICATION}, {_DECISION}, model_name string, decided_at timestamp"
-        )
-        self.quarantine = MergedTable(
-            output.spark, output.path("quarantine"), f"{_APPLICATION}, reasons string, rejected_json string"
-        )
+        self.decisions = MergedTable(output.spark, output.path("decisions"), _DECISIONS)
+        self.quarantine = MergedTable(output.spark, output.path("quarantine"), _REJECTIONS)
 
     def __call__(self, requests: DataFrame, batch_no: int) -> None:
         model = self.load_model()

@@ -8,9 +8,14 @@ import pyarrow as pa
 import pytest
 
 from loanloom.fields import FEATURES, ID
+from loanloom.models.data import training_data
 from loanloom.models.explain import local_surrogates, tree_contributions
+from loanloom.models.settings import Boosting
 from loanloom.models.stored import LeafModel
+from loanloom.models.tuning import fit_models
+from loanloom.plans.baselines import fit_logistic, fit_model_leaves, fit_model_terms
 from loanloom.plans.decisions import decide_requests, validate_requests
+from loanloom.plans.inputs import history
 from loanloom.plans.scoring import PREDICTIONS, explain_local_surrogates, explain_tree_scores, score_applications
 from loanloom.runtime import small_table
 from loanloom.sources.formats import read_table
@@ -101,3 +106,18 @@ def test_requests_are_stored_typed_or_quarantined_with_their_text(spark, tmp_pat
     rejected = {(row.request_id, row.item_no): row for row in quarantine.collect()}
     assert rejected[2, 1].reasons == "age,gender,income,loan_term,debt_to_income_ratio"
     assert (rejected[1, 3].rejected_json, rejected[11, 0].rejected_json, rejected[11, 0].reasons) == ("7", '"text"', "body")
+
+
+def test_exported_terms_score_raw_rows_like_the_fitted_model(spark, data_dir, tmp_path):
+    fit_model_terms(spark, data_dir, str(tmp_path))
+    served = score_applications(spark, add_rows(tmp_path, "new_applications", sample_table("applications")))
+    complete = history(spark, data_dir).dropna().select(ID)
+    first, second = (rows_of(df.join(complete, ID).select(ID, "prob_class_1")) for df in (served, fit_logistic(spark, data_dir)))
+    assert {key: chance for key, chance in first if key in dict(second)} == pytest.approx(dict(second))
+
+
+def test_exported_leaves_score_like_the_fitted_trees(spark, data_dir, training_table, training_frame):
+    setting, matrix = Boosting(tree_count=5, max_depth=6), training_frame[list(FEATURES)].to_numpy(float)
+    served = LeafModel.load(fit_model_leaves(spark, data_dir, setting=setting))
+    with training_data(training_table, FEATURES) as data:
+        np.testing.assert_allclose(served.probability(matrix), fit_models(data, [setting])[0].probability(matrix))

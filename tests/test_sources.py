@@ -49,6 +49,12 @@ def test_a_job_reads_a_csv_file_as_text(spark, tmp_path):
     assert rows_of(clean_fields(spark, str(tmp_path / "loans.csv"))) == [(1, None, 1), (2, 300.0, 0)]
 
 
+def test_a_plain_export_gets_ids_and_the_usual_name_for_the_age(spark, tmp_path):
+    (tmp_path / "applications.csv").write_text("alter,kredit\n35,0\n35,0\n")
+    cleaned = clean_fields(spark, str(tmp_path))
+    assert (cleaned.columns[1], rows_of(cleaned)) == ("lebensalter", [(0, 35.0, 1), (1, 35.0, 1)])
+
+
 def test_the_first_existing_table_is_read(spark, data_dir, tmp_path):
     assert read_first_existing(spark, [str(tmp_path / "no"), f"{data_dir}/runs.parquet"]).columns[0] == "run_id"
     with pytest.raises(FileNotFoundError):
@@ -80,7 +86,7 @@ def test_a_table_that_should_be_small_is_never_truncated(spark):
 
 def test_replayed_and_unfinished_batches_are_not_counted_twice(spark, tmp_path):
     schema = "key string, n bigint"
-    table = MergedTable(spark, str(tmp_path), schema, lambda rows: aggregate(rows, ["key"], n="sum(n)"), snapshot_every=2)
+    table = MergedTable(spark, str(tmp_path), schema, lambda rows: aggregate(rows, ["key"], n="sum(n)"), snapshot_after=2)
     batch = small_table(spark, [("a", 1), ("a", 1), ("b", 1)], schema)
     assert rows_of(table.read()) == []
     for batch_no in (0, 1, 1, 2, 2, 3):
