@@ -14,6 +14,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,15 @@ from loanloom.fields import ID, LABEL
 from loanloom.models.data import Block, TrainingData, blocks_in
 from loanloom.models.forest_growth import Growth, Rules, bootstrap_draws, label_histogram, labelled_bins
 from loanloom.models.settings import Forest
-from loanloom.models.trees import NEVER, Nodes, TreeClassifier, to_bins, walk
+from loanloom.models.trees import NEVER, Nodes, TreeClassifier, layout_of, to_bins, walk
 from loanloom.operators.columns import aggregate
 from loanloom.operators.partials import PACKED, pack, unpack
 from loanloom.runtime import cached
 
+# A node with at most this many drawn rows is finished in one task.
 BRANCH_ROWS = 100_000
+# Wider levels take several passes, which keeps the histograms of a pass to a few megabytes.
+NODES_PER_PASS = 16_000
 MAX_TREES_PER_TRUNK = 25
 MIN_TRUNKS = 12
 MAX_MODEL_BYTES = 500 << 20
@@ -59,13 +63,16 @@ class _Plan:
         steps = min(self.trunks.depth.max(), max_depth or self.rules.setting.max_depth)
         return walk(self.trunks.nodes, bins, np.arange(self.trunk_count), steps)
 
-    def trunk_histogram(self, block: Block, bins: np.ndarray) -> np.ndarray:
-        """One block's label counts for the open nodes of all trunks."""
-        slots = self.trunks.slots().take(self.trunk_nodes(bins))
-        draws = bootstrap_draws(block.lots, self.trunks.salts) * (block.folds != self.held_out) * (slots >= 0)
-        cells, drawn = labelled_bins(bins, block.labels), np.nonzero(draws)
-        row_starts = drawn[1] * bins.shape[1]
-        return label_histogram(self.trunks.layout, cells, row_starts, slots[drawn], draws[drawn].astype(float))
+    def trunk_histogram(self, block: Block, bins: np.ndarray, part: slice) -> np.ndarray:
+        """One block's label counts for a part of the open nodes."""
+        trunks, cells = self.trunks, labelled_bins(bins, block.labels)
+        layout = layout_of(trunks.layout.candidates[part], self.rules.bin_counts)
+        roots = np.unique(trunks.tree[trunks.open_nodes[part]])
+        slots = trunks.slots().take(walk(trunks.nodes, bins, roots, trunks.depth.max())) - part.start
+        counts = (block.folds != self.held_out) & (slots >= 0) & (slots < len(layout.starts))
+        draws = bootstrap_draws(block.lots, trunks.salts[roots]) * counts
+        drawn = np.nonzero(draws)
+        return label_histogram(layout, cells, drawn[1] * bins.shape[1], slots[drawn], draws[drawn].astype(float))
 
     def has_branches(self) -> np.ndarray:
         """Per trunk node, whether trees go on growing from it."""
@@ -83,16 +90,28 @@ class _Plan:
             yield some, growth
 
 
-def _grow_trunks(data: TrainingData, plans: Sequence[_Plan]) -> None:
-    thresholds = data.thresholds
-    while growing := [plan for plan in plans if len(plan.trunks.open_nodes)]:
+def _check_size(size: int) -> None:
+    if size > MAX_MODEL_BYTES:
+        raise ValueError(f"The trees take {size:,} bytes; lower max_depth or raise min_leaf_rows")
 
-        def histograms(block: Block) -> list[np.ndarray]:
-            bins = to_bins(block.matrix, thresholds)
-            return [plan.trunk_histogram(block, bins) for plan in growing]
 
-        for plan, histogram in zip(growing, data.sum(histograms)):
-            plan.trunks.split(histogram, reopen_above=plan.branch_rows)
+def _trunk_histograms(block: Block, plans: dict[int, _Plan], thresholds: list[np.ndarray], part: slice) -> dict:
+    bins = to_bins(block.matrix, thresholds)
+    return {number: plan.trunk_histogram(block, bins, part) for number, plan in plans.items()}
+
+
+def _grow_trunks(data: TrainingData, plans: Sequence[_Plan]) -> None:
+    while growing := [plan for plan in plans if len(plan.trunks.open_nodes)]:
+        stride, histograms = math.ceil(NODES_PER_PASS / len(growing)), defaultdict(list)
+        for first in range(0, max(len(plan.trunks.open_nodes) for plan in growing), stride):
+            unfinished = {number: plan for number, plan in enumerate(growing) if first < len(plan.trunks.open_nodes)}
+            part = slice(first, first + stride)
+            sums = data.sum(partial(_trunk_histograms, plans=unfinished, thresholds=data.thresholds, part=part))
+            for number, histogram in sums.items():
+                histograms[number].append(histogram)
+        for number, plan in enumerate(growing):
+            plan.trunks.split(np.concatenate(histograms[number]), reopen_above=plan.branch_rows)
+        _check_size(sum(plan.trunks.size_in_bytes() for plan in plans))
 
 
 def _per_branching_node(
@@ -170,9 +189,7 @@ def fit_forests(
 
     branches = defaultdict(list)
     with cached(_per_branching_node(data, plans, grow, PACKED)) as packed:
-        size = aggregate(packed, [], size="coalesce(sum(length(packed)), 0)").first().size
-        if size > MAX_MODEL_BYTES:
-            raise ValueError(f"The forest takes {size:,} bytes; lower max_depth or raise min_leaf_rows")
+        _check_size(aggregate(packed, [], size="coalesce(sum(length(packed)), 0)").first().size)
         for plan_no, _, grown in sorted(unpack(packed.toArrow().to_batches()), key=lambda part: part[:2]):
             branches[plan_no] += grown
     return [_assemble(data, plan, branches[plan_no]) for plan_no, plan in enumerate(plans)]

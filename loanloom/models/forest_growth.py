@@ -63,6 +63,10 @@ class Growth:
         self.gain = np.zeros(tree_count)
         self._open(np.arange(tree_count))
 
+    def size_in_bytes(self) -> int:
+        """What the trees take up, and so what shipping them to executors costs."""
+        return sum(array.nbytes for array in (*self.nodes, self.tree, self.depth, self.size, self.gain))
+
     def slots(self) -> np.ndarray:
         """Per node, its position among `open_nodes`, or -1."""
         slots = np.full(len(self.tree), -1)

@@ -151,19 +151,19 @@ class LeafModel:
         there allows. Each byte of such bits has the sum of leaf values for each of its 256 states.
         """
         leaf_count = 8 * (1 + len(self.values) // 8)
-        per_feature = []
+        masks = []
         for feature in range(len(self.features)):
-            bounds = [bound for interval in self.intervals if interval.feature == feature for bound in interval[1:]]
+            own = {position: bounds for position, (f, *bounds) in enumerate(self.intervals) if f == feature}
             # NaN sorts last and lies in no interval, so missing values get a row of their own.
-            points = np.unique([*bounds, np.inf, np.nan])
-            per_feature.append((points, np.ones((len(points), leaf_count), bool)))
-        for leaf, path in enumerate(self.paths):
-            for feature, low, high in (self.intervals[position] for position in path):
-                points, allows = per_feature[feature]
-                allows[:, leaf] = (points > low) & (points <= high)
+            points = np.unique([*own.values(), [np.inf, np.nan]])
+            allows = np.ones((len(points), leaf_count), bool)
+            for leaf, path in enumerate(self.paths):
+                for low, high in (own[position] for position in path if position in own):
+                    allows[:, leaf] = (points > low) & (points <= high)
+            masks.append((points, np.packbits(allows, axis=1)))
         values = np.pad(self.values, (0, leaf_count - len(self.values)))
         sums = values.reshape(-1, 8) @ np.unpackbits(np.arange(256, dtype=np.uint8)[None], axis=0)
-        return [(points, np.packbits(allows, axis=1)) for points, allows in per_feature], sums
+        return masks, sums
 
     def log_odds(self, matrix: np.ndarray) -> np.ndarray:
         """The log-odds of a bad loan for each row of a feature matrix."""

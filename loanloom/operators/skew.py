@@ -31,6 +31,8 @@ def running_totals(
     # Range boundaries come from a sample, so the slices are written down before being read twice.
     sliced = materialize(df.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()))
     rows = sliced.unionByName(_opening_balances(sliced, groups, amounts), allowMissingColumns=True)
+    # Hashing would let several slices collide in one task.
+    rows = rows.repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
     ordered = Window.partitionBy(*groups, "_slice").orderBy(F.desc_nulls_last("_opens_slice"), *order)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = rows.select(

@@ -1,7 +1,16 @@
 """Session settings that the jobs rely on."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A training run generates several hundred classes and comes back to many of them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
+
 SETTINGS = {
     # The JVM never compiles longer methods to machine code, and parsing 21 fields exceeds that.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -32,8 +41,9 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def start_session(app_name: str = "loanloom", master: str | None = None) -> SparkSession:
-    """Start or join a session for running jobs."""
-    builder = SparkSession.builder.appName(app_name)
-    builder = builder.config("spark.sql.session.timeZone", "UTC").config("spark.ui.enabled", "false")
+def start_session(
+    app_name: str = "loanloom", master: str | None = None, options: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or join a session for running jobs, with any further Spark `options`."""
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | dict(options or {}))
     return configure((builder.master(master) if master else builder).getOrCreate())

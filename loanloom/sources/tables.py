@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.fields import FEATURES, ID, NOISE, RAW_LABEL
 from loanloom.operators.columns import with_expressions
+from loanloom.runtime import materialize
 from loanloom.session import configure
 from loanloom.sources.formats import FORMATS, format_of, read_first_existing
 from loanloom.sources.storage import escape_glob, exists
@@ -120,7 +121,10 @@ def _complete_plain_export(table: DataFrame) -> DataFrame:
     """A plain export of applicants calls the age `alter` and has no ids; they follow its file order."""
     if "lebensalter" not in table.columns:
         table = table.withColumnRenamed("alter", "lebensalter")
-    return table if ID in table.columns else table.selectExpr(f"monotonically_increasing_id() AS {ID}", "*")
+    if ID in table.columns:
+        return table
+    # The numbers depend on how the files are split, so they are fixed before anything reads them twice.
+    return materialize(table.selectExpr(f"monotonically_increasing_id() AS {ID}", "*"))
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,31 +1,27 @@
 """The shared Spark session and data folders."""
 
 import pytest
-from pyspark.sql import SparkSession
 
 from loanloom.plans.inputs import training_rows
 from loanloom.runtime import SMALL_TABLE_SETTING
-from loanloom.session import configure
+from loanloom.session import start_session
 from tests.support import sample_folder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
+    options = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time shows that no result depends on the session's zone.
-        .config("spark.sql.session.timeZone", "Europe/Berlin")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "Europe/Berlin",
+    }
+    session = start_session("tests", "local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
-    return configure(session)
+    return session
 
 
 @pytest.fixture

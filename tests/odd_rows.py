@@ -53,13 +53,16 @@ _BODIES = [
 ]
 
 _UPLOADS = [
-    '\ufeff\r\n"hoehe",Verw,kredit,hoehe, moral\r\n 500\t,1,null,600\r\n\r\n"7,""0"""\n1,2,3,4,5,6\n"open,1\n \n,,"",\n',
+    '\ufeff\r\n"hoehe",Verw,kredit,hoehe, moral\r\n'
+    ' 500\t,1,null,600\r\n\r\n"7,""0"""\n1,2,3,4,5,6\n"open,1\n \n,,"",\n',
     "kredit",
     "\n\r\n",
     'other\n5" disk\n' + '"' + "x" * 50_000 + '"',
 ]
 
-_METRICS = dict.fromkeys(["accuracy", "precision", "recall", "f1", "roc_auc", "average_precision", "training_time"], 0.5)
+_METRICS = dict.fromkeys(
+    ["accuracy", "precision", "recall", "f1", "roc_auc", "average_precision", "training_time"], 0.5
+)
 _SUMMARIES = [
     '{"model_metrics": {',
     json.dumps({"model_metrics": {"z": _METRICS | {"f1": 0}, "a.b": _METRICS, "gone": {}}, "data_info": None}),
@@ -78,7 +81,16 @@ _ENTRIES = [
     {"entry_name": "model_name", "entry_text": None},
 ]
 _RUN = {"experiment_name": "odd é", "run_status": "FAILED", "lifecycle_stage": "active", "started_at": NOON}
-_CASES = [(1, 1, 0.5), (0, 1, 0.5), (1, 0, -0.0), (0, 0, 0.0), (1, 1, float("nan")), (0, 0, 1.5), (2, 1, 0.9), (1, None, 1.0)]
+_CASES = [
+    (1, 1, 0.5),
+    (0, 1, 0.5),
+    (1, 0, -0.0),
+    (0, 0, 0.0),
+    (1, 1, float("nan")),
+    (0, 0, 1.5),
+    (2, 1, 0.9),
+    (1, None, 1.0),
+]
 _KEYS = ["models/model.bin", "models//v1/model.bin", "models/é/model.bin", "models/é/v9/", "models/é/v10/a/model.bin"]
 
 ODD_ROWS = {
@@ -86,7 +98,15 @@ ODD_ROWS = {
     "new_applications": _APPLICANTS + _APPLICANTS[-4:],
     "loan_outcomes": [
         {"application_id": number, "reported_at": NOON + timedelta(days=day), "kredit": label}
-        for number, day, label in [(1, 5, "1"), (1, 5, "0"), (2, 5, "0"), (2, 6, "1.0"), (2, 7, "?"), (22, 1, "0"), (99, 1, "0")]
+        for number, day, label in [
+            (1, 5, "1"),
+            (1, 5, "0"),
+            (2, 5, "0"),
+            (2, 6, "1.0"),
+            (2, 7, "?"),
+            (22, 1, "0"),
+            (99, 1, "0"),
+        ]
     ],
     "upload_files": [
         {"file_id": number, "file_name": "odd.csv", "uploaded_at": NOON, "csv_text": text}
@@ -116,11 +136,20 @@ ODD_ROWS = {
     ],
     "store_objects": [{"object_key": key, "size_bytes": 1, "modified_at": NOON} for key in _KEYS],
     "model_terms": [
-        {"term_id": 1001, "model_name": "best_model", "field_name": "laufzeit", "code_value": 4, "weight": 0.25, "fill_value": 4.0},
+        {
+            "term_id": 1001,
+            "model_name": "best_model",
+            "field_name": "laufzeit",
+            "code_value": 4,
+            "weight": 0.25,
+            "fill_value": 4.0,
+        },
         {"term_id": 1002, "model_name": "best_model", "field_name": "branch_id", "weight": 9.0, "fill_value": 1.0},
     ],
     "model_leaves": [
         {"leaf_id": 1000 + number, "tree_no": 200, "leaf_value": 0.5, "tests": [test]}
-        for number, test in enumerate([None, {"field_name": "Hoehe", "threshold": 1.0, "at_most": False}, {"field_name": "hoehe"}])
+        for number, test in enumerate(
+            [None, {"field_name": "Hoehe", "threshold": 1.0, "at_most": False}, {"field_name": "hoehe"}]
+        )
     ],
 }

@@ -31,7 +31,11 @@ LOANS = [
 def test_strict_cleaning_accounts_for_every_row(spark, tmp_path):
     data_dir, output = add_rows(tmp_path, "applications", LOANS), tmp_path / "out"
     assert rows_of(cleaning_qc_report(spark, data_dir, str(output))) == [(10, 1, 0, 2, 2, 3, 3, 100 / 3, 0.5)]
-    assert rows_of(spark.read.parquet(str(output / "clean_table.parquet")).select(ID, LABEL)) == [(1, 0), (4, 1), (8, None)]
+    assert rows_of(spark.read.parquet(str(output / "clean_table.parquet")).select(ID, LABEL)) == [
+        (1, 0),
+        (4, 1),
+        (8, None),
+    ]
     report = read_json(output / "qc_report.json")
     assert (report["shape"], report["duplicates"], report["missing_pct"][LABEL]) == ([3, 21], 0, 33.33)
     assert report["label_shares"] == {"0": 0.5, "1": 0.5}

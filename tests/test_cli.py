@@ -14,7 +14,14 @@ def test_every_job_is_a_documented_subcommand():
 
 def test_options_take_text_json_and_files(tmp_path):
     (tmp_path / "limits.json").write_text(json.dumps({"p_value": 0.01}))
-    arguments = ["weekly_drift_monitor", "data", "--first-week", "2025-01-06", "--thresholds", f"@{tmp_path}/limits.json"]
+    arguments = [
+        "weekly_drift_monitor",
+        "data",
+        "--first-week",
+        "2025-01-06",
+        "--thresholds",
+        f"@{tmp_path}/limits.json",
+    ]
     options = build_parser().parse_args(arguments)
     assert (options.first_week, options.thresholds) == ("2025-01-06", Thresholds(p_value=0.01))
     assert build_parser().parse_args(["tune_forest", "data", "--grid", '{"max_depth": [4]}']).grid == {"max_depth": [4]}

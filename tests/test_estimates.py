@@ -39,13 +39,18 @@ def test_estimated_cardinalities_are_close(spark, data_dir):
     numbers = parse_numbers(load(spark, data_dir, "applications")).select(*FEATURES).toArrow().to_pandas()
     exact = {name: (numbers[name].count(), numbers[name].nunique()) for name in FEATURES}
     exact["all_features"] = len(numbers), len(numbers.drop_duplicates())
-    found = {name: (count, pytest.approx(size, rel=0.02)) for name, count, size in approx_distinct_counts(spark, data_dir).collect()}
+    found = {
+        name: (count, pytest.approx(size, rel=0.02))
+        for name, count, size in approx_distinct_counts(spark, data_dir).collect()
+    }
     assert exact == found
 
 
 def test_rows_with_gaps_in_different_columns_count_as_different(spark):
     numbers = spark.range(200_000).selectExpr(
-        "double(if(id % 2 = 0, id DIV 2, NULL)) AS a", "double(if(id % 2 = 1, id DIV 2, NULL)) AS b", "double(NULL) AS c"
+        "double(if(id % 2 = 0, id DIV 2, NULL)) AS a",
+        "double(if(id % 2 = 1, id DIV 2, NULL)) AS b",
+        "double(NULL) AS c",
     )
     found = {name: size for name, _, size in estimated_cardinalities(numbers, ["a", "b", "c"], "all").collect()}
     assert found == pytest.approx({"a": 100_000, "b": 100_000, "c": 0, "all": 200_000}, rel=0.03)
@@ -96,7 +101,9 @@ def test_daily_estimates_are_close_and_need_only_the_saved_profile(spark, data_d
     estimates = rows_of(approx_daily_ks(spark, data_dir, str(tmp_path / "out")))
     past = history(spark, data_dir, CONTINUOUS).toArrow().to_pandas()
     recent = feed(spark, data_dir, ["submitted_at", *CONTINUOUS]).toArrow().to_pandas()
-    assert sum(count for _, _, count, _ in estimates) == recent.dropna(subset="submitted_at")[list(CONTINUOUS)].count().sum()
+    assert sum(count for _, _, count, _ in estimates) == recent.dropna(subset="submitted_at")[
+        list(CONTINUOUS)
+    ].count().sum()
     for day, name, _, estimate in estimates:
         values = recent.loc[recent.submitted_at.dt.date == day, name].dropna()
         assert estimate == pytest.approx(ks_distance(past[name].dropna(), values), abs=0.01)

@@ -11,13 +11,20 @@ from loanloom.operators.features import QuartileBins
 from loanloom.operators.scaling import Scaler
 from loanloom.operators.selection import f_scores
 from loanloom.operators.steps import load_step, restore_step
-from loanloom.plans.features import encode_new_applications, engineer_features, principal_components, rank_features_forest
+from loanloom.plans.features import (
+    encode_new_applications,
+    engineer_features,
+    principal_components,
+    rank_features_forest,
+)
 from loanloom.runtime import small_table
 from tests.support import add_rows, applicant, rows_of
 
 
 def test_bins_are_closed_on_the_right_and_null_without_two_edges(spark):
-    learned = small_table(spark, [(x, 7.0, float(x > 4)) for x in (1.0, 2.0, 3.0, 4.0, 5.0)], "x double, same double, rare double")
+    learned = small_table(
+        spark, [(x, 7.0, float(x > 4)) for x in (1.0, 2.0, 3.0, 4.0, 5.0)], "x double, same double, rare double"
+    )
     bins = QuartileBins.fit(learned, learned.columns)
     applied = small_table(spark, [(x, 7.0, 1.0) for x in (None, -9.0, 2.0, 2.5, 4.0, 99.0)], learned.schema)
     expected = [(None, None, 0), (0, None, 0), (0, None, 0), (1, None, 0), (2, None, 0), (3, None, 0)]
@@ -26,7 +33,11 @@ def test_bins_are_closed_on_the_right_and_null_without_two_edges(spark):
 
 def test_constant_columns_are_exactly_constant_however_their_sums_round(spark):
     table = spark.range(0, 1001, 1, 7).selectExpr(
-        "0.1D AS same", "double(NULL) AS empty", "double(id) AS x", f"int(id % 2) AS {LABEL}", "if(id = 3, 1D, NULL) AS once"
+        "0.1D AS same",
+        "double(NULL) AS empty",
+        "double(id) AS x",
+        f"int(id % 2) AS {LABEL}",
+        "if(id = 3, 1D, NULL) AS once",
     )
     assert set(rows_of(Scaler.fit(table, ["same", "empty"]).transform(table).select("same", "empty"))) == {(0.0, None)}
     assert f_scores(table, ["same", "empty", LABEL]) == dict.fromkeys(["same", "empty", LABEL])
@@ -94,7 +105,11 @@ def test_the_feature_stage_reads_a_stored_table_and_saves_its_steps(spark, train
 def test_candidates_and_components_follow_the_configuration(training_table):
     config = FeatureConfig(6, "f_score", products=False, max_power=3, ratios=False, bins=False, component_count=2)
     fitted = fit_features(training_table, config)
-    assert {name for name in fitted.ranking.scores if name.startswith("hoehe")} == {"hoehe", "hoehe_pow_2", "hoehe_pow_3"}
+    assert {name for name in fitted.ranking.scores if name.startswith("hoehe")} == {
+        "hoehe",
+        "hoehe_pow_2",
+        "hoehe_pow_3",
+    }
     assert fitted.chain.transform(training_table).columns == [ID, LABEL, "pc1", "pc2"]
     with pytest.raises(ValueError, match="selection method"):
         FeatureConfig(method="chance")

@@ -71,7 +71,9 @@ def test_chi_square_tail_matches_its_closed_form(spark):
 def test_kolmogorov_tail_matches_the_long_series(spark):
     points = [0.05, 0.2, 0.5, 0.999, 1.0, 1.358, 3.0]
     expected = [2 * math.fsum((-1) ** (k - 1) * math.exp(-2 * k * k * t * t) for k in range(1, 500)) for t in points]
-    assert evaluate(spark, kolmogorov_tail("t"), "t double", [(t,) for t in points]) == pytest.approx(expected, rel=1e-12)
+    assert evaluate(spark, kolmogorov_tail("t"), "t double", [(t,) for t in points]) == pytest.approx(
+        expected, rel=1e-12
+    )
 
 
 def test_draws_are_uniform_and_independent_between_purposes_and_seeds(spark):

@@ -26,12 +26,21 @@ def test_severity_follows_the_share_of_drifted_features(spark):
 
 
 def test_watched_metrics_alert_in_both_directions(spark):
-    values = {"roc_auc": (0.9049, 0.8503), "accuracy": (0.5, 0.6), "weighted_f1": (0.0, 0.5), "average_precision": (0.8, 0.4)}
+    values = {
+        "roc_auc": (0.9049, 0.8503),
+        "accuracy": (0.5, 0.6),
+        "weighted_f1": (0.0, 0.5),
+        "average_precision": (0.8, 0.4),
+    }
     reference, current = (
-        small_table(spark, [(name, pair[side]) for name, pair in values.items()], "metric_name string, metric_value double")
+        small_table(
+            spark, [(name, pair[side]) for name, pair in values.items()], "metric_name string, metric_value double"
+        )
         for side in (0, 1)
     )
-    changes = metric_changes(reference, current).selectExpr("metric_name", "round(change_pct, 3)", "severity", "direction")
+    changes = metric_changes(reference, current).selectExpr(
+        "metric_name", "round(change_pct, 3)", "severity", "direction"
+    )
     assert rows_of(changes) == [
         ("accuracy", 20.0, "high", "better"),
         ("average_precision", -50.0, "none", "worse"),
@@ -82,10 +91,14 @@ def test_swapped_codes_take_other_values_of_the_same_code(spark, data_dir, train
 
 
 def test_a_swap_picks_evenly_among_the_other_values_and_keeps_nulls(spark):
-    table = spark.range(9000).selectExpr(f"id AS {ID}", "int(CASE WHEN id < 3 THEN id WHEN id > 3 THEN 7 END) AS verw", "1 AS pers")
+    table = spark.range(9000).selectExpr(
+        f"id AS {ID}", "int(CASE WHEN id < 3 THEN id WHEN id > 3 THEN 7 END) AS verw", "1 AS pers"
+    )
     swapped = frame_of(perturbation.swap_codes(table, share=1.0))
     assert np.isnan(swapped.verw[3])
-    assert swapped.verw[4:].value_counts(normalize=True).to_dict() == pytest.approx(dict.fromkeys([0, 1, 2], 1 / 3), abs=0.02)
+    assert swapped.verw[4:].value_counts(normalize=True).to_dict() == pytest.approx(
+        dict.fromkeys([0, 1, 2], 1 / 3), abs=0.02
+    )
     assert set(swapped.pers) == {1}
     assert rows_of(perturbation.swap_codes(table, share=0.0)) == rows_of(table)
 

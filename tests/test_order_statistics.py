@@ -62,13 +62,17 @@ def test_running_totals_equal_a_sequential_sum(spark, request, is_large):
 
 
 def test_rows_are_numbered_without_gaps_across_slices(spark):
-    numbered = rows_of(number_rows(skewed_table(spark), [], ["place"], "row_no", "size").select("place", "row_no", "size"))
+    numbered = rows_of(
+        number_rows(skewed_table(spark), [], ["place"], "row_no", "size").select("place", "row_no", "size")
+    )
     assert [row[1:] for row in numbered] == [(number, 4000) for number in range(1, 4001)]
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_salted_lookup_equals_a_plain_join(spark):
-    rows, lookup = skewed_table(spark), small_table(spark, [("hot", 1), ("3", 2), ("unused", 3)], "name string, extra int")
+    rows, lookup = skewed_table(spark), small_table(
+        spark, [("hot", 1), ("3", 2), ("unused", 3)], "name string, extra int"
+    )
     assert rows_of(join_lookup(rows, lookup, "name", ["place"])) == rows_of(rows.join(lookup, "name"))
 
 

@@ -70,7 +70,9 @@ def test_impossible_shares_and_fold_counts_are_rejected(spark):
 def test_synthetic_labels_are_drawn_only_where_there_are_none(spark):
     real = loans(spark, 5000, 0)
     assert with_synthetic_label(real) is real
-    assert np.mean([label for _, label in with_synthetic_label(real.drop(LABEL)).collect()]) == pytest.approx(0.3, abs=0.03)
+    assert np.mean([label for _, label in with_synthetic_label(real.drop(LABEL)).collect()]) == pytest.approx(
+        0.3, abs=0.03
+    )
 
 
 def test_the_sampling_jobs_return_real_rows(spark, data_dir):

@@ -34,7 +34,9 @@ LEAVES = [
 
 
 def log_odds_of(row):
-    return sum(value for value, tests in LEAVES if all(n in row and (row[n] <= t) == at_most for n, t, at_most in tests))
+    return sum(
+        value for value, tests in LEAVES if all(n in row and (row[n] <= t) == at_most for n, t, at_most in tests)
+    )
 
 
 def test_tree_contributions_are_the_shapley_values_over_the_whole_table(spark):
@@ -50,7 +52,9 @@ def test_tree_contributions_are_the_shapley_values_over_the_whole_table(spark):
     leaves = small_table(spark, [(number, 1, *leaf) for number, leaf in enumerate(LEAVES)], schema_of("model_leaves"))
     table = spark.createDataFrame(pa.Table.from_pylist([{ID: number} | row for number, row in enumerate(rows)]))
     found = [row[1:] for row in rows_of(tree_contributions(table, LeafModel.load(leaves, NAMES)))]
-    np.testing.assert_allclose(found, [[worth(row, []), *(shapley(row, name) for name in NAMES)] for row in rows], atol=1e-12)
+    np.testing.assert_allclose(
+        found, [[worth(row, []), *(shapley(row, name) for name in NAMES)] for row in rows], atol=1e-12
+    )
 
 
 def test_explanations_of_the_stored_trees_add_up_and_agree_with_each_other(spark, data_dir):
@@ -82,7 +86,10 @@ def test_scoring_writes_the_input_with_its_predictions_and_a_summary(spark, data
     assert (scores.binary_prediction == (scores.prob_class_1 >= 0.9)).all()
     summary = read_json(tmp_path / "prediction_summary.json")
     assert summary["total_predictions"] == written.count() == scores[ID].nunique()
-    assert (summary["positive_rate"], summary["max_probability"]) == (scores.prediction.mean(), scores.prob_class_1.max())
+    assert (summary["positive_rate"], summary["max_probability"]) == (
+        scores.prediction.mean(),
+        scores.prob_class_1.max(),
+    )
     assert len(summary["missing_fields"]) == 1
 
 
@@ -105,14 +112,20 @@ def test_requests_are_stored_typed_or_quarantined_with_their_text(spark, tmp_pat
     quarantine = read_table(spark, str(tmp_path / "decided" / "quarantine.parquet"))
     rejected = {(row.request_id, row.item_no): row for row in quarantine.collect()}
     assert rejected[2, 1].reasons == "age,gender,income,loan_term,debt_to_income_ratio"
-    assert (rejected[1, 3].rejected_json, rejected[11, 0].rejected_json, rejected[11, 0].reasons) == ("7", '"text"', "body")
+    assert (rejected[1, 3].rejected_json, rejected[11, 0].rejected_json, rejected[11, 0].reasons) == (
+        "7",
+        '"text"',
+        "body",
+    )
 
 
 def test_exported_terms_score_raw_rows_like_the_fitted_model(spark, data_dir, tmp_path):
     fit_model_terms(spark, data_dir, str(tmp_path))
     served = score_applications(spark, add_rows(tmp_path, "new_applications", sample_table("applications")))
     complete = history(spark, data_dir).dropna().select(ID)
-    first, second = (rows_of(df.join(complete, ID).select(ID, "prob_class_1")) for df in (served, fit_logistic(spark, data_dir)))
+    first, second = (
+        rows_of(df.join(complete, ID).select(ID, "prob_class_1")) for df in (served, fit_logistic(spark, data_dir))
+    )
     assert {key: chance for key, chance in first if key in dict(second)} == pytest.approx(dict(second))
 
 

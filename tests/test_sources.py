@@ -10,7 +10,12 @@ import pytest
 from loanloom.fields import ID
 from loanloom.operators.columns import aggregate
 from loanloom.plans.cleaning import clean_fields
-from loanloom.plans.ingestion import convert_table_formats, ingest_application_files, ingest_csv_folder, snapshot_training_data
+from loanloom.plans.ingestion import (
+    convert_table_formats,
+    ingest_application_files,
+    ingest_csv_folder,
+    snapshot_training_data,
+)
 from loanloom.runtime import collect_bounded, shared_folder, small_table, temporary_copy
 from loanloom.sources.formats import FORMATS, from_records, read_first_existing
 from loanloom.sources.merged import MergedTable, replace_rows
@@ -86,7 +91,9 @@ def test_a_table_that_should_be_small_is_never_truncated(spark):
 
 def test_replayed_and_unfinished_batches_are_not_counted_twice(spark, tmp_path):
     schema = "key string, n bigint"
-    table = MergedTable(spark, str(tmp_path), schema, lambda rows: aggregate(rows, ["key"], n="sum(n)"), snapshot_after=2)
+    table = MergedTable(
+        spark, str(tmp_path), schema, lambda rows: aggregate(rows, ["key"], n="sum(n)"), snapshot_after=2
+    )
     batch = small_table(spark, [("a", 1), ("a", 1), ("b", 1)], schema)
     assert rows_of(table.read()) == []
     for batch_no in (0, 1, 1, 2, 2, 3):
@@ -121,7 +128,10 @@ def test_no_upload_is_loaded_twice_and_malformed_lines_are_quarantined(spark, tm
     for _ in range(2):
         loaded = ingest_application_files(spark, data_dir, output).select("file_id", "line_no", "hoehe", "kredit")
         assert rows_of(loaded) == [(1, 1, "300", "1"), (1, 4, "400", None), (2, 1, "500", "0")]
-    assert rows_of(RawTable(spark, output).quarantine()) == [(1, 2, "unclosed_quote", '"open'), (1, 3, "too_many_fields", "1,2,3")]
+    assert rows_of(RawTable(spark, output).quarantine()) == [
+        (1, 2, "unclosed_quote", '"open'),
+        (1, 3, "too_many_fields", "1,2,3"),
+    ]
 
 
 def test_a_folder_of_csv_files_is_ingested_and_a_missing_one_fails(spark, tmp_path):
@@ -131,7 +141,10 @@ def test_a_folder_of_csv_files_is_ingested_and_a_missing_one_fails(spark, tmp_pa
     (tmp_path / "inbox" / "a.csv").write_text("\ufeffhoehe,verw\n300,1\n", encoding="utf-8")
     (tmp_path / "inbox" / "b.csv").write_text("verw,extra,hoehe\n2,x,400\n")
     (tmp_path / "inbox" / "notes.txt").write_text("hoehe\n999\n")
-    assert rows_of(ingest_csv_folder(spark, str(tmp_path / "inbox")).select("hoehe", "verw")) == [("300", "1"), ("400", "2")]
+    assert rows_of(ingest_csv_folder(spark, str(tmp_path / "inbox")).select("hoehe", "verw")) == [
+        ("300", "1"),
+        ("400", "2"),
+    ]
 
 
 def test_snapshots_are_rewritten_one_version_at_a_time(spark, tmp_path):
@@ -139,7 +152,9 @@ def test_snapshots_are_rewritten_one_version_at_a_time(spark, tmp_path):
     early = [applicant(1, submitted_at=datetime(2023, 5, 1)), applicant(2, submitted_at=None, kredit="0")]
     everything = add_rows(tmp_path / "all", "applications", [*early, applicant(3, submitted_at=datetime(2024, 1, 1))])
     snapshot_training_data(spark, everything, output, features=["hoehe"])
-    listing = snapshot_training_data(spark, add_rows(tmp_path / "some", "applications", early[:1]), output, features=["hoehe"])
+    listing = snapshot_training_data(
+        spark, add_rows(tmp_path / "some", "applications", early[:1]), output, features=["hoehe"]
+    )
     assert rows_of(listing) == [
         ("baseline", "v20231231_235959", 1, 0, 250.0, False),
         ("baseline", "v20241231_235959", 3, 1, 750.0, True),

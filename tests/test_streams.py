@@ -47,14 +47,18 @@ def test_shuffled_repeated_and_replayed_batches_give_the_same_result(spark, data
     result = job(spark, **arguments)
     assert_same_table(result.toArrow(), sql_result(job.__name__, data_dir))
     if job is streams.stream_drift_alerts:
-        assert rows_of(spark.read.parquet(str(tmp_path / "out" / "alerts.parquet"))) == rows_of(result.where("drift_detected"))
+        assert rows_of(spark.read.parquet(str(tmp_path / "out" / "alerts.parquet"))) == rows_of(
+            result.where("drift_detected")
+        )
 
 
 def test_later_requests_are_decided_by_a_replaced_model_and_earlier_answers_stay(spark, tmp_path):
     terms, request = sample_table("model_terms"), ODD_ROWS["score_requests"][0]
     for request_ids, sign in (([1], 1.0), ([1, 2], -1.0)):
         weights = pc.multiply(terms["weight"], sign)
-        pq.write_table(terms.set_column(terms.column_names.index("weight"), "weight", weights), tmp_path / "model_terms.parquet")
+        pq.write_table(
+            terms.set_column(terms.column_names.index("weight"), "weight", weights), tmp_path / "model_terms.parquet"
+        )
         add_rows(tmp_path, "score_requests", [request | {"request_id": number} for number in request_ids])
         answers = streams.stream_decide_requests(spark, str(tmp_path), str(tmp_path / "out"))
     assert rows_of(answers.select("request_id", "prediction")) == [(1, 1), (2, 0)]

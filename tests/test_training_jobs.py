@@ -28,7 +28,12 @@ def held_out(scores, column="prob_class_1"):
 
 
 def test_all_models_share_a_split_and_a_failing_one_does_not_stop_the_others(spark, data_dir, training_frame, tmp_path):
-    models = {"logistic": {}, "random_forest": {"tree_count": 24}, "gradient_boosting": {"tree_count": 20}, "svm": {"c_value": -1}}
+    models = {
+        "logistic": {},
+        "random_forest": {"tree_count": 24},
+        "gradient_boosting": {"tree_count": 20},
+        "svm": {"c_value": -1},
+    }
     scores = frame_of(train_all_models(spark, data_dir, str(tmp_path), models))
     by_model = dict(list(scores.groupby("model_name")))
     assert set(by_model) == {"logistic", "logistic_optimized", "random_forest", "gradient_boosting"}
@@ -52,7 +57,9 @@ def test_the_two_model_comparison_reports_the_metrics_of_its_own_rows(spark, dat
         labels, chances = held_out(rows)
         f1_score = 2 * (labels * (chances > 0.5)).sum() / (labels.sum() + (chances > 0.5).sum())
         expected = [average_precision(labels, chances), roc_auc(labels, chances), f1_score]
-        assert rows[["pr_auc", "roc_auc", "f1_score"]].drop_duplicates().to_numpy().tolist() == [pytest.approx(expected)]
+        assert rows[["pr_auc", "roc_auc", "f1_score"]].drop_duplicates().to_numpy().tolist() == [
+            pytest.approx(expected)
+        ]
     assert (scores.is_winner == (scores.roc_auc == scores.roc_auc.max())).all()
     assert load(spark, str(tmp_path / "ledger"), "runs").count() == 2
     assert spark.read.csv(str(tmp_path / "comparison.csv"), header=True).count() == 2
@@ -62,7 +69,12 @@ def test_the_two_model_comparison_reports_the_metrics_of_its_own_rows(spark, dat
     ("job", "options", "kinds", "setting_count"),
     [
         (tune_linear_models, {}, ["logistic", "svm"], 9),
-        (tune_forest, {"grid": {"tree_count": [12, 36], "max_depth": [2, 30], "min_leaf_rows": [1, 2]}}, ["random_forest"], 8),
+        (
+            tune_forest,
+            {"grid": {"tree_count": [12, 36], "max_depth": [2, 30], "min_leaf_rows": [1, 2]}},
+            ["random_forest"],
+            8,
+        ),
         (tune_boosting, {"grid": {"tree_count": [2, 12], "learning_rate": [0.01, 0.2]}}, ["gradient_boosting"], 4),
     ],
 )

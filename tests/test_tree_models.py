@@ -19,7 +19,9 @@ NAMES = ["a", "b", "noise", "same"]
 def sample(size, seed):
     """Risk rises with `a`, and is high where exactly one of `a` and `b` is large."""
     chance = np.random.default_rng(seed)
-    matrix = np.column_stack([chance.integers(0, 10, size), chance.normal(size=size), chance.random(size), np.ones(size)])
+    matrix = np.column_stack(
+        [chance.integers(0, 10, size), chance.normal(size=size), chance.random(size), np.ones(size)]
+    )
     log_odds = 0.3 * matrix[:, 0] + 3 * ((matrix[:, 0] > 6) != (matrix[:, 1] > 0.5)) - 3.5
     return matrix, (chance.random(size) < 1 / (1 + np.exp(-log_odds))).astype(int), log_odds
 
@@ -64,7 +66,9 @@ def test_boosted_stumps_equal_a_textbook_implementation(data):
     for _ in range(tree_count):
         chance = 1 / (1 + np.exp(-log_odds))
         residual, curvature = labels - chance, chance * (1 - chance)
-        gains = [sum(residual[part].sum() ** 2 / (curvature[part].sum() + LEAF_PENALTY) for part in (s, ~s)) for s in sides]
+        gains = [
+            sum(residual[part].sum() ** 2 / (curvature[part].sum() + LEAF_PENALTY) for part in (s, ~s)) for s in sides
+        ]
         for part in (sides[np.argmax(gains)], ~sides[np.argmax(gains)]):
             log_odds[part] += 0.3 * residual[part].sum() / (curvature[part].sum() + LEAF_PENALTY)
     (model,) = fit_boosting(data, [(Boosting(tree_count, 0.3, 1), 1)])
@@ -91,10 +95,20 @@ def test_scores_made_while_growing_equal_those_of_the_finished_forest(data, bran
     (model,) = forest.fit_forests(data, [(whole, 1)], branch_rows)
     held_out = MATRIX[FOLDS == 1]
     cut_short = walk(model.nodes, to_bins(held_out, model.thresholds), model.roots[:10], 3)
-    np.testing.assert_allclose(found, [model.probability(held_out), model.nodes.value[cut_short].mean(axis=0)], atol=1e-9)
+    np.testing.assert_allclose(
+        found, [model.probability(held_out), model.nodes.value[cut_short].mean(axis=0)], atol=1e-9
+    )
     assert roc_auc(LABELS[FOLDS == 1], found[0]) > 0.8
 
 
+def test_a_level_may_be_divided_among_several_passes(data, monkeypatch):
+    fits = [(Forest(12, 4), 1), (Forest(6, 4), 2)]
+    at_once = forest.fit_forests(data, fits, branch_rows=150)
+    monkeypatch.setattr(forest, "NODES_PER_PASS", 30)
+    for first, second in zip(at_once, forest.fit_forests(data, fits, branch_rows=150), strict=True):
+        np.testing.assert_array_equal(first.probability(MATRIX), second.probability(MATRIX))
+
+
 def test_held_out_labels_do_not_reach_a_forest(spark, data):
     flipped = np.where(FOLDS == 1, 1 - LABELS, LABELS)
     with training_data(table_of(spark, MATRIX, flipped), NAMES) as altered:

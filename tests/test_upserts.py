@@ -28,7 +28,14 @@ def test_shuffled_and_repeated_batches_add_up_to_the_whole(spark, data_dir, tmp_
 
 def test_unusable_and_stray_reports_are_quarantined(spark, tmp_path):
     add_rows(tmp_path, "new_applications", [applicant(1)])
-    reports = [{"application_id": n, "reported_at": NOON, "kredit": label} for n, label in [(1, "0"), (1, "2"), (9, "1"), (9, "?")]]
+    reports = [
+        {"application_id": n, "reported_at": NOON, "kredit": label}
+        for n, label in [(1, "0"), (1, "2"), (9, "1"), (9, "?")]
+    ]
     merge_outcomes(spark, add_rows(tmp_path, "loan_outcomes", reports * 2), str(tmp_path / "out"))
     quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine")).select("application_id", "kredit", "reason")
-    assert rows_of(quarantine) == [(1, "2", "unusable_label"), (9, "1", "unknown_application"), (9, "?", "unusable_label")]
+    assert rows_of(quarantine) == [
+        (1, "2", "unusable_label"),
+        (9, "1", "unknown_application"),
+        (9, "?", "unusable_label"),
+    ]
