@@ -1,5 +1,6 @@
 """Aggregations that are matrix products: numpy summarises each partition and Spark merges the parts."""
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -9,11 +10,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructType
 
 from loanloom.functions.sql import quoted
 from loanloom.runtime import is_small
 
-PACKED = "packed binary"
+PACKED = StructType().add("packed", BinaryType())
 FAN_IN = 32
 
 
@@ -46,6 +48,15 @@ def add(left, right):
     return left + right
 
 
+def _settle_worker() -> None:
+    """Exempt the loaded modules, once, from the garbage collection that a worker runs after each task.
+
+    That collection otherwise takes longer than a short task itself, and training runs hundreds of them.
+    """
+    if gc.get_freeze_count() < 10_000:
+        gc.freeze()
+
+
 def reduce_partitions(
     df: DataFrame,
     summarise: Callable[[Iterator[pa.RecordBatch]], Iterator],
@@ -59,6 +70,7 @@ def reduce_partitions(
     """
 
     def merged(summaries: Iterator) -> Iterator[pa.RecordBatch]:
+        _settle_worker()
         for first in summaries:
             yield pack(reduce(merge, chain([first], summaries)))
 
