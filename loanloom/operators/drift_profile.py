@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from loanloom.functions.sql import quoted
-from loanloom.operators.columns import aggregate, cells, value_counts
+from loanloom.operators.columns import value_counts
 from loanloom.operators.drift import ks_distances
+from loanloom.operators.sketches import estimated_quantiles
 from loanloom.operators.steps import Step
 from loanloom.runtime import materialize, small_table
 
@@ -29,10 +29,9 @@ class ReferenceProfile(Step):
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], size: int = 500) -> "ReferenceProfile":
         """Sketch `size` quantiles of each column that has values, in one pass."""
-        shares = f"array({', '.join(f'{(index + 0.5) / size}D' for index in range(size))})"
-        long = cells(df, map(quoted, columns)).where("value IS NOT NULL")
-        sketched = aggregate(long, ["position"], values=f"percentile_approx(value, {shares}, {10 * size})")
-        return cls({columns[position]: values for position, values in sorted(sketched.collect())})
+        shares = [(index + 0.5) / size for index in range(size)]
+        estimates = estimated_quantiles(df, columns, shares, rank_error=0.5 / size)
+        return cls({name: estimate.quantiles for name, estimate in estimates.items()})
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace each profiled value by the number of its cell: a quantile, or the gap between two."""

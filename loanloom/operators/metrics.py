@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loanloom.fields import LABEL
 from loanloom.functions.arithmetic import ratio_or_zero
 from loanloom.operators.columns import aggregate, with_expressions
-from loanloom.operators.skew import running_totals
+from loanloom.operators.skew import join_lookup, running_totals
 from loanloom.runtime import collect_bounded, materialize
 
 METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "roc_auc", "average_precision")
@@ -193,8 +193,9 @@ def estimated_ranking_metrics(
     crowded = estimates.where("NOT is_close").select(*groups, "case_count", "bad_count")
     if crowded.isEmpty():
         return close
-    exact = classification_metrics(ranked.join(crowded, list(groups), "left_semi"), groups)
-    return close.unionByName(crowded.join(exact.select(*groups, "roc_auc", "average_precision"), list(groups)))
+    cases = join_lookup(ranked, crowded.select(*groups), groups, spread_by=ranked.columns)
+    exact = classification_metrics(cases, groups).select(*groups, "roc_auc", "average_precision")
+    return close.unionByName(crowded.join(exact, list(groups)))
 
 
 def metrics_as_rows(metrics: DataFrame, groups: Sequence[str], names: Sequence[str] = METRICS) -> DataFrame:

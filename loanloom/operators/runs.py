@@ -112,7 +112,7 @@ def experiment_pages(nested: DataFrame, best: DataFrame, runs_per_page: int = RU
         "struct(run_id, run_name, best_value) AS best_run",
     )
     run = f"struct({', '.join(name for name in nested.columns if name != 'experiment_name')})"
-    paged = join_lookup(nested, heads, "experiment_name", ["run_id"]).selectExpr(
+    paged = join_lookup(nested, heads, ["experiment_name"], ["run_id"]).selectExpr(
         "*", "1 + pmod(hash(run_id), page_count) AS page_no"
     )
     return aggregate(paged, [*heads.columns, "page_no"], runs=f"sort_array(collect_list({run}))")

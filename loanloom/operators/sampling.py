@@ -6,6 +6,7 @@ then assign rows with a comparison, without sorting or shuffling them.
 """
 
 from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,13 @@ from loanloom.functions.randomness import random_bits, random_index, uniform
 from loanloom.functions.sql import count_true, literal, quoted
 from loanloom.operators.columns import aggregate, with_expressions
 from loanloom.operators.quantiles import Distribution
-from loanloom.operators.skew import number_rows
+from loanloom.runtime import small_table
 
 TEST_SHARE = 0.25
 FOLD_COUNT = 5
+_ROWS_PER_BUCKET = 1_000_000
+_FEWEST_BUCKETS = 256
+_MOST_BUCKETS = 100_000
 
 
 def _part_index(df: DataFrame, draw: str, part_starts: Callable[[int, int], list[list[int]]]) -> str:
@@ -79,13 +83,24 @@ def assign_folds(df: DataFrame, fold_count: int = FOLD_COUNT, seed: int = SEED,
 
 
 def resample(df: DataFrame, draw_count: int | None = None, seed: int = SEED, key: str = ID) -> DataFrame:
-    """Draw rows uniformly with replacement, at most as many as there are, numbered by `draw_no`."""
-    row_count = df.count()
-    draw_count = row_count if draw_count is None else min(draw_count, row_count)
-    draws = df.sparkSession.range(1, draw_count + 1).selectExpr(
+    """Draw rows uniformly with replacement, at most as many as there are, numbered by `draw_no`.
+
+    The unique key is hashed into even buckets. Rows are numbered within their bucket,
+    continuing from the size of all earlier ones, and each draw picks one of those numbers.
+    """
+    spark, row_count = df.sparkSession, df.count()
+    bucket_count = min(_FEWEST_BUCKETS + row_count // _ROWS_PER_BUCKET, _MOST_BUCKETS)
+    bucketed = df.selectExpr("*", f"{random_index(seed, 'bucket', quoted(key), bucket_count)} AS _bucket")
+    sizes = dict(sorted(aggregate(bucketed, ["_bucket"], size="count(*)").collect()))
+    starts = accumulate(sizes.values(), initial=0)
+    offsets = small_table(spark, zip(sizes, starts), "_bucket bigint, _start bigint")
+    numbered = bucketed.join(F.broadcast(offsets), "_bucket").selectExpr(
+        f"_start + row_number() OVER (PARTITION BY _bucket ORDER BY {quoted(key)}) AS _row_no", *map(quoted, df.columns)
+    )
+    draws = spark.range(1, 1 + (row_count if draw_count is None else min(draw_count, row_count))).selectExpr(
         "id AS draw_no", f"1 + {random_index(seed, 'resample', 'id', max(row_count, 1))} AS _row_no"
     )
-    return draws.join(number_rows(df, [], [key], "_row_no"), "_row_no").drop("_row_no")
+    return draws.join(numbered, "_row_no").drop("_row_no")
 
 
 def draw_distinct(df: DataFrame, size: int, seed: int = SEED, key: str = ID) -> DataFrame:

@@ -143,8 +143,9 @@ def performance_alerts(
     past = with_log_odds(labelled_history(spark, data_dir), LABEL)
     dated = feed(spark, data_dir, ["submitted_at", *FEATURES]).where("submitted_at IS NOT NULL")
     recent = with_log_odds(dated, ID, f"{week_start('submitted_at')} AS week_start")
+    settled = label_applications(recent, load(spark, data_dir, "loan_outcomes"))
     # The history joins the weeks as one more group, the one without a date.
-    cases = label_applications(recent, load(spark, data_dir, "loan_outcomes")).unionByName(past, True)
+    cases = settled.unionByName(past, allowMissingColumns=True)
     stacked = ", ".join(f"{literal(model.name)}, z{i}" for i, model in enumerate(models))
     scores = cases.selectExpr("week_start", LABEL, f"stack({len(models)}, {stacked}) AS (model_name, z)")
     predictions = scores.selectExpr("*", "int(z > 0) AS prediction", f"{sigmoid('z')} AS prob_class_1")

@@ -25,7 +25,7 @@ def merge_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None =
     loans = table.read()
 
     unknown_ids = loans.where("is_known IS NULL").select(ID)
-    strays = join_lookup(usable_reports(reports).distinct(), unknown_ids, ID, ["reported_at", RAW_LABEL])
+    strays = join_lookup(usable_reports(reports).distinct(), unknown_ids, [ID], ["reported_at", RAW_LABEL])
     rejected = unusable_reports(reports).selectExpr("*", "'unusable_label' AS reason").unionByName(
         strays.selectExpr("*", "'unknown_application' AS reason")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loanloom.sources.storage import remove_now, remove_on_exit
+from loanloom.sources.storage import resolve
 
 SMALL_TABLE_SETTING = "spark.loanloom.smallTableBytes"
 SMALL_TABLE_BYTES = 8 << 20
@@ -41,27 +41,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared folder, where it survives the loss of any executor.
+    """Compute `df` once into a new folder below the shared one, where it survives the loss of any executor.
 
-    The copy is removed when the application ends.
+    That new folder is removed when the application ends.
     """
     spark = df.sparkSession
     path = new_folder(spark, "intermediate")
     df.write.parquet(path)
-    remove_on_exit(spark, path)
+    file_system, own_folder = resolve(spark, path)
+    file_system.deleteOnExit(own_folder)
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
 def temporary_copy(df: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for the passing state of an iteration: the copy is removed on leaving."""
+    """Like `materialize`, for the passing state of an iteration: the new folder is removed on leaving."""
     spark = df.sparkSession
     path = new_folder(spark, "intermediate")
+    df.write.parquet(path)
+    file_system, own_folder = resolve(spark, path)
     try:
-        df.write.parquet(path)
         yield spark.read.schema(df.schema).parquet(path)
     finally:
-        remove_now(spark, path)
+        file_system.delete(own_folder, True)
 
 
 @contextmanager

@@ -7,14 +7,15 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path in that system's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
@@ -25,26 +26,14 @@ def escape_glob(path: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern, sorted."""
-    file_system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    file_system, location = resolve(spark, f"{escape_glob(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def remove_on_exit(spark: SparkSession, path: str) -> None:
-    """Remove an intermediate folder that this application has made, once the application ends."""
-    file_system, location = _resolve(spark, path)
-    file_system.deleteOnExit(location)
-
-
-def remove_now(spark: SparkSession, path: str) -> None:
-    """Remove an intermediate folder that this application has made and no longer reads."""
-    file_system, location = _resolve(spark, path)
-    file_system.delete(location, True)
-
-
 def write_document(spark: SparkSession, path: str, content: Any, indent: int | None = 2) -> None:
     """Write a report or fitted state as one JSON file, replacing an earlier one."""
     encoded = (json.dumps(content, indent=indent, default=str) + "\n").encode()
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(encoded)
@@ -54,7 +43,7 @@ def write_document(spark: SparkSession, path: str, content: Any, indent: int | N
 
 def read_document(spark: SparkSession, path: str) -> Any:
     """Read one JSON file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)

@@ -8,7 +8,7 @@ from loanloom.fields import CONTINUOUS, FEATURES
 from loanloom.operators.cleaning import parse_numbers
 from loanloom.operators.drift_profile import ReferenceProfile
 from loanloom.operators.metrics import estimated_ranking_metrics
-from loanloom.operators.profiling import estimated_cardinalities
+from loanloom.operators.sketches import LANES, estimated_cardinalities, estimated_quantiles
 from loanloom.plans.evaluation import approx_ranking_metrics
 from loanloom.plans.exploration import approx_distinct_counts, approx_quartiles
 from loanloom.plans.inputs import feed, history
@@ -35,6 +35,14 @@ def test_estimated_quartiles_have_nearly_the_right_rank(spark):
         assert (values <= estimate).sum() >= (quartile_no / 4 - 0.001) * count - 1
 
 
+def test_lanes_of_unequal_size_and_content_combine_to_the_right_quantiles(spark):
+    table = spark.range(0, 400_000, 1, LANES + 22).where("id < 100000 OR id % 3 = 0")
+    values, shares = np.append(np.arange(100_000), np.arange(100_002, 400_000, 3)), [0.01, 0.25, 0.5, 0.75, 1.0]
+    count, found = estimated_quantiles(table, ["id"], shares, rank_error=0.001)["id"]
+    assert count == len(values)
+    assert values.searchsorted(found) / count == pytest.approx(shares, abs=0.001)
+
+
 def test_estimated_cardinalities_are_close(spark, data_dir):
     numbers = parse_numbers(load(spark, data_dir, "applications")).select(*FEATURES).toArrow().to_pandas()
     exact = {name: (numbers[name].count(), numbers[name].nunique()) for name in FEATURES}

@@ -73,7 +73,7 @@ def test_a_salted_lookup_equals_a_plain_join(spark):
     rows, lookup = skewed_table(spark), small_table(
         spark, [("hot", 1), ("3", 2), ("unused", 3)], "name string, extra int"
     )
-    assert rows_of(join_lookup(rows, lookup, "name", ["place"])) == rows_of(rows.join(lookup, "name"))
+    assert rows_of(join_lookup(rows, lookup, ["name"], ["place"])) == rows_of(rows.join(lookup, "name"))
 
 
 @pytest.mark.usefixtures("as_if_large")
