@@ -99,21 +99,31 @@ def best_splits(histogram: np.ndarray, layout: Layout, merit: Callable[[np.ndarr
 
     `merit` is minus infinity for a side that is too small. A node without a useful split has gain 0.
     """
-    starts = layout.starts.ravel()
-    lengths = np.diff(starts, append=layout.size)
-    running = histogram.cumsum()
-    left = running - (running[starts] - histogram[starts]).repeat(lengths)
+    # Cutting after an empty bin changes nothing, and small nodes have few others.
+    is_kept = histogram != 0
+    is_kept[layout.starts] = True
+    cells = np.flatnonzero(is_kept)
+    sums, starts = histogram[cells], cells.searchsorted(layout.starts.ravel())
+
+    lengths = np.diff(starts, append=len(cells))
+    running = sums.cumsum()
+    left = running - (running[starts] - sums[starts]).repeat(lengths)
     right = running[starts + lengths - 1].repeat(lengths) - running
     merits = merit(left) + merit(right)
 
-    node_starts = layout.starts[:, 0]
+    node_starts = starts[:: layout.starts.shape[1]]
     best = np.maximum.reduceat(merits, node_starts)
-    winners = np.flatnonzero(merits == best.repeat(np.diff(node_starts, append=layout.size)))
-    cell = winners[np.searchsorted(winners, node_starts)]
-    segment = np.searchsorted(starts, cell, side="right") - 1
-    unsplit = np.maximum(merit(left[cell] + right[cell]), 0)
-    gain = np.where(best > unsplit * (1 + 1e-12), best - unsplit, 0.0)
-    return Splits(layout.candidates.ravel()[segment], cell - starts[segment], gain, left[cell], right[cell])
+    tied = np.flatnonzero(merits == best.repeat(np.diff(node_starts, append=len(cells))))
+    winner = tied[tied.searchsorted(node_starts)]
+    candidate = starts.searchsorted(winner, side="right") - 1
+    unsplit = np.maximum(merit(left[winner] + right[winner]), 0)
+    return Splits(
+        feature=layout.candidates.take(candidate),
+        cut=cells[winner] - layout.starts.take(candidate),
+        gain=np.where(best > unsplit * (1 + 1e-12), best - unsplit, 0.0),
+        left=left[winner],
+        right=right[winner],
+    )
 
 
 @dataclass(frozen=True, eq=False)

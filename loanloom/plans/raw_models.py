@@ -53,7 +53,7 @@ def train_from_raw(
     by_side = metrics_by(scores, "split_name")
     metrics = {f"{side}_{name}": value for side, values in by_side.items() for name, value in values.items()}
     params = asdict(setting) | asdict(config) | {"test_share": test_share, "seed": seed}
-    log_runs(spark, output.path("ledger"), "raw_models", [Run(kind, params, metrics, time.monotonic() - started)])
+    log_runs(spark, output.ledger_dir, "raw_models", [Run(kind, params, metrics, time.monotonic() - started)])
     classifier = model.steps[-1]
     summary = {"model_kind": kind, "params": params, "metrics": by_side, "features": classifier.features}
     if isinstance(classifier, TreeClassifier):

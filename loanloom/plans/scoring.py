@@ -12,7 +12,7 @@ from loanloom.operators.cleaning import Cleaner
 from loanloom.operators.columns import present
 from loanloom.operators.imputation import fill_from_batch
 from loanloom.operators.metrics import summarise_predictions, with_prediction
-from loanloom.operators.steps import load_step
+from loanloom.operators.steps import Chain, load_step
 from loanloom.plans.inputs import LIVE_MODEL, raw_feed, stored_terms
 from loanloom.runtime import materialize, spread
 from loanloom.sources.formats import check_format
@@ -102,9 +102,20 @@ def explain_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_local_surrogates(
-    spark: SparkSession, data_dir: str, variation_count: int = VARIATION_COUNT, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    variation_count: int = VARIATION_COUNT,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Explain every boosted-tree prediction by a linear model of random variations of that application."""
-    model, filled = _trees_and_filled_feed(spark, data_dir)
+    """Explain every prediction by a linear model of random variations of that application.
+
+    It explains the stored boosted trees, or any saved model.json in terms of that model's own features.
+    """
+    if model_path:
+        *preparation, model = load_step(spark, model_path).steps
+        filled = materialize(Chain(preparation).transform(raw_feed(spark, data_dir)))
+    else:
+        model, filled = _trees_and_filled_feed(spark, data_dir)
     rows = spread(filled, ID, _BYTES_WORTH_EXPLAINING_APART)
     return local_surrogates(rows, model.probability, model.features, variation_count, seed=seed)

@@ -1,6 +1,6 @@
 """The folder in which a job leaves its tables, reports and fitted state."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +9,25 @@ from loanloom.runtime import new_folder
 from loanloom.sources.formats import read_table, write_table
 from loanloom.sources.storage import write_document
 
+LEDGER_SETTING = "spark.loanloom.ledgerDir"
+
 
 @dataclass(frozen=True)
 class Output:
-    """A job's output folder."""
+    """A job's output folder, and the ledger to which it logs training runs."""
 
     spark: SparkSession
     folder: str
+    ledger_dir: str
 
     @classmethod
     def of_job(cls, spark: SparkSession, folder: str | None, job: str) -> "Output":
-        """Use the given folder, or else a new one below the session's shared folder."""
-        return cls(spark, folder.rstrip("/") if folder else new_folder(spark, job))
+        """Use the given folder, or else a new one below the session's shared folder.
+
+        The ledger lies inside it, unless the session names a common one in `LEDGER_SETTING`.
+        """
+        folder = folder.rstrip("/") if folder else new_folder(spark, job)
+        return cls(spark, folder, spark.conf.get(LEDGER_SETTING, f"{folder}/ledger"))
 
     def path(self, name: str) -> str:
         """The path of something in this folder."""
@@ -28,7 +35,7 @@ class Output:
 
     def subfolder(self, name: str) -> "Output":
         """The output of one part of the job."""
-        return Output(self.spark, self.path(name))
+        return replace(self, folder=self.path(name))
 
     def table(self, name: str, df: DataFrame, format_name: str = "parquet") -> DataFrame:
         """Write a table, replacing an earlier one, and return the stored copy."""

@@ -40,7 +40,7 @@ def test_values_survive_each_format(spark, tmp_path, format_name):
         for number in range(3000)
     ]
     table = small_table(spark, rows, "id int, text string, amount double, time timestamp_ntz")
-    assert rows_of(Output(spark, str(tmp_path)).table("copy", table, format_name)) == rows
+    assert rows_of(Output.of_job(spark, str(tmp_path), "copy").table("copy", table, format_name)) == rows
 
 
 def test_an_unknown_format_is_rejected_before_anything_is_written(spark, data_dir, tmp_path):

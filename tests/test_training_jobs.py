@@ -10,6 +10,7 @@ from loanloom.operators.steps import load_step
 from loanloom.plans import full_run
 from loanloom.plans.raw_models import retrain_on_drift, train_and_score_feed, train_from_raw
 from loanloom.plans.reproducibility import reproducibility_rerun
+from loanloom.plans.scoring import explain_local_surrogates
 from loanloom.plans.tracking import compare_runs_report
 from loanloom.plans.training import compare_two_models, train_all_models
 from loanloom.plans.tuning import fit_kernel_svm, tune_boosting, tune_forest, tune_linear_models
@@ -114,12 +115,16 @@ def test_a_raw_model_learns_nothing_from_the_test_side(spark, data_dir, tmp_path
     assert 0 < first.prob_class_1 == second.prob_class_1 < 1
 
 
-def test_a_saved_tree_model_scores_the_raw_feed_and_lists_its_features(spark, data_dir, tmp_path):
+def test_a_saved_tree_model_scores_the_raw_feed_and_can_be_explained(spark, data_dir, tmp_path):
     scores = frame_of(train_and_score_feed(spark, data_dir, str(tmp_path), "random_forest"))
     labels = sql_result("merge_outcomes", data_dir).to_pandas().sort_values(ID, ignore_index=True)
     assert scores[ID].tolist() == labels[ID].tolist()
     assert roc_auc(labels[LABEL], scores.prob_class_1) > 0.65
-    assert len(read_json(tmp_path / "training" / "run_summary.json")["most_important_features"]) == 10
+    important = read_json(tmp_path / "training" / "run_summary.json")["most_important_features"]
+    explained = frame_of(explain_local_surrogates(spark, data_dir, str(tmp_path / "training" / "model.json"), 100))
+    assert len(important) == 10
+    assert explained.top_features.str.split(",").str[0].mode()[0] in important
+    np.testing.assert_allclose(explained.prob_class_1, scores.prob_class_1)
     with pytest.raises(ValueError, match="Unknown model kind"):
         train_from_raw(spark, data_dir, kind="crystal_ball")
 
@@ -170,6 +175,7 @@ def test_a_full_run_resumes_after_a_failure_and_redoes_only_what_is_stale(spark,
     np.testing.assert_allclose(rescored, scores.prob_class_1)
 
     run(stage="training")
+    assert load(spark, str(tmp_path / "ledger"), "runs").count() == 2
     assert set(read_json(tmp_path / "run_summary.json")["stages"]) == set(full_run.STAGES) - {"evaluation"}
 
 
