@@ -10,144 +10,36 @@ Cross-validation keeps no trees at all: held-out rows travel with the training r
 where the branches grow, for every number of trees and every depth of the grid at once.
 """
 
-import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from loanloom.fields import ID, LABEL
-from loanloom.models.data import Block, TrainingData, blocks_in
-from loanloom.models.forest_growth import Growth, Rules, bootstrap_draws, label_histogram, labelled_bins
+from loanloom.models.data import TrainingData, blocks_in
+from loanloom.models.forest_trunks import BRANCH_ROWS, Plan, check_size, grow_trunks, per_branching_node
 from loanloom.models.settings import Forest
-from loanloom.models.trees import NEVER, Nodes, TreeClassifier, layout_of, to_bins, walk
+from loanloom.models.trees import Nodes, TreeClassifier, to_bins, walk
 from loanloom.operators.columns import aggregate
 from loanloom.operators.partials import PACKED, pack, unpack
 from loanloom.runtime import cached
 
-# A node with at most this many drawn rows is finished in one task.
-BRANCH_ROWS = 100_000
-# Wider levels take several passes, which keeps the histograms of a pass to a few megabytes.
-NODES_PER_PASS = 16_000
-MAX_TREES_PER_TRUNK = 25
-MIN_TRUNKS = 12
-MAX_MODEL_BYTES = 500 << 20
-_DRAWS_AT_ONCE = 60_000
 
+class _Branches(NamedTuple):
+    """What some trees grew from one trunk node. Their roots are the first of `nodes`, in the order of `trees`."""
 
-class _Plan:
-    """One forest to grow on the rows outside a fold, with its trunks."""
+    trunk_node: int
+    trees: np.ndarray
+    nodes: tuple[np.ndarray, ...]
+    gains: np.ndarray
+    depth: int
 
-    def __init__(self, data: TrainingData, setting: Forest, held_out: int, branch_rows: int):
-        if min(setting.tree_count, setting.max_depth, setting.min_leaf_rows) < 1:
-            raise ValueError(f"A forest needs at least one tree, one level and one row per leaf: {setting}")
-        weights = data.class_weights(held_out) if setting.balanced else np.ones(2)
-        self.rules = Rules(setting, weights, np.array([len(cuts) + 1 for cuts in data.thresholds]))
-        self.held_out, self.seed, self.branch_rows = held_out, data.seed, branch_rows
-        # More rows make deeper trunks, which fewer trees may share if they are to stay different.
-        by_depth = math.ceil(MAX_TREES_PER_TRUNK * min(4 * branch_rows / data.label_counts(held_out).sum(), 1))
-        sharing = min(by_depth, math.ceil(setting.tree_count / MIN_TRUNKS))
-        self.trunk_count = math.ceil(setting.tree_count / sharing)
-        self.trunks = Growth(self.rules, self.trunk_count, np.random.default_rng([data.seed, 0]))
 
-    def trees_on(self, trunk: int) -> np.ndarray:
-        """The numbers of the trees that share a trunk."""
-        return np.arange(trunk, self.rules.setting.tree_count, self.trunk_count)
-
-    def trunk_nodes(self, bins: np.ndarray, max_depth: int | None = None) -> np.ndarray:
-        """Per trunk and row, the deepest node that the row reaches."""
-        steps = min(self.trunks.depth.max(), max_depth or self.rules.setting.max_depth)
-        return walk(self.trunks.nodes, bins, np.arange(self.trunk_count), steps)
-
-    def trunk_histogram(self, block: Block, bins: np.ndarray, part: slice) -> np.ndarray:
-        """One block's label counts for a part of the open nodes."""
-        trunks, cells = self.trunks, labelled_bins(bins, block.labels)
-        layout = layout_of(trunks.layout.candidates[part], self.rules.bin_counts)
-        roots = np.unique(trunks.tree[trunks.open_nodes[part]])
-        slots = trunks.slots().take(walk(trunks.nodes, bins, roots, trunks.depth.max())) - part.start
-        counts = (block.folds != self.held_out) & (slots >= 0) & (slots < len(layout.starts))
-        draws = bootstrap_draws(block.lots, trunks.salts[roots]) * counts
-        drawn = np.nonzero(draws)
-        return label_histogram(layout, cells, drawn[1] * bins.shape[1], slots[drawn], draws[drawn].astype(float))
-
-    def has_branches(self) -> np.ndarray:
-        """Per trunk node, whether trees go on growing from it."""
-        is_leaf, has_room = self.trunks.nodes.cut == NEVER, self.trunks.depth < self.rules.setting.max_depth
-        return is_leaf & has_room & (self.trunks.size <= self.branch_rows)
-
-    def branches(self, node: int, records: np.ndarray) -> Iterator[tuple[np.ndarray, Growth]]:
-        """Finish the trees through one trunk node, a few at a time; yields their numbers and growth."""
-        rows = records[records["fold"] != self.held_out]
-        bins, labels, lots = (np.ascontiguousarray(rows[name]) for name in ("bins", "label", "lot"))
-        trees, random = self.trees_on(self.trunks.tree[node]), np.random.default_rng([self.seed, 1, node])
-        for some in np.array_split(trees, min(len(trees), 1 + len(trees) * len(rows) // _DRAWS_AT_ONCE)):
-            growth = Growth(self.rules, len(some), random, self.trunks.depth[node])
-            growth.finish(bins, labels, lots, self.trunks.nodes.value[node])
-            yield some, growth
-
-
-def _check_size(size: int) -> None:
-    if size > MAX_MODEL_BYTES:
-        raise ValueError(f"The trees take {size:,} bytes; lower max_depth or raise min_leaf_rows")
-
-
-def _trunk_histograms(block: Block, plans: dict[int, _Plan], thresholds: list[np.ndarray], part: slice) -> dict:
-    bins = to_bins(block.matrix, thresholds)
-    return {number: plan.trunk_histogram(block, bins, part) for number, plan in plans.items()}
-
-
-def _grow_trunks(data: TrainingData, plans: Sequence[_Plan]) -> None:
-    while growing := [plan for plan in plans if len(plan.trunks.open_nodes)]:
-        stride, histograms = math.ceil(NODES_PER_PASS / len(growing)), defaultdict(list)
-        for first in range(0, max(len(plan.trunks.open_nodes) for plan in growing), stride):
-            unfinished = {number: plan for number, plan in enumerate(growing) if first < len(plan.trunks.open_nodes)}
-            part = slice(first, first + stride)
-            sums = data.sum(partial(_trunk_histograms, plans=unfinished, thresholds=data.thresholds, part=part))
-            for number, histogram in sums.items():
-                histograms[number].append(histogram)
-        for number, plan in enumerate(growing):
-            plan.trunks.split(np.concatenate(histograms[number]), reopen_above=plan.branch_rows)
-        _check_size(sum(plan.trunks.size_in_bytes() for plan in plans))
-
-
-def _per_branching_node(
-    data: TrainingData, plans: Sequence[_Plan], work: Callable[[int, int, np.ndarray], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Shuffle rows to the trunk nodes that have branches, and call `work(plan_no, node, records)` on each."""
-    thresholds = data.thresholds
-    row_facts = [("id", "i8"), ("lot", "i8"), ("label", "u1"), ("fold", "i2")]
-    record = np.dtype([*row_facts, ("bins", "u1", (len(thresholds),))])
-
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_in(batches):
-            bins = to_bins(block.matrix, thresholds)
-            records = np.rec.fromarrays([*block[:4], bins], dtype=record).view(f"V{record.itemsize}", np.ndarray)
-            for plan_no, plan in enumerate(plans):
-                reached = plan.trunk_nodes(bins).ravel()
-                going = np.flatnonzero(plan.has_branches().take(reached))
-                going = going[reached[going].argsort()]
-                nodes, counts = np.unique(reached[going], return_counts=True)
-                offsets = np.concatenate([[0], counts.cumsum() * record.itemsize]).astype(np.int32)
-                buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(going % len(bins)).tobytes())]
-                pieces = pa.Array.from_buffers(pa.binary(), len(nodes), buffers)
-                yield pa.record_batch({"plan_no": np.full_like(nodes, plan_no), "node": nodes, "records": pieces})
-
-    def gather(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
-        records = np.frombuffer(b"".join(pieces["records"].to_pylist()), record)
-        return pa.Table.from_batches([work(key[0].as_py(), key[1].as_py(), records)])
-
-    spark = data.blocks.sparkSession
-    # Growing is slow for its bytes, so the number of tasks is not left to the size of the shuffle.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
-    pieces = data.blocks.mapInArrow(scatter, "plan_no bigint, node bigint, records binary")
-    return pieces.repartition(tasks, "plan_no", "node").groupBy("plan_no", "node").applyInArrow(gather, schema)
-
-
-def _assemble(data: TrainingData, plan: _Plan, branches: Sequence[tuple]) -> TreeClassifier:
+def _assemble(data: TrainingData, plan: Plan, branches: Sequence[_Branches]) -> TreeClassifier:
     """Give each tree a copy of its trunk, and graft its branches onto that."""
     trunks, tree_count = plan.trunks, plan.rules.setting.tree_count
     members = [np.flatnonzero(trunks.tree == trunk) for trunk in range(plan.trunk_count)]
@@ -156,7 +48,7 @@ def _assemble(data: TrainingData, plan: _Plan, branches: Sequence[tuple]) -> Tre
         place[nodes] = np.arange(len(nodes))
     copied = [members[tree % plan.trunk_count] for tree in range(tree_count)]
     parts = [[array[nodes] for array in trunks.nodes._replace(left=place[trunks.nodes.left])] for nodes in copied]
-    parts += [arrays for _, _, arrays, _, _ in branches]
+    parts += [grown.nodes for grown in branches]
     sizes = np.array([len(part[0]) for part in parts])
     starts = sizes.cumsum() - sizes
     nodes = Nodes(*map(np.concatenate, zip(*parts)))
@@ -164,11 +56,11 @@ def _assemble(data: TrainingData, plan: _Plan, branches: Sequence[tuple]) -> Tre
 
     in_trunks = np.concatenate(copied)
     gains = np.bincount(trunks.nodes.feature[in_trunks], trunks.gain[in_trunks], len(data.features))
-    depth = int(trunks.depth.max())
-    for (node, trees, _, branch_gains, branch_depth), start in zip(branches, starts[tree_count:]):
+    for grown, start in zip(branches, starts[tree_count:]):
         for array in nodes:
-            array[starts[trees] + place[node]] = array[start : start + len(trees)]
-        gains, depth = gains + branch_gains, max(depth, branch_depth)
+            array[starts[grown.trees] + place[grown.trunk_node]] = array[start : start + len(grown.trees)]
+        gains += grown.gains
+    depth = max([int(trunks.depth.max()), *(grown.depth for grown in branches)])
     thresholds = [cuts.tolist() for cuts in data.thresholds]
     return TreeClassifier(data.features, thresholds, depth, gains.tolist(), None, starts[:tree_count], nodes)
 
@@ -177,8 +69,8 @@ def fit_forests(
     data: TrainingData, fits: Sequence[tuple[Forest, int]], branch_rows: int = BRANCH_ROWS
 ) -> list[TreeClassifier]:
     """One forest per setting and held-out fold. Fails if they are too large to ship to executors."""
-    plans = [_Plan(data, setting, held_out, branch_rows) for setting, held_out in fits]
-    _grow_trunks(data, plans)
+    plans = [Plan(data, setting, held_out, branch_rows) for setting, held_out in fits]
+    grow_trunks(data, plans)
 
     def grow(plan_no: int, node: int, records: np.ndarray) -> pa.RecordBatch:
         grown = []
@@ -188,10 +80,10 @@ def fit_forests(
         return pack((plan_no, node, grown))
 
     branches = defaultdict(list)
-    with cached(_per_branching_node(data, plans, grow, PACKED)) as packed:
-        _check_size(aggregate(packed, [], size="coalesce(sum(length(packed)), 0)").first().size)
+    with cached(per_branching_node(data, plans, grow, PACKED)) as packed:
+        check_size(aggregate(packed, [], size="coalesce(sum(length(packed)), 0)").first().size)
         for plan_no, _, grown in sorted(unpack(packed.toArrow().to_batches()), key=lambda part: part[:2]):
-            branches[plan_no] += grown
+            branches[plan_no] += map(_Branches._make, grown)
     return [_assemble(data, plan, branches[plan_no]) for plan_no, plan in enumerate(plans)]
 
 
@@ -213,8 +105,8 @@ def _covering_settings(settings: Sequence[Forest]) -> dict[Forest, dict[int, For
 def held_out_forest_scores(data: TrainingData, settings: Sequence[Forest], branch_rows: int = BRANCH_ROWS) -> DataFrame:
     """`HELD_OUT_SCORES` of every row under every setting, from forests grown on the other folds."""
     covering, thresholds = _covering_settings(settings), data.thresholds
-    plans = [_Plan(data, setting, fold, branch_rows) for setting in covering for fold in data.folds]
-    _grow_trunks(data, plans)
+    plans = [Plan(data, setting, fold, branch_rows) for setting in covering for fold in data.folds]
+    grow_trunks(data, plans)
     shares = [f"share_{number}" for number in range(len(settings))]
 
     def as_batch(ids: np.ndarray, labels: np.ndarray, fold: int, sums: np.ndarray) -> pa.RecordBatch:
@@ -248,7 +140,7 @@ def held_out_forest_scores(data: TrainingData, settings: Sequence[Forest], branc
         return as_batch(rows["id"], rows["label"], plan.held_out, sums)
 
     schema = f"{ID} bigint, fold_no int, {LABEL} int, " + ", ".join(f"{name} double" for name in shares)
-    from_branches = _per_branching_node(data, plans, added_by_branches, schema)
+    from_branches = per_branching_node(data, plans, added_by_branches, schema)
     parts = data.blocks.mapInArrow(from_trunks, schema).union(from_branches)
     # Rounding hides the order in which the parts were added, so equal scores stay tied.
     scores = f"array({', '.join(f'rint(sum({name}) * 1e12) / 1e12' for name in shares)})"

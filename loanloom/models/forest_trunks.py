@@ -1,0 +1,145 @@
+"""The distributed part of growing a forest: splitting the top levels, and shuffling rows to their ends."""
+
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from loanloom.models.data import Block, TrainingData, blocks_in
+from loanloom.models.forest_growth import Growth, Rules, bootstrap_draws, label_histogram, labelled_bins
+from loanloom.models.settings import Forest
+from loanloom.models.trees import NEVER, layout_of, to_bins, walk
+
+# A node with at most this many drawn rows is finished in one task.
+BRANCH_ROWS = 100_000
+# Wider levels take several passes, which keeps the histograms of a pass to a few megabytes.
+NODES_PER_PASS = 16_000
+# Sharing trunks saves shuffling, but a forest needs enough different ones.
+MAX_TREES_PER_TRUNK = 25
+MIN_TRUNKS = 12
+MAX_MODEL_BYTES = 500 << 20
+_DRAWS_AT_ONCE = 60_000
+
+
+class Plan:
+    """One forest to grow on the rows outside a fold, with its trunks."""
+
+    def __init__(self, data: TrainingData, setting: Forest, held_out: int, branch_rows: int):
+        if min(setting.tree_count, setting.max_depth, setting.min_leaf_rows) < 1:
+            raise ValueError(f"A forest needs at least one tree, one level and one row per leaf: {setting}")
+        weights = data.class_weights(held_out) if setting.balanced else np.ones(2)
+        self.rules = Rules(setting, weights, np.array([len(cuts) + 1 for cuts in data.thresholds]))
+        self.held_out, self.seed, self.branch_rows = held_out, data.seed, branch_rows
+        # More rows make deeper trunks, which fewer trees may share if they are to stay different.
+        by_depth = math.ceil(MAX_TREES_PER_TRUNK * min(4 * branch_rows / data.label_counts(held_out).sum(), 1))
+        sharing = min(by_depth, math.ceil(setting.tree_count / MIN_TRUNKS))
+        self.trunk_count = math.ceil(setting.tree_count / sharing)
+        self.trunks = Growth(self.rules, self.trunk_count, np.random.default_rng([data.seed, 0]))
+
+    def trees_on(self, trunk: int) -> np.ndarray:
+        """The numbers of the trees that share a trunk."""
+        return np.arange(trunk, self.rules.setting.tree_count, self.trunk_count)
+
+    def trunk_nodes(self, bins: np.ndarray, max_depth: int | None = None) -> np.ndarray:
+        """Per trunk and row, the deepest node that the row reaches."""
+        steps = min(self.trunks.depth.max(), max_depth or self.rules.setting.max_depth)
+        return walk(self.trunks.nodes, bins, np.arange(self.trunk_count), steps)
+
+    def trunk_histogram(self, block: Block, bins: np.ndarray, part: slice) -> np.ndarray:
+        """One block's label counts for a part of the open nodes."""
+        trunks, cells = self.trunks, labelled_bins(bins, block.labels)
+        layout = layout_of(trunks.layout.candidates[part], self.rules.bin_counts)
+        roots = np.unique(trunks.tree[trunks.open_nodes[part]])
+        slots = trunks.slots().take(walk(trunks.nodes, bins, roots, trunks.depth.max())) - part.start
+        takes_part = (block.folds != self.held_out) & (slots >= 0) & (slots < len(layout.starts))
+        draws = bootstrap_draws(block.lots, trunks.salts[roots]) * takes_part
+        drawn = np.nonzero(draws)
+        return label_histogram(layout, cells, drawn[1] * bins.shape[1], slots[drawn], draws[drawn].astype(float))
+
+    def has_branches(self) -> np.ndarray:
+        """Per trunk node, whether trees go on growing from it."""
+        is_leaf, has_room = self.trunks.nodes.cut == NEVER, self.trunks.depth < self.rules.setting.max_depth
+        return is_leaf & has_room & (self.trunks.size <= self.branch_rows)
+
+    def branches(self, node: int, records: np.ndarray) -> Iterator[tuple[np.ndarray, Growth]]:
+        """Finish the trees through one trunk node, a few at a time; yields their numbers and growth."""
+        rows = records[records["fold"] != self.held_out]
+        bins, labels, lots = (np.ascontiguousarray(rows[name]) for name in ("bins", "label", "lot"))
+        trees, random = self.trees_on(self.trunks.tree[node]), np.random.default_rng([self.seed, 1, node])
+        for some in np.array_split(trees, min(len(trees), 1 + len(trees) * len(rows) // _DRAWS_AT_ONCE)):
+            growth = Growth(self.rules, len(some), random, self.trunks.depth[node])
+            growth.finish(bins, labels, lots, self.trunks.nodes.value[node])
+            yield some, growth
+
+
+def check_size(size: int) -> None:
+    """Refuse trees that are too large to be shipped to every executor."""
+    if size > MAX_MODEL_BYTES:
+        raise ValueError(f"The trees take {size:,} bytes; lower max_depth or raise min_leaf_rows")
+
+
+def _trunk_histograms(block: Block, plans: dict[int, Plan], thresholds: list[np.ndarray], part: slice) -> dict:
+    bins = to_bins(block.matrix, thresholds)
+    return {number: plan.trunk_histogram(block, bins, part) for number, plan in plans.items()}
+
+
+def grow_trunks(data: TrainingData, plans: Sequence[Plan]) -> None:
+    """Split every root, and then every node that is too large for a task, for all plans in the same passes."""
+    while growing := [plan for plan in plans if len(plan.trunks.open_nodes)]:
+        stride, histograms = math.ceil(NODES_PER_PASS / len(growing)), defaultdict(list)
+        for first in range(0, max(len(plan.trunks.open_nodes) for plan in growing), stride):
+            unfinished = {number: plan for number, plan in enumerate(growing) if first < len(plan.trunks.open_nodes)}
+            part = slice(first, first + stride)
+            sums = data.sum(partial(_trunk_histograms, plans=unfinished, thresholds=data.thresholds, part=part))
+            for number, histogram in sums.items():
+                histograms[number].append(histogram)
+        for number, plan in enumerate(growing):
+            plan.trunks.split(np.concatenate(histograms[number]), reopen_above=plan.branch_rows)
+        check_size(sum(plan.trunks.size_in_bytes() for plan in plans))
+
+
+def _pieces(plan: Plan, bins: np.ndarray, row_bytes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The branching nodes that a block reaches, and for each the bytes of its rows as one binary value."""
+    reached = plan.trunk_nodes(bins)
+    trunks, rows = np.nonzero(plan.has_branches().take(reached))
+    destinations = reached[trunks, rows]
+    nodes, counts = np.unique(destinations, return_counts=True)
+    offsets = np.append(0, counts.cumsum() * row_bytes.shape[1]).astype(np.int32)
+    content = row_bytes.take(rows[destinations.argsort()], axis=0).tobytes()
+    return nodes, pa.Array.from_buffers(pa.binary(), len(nodes), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+
+
+def per_branching_node(
+    data: TrainingData,
+    plans: Sequence[Plan],
+    work: Callable[[int, int, np.ndarray], pa.RecordBatch],
+    schema: StructType | str,
+) -> DataFrame:
+    """Shuffle rows to the trunk nodes that have branches, and call `work(plan_no, node, records)` on each."""
+    thresholds = data.thresholds
+    row_facts = [("id", "i8"), ("lot", "i8"), ("label", "u1"), ("fold", "i2")]
+    record = np.dtype([*row_facts, ("bins", "u1", (len(thresholds),))])
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_in(batches):
+            bins = to_bins(block.matrix, thresholds)
+            records = np.rec.fromarrays([block.ids, block.lots, block.labels, block.folds, bins], dtype=record)
+            row_bytes = np.frombuffer(records.tobytes(), np.uint8).reshape(len(bins), -1)
+            for plan_no, plan in enumerate(plans):
+                nodes, pieces = _pieces(plan, bins, row_bytes)
+                yield pa.record_batch({"plan_no": np.full_like(nodes, plan_no), "node": nodes, "records": pieces})
+
+    def gather(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
+        records = np.frombuffer(b"".join(pieces["records"].to_pylist()), record)
+        return pa.Table.from_batches([work(key[0].as_py(), key[1].as_py(), records)])
+
+    spark = data.blocks.sparkSession
+    # Growing is slow for its bytes, so the number of tasks is not left to the size of the shuffle.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    pieces = data.blocks.mapInArrow(scatter, "plan_no bigint, node bigint, records binary")
+    return pieces.repartition(tasks, "plan_no", "node").groupBy("plan_no", "node").applyInArrow(gather, schema)

@@ -38,7 +38,8 @@ def raw_feed(spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATUR
 def history(spark: SparkSession, data_dir: str, columns: Sequence[str] = LABELLED_FEATURES) -> DataFrame:
     """The valid values of past applications, with `target_bad` in place of the raw label."""
     raw = raw_history(spark, data_dir, columns)
-    return clean_values(spread(raw, ID) if len(columns) >= len(FEATURES) else raw)
+    is_slow_to_parse = len(columns) >= len(FEATURES)
+    return clean_values(spread(raw, ID) if is_slow_to_parse else raw)
 
 
 def labelled_history(spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATURES) -> DataFrame:

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from loanloom.fields import ID, LABEL
-from loanloom.models import forest
+from loanloom.models import forest, forest_trunks
 from loanloom.models.boosting import LEAF_PENALTY, PASSES_PER_CHECKPOINT, fit_boosting
 from loanloom.models.data import NO_FOLD, training_data
 from loanloom.models.settings import Boosting, Forest
@@ -87,7 +87,7 @@ def test_every_leaf_of_overlapping_trees_is_a_newton_step_from_all_earlier_trees
     np.testing.assert_array_equal(prefix.probability(MATRIX), fit_models(data, [shorter])[0].probability(MATRIX))
 
 
-@pytest.mark.parametrize("branch_rows", [forest.BRANCH_ROWS, 150])
+@pytest.mark.parametrize("branch_rows", [forest_trunks.BRANCH_ROWS, 150])
 def test_scores_made_while_growing_equal_those_of_the_finished_forest(data, branch_rows):
     whole, part = Forest(30, 9), Forest(10, 3)
     scores = forest.held_out_forest_scores(data, [whole, part], branch_rows).where("fold_no = 1")
@@ -104,7 +104,7 @@ def test_scores_made_while_growing_equal_those_of_the_finished_forest(data, bran
 def test_a_level_may_be_divided_among_several_passes(data, monkeypatch):
     fits = [(Forest(12, 4), 1), (Forest(6, 4), 2)]
     at_once = forest.fit_forests(data, fits, branch_rows=150)
-    monkeypatch.setattr(forest, "NODES_PER_PASS", 30)
+    monkeypatch.setattr(forest_trunks, "NODES_PER_PASS", 30)
     for first, second in zip(at_once, forest.fit_forests(data, fits, branch_rows=150), strict=True):
         np.testing.assert_array_equal(first.probability(MATRIX), second.probability(MATRIX))
 
@@ -128,6 +128,6 @@ def test_leaves_keep_their_minimum_size_and_oversized_forests_are_refused(data,
     (model,) = fit_models(data, [Forest(12, 30, min_leaf_rows=200)])
     reached = walk(model.nodes, to_bins(MATRIX, model.thresholds), model.roots, model.depth)
     assert np.unique(reached, return_counts=True)[1].min() > 150
-    monkeypatch.setattr(forest, "MAX_MODEL_BYTES", 1000)
+    monkeypatch.setattr(forest_trunks, "MAX_MODEL_BYTES", 1000)
     with pytest.raises(ValueError, match="lower max_depth"):
         fit_models(data, [Forest(12, 30)])
