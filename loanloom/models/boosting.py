@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,49 +32,52 @@ ROWS_WORTH_A_TASK = 30_000
 # Gradients are rounded to this unit, so that their sums do not depend on the order of adding.
 _UNIT = 2.0**-20
 
-# What a pass needs of one model: the features and cuts of the trees that the stored log-odds lack,
-# oldest first, how many levels each has so far, and the leaf values of the finished ones.
-Orders = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# What a pass needs of one model: the features, cuts and leaf values of each finished tree that the
+# stored log-odds lack, and the features and cuts so far of each growing tree.
+Orders = tuple[list[tuple[np.ndarray, np.ndarray, np.ndarray]], list[tuple[np.ndarray, np.ndarray]]]
 
 
-def _follow(bins: np.ndarray, stored_log_odds: np.ndarray, orders: Orders) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's current log-odds, and the open node that it sits in for each growing tree."""
-    features, cuts, levels, values = orders
-    tree_starts = np.arange(len(levels))[:, None] * features.shape[1]
-    row_starts = np.arange(0, bins.size, bins.shape[1])
-    at = np.ones((len(levels), len(bins)), np.intp)
-    for level in range(levels[0]):
-        moving = at[: (levels > level).sum()]
-        nodes = moving + tree_starts[: len(moving)]
-        moving += moving + (gather(bins, row_starts + gather(features, nodes)) > gather(cuts, nodes))
-    reached, in_level = np.split(at - 2 ** levels[:, None], [len(values)])
-    widths = 2 ** levels[len(values) :, None]
-    added = gather(values, reached + tree_starts[: len(values)]).sum(axis=0)
-    return stored_log_odds + added, in_level + (widths.cumsum(axis=0) - widths)
+def _places(columns: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Each row's position in the level below a tree's given nodes; `columns` holds one feature's bins per line.
+
+    Testing every node on all rows and choosing from the bottom up is faster than following each row.
+    """
+    goes_right = (columns[features] > cuts[:, None]).view(np.uint8)
+    places = np.arange(len(cuts), dtype=np.min_scalar_type(len(cuts)))[:, None]
+    while len(places) > 1:
+        left, right = places[0::2], places[1::2]
+        places = left + goes_right[len(left) : 2 * len(left)] * (right - left)
+    return np.broadcast_to(places[0], columns.shape[1]).astype(np.intp)
+
+
+def _current_log_odds(columns: np.ndarray, stored: np.ndarray, orders: Orders) -> np.ndarray:
+    finished, _ = orders
+    return stored + sum(gather(values, _places(columns, features, cuts)) for features, cuts, values in finished)
 
 
 def _histograms(batches: Iterator[pa.RecordBatch], orders: dict[int, Orders], bin_counts: np.ndarray) -> Iterator[dict]:
     """Per model, open node and bin, the summed residuals and curvatures of a partition."""
-    histograms = {}
-    for bins, labels, stored in unpack(batches):
-        columns = np.ascontiguousarray(bins.T) + (bin_counts.cumsum() - bin_counts)[:, None]
+    histograms, node_width = {}, bin_counts.sum()
+    for columns, labels, stored in unpack(batches):
         for number in stored.keys() & orders.keys():
-            log_odds, slots = _follow(bins, stored[number], orders[number])
-            chance = sigmoid(log_odds)
-            pairs = (np.rint((labels - chance) / _UNIT) + 1j * np.rint(chance * (1 - chance) / _UNIT)) * _UNIT
+            chance = sigmoid(_current_log_odds(columns, stored[number], orders[number]))
+            pairs = np.rint(np.column_stack([labels - chance, chance * (1 - chance)]) / _UNIT) * _UNIT
+            _, growing = orders[number]
+            *firsts, node_count = accumulate((len(cuts) for _, cuts in growing), initial=0)
+            nodes = np.stack([first + _places(columns, *tree) for first, tree in zip(firsts, growing)])
             if number not in histograms:
-                levels = orders[number][2][-len(slots) :]
-                histograms[number] = np.zeros((2**levels).sum() * bin_counts.sum(), complex)
-            node_starts, repeated = slots * bin_counts.sum(), np.tile(pairs, len(slots))
-            for column in columns:
-                np.add.at(histograms[number], (node_starts + column).ravel(), repeated)
+                histograms[number] = np.zeros(node_count * node_width, complex)
+            node_starts, repeated = nodes * node_width, np.tile(pairs.view(complex)[:, 0], len(growing))
+            for column, start in zip(columns, bin_counts.cumsum() - bin_counts):
+                np.add.at(histograms[number][start:], (node_starts + column.astype(np.intp)).ravel(), repeated)
     yield histograms
 
 
 def _caught_up(batches: Iterator[pa.RecordBatch], orders: dict[int, Orders]) -> Iterator[pa.RecordBatch]:
     """The stored blocks, with the finished trees added to the log-odds of each unfinished model."""
-    for bins, labels, stored in unpack(batches):
-        yield pack((bins, labels, {n: _follow(bins, stored[n], orders[n])[0] for n in stored.keys() & orders.keys()}))
+    for columns, labels, stored in unpack(batches):
+        log_odds = {n: _current_log_odds(columns, stored[n], orders[n]) for n in stored.keys() & orders.keys()}
+        yield pack((columns, labels, log_odds))
 
 
 def _merit(sums: np.ndarray) -> np.ndarray:
@@ -107,9 +111,12 @@ class _Model:
 
     def orders(self, pass_no: int, checkpoint_pass: int) -> Orders:
         """The work of a pass on log-odds that were stored just before `checkpoint_pass`."""
-        trees = np.arange(self._finished(checkpoint_pass), self._started(pass_no))
-        levels = np.minimum(pass_no - trees, self.setting.max_depth)
-        return self.features[trees], self.cuts[trees], levels, self.values[trees[0] : self._finished(pass_no)]
+        finished = slice(self._finished(checkpoint_pass), self._finished(pass_no))
+        widths = {tree: 2 ** (pass_no - tree) for tree in range(self._finished(pass_no), self._started(pass_no))}
+        return (
+            list(zip(self.features[finished], self.cuts[finished], self.values[finished])),
+            [(self.features[tree, :width], self.cuts[tree, :width]) for tree, width in widths.items()],
+        )
 
     def grow(self, pass_no: int, histogram: np.ndarray, bin_counts: np.ndarray) -> None:
         """Split the open nodes. One without a useful split sends all of its rows to the left."""
@@ -155,7 +162,7 @@ def _initial_state(data: TrainingData, models: Sequence[_Model]) -> DataFrame:
         for batch in batches:
             block, own = block_of(batch.drop_columns("held_out")), bases[batch["held_out"][0].as_py()]
             log_odds = {number: np.full(len(batch), base) for number, base in own.items()}
-            yield pack((to_bins(block.matrix, thresholds), block.labels.astype(np.uint8), log_odds))
+            yield pack((to_bins(block.matrix, thresholds).T.copy(), block.labels.astype(np.uint8), log_odds))
 
     slices = min(math.ceil(data.label_counts(models[0].held_out).sum() / ROWS_WORTH_A_TASK), data.partition_count)
     copies = data.rows.selectExpr("*", f"posexplode(array({', '.join(map(str, bases))})) AS (set_no, held_out)")

@@ -140,6 +140,6 @@ def per_branching_node(
 
     spark = data.blocks.sparkSession
     # Growing is slow for its bytes, so the number of tasks is not left to the size of the shuffle.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     pieces = data.blocks.mapInArrow(scatter, "plan_no bigint, node bigint, records binary")
     return pieces.repartition(tasks, "plan_no", "node").groupBy("plan_no", "node").applyInArrow(gather, schema)
