@@ -45,7 +45,7 @@ class LinearClassifier(Classifier):
         terms = [
             f"coalesce(({quoted(name)} - {literal(mean)}) * {literal(coefficient / deviation)}, 0D)"
             for name, mean, deviation, coefficient in zip(self.features, self.means, self.deviations, self.coefficients)
-            if deviation
+            if deviation > 0
         ]
         log_odds = f"{literal(self.offset)} + {literal(self.slope)} * {total([literal(self.intercept), *terms])}"
         return with_expressions(require_columns(df, *self.features), {"prob_class_1": arithmetic.sigmoid(log_odds)})

@@ -51,18 +51,18 @@ def with_prediction(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     return with_expressions(scored, {"prediction": f"int(prob_class_1 > {float(threshold)}D)"})
 
 
-def _judged(predictions: DataFrame) -> DataFrame:
+def _usable(predictions: DataFrame) -> DataFrame:
     return predictions.where(f"{LABEL} IN (0, 1) AND prediction IN (0, 1)")
 
 
 def _ranked(predictions: DataFrame) -> DataFrame:
-    return _judged(predictions).where("prob_class_1 >= 0 AND prob_class_1 <= 1")
+    return _usable(predictions).where("prob_class_1 >= 0 AND prob_class_1 <= 1")
 
 
 def confusion_matrix(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Four rows per group, one for each combination of true and predicted label."""
     rows = ", ".join(f"{y}, {p}, {cell}" for cell, (y, p) in _CELLS.items())
-    counts = aggregate(_judged(predictions), groups, **_COUNT_CELLS)
+    counts = aggregate(_usable(predictions), groups, **_COUNT_CELLS)
     return counts.selectExpr(*groups, f"stack(4, {rows}) AS ({LABEL}, prediction, case_count)")
 
 
@@ -77,7 +77,7 @@ def classification_report(predictions: DataFrame, groups: Sequence[str]) -> Data
         ("'weighted avg'", *_WEIGHTED.values(), _CASES, "true"),
     )
     stacked = f"stack(4, {', '.join(part for line in lines for part in line)})"
-    counts = aggregate(_judged(predictions), groups, **_COUNT_CELLS).where(f"{_CASES} > 0")
+    counts = aggregate(_usable(predictions), groups, **_COUNT_CELLS).where(f"{_CASES} > 0")
     report = counts.selectExpr(
         *groups, f"{stacked} AS (line_name, precision_score, recall_score, f1_score, support, occurs)"
     )
@@ -90,7 +90,7 @@ def classification_metrics(predictions: DataFrame, groups: Sequence[str]) -> Dat
     The ranking metrics are exact. They use the rows with a probability from 0 to 1, and are null
     unless those hold both labels.
     """
-    scored = _judged(predictions).selectExpr("*", f"{_SCORE} AS score")
+    scored = _usable(predictions).selectExpr("*", f"{_SCORE} AS score")
     per_score = aggregate(scored, [*groups, "score"], **_COUNT_CELLS).selectExpr(
         "*", "if(score IS NULL, 0, tp + fn) AS bad", "if(score IS NULL, 0, tn + fp) AS good"
     )

@@ -66,7 +66,7 @@ def train_side(split: DataFrame) -> DataFrame:
 
 
 def held_out_side(split: DataFrame) -> DataFrame:
-    """The rows of a split on which models are judged."""
+    """The rows of a split on which models are evaluated."""
     return split.where("split_name = 'test'")
 
 

@@ -1,4 +1,4 @@
-"""Judging earlier models by what they predicted for their held-out cases."""
+"""Evaluating earlier models by what they predicted for their held-out cases."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,5 +1,5 @@
 -- The quality metrics of each `subject` in `cases`.
-WITH judged AS (FROM cases WHERE target_bad IN (0, 1) AND prediction IN (0, 1)),
+WITH usable AS (FROM cases WHERE target_bad IN (0, 1) AND prediction IN (0, 1)),
 by_label AS (
     SELECT subject, sum(support)::BIGINT AS case_count, sum(hits) / sum(support) AS accuracy,
         sum(support * precision_score) / sum(support) AS weighted_precision,
@@ -13,7 +13,7 @@ ranked AS (
         rank() OVER (PARTITION BY subject ORDER BY prob_class_1)
             + (count(*) OVER (PARTITION BY subject, prob_class_1) - 1) / 2 AS mid_rank,
         avg(target_bad) OVER (PARTITION BY subject ORDER BY prob_class_1 DESC) AS precision_here
-    FROM judged WHERE isfinite(prob_class_1) AND prob_class_1 BETWEEN 0 AND 1
+    FROM usable WHERE isfinite(prob_class_1) AND prob_class_1 BETWEEN 0 AND 1
 ),
 by_score AS (
     SELECT subject,

@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,6 +19,7 @@ SMALL_TABLE_SETTING = "spark.loanloom.smallTableBytes"
 SMALL_TABLE_BYTES = 8 << 20
 _SMALLEST_FILE_SPLIT = 4 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
+_COPY_SCOPE: ContextVar[ExitStack | None] = ContextVar("copy_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,8 +45,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a new folder below the shared one, where it survives the loss of any executor.
 
-    That new folder is removed when the application ends.
+    That new folder is removed when the application ends, or on leaving `short_lived_copies`.
     """
+    if (scope := _COPY_SCOPE.get()) is not None:
+        return scope.enter_context(temporary_copy(df))
     spark = df.sparkSession
     path = new_folder(spark, "intermediate")
     df.write.parquet(path)
@@ -66,6 +70,14 @@ def temporary_copy(df: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(own_folder, True)
 
 
+@contextmanager
+def short_lived_copies() -> Iterator[None]:
+    """Remove what this thread materializes in the block on leaving it, as a job that never ends must."""
+    with ExitStack() as scope:
+        scope.callback(_COPY_SCOPE.reset, _COPY_SCOPE.set(scope))
+        yield
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` cached while several actions read it. Lost partitions are recomputed."""

@@ -7,7 +7,7 @@ from loanloom.fields import FEATURE_RULES, ID
 from loanloom.operators.columns import aggregate, with_expressions
 from loanloom.operators.drift import Thresholds, feature_tests
 from loanloom.operators.quality import breach_counts, valid_value_counts
-from loanloom.runtime import collect_bounded, concurrently, temporary_copy
+from loanloom.runtime import collect_bounded, concurrently, materialize
 from loanloom.sources.merged import MergedTable, replacing_table, summing_table
 from loanloom.sources.output import Output
 
@@ -98,9 +98,8 @@ class DriftSink:
             return
         self.counts.upsert(valid_value_counts(raw, ["event_date"]), batch_no)
         touched = self.counts.read().where(f"event_date IN ({', '.join(f'DATE {str(day)!r}' for (day,) in days)})")
-        with temporary_copy(touched) as current:
-            tests = feature_tests(self.reference, current, ["event_date"], self.thresholds)
-            self.tests.upsert(tests.selectExpr("*", f"{batch_no}L AS batch_no"), batch_no)
+        tests = feature_tests(self.reference, materialize(touched), ["event_date"], self.thresholds)
+        self.tests.upsert(tests.selectExpr("*", f"{batch_no}L AS batch_no"), batch_no)
         # More rows can clear a day as well as flag it, so the small alert table is rewritten.
         self.output.table("alerts.parquet", self.results().where("drift_detected"))
 

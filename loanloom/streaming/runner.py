@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from loanloom.runtime import cached
+from loanloom.runtime import cached, short_lived_copies
 from loanloom.sources.output import Output
 
 
@@ -37,7 +37,7 @@ def run_stream(stream: DataFrame, sink: Callable[[DataFrame, int], None], output
     """Pass each micro-batch and its number to `sink`, resuming from the checkpoint in `output`."""
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
+        with cached(batch), short_lived_copies():
             # Reading all of the batch once advances the stream's state exactly once.
             batch.count()
             sink(batch, batch_no)

@@ -16,7 +16,7 @@ from loanloom.plans.ingestion import (
     ingest_csv_folder,
     snapshot_training_data,
 )
-from loanloom.runtime import collect_bounded, shared_folder, small_table, temporary_copy
+from loanloom.runtime import collect_bounded, materialize, shared_folder, short_lived_copies, small_table
 from loanloom.sources.formats import FORMATS, from_records, read_first_existing
 from loanloom.sources.merged import MergedTable, replace_rows
 from loanloom.sources.output import Output
@@ -75,12 +75,14 @@ def test_records_become_raw_text(spark):
         from_records(spark, "hoehe=1500")
 
 
-def test_a_temporary_copy_lives_in_the_shared_folder_only_while_it_is_used(spark):
-    with temporary_copy(spark.range(3)) as copy:
+def test_a_short_lived_copy_stays_in_the_shared_folder_only_while_it_is_used(spark):
+    with short_lived_copies():
+        copy = materialize(spark.range(3))
         path = copy.inputFiles()[0]
         assert shared_folder(spark).removeprefix("file:") in path
         assert copy.count() == 3
     assert not exists(spark, path)
+    assert materialize(spark.range(3)).count() == 3
 
 
 def test_a_table_that_should_be_small_is_never_truncated(spark):

@@ -1,5 +1,8 @@
 """Streams give their batch result whatever the order, the batching and the restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -62,3 +65,23 @@ def test_later_requests_are_decided_by_a_replaced_model_and_earlier_answers_stay
         add_rows(tmp_path, "score_requests", [request | {"request_id": number} for number in request_ids])
         answers = streams.stream_decide_requests(spark, str(tmp_path), str(tmp_path / "out"))
     assert rows_of(answers.select("request_id", "prediction")) == [(1, 1), (2, 0)]
+
+
+def test_a_paced_stream_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    first, _, second, *_ = ODD_ROWS["loan_outcomes"]
+    data_dir = add_rows(tmp_path, "loan_outcomes", [first])
+    add_rows(tmp_path / "later", "loan_outcomes", [second])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_outcome_upsert, spark, data_dir, pace=Pace(interval_seconds=1))
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                arrival = tmp_path / "loan_outcomes.parquet" / "late.parquet"
+                arrival.hardlink_to(tmp_path / "later" / "loan_outcomes.parquet" / "part-000.parquet")
+                time.sleep(1.5)
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert [row[0] for row in rows_of(job.result())] == [1, 2]
