@@ -32,9 +32,9 @@ ROWS_WORTH_A_TASK = 30_000
 # Gradients are rounded to this unit, so that their sums do not depend on the order of adding.
 _UNIT = 2.0**-20
 
-# What a pass needs of one model: the features, cuts and leaf values of each finished tree that the
+# What a pass needs of one model: the features, cuts and leaf values of the finished trees that the
 # stored log-odds lack, and the features and cuts so far of each growing tree.
-Orders = tuple[list[tuple[np.ndarray, np.ndarray, np.ndarray]], list[tuple[np.ndarray, np.ndarray]]]
+Orders = tuple[tuple[np.ndarray, np.ndarray, np.ndarray], list[tuple[np.ndarray, np.ndarray]]]
 
 
 def _places(columns: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -52,7 +52,7 @@ def _places(columns: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.n
 
 def _current_log_odds(columns: np.ndarray, stored: np.ndarray, orders: Orders) -> np.ndarray:
     finished, _ = orders
-    return stored + sum(gather(values, _places(columns, features, cuts)) for features, cuts, values in finished)
+    return stored + sum(gather(values, _places(columns, features, cuts)) for features, cuts, values in zip(*finished))
 
 
 def _histograms(batches: Iterator[pa.RecordBatch], orders: dict[int, Orders], bin_counts: np.ndarray) -> Iterator[dict]:
@@ -114,7 +114,7 @@ class _Model:
         finished = slice(self._finished(checkpoint_pass), self._finished(pass_no))
         widths = {tree: 2 ** (pass_no - tree) for tree in range(self._finished(pass_no), self._started(pass_no))}
         return (
-            list(zip(self.features[finished], self.cuts[finished], self.values[finished])),
+            (self.features[finished], self.cuts[finished], self.values[finished]),
             [(self.features[tree, :width], self.cuts[tree, :width]) for tree, width in widths.items()],
         )
 

@@ -48,7 +48,7 @@ class LinearTerms:
         return cls(name, [Term(*row[1:]) for row in rows])
 
     def missing_fields(self, fields: Sequence[str]) -> list[str]:
-        """The fields that the model names but `fields` lacks. They count as 0."""
+        """The fields that the model names but `fields` lacks."""
         return sorted({term.field_name for term in self.terms} - {INTERCEPT, *fields})
 
     @property
@@ -68,13 +68,12 @@ class LinearTerms:
             if None in by_code:
                 parts.append(f"{literal(by_code.pop(None))} * {value}")
             if by_code:
-                cases = " ".join(f"WHEN {literal(code)} THEN {literal(weight)}" for code, weight in by_code.items())
-                when_missing = literal(by_code.get(fill, 0.0))
-                parts.append(f"if({quoted(field)} IS NULL, {when_missing}, CASE {quoted(field)} {cases} ELSE 0D END)")
+                entries = ", ".join(f"{literal(float(code))}, {literal(weight)}" for code, weight in by_code.items())
+                parts.append(f"coalesce(map({entries})[{value}], 0D)")
         return total(parts)
 
     def log_odds(self, fields: Sequence[str]) -> str:
-        """SQL for the log-odds of a row that has valid values of `fields`."""
+        """SQL for the log-odds of a row that has valid values of `fields`. Other terms count as 0."""
         return total([literal(self.intercept), *map(self.effect_of, fields)])
 
     def score(self, valid: DataFrame, threshold: float | None = None) -> DataFrame:

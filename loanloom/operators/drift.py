@@ -38,9 +38,8 @@ class Thresholds:
 DEFAULT_THRESHOLDS = Thresholds()
 
 
-def of_features(counts: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The counts of some features' non-null values."""
-    return counts.where(f"value IS NOT NULL AND feature_name IN ({', '.join(map(literal, features)) or 'NULL'})")
+def _of_features(counts: DataFrame, features: Sequence[str]) -> DataFrame:
+    return counts.where(f"feature_name IN ({', '.join(map(literal, features)) or 'NULL'})")
 
 
 def _side_by_side(reference: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,6 +58,7 @@ def _with_p_value(tests: DataFrame, tail: str, is_drift: str) -> DataFrame:
 
 def ks_distances(reference: DataFrame, current: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The exact largest gap between the two cumulative distributions, per group and feature."""
+    reference, current = (side.where("value IS NOT NULL") for side in (reference, current))
     keys = [*groups, "feature_name"]
     shared = present(reference, keys)
     steps = running_totals(_side_by_side(reference, current, shared), shared, ["value"], ["ref", "cur"])
@@ -98,6 +98,7 @@ def chi_square_tests(
     Two categories get Yates' correction, and a single one gives no row. The windows here span
     the categories of one coded feature, a dozen at most once the codes are validated.
     """
+    reference, current = (side.where("value IS NOT NULL") for side in (reference, current))
     keys = [*groups, "feature_name"]
     shared = present(reference, keys)
     per_group = f"OVER (PARTITION BY {', '.join(keys)})"
@@ -137,7 +138,7 @@ def feature_tests(
 ) -> DataFrame:
     """The test that suits each feature: 'ks' for continuous ones and 'chi_square' for codes."""
     results = [
-        test(of_features(reference, features), of_features(current, features), groups, thresholds).selectExpr(
+        test(_of_features(reference, features), _of_features(current, features), groups, thresholds).selectExpr(
             *groups,
             "feature_name",
             f"'{name}' AS test_name",

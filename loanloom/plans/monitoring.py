@@ -18,7 +18,6 @@ from loanloom.operators.drift import (
     feature_tests,
     ks_tests,
     metric_changes,
-    of_features,
 )
 from loanloom.operators.drift_profile import ReferenceProfile
 from loanloom.operators.metrics import classification_metrics, metrics_as_rows
@@ -46,8 +45,7 @@ def _row_counts(counts: DataFrame, group: str, name: str) -> DataFrame:
 
 
 def _both_sides(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> list[DataFrame]:
-    sides = _stored_counts(raw_history(spark, data_dir, columns), raw_feed(spark, data_dir, columns))
-    return [of_features(side, columns) for side in sides]
+    return _stored_counts(raw_history(spark, data_dir, columns), raw_feed(spark, data_dir, columns))
 
 
 def drift_ks_tests(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

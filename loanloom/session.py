@@ -12,7 +12,7 @@ STARTUP_SETTINGS = {
 }
 
 SETTINGS = {
-    # The JVM never compiles longer methods to machine code, and parsing 21 fields exceeds that.
+    # The JVM never compiles longer methods to machine code, and wide projections can exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Inferring constraints over dozens of derived columns costs more than it saves.
     "spark.sql.constraintPropagation.enabled": "false",
