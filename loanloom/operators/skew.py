@@ -68,15 +68,18 @@ def number_rows(
     return renamed.drop("_row", "_row_total")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Inner-join `rows` to a table with one row per key, however unevenly the keys occur.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a table with few rows per key, however unevenly the keys occur in `rows`.
 
     A small lookup is broadcast. Otherwise each key's rows are salted by the `spread_by` columns,
-    and its lookup row is copied once for each salt that the key actually uses.
+    and its lookup rows are copied once for each salt that the key actually uses. `how` is "inner"
+    or any kind of left join.
     """
     if is_small(lookup):
-        return rows.join(F.broadcast(lookup), [*key])
+        return rows.join(F.broadcast(lookup), [*key], how)
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     copies = salted.select(*key, "_salt").distinct().join(lookup, [*key])
-    return salted.join(copies, [*key, "_salt"]).drop("_salt")
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")

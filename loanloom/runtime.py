@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -78,6 +79,18 @@ def short_lived_copies() -> Iterator[None]:
         yield
 
 
+def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function materialize its result, and then remove the tables that it materialized on the way."""
+
+    @wraps(build)
+    def run(*arguments, **options) -> DataFrame:
+        outside = copy_context()
+        with short_lived_copies():
+            return outside.run(materialize, build(*arguments, **options))
+
+    return run
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` cached while several actions read it. Lost partitions are recomputed."""
