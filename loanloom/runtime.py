@@ -20,6 +20,7 @@ SMALL_TABLE_SETTING = "spark.loanloom.smallTableBytes"
 SMALL_TABLE_BYTES = 8 << 20
 _SMALLEST_FILE_SPLIT = 4 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COPY_SCOPE: ContextVar[ExitStack | None] = ContextVar("copy_scope", default=None)
 
 
@@ -43,6 +44,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/loanloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def _write_copy(df: DataFrame) -> str:
+    """Write `df` to a new folder. The copy replaces the shuffles behind it, so Spark may free those at once."""
+    spark = df.sparkSession
+    path = new_folder(spark, "intermediate")
+    with ExitStack() as restore:
+        if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+            restore.callback(spark.conf.unset, _SHUFFLE_CLEANUP_SETTING)
+        df.write.parquet(path)
+    return path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a new folder below the shared one, where it survives the loss of any executor.
 
@@ -50,9 +63,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     if (scope := _COPY_SCOPE.get()) is not None:
         return scope.enter_context(temporary_copy(df))
-    spark = df.sparkSession
-    path = new_folder(spark, "intermediate")
-    df.write.parquet(path)
+    spark, path = df.sparkSession, _write_copy(df)
     file_system, own_folder = resolve(spark, path)
     file_system.deleteOnExit(own_folder)
     return spark.read.schema(df.schema).parquet(path)
@@ -61,9 +72,7 @@ def materialize(df: DataFrame) -> DataFrame:
 @contextmanager
 def temporary_copy(df: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for the passing state of an iteration: the new folder is removed on leaving."""
-    spark = df.sparkSession
-    path = new_folder(spark, "intermediate")
-    df.write.parquet(path)
+    spark, path = df.sparkSession, _write_copy(df)
     file_system, own_folder = resolve(spark, path)
     try:
         yield spark.read.schema(df.schema).parquet(path)
