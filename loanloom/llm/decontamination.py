@@ -1,9 +1,9 @@
 """Finds the documents that quote a benchmark, by phrase search in a positional index."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.frames import attach, digest, whole_text
+from loanloom.llm.frames import attach, digest, merge_spans, whole_text
 from loanloom.llm.positional_index import WORD, PositionalIndex, words_of
 from loanloom.operators.skew import join_lookup
 from loanloom.runtime import keeps_only_result, materialize
@@ -24,12 +24,7 @@ def item_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> Data
 
 def _covered_stretches(matches: DataFrame) -> DataFrame:
     """Per text, its matches merged into disjoint `hit_spans`, and the `n_hit` words in those."""
-    along = Window.partitionBy("text_key").orderBy("start", "end")
-    reach = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    opened = matches.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)))
-    numbered = opened.withColumn("stretch", F.count_if("opens").over(along))
-    stretches = numbered.groupBy("text_key", "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return stretches.groupBy("text_key").agg(
+    return merge_spans(matches, "text_key").groupBy("text_key").agg(
         F.sum(F.col("end") - F.col("start")).alias("n_hit"),
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("hit_spans"),
     )

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -93,17 +93,34 @@ def map_texts(
     return df.select(*map(quoted, _untouched(df, struct.names)), results)
 
 
+def distinct_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One `text` for each `text_key` in `wanted`. Copies collapse before the shuffle, and few keys prune the scan."""
+    texts = docs.select(whole_text().alias("text")).withColumn("text_key", digest(F.col("text")))
+    return texts.dropDuplicates(["text_key"]).join(broadcast_if_small(wanted), "text_key", "left_semi")
+
+
+def merge_spans(spans: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Per `key`, one row for each stretch that its spans (start, end) cover without a gap."""
+    along = Window.partitionBy(key).orderBy("start", "end")
+    reach = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)))
+    stretches = opened.withColumn("stretch", F.count_if("opens").over(along)).groupBy(key, "stretch")
+    return stretches.agg(F.min("start").alias("start"), F.max("end").alias("end"), *aggregates).drop("stretch")
+
+
 def replace_spans(text: Column, spans: Column, replacement: str = "") -> Column:
-    """`text` with each stretch that the sorted (start, end) `spans` cover replaced. Null spans change nothing."""
+    """`text` with each stretch that its sorted `spans` (start, end) cover replaced. Other texts stay in the JVM."""
 
-    def advance(state: Column, span: Column) -> Column:
-        before = F.concat(F.substring(text, state.end + 1, span.start - state.end), F.lit(replacement))
-        is_new_stretch = (span.start > state.end) | (F.size(state.parts) == 0)
-        parts = F.when(is_new_stretch, F.array_append(state.parts, before)).otherwise(state.parts)
-        return F.struct(parts.alias("parts"), F.greatest(state.end, span.end).alias("end"))
+    def replaced(content: str, stretches: list[dict]) -> str:
+        kept, reach = [], 0
+        for span in stretches:
+            if span["start"] > reach or not kept:
+                kept.append(content[reach : span["start"]])
+            reach = max(reach, span["end"])
+        return replacement.join([*kept, content[reach:]])
 
-    def finish(state: Column) -> Column:
-        return F.concat(F.array_join(state.parts, ""), F.substr(text, state.end + 1))
+    def apply(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), span_lists.to_pylist())
+        return pa.array([content and replaced(content, stretches) for content, stretches in rows], pa.string())
 
-    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("end"))
-    return F.coalesce(F.aggregate(spans, start, advance, finish), text)
+    return F.coalesce(F.arrow_udf(apply, "string")(F.when(F.size(spans) > 0, F.make_valid_utf8(text)), spans), text)

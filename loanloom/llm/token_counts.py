@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import chunks, distinct_segments, sums_between, utf8_bytes
-from loanloom.llm.frames import attach, broadcast_if_small, digest, map_texts, whole_text
+from loanloom.llm.frames import attach, digest, distinct_texts, map_texts, whole_text
 from loanloom.llm.tokenizer_files import read_tokenizer
 from loanloom.runtime import small_table, temporary_copy
 from loanloom.sources.storage import exists
@@ -92,12 +92,12 @@ def _stored_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _append_misses(docs: DataFrame, counter: TokenCounter, folder: str) -> None:
     """Find the misses by digests alone, so that a corpus with few or none is not shuffled."""
-    texts = docs.select(digest(whole_text()).alias("text_key"), "text")
-    unknown = texts.select("text_key").distinct().join(_stored_counts(docs.sparkSession, folder), "text_key", "anti")
+    keys = docs.select(digest(whole_text()).alias("text_key")).distinct()
+    unknown = keys.join(_stored_counts(docs.sparkSession, folder), "text_key", "anti")
     count = counter.count_by_word if counter.counts_add_up_by_word() else counter.count
     with temporary_copy(unknown) as misses:
         if not misses.isEmpty():
-            missed = texts.dropDuplicates(["text_key"]).join(broadcast_if_small(misses), "text_key", "left_semi")
+            missed = distinct_texts(docs, misses)
             counted = map_texts(missed, lambda chunk: [count(chunk)], "n_tokens bigint", _BYTES_PER_VOCABULARY)
             counted.select("text_key", "n_tokens").write.mode("append").parquet(folder)
 
