@@ -3,9 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.llm.chat import format_chats, thread_messages
 from loanloom.llm.decontamination import find_contamination
+from loanloom.llm.embedding_dedup import embedding_groups
 from loanloom.llm.frames import whole_text
 from loanloom.llm.language import fit_language_model, identify_language
+from loanloom.llm.masked_lm import fit_masked_model, score_documents
+from loanloom.llm.passages import remove_repeats
 from loanloom.llm.pieces import PieceCodec, encode_pieces
 from loanloom.llm.secret_scan import BASE_KINDS, find_secrets
 from loanloom.llm.simhash import near_duplicate_groups
@@ -23,6 +27,11 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/{name}.parquet")
 
 
+def reply_ordered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation in reply order and without quotes, as ChatML."""
+    return format_chats(thread_messages(corpus_table(spark, data_dir, "conversations")))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash as 16 hex digits, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
@@ -96,3 +105,26 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
             for verdict in ("live", "example")
         ),
     )
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the long passages that an earlier one has, and where those were."""
+    return remove_repeats(corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "size(repeats) > 0 AS has_repeats",
+        "aggregate(repeats, 0L, (total, span) -> total + span.end - span.start) AS n_removed_chars",
+        "repeats",
+        "text",
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near duplicates under its label, and whether it stands for its group."""
+    groups = embedding_groups(corpus_table(spark, data_dir, "embeddings"))
+    return groups.select("vec_id", "n_links", "component_id", "kept")
+
+
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pseudo-log-likelihood under a masked model trained on all documents."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return score_documents(docs, fit_masked_model(docs))
