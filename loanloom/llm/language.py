@@ -164,15 +164,18 @@ def _fit_centroids(sample: DataFrame, vectoriser: Vectoriser, count: int) -> tup
 
 
 def _fit_floors(labelled: DataFrame, model: LanguageModel, accepted_share: float) -> dict[str, np.ndarray]:
-    """A band with too few examples takes the floor of the next smaller one."""
+    """A band with too few examples takes the floor of the next smaller one.
+
+    Below the smallest band with enough, the floor falls as a cosine does: with the root of the number of features.
+    """
     agreeing = identify_language(labelled, model).where("lang = lang_pred AND NOT rejected")
     floor = F.least(F.avg("score") * accepted_share, F.avg("score") - _REJECTION_DEVIATIONS * F.stddev_pop("score"))
     bands = agreeing.groupBy("lang", "size_band").agg(F.round(floor, 6).alias("floor"), F.count("*").alias("peers"))
-    floors = {language: np.zeros(_SIZE_BANDS) for language in model.languages}
-    for row in sorted(collect_bounded(bands, MAX_LANGUAGES * _SIZE_BANDS, "size bands")):
-        if row.peers >= _MIN_PEERS:
-            floors[row.lang][row.size_band :] = max(row.floor, 0.0)
-    return floors
+    floors = {}
+    for row in sorted(collect_bounded(bands.where(F.col("peers") >= _MIN_PEERS), MAX_LANGUAGES * _SIZE_BANDS, "bands")):
+        falling = row.floor * 2 ** ((np.arange(_SIZE_BANDS) - row.size_band) / 2)
+        floors.setdefault(row.lang, falling)[row.size_band :] = row.floor
+    return model.floors | {language: own.clip(0) for language, own in floors.items()}
 
 
 def fit_language_model(
