@@ -1,83 +1,61 @@
-"""Gradient-boosted trees from distributed histograms, at one pass over the rows per tree.
+"""Gradient-boosted trees (Friedman 2001). Each tree is finished on current gradients before the next begins.
 
-Growing trees one after another costs a pass per level. Here consecutive trees overlap instead:
-each pass adds a level to every unfinished tree and starts a new one. The upper splits of a tree
-therefore see the gradients of a few trees ago, while its last splits and its leaf values see
-current ones. All folds and settings of a grid advance in the same passes, and models that differ
-only in their number of trees are prefixes of one another.
+A level of a tree needs one histogram of gradients. Spark sums those over all fitted rows, in one
+pass per level that all folds and settings of a grid share. If the rows are too few to be worth
+dividing, the models are divided among the tasks instead; the trees are the same to the last bit.
+Models that differ only in their number of trees are prefixes of one another.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from functools import partial
-from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.models.classifier import sigmoid
-from loanloom.models.data import TrainingData, block_of
-from loanloom.models.settings import Boosting
-from loanloom.models.trees import NEVER, Nodes, TreeClassifier, best_splits, gather, layout_of, leaves, to_bins
-from loanloom.operators.partials import PACKED, pack, reduce_partitions, unpack
-from loanloom.runtime import cached, temporary_copy
+from loanloom.models.data import Binned, FitRows, TrainingData, block_of
+from loanloom.models.settings import ROWS_PER_TASK, Boosting
+from loanloom.models.trees import (
+    Nodes,
+    TreeClassifier,
+    best_splits,
+    layout_of,
+    leaves,
+    side_by_side,
+    walk,
+    with_children,
+)
+from loanloom.operators.partials import in_tasks, reduce_partitions
+from loanloom.runtime import cached, concurrently, temporary_copy
 
-MAX_DEPTH = 10
 LEAF_PENALTY = 1.0
 MIN_CURVATURE = 1e-3
-PASSES_PER_CHECKPOINT = 13
-ROWS_WORTH_A_TASK = 30_000
+PASSES_PER_CHECKPOINT = 20
 # Gradients are rounded to this unit, so that their sums do not depend on the order of adding.
 _UNIT = 2.0**-20
+_ROOT = np.zeros(1, np.intp)
 
-# What a pass needs of one model: the features, cuts and leaf values of the finished trees that the
-# stored log-odds lack, and the features and cuts so far of each growing tree.
-Orders = tuple[tuple[np.ndarray, np.ndarray, np.ndarray], list[tuple[np.ndarray, np.ndarray]]]
 
+def _gradients(labels: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+    """Each row's residual and curvature under the log loss."""
+    chance = sigmoid(log_odds)
+    return (np.rint(np.column_stack([labels - chance, chance * (1 - chance)]) / _UNIT) * _UNIT).view(complex)[:, 0]
 
-def _places(columns: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Each row's position in the level below a tree's given nodes; `columns` holds one feature's bins per line.
 
-    Testing every node on all rows and choosing from the bottom up is faster than following each row.
-    """
-    goes_right = (columns[features] > cuts[:, None]).view(np.uint8)
-    places = np.arange(len(cuts), dtype=np.min_scalar_type(len(cuts)))[:, None]
-    while len(places) > 1:
-        left, right = places[0::2], places[1::2]
-        places = left + goes_right[len(left) : 2 * len(left)] * (right - left)
-    return np.broadcast_to(places[0], columns.shape[1]).astype(np.intp)
-
-
-def _current_log_odds(columns: np.ndarray, stored: np.ndarray, orders: Orders) -> np.ndarray:
-    finished, _ = orders
-    return stored + sum(gather(values, _places(columns, features, cuts)) for features, cuts, values in zip(*finished))
-
-
-def _histograms(batches: Iterator[pa.RecordBatch], orders: dict[int, Orders], bin_counts: np.ndarray) -> Iterator[dict]:
-    """Per model, open node and bin, the summed residuals and curvatures of a partition."""
-    histograms, node_width = {}, bin_counts.sum()
-    for columns, labels, stored in unpack(batches):
-        for number in stored.keys() & orders.keys():
-            chance = sigmoid(_current_log_odds(columns, stored[number], orders[number]))
-            pairs = np.rint(np.column_stack([labels - chance, chance * (1 - chance)]) / _UNIT) * _UNIT
-            _, growing = orders[number]
-            *firsts, node_count = accumulate((len(cuts) for _, cuts in growing), initial=0)
-            nodes = np.stack([first + _places(columns, *tree) for first, tree in zip(firsts, growing)])
-            if number not in histograms:
-                histograms[number] = np.zeros(node_count * node_width, complex)
-            node_starts, repeated = nodes * node_width, np.tile(pairs.view(complex)[:, 0], len(growing))
-            for column, start in zip(columns, bin_counts.cumsum() - bin_counts):
-                np.add.at(histograms[number][start:], (node_starts + column.astype(np.intp)).ravel(), repeated)
-    yield histograms
-
-
-def _caught_up(batches: Iterator[pa.RecordBatch], orders: dict[int, Orders]) -> Iterator[pa.RecordBatch]:
-    """The stored blocks, with the finished trees added to the log-odds of each unfinished model."""
-    for columns, labels, stored in unpack(batches):
-        log_odds = {n: _current_log_odds(columns, stored[n], orders[n]) for n in stored.keys() & orders.keys()}
-        yield pack((columns, labels, log_odds))
+def _histogram(
+    columns: np.ndarray, gradients: np.ndarray, at: np.ndarray, open_nodes: np.ndarray, bin_counts: np.ndarray
+) -> np.ndarray:
+    """The summed gradients per open node and bin, for rows that are `at` some nodes and have bins in `columns`."""
+    width = bin_counts.sum()
+    # Rows in earlier leaves are added to a spare first slot.
+    histogram, node_starts = np.zeros((1 + len(open_nodes)) * width, complex), (at - open_nodes[0] + 1).clip(0) * width
+    for column, start in zip(columns, bin_counts.cumsum() - bin_counts):
+        np.add.at(histogram[start:], node_starts + column, gradients)
+    return histogram[width:]
 
 
 def _merit(sums: np.ndarray) -> np.ndarray:
@@ -87,115 +65,146 @@ def _merit(sums: np.ndarray) -> np.ndarray:
 
 
 class _Model:
-    """One growing model, whose tree t gets its level l in pass t + l.
-
-    The trees are complete: node 1 is the root, and node i has the children 2i and 2i + 1.
-    """
-
-    def __init__(self, data: TrainingData, setting: Boosting, held_out: int):
-        if not 1 <= setting.max_depth <= MAX_DEPTH or setting.tree_count < 1:
-            raise ValueError(f"Boosting needs at least one tree and a depth from 1 to {MAX_DEPTH}: {setting}")
-        good, bad = data.label_counts(held_out)
-        self.setting, self.held_out, self.base_log_odds = setting, held_out, math.log(bad / good)
-        self.pass_count = setting.tree_count + setting.max_depth - 1
-        shape = setting.tree_count, 2**setting.max_depth
-        self.features, self.cuts = np.zeros(shape, np.int16), np.full(shape, NEVER, np.uint8)
-        self.values = np.zeros(shape)
-        self.gains = np.zeros((setting.tree_count, len(data.features)))
-
-    def _finished(self, pass_no: int) -> int:
-        return max(pass_no - self.setting.max_depth + 1, 0)
-
-    def _started(self, pass_no: int) -> int:
-        return min(pass_no + 1, self.setting.tree_count)
-
-    def orders(self, pass_no: int, checkpoint_pass: int) -> Orders:
-        """The work of a pass on log-odds that were stored just before `checkpoint_pass`."""
-        finished = slice(self._finished(checkpoint_pass), self._finished(pass_no))
-        widths = {tree: 2 ** (pass_no - tree) for tree in range(self._finished(pass_no), self._started(pass_no))}
-        return (
-            (self.features[finished], self.cuts[finished], self.values[finished]),
-            [(self.features[tree, :width], self.cuts[tree, :width]) for tree, width in widths.items()],
-        )
-
-    def grow(self, pass_no: int, histogram: np.ndarray, bin_counts: np.ndarray) -> None:
-        """Split the open nodes. One without a useful split sends all of its rows to the left."""
-        growing = np.arange(self._finished(pass_no), self._started(pass_no))
-        widths = 2 ** (pass_no - growing)
-        trees, nodes = growing.repeat(widths), np.concatenate([np.arange(width, 2 * width) for width in widths])
-        layout = layout_of(np.tile(np.arange(len(bin_counts)), (len(nodes), 1)), bin_counts)
+    """The finished `trees` of one fit with their `gains`, and the tree that is `growing`."""
+
+    def __init__(self, setting: Boosting, fit: FitRows):
+        self.setting, self.fit, self.trees, self.gains = setting, fit, [], []
+        self.base_log_odds = math.log(fit.label_counts[1] / fit.label_counts[0])
+        self._plant()
+
+    def _plant(self) -> None:
+        self.growing, self.open_nodes, self.depth, self.gain = leaves(1), _ROOT, 0, np.zeros(len(self.fit.thresholds))
+
+    @property
+    def is_finished(self) -> bool:
+        return len(self.trees) == self.setting.tree_count
+
+    def _newton_step(self, sums: np.ndarray) -> np.ndarray:
+        return self.setting.learning_rate * sums.real / (sums.imag + LEAF_PENALTY)
+
+    def grow(self, histogram: np.ndarray) -> Nodes:
+        """Add a level to the growing tree and return that tree. Once it is complete, the next one is planted."""
+        layout = layout_of(np.tile(np.arange(len(self.gain)), (len(self.open_nodes), 1)), self.fit.bin_counts)
         splits = best_splits(histogram, layout, _merit)
-        useful = splits.gain > 0
-        self.features[trees, nodes], self.cuts[trees, nodes] = splits.feature, np.where(useful, splits.cut, NEVER)
-        np.add.at(self.gains, (trees, splits.feature), splits.gain)
-        if 2 * widths[0] == self.values.shape[1]:
-            sums = np.column_stack([splits.left + splits.right * ~useful, splits.right * useful])[: widths[0]].ravel()
-            self.values[growing[0]] = self.setting.learning_rate * sums.real / (sums.imag + LEAF_PENALTY)
-
-    def prefix(self, data: TrainingData, tree_count: int) -> TreeClassifier:
+        self.growing.value[self.open_nodes] = self._newton_step(splits.left + splits.right)
+        self.gain += np.bincount(splits.feature, splits.gain, len(self.gain))
+        tree, _ = with_children(self.growing, self.open_nodes, splits, splits.gain > 0, self._newton_step)
+        self.open_nodes = np.arange(len(self.growing.left), len(tree.left))
+        self.growing, self.depth = tree, self.depth + 1
+        if self.depth == self.setting.max_depth or not len(self.open_nodes):
+            self.trees.append(tree)
+            self.gains.append(self.gain)
+            self._plant()
+        return tree
+
+    def prefix(self, features: list[str], tree_count: int) -> TreeClassifier:
         """The classifier of the first `tree_count` trees."""
-        inner = self.values.shape[1] - 1
-        nodes = leaves(tree_count * (2 * inner + 1))
-        by_tree = Nodes(*(array.reshape(tree_count, -1) for array in nodes))
-        by_tree.feature[:, :inner], by_tree.cut[:, :inner] = self.features[:tree_count, 1:], self.cuts[:tree_count, 1:]
-        by_tree.left[:, :inner] += np.arange(1, inner + 1, dtype=np.int32)
-        by_tree.value[:, inner:] = self.values[:tree_count]
-        return TreeClassifier(
-            data.features,
-            [cuts.tolist() for cuts in data.thresholds],
-            self.setting.max_depth,
-            self.gains[:tree_count].sum(axis=0).tolist(),
-            self.base_log_odds,
-            np.arange(tree_count) * (2 * inner + 1),
-            nodes,
-        )
-
-
-def _initial_state(data: TrainingData, models: Sequence[_Model]) -> DataFrame:
-    """Blocks of bins, labels and log-odds by model. Each fold's training set has partitions of its own."""
-    thresholds = data.thresholds
-    bases = {model.held_out: {} for model in models}
-    for number, model in enumerate(models):
-        bases[model.held_out][number] = model.base_log_odds
-
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block, own = block_of(batch.drop_columns("held_out")), bases[batch["held_out"][0].as_py()]
-            log_odds = {number: np.full(len(batch), base) for number, base in own.items()}
-            yield pack((to_bins(block.matrix, thresholds).T.copy(), block.labels.astype(np.uint8), log_odds))
-
-    slices = min(math.ceil(data.label_counts(models[0].held_out).sum() / ROWS_WORTH_A_TASK), data.partition_count)
-    copies = data.rows.selectExpr("*", f"posexplode(array({', '.join(map(str, bases))})) AS (set_no, held_out)")
-    placed = copies.where("fold != held_out").selectExpr("*", f"int(set_no * {slices} + pmod(lot, {slices})) AS place")
-    return placed.repartitionById(len(bases) * slices, "place").drop("set_no", "place").mapInArrow(to_blocks, PACKED)
-
-
-def _boost(data: TrainingData, models: Sequence[_Model]) -> None:
-    bin_counts = np.array([len(cuts) + 1 for cuts in data.thresholds])
-    pass_count = max(model.pass_count for model in models)
-
-    def orders_for(pass_no: int, checkpoint_pass: int) -> dict[int, Orders]:
-        return {n: m.orders(pass_no, checkpoint_pass) for n, m in enumerate(models) if pass_no < m.pass_count}
-
-    upcoming = _initial_state(data, models)
+        nodes, roots = side_by_side(self.trees[:tree_count])
+        thresholds, gains = [cuts.tolist() for cuts in self.fit.thresholds], sum(self.gains[:tree_count]).tolist()
+        return TreeClassifier(features, thresholds, self.setting.max_depth, gains, self.base_log_odds, roots, nodes)
+
+
+def _boost_alone(work: tuple[_Model, Binned]) -> tuple[list, list]:
+    """The trees and gains of one model, grown in one task."""
+    model, rows = work
+    log_odds, columns = np.full(len(rows.labels), model.base_log_odds), rows.bins.T.copy()
+    for tree_no in range(model.setting.tree_count):
+        gradients, at = _gradients(rows.labels, log_odds), np.zeros((1, len(log_odds)), np.intp)
+        while len(model.trees) == tree_no:
+            tree = model.grow(_histogram(columns, gradients, at[0], model.open_nodes, model.fit.bin_counts))
+            at = walk(tree, rows.bins, at, 1)
+        log_odds += model.trees[-1].value[at[0]]
+    return list(map(tuple, model.trees)), model.gains
+
+
+class _Orders(NamedTuple):
+    """What a pass needs of one model. `recent` are the finished trees that the stored log-odds lack."""
+
+    fit: FitRows
+    max_depth: int
+    recent: list[Nodes]
+    growing: Nodes
+    open_nodes: np.ndarray
+
+
+def _current(batch: pa.RecordBatch, orders: dict[int, _Orders]) -> Iterator[tuple[int, np.ndarray, Binned, np.ndarray]]:
+    """Per unfinished model: its number, which rows of a batch it is fitted on, those rows and their log-odds."""
+    block, stored = block_of(batch.drop_columns("log_odds")), _stored_log_odds(batch)
+    fits = {id(own.fit): own.fit for own in orders.values()}
+    selected = {key: (fit.includes(block), fit.binned(block)) for key, fit in fits.items()}
+    for number, own in orders.items():
+        is_fitted, rows = selected[id(own.fit)]
+        log_odds = stored[is_fitted, number]
+        for tree in own.recent:
+            log_odds += tree.value[walk(tree, rows.bins, _ROOT, own.max_depth)[0]]
+        yield number, is_fitted, rows, log_odds
+
+
+def _stored_log_odds(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["log_odds"].flatten().to_numpy().reshape(len(batch), -1)
+
+
+def _histograms(batches: Iterator[pa.RecordBatch], orders: dict[int, _Orders]) -> Iterator[dict]:
+    for number, _, rows, log_odds in (found for batch in batches for found in _current(batch, orders)):
+        fit, max_depth, _, growing, open_nodes = orders[number]
+        at = walk(growing, rows.bins, _ROOT, max_depth - 1)[0]
+        yield {number: _histogram(rows.bins.T, _gradients(rows.labels, log_odds), at, open_nodes, fit.bin_counts)}
+
+
+def _caught_up(batches: Iterator[pa.RecordBatch], orders: dict[int, _Orders]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        stored = _stored_log_odds(batch).copy()
+        for number, is_fitted, _, log_odds in _current(batch, orders):
+            stored[is_fitted, number] = log_odds
+        column = pa.FixedSizeListArray.from_arrays(stored.ravel(), stored.shape[1]).cast(batch["log_odds"].type)
+        yield batch.drop_columns("log_odds").append_column("log_odds", column)
+
+
+def _boost_together(data: TrainingData, models: Sequence[_Model]) -> None:
+    """Grow all models from one copy of the rows, which has a column of each row's log-odds by model."""
+
+    def orders(stored_trees: list[int]) -> dict[int, _Orders]:
+        return {
+            number: _Orders(model.fit, model.setting.max_depth, model.trees[stored:], model.growing, model.open_nodes)
+            for number, (model, stored) in enumerate(zip(models, stored_trees))
+            if not model.is_finished
+        }
+
+    sampled = data.rows.where(F.col("lot") <= int(max(model.fit.last_lots.max() for model in models)))
+    task_count = math.ceil(4 * max(model.fit.label_counts.sum() for model in models) / ROWS_PER_TASK)
+    upcoming = sampled.repartition(task_count, "lot").withColumn("log_odds", F.lit([m.base_log_odds for m in models]))
     with ExitStack() as held:
-        for checkpoint_pass in range(0, pass_count, PASSES_PER_CHECKPOINT):
+        while orders(stored_trees := [len(model.trees) for model in models]):
             # The log-odds go to the shared folder, and the copy that they came from is then let go.
             with held.pop_all():
                 state = held.enter_context(cached(held.enter_context(temporary_copy(upcoming))))
-            partition_count = state.rdd.getNumPartitions()
-            next_checkpoint = min(checkpoint_pass + PASSES_PER_CHECKPOINT, pass_count)
-            for pass_no in range(checkpoint_pass, next_checkpoint):
-                summarise = partial(_histograms, orders=orders_for(pass_no, checkpoint_pass), bin_counts=bin_counts)
-                for number, histogram in reduce_partitions(state, summarise, partition_count=partition_count).items():
-                    models[number].grow(pass_no, histogram, bin_counts)
-            catch_up = partial(_caught_up, orders=orders_for(next_checkpoint, checkpoint_pass))
-            upcoming = state.mapInArrow(catch_up, PACKED)
+            for _ in range(PASSES_PER_CHECKPOINT):
+                if pending := orders(stored_trees):
+                    for number, histogram in reduce_partitions(state, partial(_histograms, orders=pending)).items():
+                        models[number].grow(histogram)
+            upcoming = state.mapInArrow(partial(_caught_up, orders=orders(stored_trees)), state.schema)
 
 
-def fit_boosting(data: TrainingData, fits: Sequence[tuple[Boosting, int]]) -> list[TreeClassifier]:
+def fit_boosting(
+    data: TrainingData, fits: Sequence[tuple[Boosting, int]], rows_per_task: int = ROWS_PER_TASK
+) -> list[TreeClassifier]:
     """One model per setting and held-out fold."""
-    longest = {(s.learning_rate, s.max_depth, fold): s for s, fold in sorted(fits, key=lambda fit: fit[0].tree_count)}
-    models = {key: _Model(data, setting, held_out=key[-1]) for key, setting in longest.items()}
-    _boost(data, list(models.values()))
-    return [models[s.learning_rate, s.max_depth, fold].prefix(data, s.tree_count) for s, fold in fits]
+
+    def sample_of(setting: Boosting, held_out: int) -> tuple:
+        return held_out, setting.max_fit_rows, setting.max_bins
+
+    def family_of(setting: Boosting, held_out: int) -> tuple:
+        return setting.learning_rate, setting.max_depth, *sample_of(setting, held_out)
+
+    spark, keys = data.rows.sparkSession, list({sample_of(*fit) for fit in fits})
+    samples = dict(zip(keys, concurrently(spark, *(partial(data.fit_rows, *key) for key in keys))))
+    longest = {family_of(*fit): fit for fit in sorted(fits, key=lambda fit: fit[0].tree_count)}
+    models = {family: _Model(fit[0], samples[sample_of(*fit)]) for family, fit in longest.items()}
+    if all(sample.label_counts.sum() <= rows_per_task for sample in samples.values()):
+        rows = dict(zip(keys, concurrently(spark, *(partial(data.binned, samples[key]) for key in keys))))
+        work = [(models[family], rows[sample_of(*fit)]) for family, fit in longest.items()]
+        for model, grown in zip(models.values(), in_tasks(spark, _boost_alone, work)):
+            model.trees, model.gains = grown
+    else:
+        _boost_together(data, list(models.values()))
+    return [models[family_of(setting, fold)].prefix(data.features, setting.tree_count) for setting, fold in fits]

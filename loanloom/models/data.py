@@ -7,8 +7,7 @@ pass over the blocks serves every fit of a cross-validated grid.
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame
 from loanloom.fields import ID, LABEL, SEED
 from loanloom.functions.randomness import random_bits
 from loanloom.models.classifier import Classifier
+from loanloom.models.trees import to_bins
 from loanloom.operators.columns import require_columns
 from loanloom.operators.partials import PACKED, as_doubles, pack, reduce_partitions, to_matrix, unpack
 from loanloom.operators.quantiles import Bucket, Distribution
@@ -25,9 +25,11 @@ from loanloom.operators.scaling import moment_table
 from loanloom.runtime import cached
 
 NO_FOLD = 0
-MAX_BINS = 32
 ROWS_WORTH_A_TASK = 4_000
 HELD_OUT_SCORES = f"setting_no int, {ID} bigint, fold_no int, {LABEL} int, prob_class_1 double"
+BINNED = "lot bigint, label int, bins binary"
+# A double holds a lot exactly without these last bits.
+_SPARE_LOT_BITS = 11
 
 
 class Block(NamedTuple):
@@ -50,12 +52,55 @@ def blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     return (Block(*arrays) for arrays in unpack(batches))
 
 
-def _thresholds(histogram: Sequence[Bucket]) -> np.ndarray:
+class Binned(NamedTuple):
+    """Training rows as trees read them, with a matrix of bin numbers in place of the features."""
+
+    lots: np.ndarray
+    labels: np.ndarray
+    bins: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table) -> "Binned":
+        """From at least one row of schema `BINNED`."""
+        bins = np.frombuffer(b"".join(table["bins"].to_numpy()), np.uint8).reshape(len(table), -1)
+        return cls(table["lot"].to_numpy(), table["label"].to_numpy(), bins)
+
+    def as_batch(self) -> pa.RecordBatch:
+        """The rows under schema `BINNED`."""
+        content = [None, pa.py_buffer(self.bins.tobytes())]
+        bins = pa.Array.from_buffers(pa.binary(self.bins.shape[1]), len(self.bins), content).cast(pa.binary())
+        return pa.record_batch({"lot": self.lots, "label": self.labels, "bins": bins})
+
+
+class FitRows(NamedTuple):
+    """The rows that trees are fitted on: those outside a fold, up to a last lot for either label."""
+
+    held_out: int
+    last_lots: np.ndarray
+    label_counts: np.ndarray
+    thresholds: list[np.ndarray]
+
+    @property
+    def bin_counts(self) -> np.ndarray:
+        """The number of bins of each feature."""
+        return np.array([len(cuts) + 1 for cuts in self.thresholds])
+
+    def includes(self, block: Block) -> np.ndarray:
+        """Which rows of a block are fitted."""
+        return (block.folds != self.held_out) & (block.lots <= self.last_lots[block.labels])
+
+    def binned(self, block: Block) -> Binned:
+        """The fitted rows of a block."""
+        own = self.includes(block)
+        return Binned(block.lots[own], block.labels[own], to_bins(block.matrix[own], self.thresholds))
+
+
+def _thresholds(histogram: Sequence[Bucket], max_bins: int) -> np.ndarray:
     """Cuts between all values where there are few, and otherwise between equally full bins."""
     low, high, size = np.array(histogram, dtype=float).reshape(-1, 3).T
     gaps = np.arange(len(histogram) - 1)
-    if len(histogram) > MAX_BINS:
-        even = np.searchsorted(size.cumsum(), size.sum() * np.arange(1, MAX_BINS) / MAX_BINS)
+    if len(histogram) > max_bins:
+        even = np.searchsorted(size.cumsum(), size.sum() * np.arange(1, max_bins) / max_bins)
         gaps = np.intersect1d(gaps, even)
     return high[gaps] / 2 + low[gaps + 1] / 2
 
@@ -71,6 +116,7 @@ class TrainingData:
     partition_count: int
     # Count, mean and variance, by fold and by column; the label is the last column.
     fold_moments: np.ndarray
+    _distributions: dict[int, Distribution] = field(default_factory=dict)
 
     @property
     def folds(self) -> list[int]:
@@ -100,15 +146,31 @@ class TrainingData:
         pooled = origin[0] + (share * (mean - origin)).sum(axis=0)
         return pooled, np.sqrt((share * (variance + (mean - pooled) ** 2)).sum(axis=0))
 
-    @cached_property
-    def thresholds(self) -> list[np.ndarray]:
-        """Per feature, the ascending values at which trees may split it."""
-        histograms = Distribution(self.rows, self.rows.columns[4:]).histograms
-        return [_thresholds(histogram) for histogram in histograms.values()]
-
-    def sample(self, size: int) -> np.ndarray:
-        """The features of `size` random rows."""
-        drawn = self.rows.orderBy("lot").limit(size).toArrow()
+    def fit_rows(self, held_out: int, max_rows: int | None, max_bins: int) -> FitRows:
+        """The rows outside a fold, or a stratified sample of `max_rows`, with thresholds learned from all of them."""
+        outside = self.rows.where(f"fold != {held_out}")
+        if held_out not in self._distributions:
+            self._distributions[held_out] = Distribution(outside, outside.columns[4:])
+        thresholds = [_thresholds(found, max_bins) for found in self._distributions[held_out].histograms.values()]
+        counts = self.label_counts(held_out)
+        if max_rows is None or counts.sum() <= max_rows:
+            return FitRows(held_out, np.full(2, 2**63 - 1), counts, thresholds)
+
+        bad = min(max(round(max_rows * counts[1] / counts.sum()), 1), max_rows - 1)
+        quotas = {"0": max_rows - bad, "1": bad}
+        lots = {label: f"if(label = {label}, shiftright(lot, {_SPARE_LOT_BITS}), NULL)" for label in quotas}
+        found = Distribution(outside, lots).at_ranks({label: [quota - 1] for label, quota in quotas.items()})
+        last_lots = [((int(found[label, quota - 1]) + 1) << _SPARE_LOT_BITS) - 1 for label, quota in quotas.items()]
+        return FitRows(held_out, np.array(last_lots), np.array(list(quotas.values())), thresholds)
+
+    def binned(self, fit: FitRows) -> Binned:
+        """The rows of a fit in one piece, for a caller that has bounded their number."""
+        rows = self.blocks.mapInArrow(lambda batches: (fit.binned(b).as_batch() for b in blocks_in(batches)), BINNED)
+        return Binned.of(rows.toArrow())
+
+    def sample(self, size: int, held_out: int = NO_FOLD) -> np.ndarray:
+        """The features of `size` random rows outside a fold."""
+        drawn = self.rows.where(f"fold != {held_out}").orderBy("lot").limit(size).toArrow()
         return to_matrix([column.combine_chunks() for column in drawn.columns[4:]])
 
     def sum(self, summarise: Callable[[Block], object]):

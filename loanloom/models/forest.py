@@ -1,149 +1,74 @@
-"""Random forests on any number of rows, grown in two phases (Panda et al. 2009; Gieseke and Igel 2018).
+"""Random forests (Breiman 2001): every tree has its own bootstrap sample and feature draws from the root down.
 
-The top levels, the trunks, are split on label counts that Spark sums over all rows, one pass per
-level, until every node is small enough for a task. One shuffle then brings each such node's rows
-together, and its branches are finished there. Where trunks are shallow, several trees share one,
-which divides the shuffle by their number. A large node that cannot be split, such as one form
-repeated a million times, becomes a leaf and is never shuffled.
-
-Cross-validation keeps no trees at all: held-out rows travel with the training rows and are scored
-where the branches grow, for every number of trees and every depth of the grid at once.
+A fully grown tree grows with its rows, so a forest is fitted on at most `max_fit_rows` of them.
+Spark draws and bins that sample, ships it once at a byte per cell, and deals the trees out to tasks;
+no row is shuffled. Thresholds come from all rows outside the held-out fold, and all rows are scored.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from loanloom.fields import ID, LABEL
-from loanloom.models.data import TrainingData, blocks_in
-from loanloom.models.forest_trunks import BRANCH_ROWS, Plan, check_size, grow_trunks, per_branching_node
+from loanloom.models.data import FitRows, TrainingData
+from loanloom.models.forest_growth import Growth, Rules, whole_trees
 from loanloom.models.settings import Forest
-from loanloom.models.trees import Nodes, TreeClassifier, to_bins, walk
-from loanloom.operators.columns import aggregate
-from loanloom.operators.partials import PACKED, pack, unpack
-from loanloom.runtime import cached
-
-
-class _Branches(NamedTuple):
-    """What some trees grew from one trunk node. Their roots are the first of `nodes`, in the order of `trees`."""
-
-    trunk_node: int
-    trees: np.ndarray
-    nodes: tuple[np.ndarray, ...]
-    gains: np.ndarray
-    depth: int
-
+from loanloom.models.trees import TreeClassifier, side_by_side
+from loanloom.operators.partials import in_tasks
+from loanloom.runtime import materialize
 
-def _assemble(data: TrainingData, plan: Plan, branches: Sequence[_Branches]) -> TreeClassifier:
-    """Give each tree a copy of its trunk, and graft its branches onto that."""
-    trunks, tree_count = plan.trunks, plan.rules.setting.tree_count
-    members = [np.flatnonzero(trunks.tree == trunk) for trunk in range(plan.trunk_count)]
-    place = np.zeros(len(trunks.tree), np.int32)
-    for nodes in members:
-        place[nodes] = np.arange(len(nodes))
-    copied = [members[tree % plan.trunk_count] for tree in range(tree_count)]
-    parts = [[array[nodes] for array in trunks.nodes._replace(left=place[trunks.nodes.left])] for nodes in copied]
-    parts += [grown.nodes for grown in branches]
-    sizes = np.array([len(part[0]) for part in parts])
-    starts = sizes.cumsum() - sizes
-    nodes = Nodes(*map(np.concatenate, zip(*parts)))
-    nodes.left[:] += starts.repeat(sizes).astype(np.int32)
 
-    in_trunks = np.concatenate(copied)
-    gains = np.bincount(trunks.nodes.feature[in_trunks], trunks.gain[in_trunks], len(data.features))
-    for grown, start in zip(branches, starts[tree_count:]):
-        for array in nodes:
-            array[starts[grown.trees] + place[grown.trunk_node]] = array[start : start + len(grown.trees)]
-        gains += grown.gains
-    depth = max([int(trunks.depth.max()), *(grown.depth for grown in branches)])
-    thresholds = [cuts.tolist() for cuts in data.thresholds]
-    return TreeClassifier(data.features, thresholds, depth, gains.tolist(), None, starts[:tree_count], nodes)
+def grow_in_tasks(data: TrainingData, setting: Forest, fit: FitRows, keep: Callable[[Growth], object]) -> list:
+    """What `keep` takes from each group of finished trees, in the order of the trees."""
+    spark, rules, rows = data.rows.sparkSession, Rules.of(setting, fit, data.seed), data.binned(fit)
+    shares = np.array_split(np.arange(setting.tree_count), min(setting.tree_count, spark.sparkContext.defaultParallelism))
+    grown = in_tasks(spark, lambda trees: [keep(growth) for growth in whole_trees(rules, trees, rows)], shares)
+    return [part for share in grown for part in share]
 
 
-def fit_forests(
-    data: TrainingData, fits: Sequence[tuple[Forest, int]], branch_rows: int = BRANCH_ROWS
-) -> list[TreeClassifier]:
-    """One forest per setting and held-out fold. Fails if they are too large to ship to executors."""
-    plans = [Plan(data, setting, held_out, branch_rows) for setting, held_out in fits]
-    grow_trunks(data, plans)
+def fit_forest(data: TrainingData, setting: Forest, held_out: int) -> TreeClassifier:
+    """A forest on the rows outside a fold."""
+    fit = data.fit_rows(held_out, setting.max_fit_rows, setting.max_bins)
+    parts = grow_in_tasks(data, setting, fit, lambda done: (tuple(done.nodes), len(done.salts), done.gains, done.depth))
+    groups, tree_counts, gains, depths = zip(*parts)
+    nodes, starts = side_by_side(groups)
+    roots = np.concatenate([start + np.arange(count) for start, count in zip(starts, tree_counts)])
+    thresholds = [cuts.tolist() for cuts in fit.thresholds]
+    return TreeClassifier(data.features, thresholds, max(depths), sum(gains).tolist(), None, roots, nodes)
 
-    def grow(plan_no: int, node: int, records: np.ndarray) -> pa.RecordBatch:
-        grown = []
-        for trees, growth in plans[plan_no].branches(node, records):
-            gains = np.bincount(growth.nodes.feature, growth.gain, len(growth.rules.bin_counts))
-            grown.append((node, trees, tuple(growth.nodes), gains, int(growth.depth.max())))
-        return pack((plan_no, node, grown))
 
-    branches = defaultdict(list)
-    with cached(per_branching_node(data, plans, grow, PACKED)) as packed:
-        check_size(aggregate(packed, [], size="coalesce(sum(length(packed)), 0)").first().size)
-        for plan_no, _, grown in sorted(unpack(packed.toArrow().to_batches()), key=lambda part: part[:2]):
-            branches[plan_no] += map(_Branches._make, grown)
-    return [_assemble(data, plan, branches[plan_no]) for plan_no, plan in enumerate(plans)]
+def fit_forests(data: TrainingData, fits: Sequence[tuple[Forest, int]]) -> list[TreeClassifier]:
+    """One forest per setting and held-out fold."""
+    return [fit_forest(data, setting, held_out) for setting, held_out in fits]
 
 
 def _covering_settings(settings: Sequence[Forest]) -> dict[Forest, dict[int, Forest]]:
     """The forests to grow, each with the numbered settings that are its first trees cut at some depth."""
     families = defaultdict(dict)
     for number, setting in enumerate(settings):
-        families[replace(setting, tree_count=0, max_depth=0)][number] = setting
+        families[replace(setting, tree_count=1, max_depth=1)][number] = setting
     return {
         replace(
             family,
             tree_count=max(setting.tree_count for setting in members.values()),
             max_depth=max(setting.max_depth for setting in members.values()),
-        ): dict(sorted(members.items(), key=lambda member: member[1].max_depth))
+        ): members
         for family, members in families.items()
     }
 
 
-def held_out_forest_scores(data: TrainingData, settings: Sequence[Forest], branch_rows: int = BRANCH_ROWS) -> DataFrame:
-    """`HELD_OUT_SCORES` of every row under every setting, from forests grown on the other folds."""
-    covering, thresholds = _covering_settings(settings), data.thresholds
-    plans = [Plan(data, setting, fold, branch_rows) for setting in covering for fold in data.folds]
-    grow_trunks(data, plans)
-    shares = [f"share_{number}" for number in range(len(settings))]
-
-    def as_batch(ids: np.ndarray, labels: np.ndarray, fold: int, sums: np.ndarray) -> pa.RecordBatch:
-        keys = [np.ascontiguousarray(ids), np.full(len(ids), fold, np.int32), labels.astype(np.int32)]
-        means = (row / setting.tree_count for row, setting in zip(sums, settings))
-        return pa.record_batch([*keys, *means], names=[ID, "fold_no", LABEL, *shares])
-
-    def from_trunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_in(batches):
-            bins = to_bins(block.matrix, thresholds)
-            for plan in plans:
-                rows = block.folds == plan.held_out
-                sums = np.zeros((len(settings), rows.sum()))
-                for number, setting in covering[plan.rules.setting].items():
-                    users = np.bincount(np.arange(setting.tree_count) % plan.trunk_count, minlength=plan.trunk_count)
-                    sums[number] = users @ plan.trunks.nodes.value.take(plan.trunk_nodes(bins[rows], setting.max_depth))
-                yield as_batch(block.ids[rows], block.labels[rows], plan.held_out, sums)
-
-    def added_by_branches(plan_no: int, node: int, records: np.ndarray) -> pa.RecordBatch:
-        plan = plans[plan_no]
-        rows = records[records["fold"] == plan.held_out]
-        bins, sums = np.ascontiguousarray(rows["bins"]), np.zeros((len(settings), len(rows)))
-        for trees, growth in plan.branches(node, records):
-            at, depth = np.arange(len(trees)), plan.trunks.depth[node]
-            for number, setting in covering[plan.rules.setting].items():
-                if setting.max_depth >= plan.trunks.depth[node]:
-                    steps = min(setting.max_depth, growth.depth.max()) - depth
-                    at, depth = walk(growth.nodes, bins, at, steps), depth + steps
-                    values = growth.nodes.value.take(at[trees < setting.tree_count])
-                    sums[number] += (values - plan.trunks.nodes.value[node]).sum(axis=0)
-        return as_batch(rows["id"], rows["label"], plan.held_out, sums)
-
-    schema = f"{ID} bigint, fold_no int, {LABEL} int, " + ", ".join(f"{name} double" for name in shares)
-    from_branches = per_branching_node(data, plans, added_by_branches, schema)
-    parts = data.blocks.mapInArrow(from_trunks, schema).union(from_branches)
-    # Rounding hides the order in which the parts were added, so equal scores stay tied.
-    scores = f"array({', '.join(f'rint(sum({name}) * 1e12) / 1e12' for name in shares)})"
-    summed = aggregate(parts, [ID, "fold_no", LABEL], scores=scores)
-    exploded = summed.selectExpr("*", "posexplode(scores) AS (setting_no, prob_class_1)")
-    return exploded.select("setting_no", ID, "fold_no", LABEL, "prob_class_1")
+def held_out_forest_scores(data: TrainingData, settings: Sequence[Forest]) -> DataFrame:
+    """`HELD_OUT_SCORES` of every row under every setting. Only one fold's forest exists at a time."""
+    scores = []
+    for covering, members in _covering_settings(settings).items():
+        for fold in data.folds:
+            whole = fit_forest(data, covering, fold)
+            cut_short = {
+                (number, fold): replace(whole, roots=whole.roots[: own.tree_count], depth=min(own.max_depth, whole.depth))
+                for number, own in members.items()
+            }
+            scores.append(materialize(data.score_held_out(cut_short)))
+    return reduce(DataFrame.union, scores) if scores else data.score_held_out({})

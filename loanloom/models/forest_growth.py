@@ -1,28 +1,40 @@
-"""Level-by-level growth of random-forest trees from label counts, wherever those are summed."""
+"""Level-by-level growth of random-forest trees from label counts, wherever those are summed.
+
+Every random choice is a hash: a tree's bootstrap sample of its number and each row's lot, and a
+node's candidate features of its path from the root. So each tree has draws of its own, and comes
+out the same however the rows and the work are divided.
+"""
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+from loanloom.models.data import Binned, FitRows
 from loanloom.models.settings import Forest
-from loanloom.models.trees import Layout, Nodes, best_splits, descend, gather, layout_of, leaves
+from loanloom.models.trees import Layout, Nodes, best_splits, descend, gather, layout_of, leaves, with_children
 
 # How often a row is drawn, by 12 random bits: Poisson with mean 1, the limit of sampling n of n rows.
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(9)])
 _DRAWS = np.searchsorted(_POISSON, (np.arange(2**12) + 0.5) / 2**12).astype(np.uint8)
+_SUBSET_BITS = 14
+_DRAWS_AT_ONCE = 60_000
+
+
+def _mixed(bits: np.ndarray) -> np.ndarray:
+    bits = (bits ^ (bits >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return (bits ^ (bits >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
 def bootstrap_draws(lots: np.ndarray, salts: np.ndarray) -> np.ndarray:
     """How often each tree, identified by a random salt, draws each row."""
-    mixed = (lots.astype(np.uint64) ^ salts[:, None]) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
-    return gather(_DRAWS, (mixed >> np.uint64(52)).view(np.int64))
+    return gather(_DRAWS, (_mixed(lots.astype(np.uint64) ^ salts[:, None]) >> np.uint64(52)).view(np.int64))
 
 
-def labelled_bins(bins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def labelled_bins(rows: Binned) -> np.ndarray:
     """Each cell's bin and its row's label as one number, so that one lookup finds both."""
-    return 2 * bins + labels.astype(np.uint8)[:, None]
+    return 2 * rows.bins.astype(np.uint16) + rows.labels.astype(np.uint16)[:, None]
 
 
 def label_histogram(
@@ -40,88 +52,87 @@ def _size(counts: np.ndarray) -> np.ndarray:
 
 
 class Rules(NamedTuple):
-    """Everything that decides how one forest's nodes are split."""
+    """Everything that decides how one forest grows, with a salt per tree and random subsets of the features."""
 
     setting: Forest
-    class_weights: np.ndarray
+    good_weight: float
     bin_counts: np.ndarray
+    salts: np.ndarray
+    subsets: np.ndarray
+
+    @classmethod
+    def of(cls, setting: Forest, fit: FitRows, seed: int) -> "Rules":
+        """A bad row weighs 1. The first trees of a larger forest are those of a smaller one."""
+        (good, bad), feature_count = fit.label_counts, len(fit.thresholds)
+        salts = np.random.default_rng([seed, 0]).integers(0, 2**64, setting.tree_count, np.uint64)
+        orders = np.random.default_rng([seed, 1]).random((2**_SUBSET_BITS, feature_count)).argsort(axis=1)
+        subsets = orders[:, : math.isqrt(feature_count)].astype(np.int16)
+        return cls(setting, bad / good if setting.balanced else 1.0, fit.bin_counts, salts, subsets)
 
 
 class Growth:
-    """Several trees that gain one level at a time.
+    """Several trees, or branches of them from nodes with the given `paths`, that gain one level at a time.
 
-    `open_nodes` are to be split next, and `layout` holds the random features that each may use.
+    `open_nodes` are to be split next, and `layout` holds the features that each may use.
     """
 
-    def __init__(self, rules: Rules, tree_count: int, random: np.random.Generator, depth: int = 0):
-        self.rules, self.random = rules, random
-        self.salts = random.integers(0, 2**64, tree_count, np.uint64)
-        self.nodes = leaves(tree_count)
-        self.tree = np.arange(tree_count)
-        self.depth = np.full(tree_count, depth)
-        self.size = np.zeros(tree_count)
-        self.gain = np.zeros(tree_count)
-        self._open(np.arange(tree_count))
+    def __init__(self, rules: Rules, trees: np.ndarray, paths: np.ndarray | None = None, depth: int = 0):
+        self.rules, self.salts, self.depth = rules, rules.salts[trees], depth
+        self.nodes, self.gains = leaves(len(trees)), np.zeros(len(rules.bin_counts))
+        self.open(np.arange(len(trees)), _mixed(self.salts) if paths is None else paths)
 
-    def size_in_bytes(self) -> int:
-        """What the trees take up, and so what shipping them to executors costs."""
-        return sum(array.nbytes for array in (*self.nodes, self.tree, self.depth, self.size, self.gain))
+    def open(self, nodes: np.ndarray, paths: np.ndarray) -> None:
+        """Choose the nodes to split next, given with the hashes of their paths."""
+        candidates = self.rules.subsets[(paths >> np.uint64(64 - _SUBSET_BITS)).view(np.int64)].astype(np.intp)
+        self.open_nodes, self.paths, self.layout = nodes, paths, layout_of(candidates, self.rules.bin_counts)
 
     def slots(self) -> np.ndarray:
         """Per node, its position among `open_nodes`, or -1."""
-        slots = np.full(len(self.tree), -1)
+        slots = np.full(len(self.nodes.left), -1)
         slots[self.open_nodes] = np.arange(len(self.open_nodes))
         return slots
 
-    def split(self, histogram: np.ndarray, reopen_above: int = 0) -> None:
-        """Split the open nodes by Gini impurity, and open those children larger than `reopen_above`."""
-        splits = best_splits(histogram, self.layout, self._merit)
+    def split(self, histogram: np.ndarray) -> np.ndarray:
+        """Split the open nodes by Gini impurity, open the children that may split too, and return their sizes."""
+        setting, splits = self.rules.setting, best_splits(histogram, self.layout, self._merit)
         self.nodes.value[self.open_nodes] = self._bad_share(splits.left + splits.right)
-        self.size[self.open_nodes] = _size(splits.left + splits.right)
-        useful = (splits.gain > 0) & (self.size[self.open_nodes] >= self.rules.setting.min_split_rows)
-        parents, first_child = self.open_nodes[useful], len(self.tree)
-        self.nodes.feature[parents], self.nodes.cut[parents] = splits.feature[useful], splits.cut[useful]
-        self.nodes.left[parents] = first_child + 2 * np.arange(len(parents))
-        self.gain[parents] = splits.gain[useful]
-
-        counts = np.column_stack([splits.left[useful], splits.right[useful]]).ravel()
-        size, depth = _size(counts), self.depth[parents].repeat(2) + 1
-        children = leaves(len(size), first_child)._replace(value=self._bad_share(counts))
-        self.nodes = Nodes(*map(np.concatenate, zip(self.nodes, children)))
-        self.tree = np.concatenate([self.tree, self.tree[parents].repeat(2)])
-        self.depth, self.size = np.concatenate([self.depth, depth]), np.concatenate([self.size, size])
-        self.gain = np.concatenate([self.gain, np.zeros(len(size))])
-        may_split = (counts.real * counts.imag > 0) & (depth < self.rules.setting.max_depth) & (size > reopen_above)
-        self._open(first_child + np.flatnonzero(may_split))
-
-    def finish(self, bins: np.ndarray, labels: np.ndarray, lots: np.ndarray, fallback: float) -> None:
-        """Grow all remaining levels on the given rows. A tree that draws none of them predicts `fallback`."""
-        cells, draws = labelled_bins(bins, labels), bootstrap_draws(lots, self.salts)
+        useful = (splits.gain > 0) & (_size(splits.left + splits.right) >= setting.min_split_rows)
+        self.gains += np.bincount(splits.feature[useful], splits.gain[useful], len(self.gains))
+        first_child, self.depth = len(self.nodes.left), self.depth + 1
+        self.nodes, counts = with_children(self.nodes, self.open_nodes, splits, useful, self._bad_share)
+
+        paths = _mixed(self.paths[useful, None] + np.array([1, 2], np.uint64)).ravel()
+        may_split = np.flatnonzero((counts.real * counts.imag > 0) & (self.depth < setting.max_depth))
+        self.open(first_child + may_split, paths[may_split])
+        return _size(counts[may_split])
+
+    def finish(self, rows: Binned) -> "Growth":
+        """Grow all remaining levels on the given rows."""
+        cells, draws, (row_count, width) = labelled_bins(rows), bootstrap_draws(rows.lots, self.salts), rows.bins.shape
         drawn = np.flatnonzero(draws > 0)
-        slots = drawn // max(len(bins), 1)
-        row_starts, draws = (drawn - slots * len(bins)) * bins.shape[1], gather(draws, drawn).astype(float)
+        slots = drawn // max(row_count, 1)
+        row_starts, draws = (drawn - slots * row_count) * width, gather(draws, drawn).astype(float)
         while len(parents := self.open_nodes):
             self.split(label_histogram(self.layout, cells, row_starts, slots, draws))
             if len(self.open_nodes):
                 just_split = Nodes(*(array[parents] for array in self.nodes))
-                slots = gather(self.slots(), descend(just_split, slots, bins, row_starts))
+                slots = gather(self.slots(), descend(just_split, slots, rows.bins, row_starts))
                 if slots.min() < 0:
                     moving = np.flatnonzero(slots >= 0)
                     slots, row_starts, draws = (gather(array, moving) for array in (slots, row_starts, draws))
-        self.nodes.value[self.size == 0] = fallback
-
-    def _open(self, nodes: np.ndarray) -> None:
-        feature_count = len(self.rules.bin_counts)
-        tried = max(math.isqrt(feature_count), 1)
-        candidates = self.random.random((len(nodes), feature_count), np.float32).argsort(axis=1)[:, :tried]
-        self.open_nodes, self.layout = nodes, layout_of(candidates, self.rules.bin_counts)
+        return self
 
     def _bad_share(self, counts: np.ndarray) -> np.ndarray:
-        good_weight, bad_weight = self.rules.class_weights
-        return counts.imag / (counts.real * (good_weight / bad_weight) + counts.imag + 1e-300)
+        return counts.imag / (counts.real * self.rules.good_weight + counts.imag + 1e-300)
 
     def _merit(self, counts: np.ndarray) -> np.ndarray:
         """Rises, over both sides of a split, in proportion to the fall in weighted Gini impurity."""
         merit = self._bad_share(counts) * counts.imag
         merit[_size(counts) < self.rules.setting.min_leaf_rows] = -np.inf
         return merit
+
+
+def whole_trees(rules: Rules, trees: np.ndarray, rows: Binned) -> Iterator[Growth]:
+    """Grow some of a forest's trees from their roots, as many at a time as fit a processor's cache."""
+    groups = np.array_split(trees, min(len(trees), 1 + len(trees) * len(rows.lots) // _DRAWS_AT_ONCE))
+    return (Growth(rules, group).finish(rows) for group in groups)

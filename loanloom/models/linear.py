@@ -78,16 +78,13 @@ class KernelClassifier(Classifier):
 
 
 def _calibrated(data: TrainingData, models: list, objectives: Sequence[Objective]) -> list:
-    """Turn the margins of final support vector models into probabilities by a logistic fit (Platt 1999).
-
-    Models of single folds stay as they are: only the order and sign of their margins are used.
-    """
-    final = [index for index, objective in enumerate(objectives) if objective.hinge and objective.held_out == NO_FOLD]
-    on_margins = [
-        Objective(NO_FOLD, lambda matrix, model=models[index]: model.margin(matrix)[:, None], np.ones(2), 1.0)
-        for index in final
-    ]
-    lines = {index: line.tolist() for index, line in zip(final, minimise(data, on_margins))}
+    """Turn support vector margins into probabilities by a logistic fit on the same rows (Platt 1999)."""
+    on_margins = {
+        index: Objective(objective.held_out, lambda matrix, own=model: own.margin(matrix)[:, None], np.ones(2), 1.0)
+        for index, (model, objective) in enumerate(zip(models, objectives))
+        if objective.hinge
+    }
+    lines = {index: line.tolist() for index, line in zip(on_margins, minimise(data, list(on_margins.values())))}
     return [
         replace(model, offset=lines[index][0], slope=lines[index][1]) if index in lines else model
         for index, model in enumerate(models)
@@ -130,12 +127,12 @@ def fit_kernel(data: TrainingData, fits: Sequence[tuple[KernelSvm, int]]) -> lis
     Similarities to the landmarks, whitened by the landmarks' own kernel matrix, are features in
     which the kernel machine is a linear one (Williams and Seeger 2001). Every row enters the fit.
     """
-    drawn = data.sample(max(setting.landmark_count for setting, _ in fits))
+    sample = cache(data.sample)
 
     @cache
     def design(held_out: int, gamma: float, landmark_count: int) -> partial:
         means, deviations = data.scaling(held_out)
-        landmarks = standardise(drawn[:landmark_count], means, deviations)
+        landmarks = standardise(sample(landmark_count, held_out), means, deviations)
         strengths, directions = np.linalg.eigh(radial_kernel(landmarks, landmarks, gamma))
         usable = strengths > 1e-10 * strengths.max()
         shell = KernelClassifier(data.features, means.tolist(), deviations.tolist(), gamma, landmarks.tolist(), 0.0, [])

@@ -4,6 +4,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
+# How many binned rows one task grows trees on.
+ROWS_PER_TASK = 200_000
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -33,24 +36,46 @@ class KernelSvm:
     landmark_count: int = 128
 
 
+def _check_trees(setting: "Forest | Boosting") -> None:
+    if min(setting.tree_count, setting.max_depth) < 1 or not 2 <= setting.max_bins <= 256 or setting.max_fit_rows < 2:
+        raise ValueError(f"Need at least one tree, one level and two rows, and 2 to 256 bins: {setting}")
+
+
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. Rows count as often as a tree's bootstrap sample draws them."""
+    """A random forest. Rows count as often as a tree's bootstrap sample draws them.
+
+    A feature is split between at most `max_bins` equally full bins. Beyond `max_fit_rows` labelled
+    rows, a stratified hash sample of that size is fitted, which bounds both the cost and the model:
+    fully grown trees take about 5 bytes per tree and fitted row.
+    """
 
     tree_count: int = 300
-    max_depth: int = 8
+    max_depth: int = 30
     min_leaf_rows: int = 1
     min_split_rows: int = 2
     balanced: bool = True
+    max_bins: int = 32
+    max_fit_rows: int = ROWS_PER_TASK
+
+    def __post_init__(self):
+        _check_trees(self)
+        if self.min_leaf_rows < 1:
+            raise ValueError("A leaf needs at least one row")
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees with log loss."""
+    """Gradient-boosted trees with log loss. `max_bins` and `max_fit_rows` work as for a `Forest`."""
 
     tree_count: int = 100
     learning_rate: float = 0.1
     max_depth: int = 3
+    max_bins: int = 32
+    max_fit_rows: int = 10_000_000
+
+    def __post_init__(self):
+        _check_trees(self)
 
 
 Setting = Logistic | LinearSvm | KernelSvm | Forest | Boosting

@@ -7,6 +7,7 @@ operation serves both sums.
 
 import base64
 import io
+import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -37,6 +38,14 @@ def leaves(count: int, first: int = 0) -> Nodes:
     return Nodes(np.zeros(count, np.int16), np.full(count, NEVER, np.uint8), numbers, np.zeros(count))
 
 
+def side_by_side(groups: Sequence[Sequence[np.ndarray]]) -> tuple[Nodes, np.ndarray]:
+    """Several sets of nodes as one, and the number at which each of them starts."""
+    sizes = np.array([len(group[0]) for group in groups])
+    nodes, starts = Nodes(*map(np.concatenate, zip(*groups))), sizes.cumsum() - sizes
+    nodes.left[:] += starts.astype(np.int32).repeat(sizes)
+    return nodes, starts
+
+
 def to_bins(matrix: np.ndarray, thresholds: Sequence[Sequence[float]]) -> np.ndarray:
     """Per row and feature, how many thresholds lie below the value. Missing values go to the last bin."""
     return np.stack([np.searchsorted(cuts, column) for cuts, column in zip(thresholds, matrix.T)], 1).astype(np.uint8)
@@ -126,6 +135,18 @@ def best_splits(histogram: np.ndarray, layout: Layout, merit: Callable[[np.ndarr
     )
 
 
+def with_children(
+    nodes: Nodes, open_nodes: np.ndarray, splits: Splits, useful: np.ndarray, value: Callable[[np.ndarray], np.ndarray]
+) -> tuple[Nodes, np.ndarray]:
+    """Apply the `useful` splits by appending two leaves for each. Also returns the sums in those leaves."""
+    parents, first_child = open_nodes[useful], len(nodes.left)
+    sums = np.column_stack([splits.left[useful], splits.right[useful]]).ravel()
+    grown = Nodes(*map(np.concatenate, zip(nodes, leaves(len(sums), first_child)._replace(value=value(sums)))))
+    grown.feature[parents], grown.cut[parents] = splits.feature[useful], splits.cut[useful]
+    grown.left[parents] = first_child + 2 * np.arange(len(parents))
+    return grown, sums
+
+
 @dataclass(frozen=True, eq=False)
 class TreeClassifier(Classifier):
     """A forest, whose leaves are averaged, or boosted trees, whose leaves add to `base_log_odds`."""
@@ -147,13 +168,19 @@ class TreeClassifier(Classifier):
         return {name: gain / (sum(self.gains) or 1) for name, gain in zip(self.features, self.gains)}
 
     def _state(self) -> dict:
-        archive = io.BytesIO()
-        np.savez_compressed(archive, roots=self.roots, **self.nodes._asdict())
+        """Only splits keep a feature and a child, and only leaves a value."""
+        (feature, cut, left, value), archive = self.nodes, io.BytesIO()
+        splits = {"feature": feature[cut != NEVER], "left_steps": np.diff(left[cut != NEVER], prepend=np.int32(0))}
+        np.savez(archive, roots=self.roots, cut=cut, value=value[cut == NEVER], **splits)
         plain = {name: value for name, value in vars(self).items() if name not in ("roots", "nodes")}
-        return plain | {"npz_base64": base64.b64encode(archive.getvalue()).decode()}
+        return plain | {"npz_zlib_base64": base64.b64encode(zlib.compress(archive.getbuffer(), level=1)).decode()}
 
     @classmethod
     def _from_state(cls, state: dict) -> "TreeClassifier":
         plain = dict(state)
-        arrays = dict(np.load(io.BytesIO(base64.b64decode(plain.pop("npz_base64")))))
-        return cls(**plain, roots=arrays.pop("roots"), nodes=Nodes(**arrays))
+        arrays = np.load(io.BytesIO(zlib.decompress(base64.b64decode(plain.pop("npz_zlib_base64")))))
+        is_split = (cut := arrays["cut"]) != NEVER
+        nodes = leaves(len(cut))._replace(cut=cut)
+        nodes.feature[is_split], nodes.left[is_split] = arrays["feature"], arrays["left_steps"].cumsum()
+        nodes.value[~is_split] = arrays["value"]
+        return cls(**plain, roots=arrays["roots"], nodes=nodes)

@@ -12,7 +12,6 @@ from loanloom.models.forest import fit_forests, held_out_forest_scores
 from loanloom.models.linear import fit_kernel, fit_linear
 from loanloom.models.settings import Boosting, Forest, KernelSvm, LinearSvm, Logistic, Setting
 from loanloom.operators.metrics import fold_summary, with_prediction
-from loanloom.runtime import concurrently
 
 _LEARNERS = {
     Logistic: fit_linear,
@@ -65,19 +64,13 @@ def fit_models(data: TrainingData, settings: Sequence[Setting]) -> list[Classifi
     return _fit_all(data, [(setting, NO_FOLD) for setting in settings])
 
 
-def _fit_with_folds(
-    data: TrainingData, settings: Sequence[Setting], keep: Sequence[Setting]
-) -> tuple[DataFrame, list[Classifier]]:
-    keys = [(number, fold) for number in range(len(settings)) for fold in data.folds]
-    models = _fit_all(data, [(settings[number], fold) for number, fold in keys] + [(s, NO_FOLD) for s in keep])
-    return data.score_held_out(dict(zip(keys, models))), models[len(keys) :]
-
-
 def held_out_scores(data: TrainingData, settings: Sequence[Setting]) -> DataFrame:
     """Every row's score under each `setting_no`, from a model that was fitted on the other folds."""
     if all(isinstance(setting, Forest) for setting in settings):
         return held_out_forest_scores(data, settings)
-    return _fit_with_folds(data, settings, keep=())[0]
+    keys = [(number, fold) for number in range(len(settings)) for fold in data.folds]
+    models = _fit_all(data, [(settings[number], fold) for number, fold in keys])
+    return data.score_held_out(dict(zip(keys, models)))
 
 
 def trials_of(scores: DataFrame, settings: Sequence[Setting]) -> list[Trial]:
@@ -89,16 +82,6 @@ def trials_of(scores: DataFrame, settings: Sequence[Setting]) -> list[Trial]:
     return trials
 
 
-def cross_validate(
-    data: TrainingData, settings: Sequence[Setting], keep: Sequence[Setting] = ()
-) -> tuple[list[Trial], list[Classifier]]:
-    """Try `settings` on the folds, and fit those in `keep` on all rows along the way."""
-    if all(isinstance(setting, Forest) for setting in settings):
-        trials, models = concurrently(
-            data.rows.sparkSession,
-            lambda: trials_of(held_out_forest_scores(data, settings), settings),
-            lambda: fit_models(data, keep),
-        )
-        return trials, models
-    scores, models = _fit_with_folds(data, settings, keep)
-    return trials_of(scores, settings), models
+def cross_validate(data: TrainingData, settings: Sequence[Setting]) -> list[Trial]:
+    """Try each setting on the folds."""
+    return trials_of(held_out_scores(data, settings), settings)

@@ -1,6 +1,5 @@
 """Aggregations that are matrix products: numpy summarises each partition and Spark merges the parts."""
 
-import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -9,7 +8,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructType
 
 from loanloom.functions.sql import quoted
@@ -48,13 +47,14 @@ def add(left, right):
     return left + right
 
 
-def _settle_worker() -> None:
-    """Exempt the loaded modules, once, from the garbage collection that a worker runs after each task.
+def in_tasks(spark: SparkSession, work: Callable, items: Sequence) -> list:
+    """`work(item)` for each item in a task of its own, in order. Results must be arrays, or lists and tuples of them."""
 
-    That collection otherwise takes longer than a short task itself, and training runs hundreds of them.
-    """
-    if gc.get_freeze_count() < 10_000:
-        gc.freeze()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pack(work(items[number])) for batch in batches for number in batch["id"].to_pylist())
+
+    numbers = spark.range(len(items), numPartitions=len(items))
+    return list(unpack(numbers.mapInArrow(run, PACKED).toArrow().to_batches()))
 
 
 def reduce_partitions(
@@ -70,7 +70,6 @@ def reduce_partitions(
     """
 
     def merged(summaries: Iterator) -> Iterator[pa.RecordBatch]:
-        _settle_worker()
         for first in summaries:
             yield pack(reduce(merge, chain([first], summaries)))
 

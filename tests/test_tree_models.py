@@ -5,10 +5,12 @@ import pyarrow as pa
 import pytest
 
 from loanloom.fields import ID, LABEL
-from loanloom.models import forest, forest_trunks
-from loanloom.models.boosting import LEAF_PENALTY, PASSES_PER_CHECKPOINT, fit_boosting
+from loanloom.models import boosting, forest_importance
+from loanloom.models.boosting import LEAF_PENALTY, fit_boosting
 from loanloom.models.data import NO_FOLD, training_data
-from loanloom.models.settings import Boosting, Forest
+from loanloom.models.forest import fit_forests, held_out_forest_scores
+from loanloom.models.linear import fit_kernel, fit_linear
+from loanloom.models.settings import Boosting, Forest, KernelSvm, LinearSvm
 from loanloom.models.trees import to_bins, walk
 from loanloom.models.tuning import fit_models
 from tests.support import roc_auc, rows_of
@@ -58,76 +60,93 @@ def test_trees_do_not_depend_on_the_partitioning(spark, data, setting):
     np.testing.assert_array_equal(first, second)
 
 
-def test_boosted_stumps_equal_a_textbook_implementation(data):
-    tree_count, rows = PASSES_PER_CHECKPOINT + 3, FOLDS != 1
-    matrix, labels = MATRIX[rows], LABELS[rows]
-    sides = [matrix[:, feature] <= cut for feature, cuts in enumerate(data.thresholds) for cut in cuts]
-    log_odds = np.full(len(labels), np.log(labels.mean() / (1 - labels.mean())))
-    for _ in range(tree_count):
-        chance = 1 / (1 + np.exp(-log_odds))
-        residual, curvature = labels - chance, chance * (1 - chance)
-        gains = [
-            sum(residual[part].sum() ** 2 / (curvature[part].sum() + LEAF_PENALTY) for part in (s, ~s)) for s in sides
-        ]
-        for part in (sides[np.argmax(gains)], ~sides[np.argmax(gains)]):
-            log_odds[part] += 0.3 * residual[part].sum() / (curvature[part].sum() + LEAF_PENALTY)
-    (model,) = fit_boosting(data, [(Boosting(tree_count, 0.3, 1), 1)])
+def textbook_leaves(rows, sides, residual, curvature, depth):
+    """The leaves of one greedy tree, as masks, from trying every split at every node."""
+
+    def merit(part):
+        return residual[part].sum() ** 2 / (curvature[part].sum() + LEAF_PENALTY)
+
+    splits = [(rows & side, rows & ~side) for side in sides if depth and 0 < (rows & side).sum() < rows.sum()]
+    gains = [merit(left) + merit(right) - merit(rows) for left, right in splits]
+    if max(gains, default=0) <= 1e-12:
+        return [rows]
+    halves = splits[np.argmax(np.round(gains, 9))]
+    return [leaf for half in halves for leaf in textbook_leaves(half, sides, residual, curvature, depth - 1)]
+
+
+@pytest.mark.parametrize("depth", [1, 3, 5])
+def test_boosting_equals_a_textbook_implementation_tree_by_tree(data, depth):
+    matrix, labels = MATRIX[FOLDS != 1], LABELS[FOLDS != 1]
+    model, prefix = fit_boosting(data, [(Boosting(12, 0.2, depth), 1), (Boosting(4, 0.2, depth), 1)])
+    sides = [matrix[:, feature] <= cut for feature, cuts in enumerate(model.thresholds) for cut in cuts]
+    log_odds, chances = np.full(len(labels), np.log(labels.mean() / (1 - labels.mean()))), []
+    for reached in walk(model.nodes, to_bins(matrix, model.thresholds), model.roots, depth):
+        chances.append(1 / (1 + np.exp(-log_odds)))
+        residual, curvature = labels - chances[-1], chances[-1] * (1 - chances[-1])
+        for leaf in textbook_leaves(np.ones(len(labels), bool), sides, residual, curvature, depth):
+            np.testing.assert_array_equal(reached == reached[leaf][0], leaf)
+            log_odds[leaf] += 0.2 * residual[leaf].sum() / (curvature[leaf].sum() + LEAF_PENALTY)
     np.testing.assert_allclose(model.probability(matrix), 1 / (1 + np.exp(-log_odds)), atol=1e-5)
+    np.testing.assert_allclose(prefix.probability(matrix), chances[4], atol=1e-5)
 
 
-def test_every_leaf_of_overlapping_trees_is_a_newton_step_from_all_earlier_trees(data):
-    longer, shorter = Boosting(PASSES_PER_CHECKPOINT + 4, 0.2, 3), Boosting(3, 0.2, 3)
-    model, prefix = fit_boosting(data, [(longer, NO_FOLD), (shorter, NO_FOLD)])
-    log_odds = np.full(len(LABELS), model.base_log_odds)
-    for leaf in walk(model.nodes, to_bins(MATRIX, model.thresholds), model.roots, model.depth):
-        chance = 1 / (1 + np.exp(-log_odds))
-        steps = 0.2 * np.bincount(leaf, LABELS - chance) / (np.bincount(leaf, chance * (1 - chance)) + LEAF_PENALTY)
-        np.testing.assert_allclose(model.nodes.value[leaf], steps[leaf], atol=1e-5)
-        log_odds += model.nodes.value[leaf]
-    np.testing.assert_array_equal(prefix.probability(MATRIX), fit_models(data, [shorter])[0].probability(MATRIX))
+def test_boosting_over_divided_rows_gives_the_same_trees(data, monkeypatch):
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 7)
+    fits = [(Boosting(3, 0.2, 5), 1), (Boosting(4, 0.3, 3), 2), (Boosting(2, 0.1, 3, max_fit_rows=500), NO_FOLD)]
+    for alone, together in zip(fit_boosting(data, fits), fit_boosting(data, fits, rows_per_task=100), strict=True):
+        np.testing.assert_equal(tuple(alone.nodes), tuple(together.nodes))
 
 
-@pytest.mark.parametrize("branch_rows", [forest_trunks.BRANCH_ROWS, 150])
-def test_scores_made_while_growing_equal_those_of_the_finished_forest(data, branch_rows):
-    whole, part = Forest(30, 9), Forest(10, 3)
-    scores = forest.held_out_forest_scores(data, [whole, part], branch_rows).where("fold_no = 1")
+def test_every_tree_of_a_forest_has_its_own_sample_and_root(data):
+    (model,) = fit_models(data, [Forest(200, 2)])
+    feature, cut, left, value = (array[model.roots] for array in model.nodes)
+    assert len(set(zip(feature, cut, value, model.nodes.value[left]))) == 200
+    # Two of four features are drawn, so one root in six has only `noise` to split on.
+    assert 20 < (feature == NAMES.index("noise")).sum() < 50
+
+
+def test_a_grid_scores_smaller_forests_as_if_they_were_grown_alone(data):
+    settings = [Forest(30, 9), Forest(10, 3)]
+    scores = held_out_forest_scores(data, settings).where("fold_no = 1")
     found = np.array([row[2] for row in rows_of(scores.select("setting_no", ID, "prob_class_1"))]).reshape(2, -1)
-    (model,) = forest.fit_forests(data, [(whole, 1)], branch_rows)
-    held_out = MATRIX[FOLDS == 1]
-    cut_short = walk(model.nodes, to_bins(held_out, model.thresholds), model.roots[:10], 3)
-    np.testing.assert_allclose(
-        found, [model.probability(held_out), model.nodes.value[cut_short].mean(axis=0)], atol=1e-9
-    )
+    alone = fit_forests(data, [(setting, 1) for setting in settings])
+    np.testing.assert_allclose(found, [model.probability(MATRIX[FOLDS == 1]) for model in alone], atol=1e-9)
     assert roc_auc(LABELS[FOLDS == 1], found[0]) > 0.8
 
 
-def test_a_level_may_be_divided_among_several_passes(data, monkeypatch):
-    fits = [(Forest(12, 4), 1), (Forest(6, 4), 2)]
-    at_once = forest.fit_forests(data, fits, branch_rows=150)
-    monkeypatch.setattr(forest_trunks, "NODES_PER_PASS", 30)
-    for first, second in zip(at_once, forest.fit_forests(data, fits, branch_rows=150), strict=True):
-        np.testing.assert_array_equal(first.probability(MATRIX), second.probability(MATRIX))
+def test_importances_over_rows_that_no_task_holds_are_those_of_the_same_forest(spark, monkeypatch):
+    matrix, labels, setting = MATRIX.copy(), LABELS.copy(), Forest(12, 8, balanced=False)
+    matrix[:1500], labels[:1500] = [20, 9, 9, 1], np.arange(1500) % 10 == 0
+    monkeypatch.setattr(forest_importance, "NODES_PER_PASS", 15)
+    with training_data(table_of(spark, matrix, labels).coalesce(2), NAMES) as data:
+        (model,) = fit_models(data, [setting])
+        importances = forest_importance.forest_importances(data, setting, rows_per_task=700)
+    assert importances == pytest.approx(model.importances(), rel=1e-9)
+    assert model.probability(matrix[:1])[0] == pytest.approx(0.1, abs=0.01)
 
 
-def test_held_out_labels_do_not_reach_a_forest(spark, data):
-    flipped = np.where(FOLDS == 1, 1 - LABELS, LABELS)
-    with training_data(table_of(spark, MATRIX, flipped), NAMES) as altered:
-        first, second = (forest.fit_forests(rows, [(Forest(12, 6), 1)])[0] for rows in (data, altered))
-    np.testing.assert_array_equal(first.probability(MATRIX), second.probability(MATRIX))
+@pytest.mark.parametrize(
+    ("fit", "setting"),
+    [(fit_forests, Forest(12, 6)), (fit_boosting, Boosting(5)), (fit_kernel, KernelSvm()), (fit_linear, LinearSvm())],
+)
+def test_neither_labels_nor_features_of_the_held_out_fold_reach_its_model(spark, data, fit, setting):
+    altered = table_of(spark, MATRIX + 2.5 * (FOLDS == 1)[:, None], np.where(FOLDS == 1, 1 - LABELS, LABELS))
+    with training_data(altered.coalesce(2), NAMES) as other:
+        first, second = (fit(rows, [(setting, 1)])[0].probability(MATRIX) for rows in (data, other))
+    np.testing.assert_allclose(first, second, atol=1e-9)
+    if not isinstance(setting, Forest):
+        assert first[FOLDS != 1].mean() == pytest.approx(LABELS[FOLDS != 1].mean(), abs=0.01)
 
 
-def test_one_form_in_half_of_the_rows_becomes_a_leaf_with_its_own_bad_share(spark):
-    matrix, labels = MATRIX.copy(), LABELS.copy()
-    matrix[:1500], labels[:1500] = [20, 9, 9, 1], np.arange(1500) % 10 == 0
-    with training_data(table_of(spark, matrix, labels), NAMES) as data:
-        (model,) = forest.fit_forests(data, [(Forest(12, 12, balanced=False), NO_FOLD)], branch_rows=400)
-    assert model.probability(matrix[:1])[0] == pytest.approx(0.1, abs=0.01)
+def test_the_row_bound_gives_a_stratified_sample_of_exactly_that_size(data):
+    rows = data.binned(data.fit_rows(1, 400, max_bins=4))
+    assert (len(rows.labels), rows.labels.sum()) == (400, round(400 * LABELS[FOLDS != 1].mean()))
+    assert rows.bins.max() == 3
+    (model,) = fit_models(data, [Forest(5, max_fit_rows=50)])
+    assert len(model.nodes.left) < 5 * 2 * 50
 
 
-def test_leaves_keep_their_minimum_size_and_oversized_forests_are_refused(data, monkeypatch):
+def test_leaves_keep_their_minimum_size(data):
     (model,) = fit_models(data, [Forest(12, 30, min_leaf_rows=200)])
     reached = walk(model.nodes, to_bins(MATRIX, model.thresholds), model.roots, model.depth)
     assert np.unique(reached, return_counts=True)[1].min() > 150
-    monkeypatch.setattr(forest_trunks, "MAX_MODEL_BYTES", 1000)
-    with pytest.raises(ValueError, match="lower max_depth"):
-        fit_models(data, [Forest(12, 30)])
