@@ -6,10 +6,11 @@ explains each row against that summary.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from loanloom.fields import FEATURES, ID, SEED
@@ -17,17 +18,17 @@ from loanloom.functions.sql import array_of, literal, quoted
 from loanloom.models.classifier import matrix_column, standardise
 from loanloom.models.stored import LeafModel, LinearTerms
 from loanloom.operators.columns import aggregate, present
-from loanloom.operators.partials import as_doubles, reduce_partitions, to_matrix
+from loanloom.operators.partials import as_doubles, to_matrix
 from loanloom.operators.sampling import draw_distinct
 
-MAX_PATH_FEATURES = 8
 VARIATION_COUNT = 256
 _VARIATIONS_AT_ONCE = 4096
+_PATTERN_PAIRS_AT_ONCE = 1 << 20
 
 
-def linear_contributions(valid: DataFrame, model: LinearTerms) -> DataFrame:
+def linear_contributions(valid: DataFrame, model: LinearTerms, features: Sequence[str] = FEATURES) -> DataFrame:
     """`base_value`, the mean log-odds, and what each feature adds to it. Reads `valid` twice."""
-    effects = {name: model.effect_of(name) for name in present(valid, FEATURES)}
+    effects = {name: model.effect_of(name) for name in present(valid, features)}
     means = aggregate(valid, [], **{name: f"coalesce(avg({sql}), 0D)" for name, sql in effects.items()}).first()
     return valid.selectExpr(
         ID,
@@ -36,59 +37,72 @@ def linear_contributions(valid: DataFrame, model: LinearTerms) -> DataFrame:
     )
 
 
-def _patterns(model: LeafModel, matrix: np.ndarray):
-    """Per leaf, each row's pattern: bit j says that it meets the leaf's j-th condition."""
-    holds = [condition.view(np.uint8) for condition in model.conditions(matrix)]
+def _patterns(model: LeafModel, matrix: np.ndarray) -> Iterator[np.ndarray]:
+    """Per leaf, each row's pattern: bit j says that it fails the leaf's j-th condition."""
+    fails = [~condition for condition in model.conditions(matrix)]
     for path in model.paths:
-        pattern = np.zeros(len(matrix), np.uint8)
+        pattern = np.zeros(len(matrix), np.min_scalar_type(2 ** len(path) - 1))
         for position in reversed(path):
-            pattern += pattern + holds[position]
+            pattern += pattern + fails[position]
         yield pattern
 
 
+def _background(filled: DataFrame, model: LeafModel) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per leaf, the patterns that occur in ascending order, and the share of rows with each."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            patterns = _patterns(model, to_matrix(batch.columns))
+            seen, counts = zip(*(np.unique(pattern.astype(np.int64), return_counts=True) for pattern in patterns))
+            leaves = np.arange(len(seen)).repeat(list(map(len, seen)))
+            yield pa.record_batch({"leaf": leaves, "pattern": np.concatenate(seen), "rows": np.concatenate(counts)})
+
+    if not model.paths:
+        return []
+    partial = filled.selectExpr(*as_doubles(model.features)).mapInArrow(count, "leaf long, pattern long, rows long")
+    summed = aggregate(partial, ["leaf", "pattern"], rows="sum(rows)").toArrow()
+    leaves, patterns, rows = map(np.asarray, summed.sort_by([("leaf", "ascending"), ("pattern", "ascending")]))
+    starts = leaves.searchsorted(np.arange(1, len(model.paths)))
+    return list(zip(np.split(patterns, starts), np.split(rows / rows[leaves == 0].sum(), starts)))
+
+
 @cache
 def _shapley_weights(size: int) -> np.ndarray:
-    """Each condition's Shapley value for reaching a leaf, by the row's and the background row's pattern.
+    """What each of a conditions that only one row meets is worth, if b others are met only by the other row."""
+    return np.array([[1 / (a * math.comb(a + b, a)) if a else 0.0 for b in range(size + 1)] for a in range(size + 1)])
 
-    A mixed row reaches the leaf if it takes from the explained row all conditions that only that
-    row meets, and none of those that only the background row meets (Lundberg et al. 2020).
-    """
-    weights = np.zeros((size, 2**size, 2**size))
-    for own, other in np.ndindex(2**size, 2**size):
-        if own | other == 2**size - 1:
-            disputed = (own ^ other).bit_count()
-            for members, sign in ((own & ~other, 1), (other & ~own, -1)):
-                bits = [bit for bit in range(size) if members >> bit & 1]
-                weights[bits, own, other] = sign / max(len(bits) * math.comb(disputed, len(bits)), 1)
-    return weights
 
+def _reach_values(seen: np.ndarray, shares: np.ndarray, size: int) -> np.ndarray:
+    """Per condition and `seen` pattern, the Shapley value for reaching a leaf against that background.
 
-def tree_contributions(filled: DataFrame, model: LeafModel) -> DataFrame:
-    """`base_value` and each feature's exact Shapley value in log-odds. Reads `filled` twice."""
-    if any(len(path) > MAX_PATH_FEATURES for path in model.paths):
-        raise ValueError(f"Exact explanations need leaves that test at most {MAX_PATH_FEATURES} features")
+    A mixed row reaches the leaf if no condition fails in both rows, and it takes each condition that
+    fails in one of them from the other (Lundberg et al. 2020).
+    """
+    fails, failures = (seen[:, None] >> np.arange(size) & 1).astype(float), np.bitwise_count(seen)
+    weights, values = _shapley_weights(size), []
+    for own in np.array_split(np.arange(len(seen)), 1 + len(seen) ** 2 // _PATTERN_PAIRS_AT_ONCE):
+        mixable = (seen[own, None] & seen == 0) * shares
+        gained = (mixable * weights[failures, failures[own, None]]) @ fails
+        lost = (mixable * weights[failures[own, None], failures]).sum(axis=1, keepdims=True) * fails[own]
+        values.append(gained - lost)
+    return np.vstack(values).T
 
-    def count_patterns(matrix: np.ndarray) -> list[np.ndarray]:
-        patterns = zip(_patterns(model, matrix), model.paths)
-        return [np.bincount(pattern, minlength=2 ** len(path)) for pattern, path in patterns]
 
-    counts = reduce_partitions(
-        filled.selectExpr(*as_doubles(model.features)),
-        lambda batches: (count_patterns(to_matrix(batch.columns)) for batch in batches),
-    )
-    expected = [value * count / count.sum() for value, count in zip(model.values, counts or [])]
-    tables = [_shapley_weights(len(path)) @ own for path, own in zip(model.paths, expected)]
+def tree_contributions(filled: DataFrame, model: LeafModel) -> DataFrame:
+    """`base_value` and each feature's exact Shapley value, in the unit of the leaves. Reads `filled` twice."""
+    background = _background(filled, model)
 
     def explain(matrix: np.ndarray) -> np.ndarray:
         values = np.zeros((len(model.features), len(matrix)))
-        for pattern, path, table in zip(_patterns(model, matrix), model.paths, tables):
-            indices = pattern.astype(np.intp)
-            for position, by_pattern in zip(path, table):
-                values[model.intervals[position].feature] += by_pattern.take(indices)
+        for pattern, path, value, (seen, shares) in zip(_patterns(model, matrix), model.paths, model.values, background):
+            places = pattern.astype(np.intp) if len(seen) == 2 ** len(path) else seen.searchsorted(pattern)
+            for position, by_pattern in zip(path, value * _reach_values(seen, shares, len(path))):
+                values[model.intervals[position].feature] += by_pattern.take(places)
         return values.T
 
+    base_value = math.fsum(value * shares[seen == 0].sum() for value, (seen, shares) in zip(model.values, background))
     explained = filled.select(ID, matrix_column(explain, model.features, model.features).alias("shapley"))
-    return explained.selectExpr(ID, f"{literal(math.fsum(own[-1] for own in expected))} AS base_value", "shapley.*")
+    return explained.selectExpr(ID, f"{literal(base_value)} AS base_value", "shapley.*")
 
 
 def local_surrogates(

@@ -6,14 +6,14 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.models.linear import LinearClassifier
-from loanloom.models.stored import INTERCEPT
-from loanloom.models.trees import NEVER, TreeClassifier
+from loanloom.models.stored import INTERCEPT, LeafModel, LinearTerms, Term
+from loanloom.models.trees import TreeClassifier
 from loanloom.runtime import small_table
 from loanloom.sources.tables import schema_of
 
 
-def as_terms(spark: SparkSession, model: LinearClassifier, name: str, fill_values: Mapping[str, float]) -> DataFrame:
-    """Rows of `model_terms`, with the scaling and the calibration folded into the weights."""
+def linear_terms(model: LinearClassifier, name: str, fill_values: Mapping[str, float]) -> LinearTerms:
+    """A linear model's terms, with the scaling and the calibration folded into the weights."""
     weights = [
         model.slope * coefficient / deviation if deviation else 0.0
         for coefficient, deviation in zip(model.coefficients, model.deviations)
@@ -21,7 +21,12 @@ def as_terms(spark: SparkSession, model: LinearClassifier, name: str, fill_value
     shift = math.fsum(weight * mean for weight, mean in zip(weights, model.means))
     terms = [(INTERCEPT, model.offset + model.slope * model.intercept - shift, 1.0)]
     terms += [(field, weight, fill_values.get(field, 0.0)) for field, weight in zip(model.features, weights)]
-    rows = [(term_id, name, field, None, weight, fill) for term_id, (field, weight, fill) in enumerate(terms, 1)]
+    return LinearTerms(name, [Term(field, None, weight, fill) for field, weight, fill in terms])
+
+
+def as_terms(spark: SparkSession, model: LinearClassifier, name: str, fill_values: Mapping[str, float]) -> DataFrame:
+    """`linear_terms` as rows of `model_terms`."""
+    rows = [(term_id, name, *term) for term_id, term in enumerate(linear_terms(model, name, fill_values).terms, 1)]
     return small_table(spark, rows, schema_of("model_terms"))
 
 
@@ -30,14 +35,19 @@ def _paths(model: TreeClassifier, node: int, tests: tuple = ()) -> Iterator[tupl
     feature, cut, left, value = (array[node].item() for array in model.nodes)
     if left == node:
         yield value, list(tests)
-    elif cut == NEVER:
-        yield from _paths(model, left, tests)
     else:
         name, threshold = model.features[feature], model.thresholds[feature][cut]
         yield from _paths(model, left, (*tests, (name, threshold, True)))
         yield from _paths(model, left + 1, (*tests, (name, threshold, False)))
 
 
+def leaf_model(model: TreeClassifier) -> LeafModel:
+    """Trees as leaves that add up to the log-odds of boosted trees, or to the probability of a forest."""
+    share = 1 / len(model.roots) if model.base_log_odds is None else 1.0
+    leaves = [(share * value, tests) for root in model.roots for value, tests in _paths(model, root)]
+    return LeafModel.of([(model.base_log_odds or 0.0, []), *leaves], model.features)
+
+
 def as_leaves(spark: SparkSession, model: TreeClassifier) -> DataFrame:
     """Rows of `model_leaves` for boosted trees. Tree 0 is the constant."""
     if model.base_log_odds is None:

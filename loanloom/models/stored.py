@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -19,7 +19,8 @@ from loanloom.runtime import collect_bounded
 
 INTERCEPT = "intercept"
 MAX_TERMS = 10_000
-MAX_LEAVES = 50_000
+MAX_LEAVES = 5_000_000
+_LEAF_BYTES_AT_ONCE = 16 << 20
 
 
 class Term(NamedTuple):
@@ -131,8 +132,13 @@ class LeafModel:
         rows = sorted(collect_bounded(model_leaves.select("leaf_id", "leaf_value", "tests"), MAX_LEAVES, "leaves"))
         if not rows:
             raise LookupError("The tree model has no leaves")
+        return cls.of((row[1:] for row in rows), features)
+
+    @classmethod
+    def of(cls, leaves: Iterable[tuple[float, Sequence]], features: Sequence[str]) -> "LeafModel":
+        """From each leaf's value and tests."""
         positions, paths, values = {}, [], []
-        for _, value, tests in rows:
+        for value, tests in leaves:
             if (intervals := _intervals(tests, features)) is not None:
                 paths.append([positions.setdefault(interval, len(positions)) for interval in intervals])
                 values.append(value)
@@ -167,6 +173,8 @@ class LeafModel:
     def log_odds(self, matrix: np.ndarray) -> np.ndarray:
         """The log-odds of a bad loan for each row of a feature matrix."""
         masks, sums = self._lookups
+        if len(matrix) > (stride := 1 + _LEAF_BYTES_AT_ONCE // len(sums)):
+            return np.concatenate([self.log_odds(matrix[first : first + stride]) for first in range(0, len(matrix), stride)])
         reached = np.full((len(matrix), len(sums)), 255, np.uint8)
         for (points, allows), column in zip(masks, matrix.T):
             reached &= allows.take(np.searchsorted(points, column), axis=0)

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.fields import FEATURES, ID, SEED
 from loanloom.functions.sql import quoted
+from loanloom.models.classifier import Classifier
 from loanloom.models.explain import VARIATION_COUNT, linear_contributions, local_surrogates, tree_contributions
+from loanloom.models.export import leaf_model, linear_terms
+from loanloom.models.linear import LinearClassifier
 from loanloom.models.stored import LeafModel, with_threshold
+from loanloom.models.trees import TreeClassifier
 from loanloom.operators.cleaning import Cleaner
-from loanloom.operators.columns import present
+from loanloom.operators.columns import align_columns, present, with_expressions
 from loanloom.operators.imputation import fill_from_batch
 from loanloom.operators.metrics import summarise_predictions, with_prediction
 from loanloom.operators.steps import Chain, load_step
@@ -90,15 +94,44 @@ def score_with_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(filled).select(ID, "log_odds", "prob_class_1", "prediction")
 
 
-def explain_linear_scores(spark: SparkSession, data_dir: str, model_name: str = LIVE_MODEL) -> DataFrame:
-    """Split every linear score into a base value and one contribution per feature, in log-odds."""
-    return linear_contributions(_stored_feed(spark, data_dir), stored_terms(spark, data_dir, model_name))
+def _saved_model_and_its_inputs(
+    spark: SparkSession, data_dir: str, model_path: str, kind: type = Classifier
+) -> tuple[Classifier, DataFrame]:
+    """The classifier of a model.json, and the feed as that model's own preprocessing hands it over."""
+    *preparation, model = load_step(spark, model_path).steps
+    if not isinstance(model, kind):
+        raise ValueError(f"{model_path} holds a {type(model).__name__}, not a {kind.__name__}")
+    prepared = Chain(preparation).transform(raw_feed(spark, data_dir))
+    return model, materialize(align_columns(prepared, model.features, keep=[ID]))
 
 
-def explain_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every boosted-tree score into a base value and each feature's exact Shapley value."""
-    model, filled = _trees_and_filled_feed(spark, data_dir)
-    return tree_contributions(filled, model)
+def explain_linear_scores(
+    spark: SparkSession, data_dir: str, model_name: str = LIVE_MODEL, model_path: str | None = None
+) -> DataFrame:
+    """Split every linear score into a base value and one contribution per feature, in log-odds.
+
+    It explains a stored linear model, or a saved model.json in terms of that model's own features.
+    """
+    if not model_path:
+        return linear_contributions(_stored_feed(spark, data_dir), stored_terms(spark, data_dir, model_name))
+    model, inputs = _saved_model_and_its_inputs(spark, data_dir, model_path, LinearClassifier)
+    terms = linear_terms(model, model_path, dict(zip(model.features, model.means)))
+    return linear_contributions(inputs, terms, model.features)
+
+
+def explain_tree_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Split every tree model's score into a base value and each feature's exact Shapley value.
+
+    It explains the stored boosted trees, or a saved model.json in terms of that model's own features.
+    The parts add up to the log-odds of boosted trees, and to the probability of a forest.
+    """
+    if not model_path:
+        leaves, filled = _trees_and_filled_feed(spark, data_dir)
+        return tree_contributions(filled, leaves)
+    model, inputs = _saved_model_and_its_inputs(spark, data_dir, model_path, TreeClassifier)
+    # Trained trees send a missing value the way of the largest ones.
+    filled = with_expressions(inputs, {name: f"coalesce({quoted(name)}, double('inf'))" for name in model.features})
+    return tree_contributions(filled, leaf_model(model))
 
 
 def explain_local_surrogates(
@@ -113,8 +146,7 @@ def explain_local_surrogates(
     It explains the stored boosted trees, or any saved model.json in terms of that model's own features.
     """
     if model_path:
-        *preparation, model = load_step(spark, model_path).steps
-        filled = materialize(Chain(preparation).transform(raw_feed(spark, data_dir)))
+        model, filled = _saved_model_and_its_inputs(spark, data_dir, model_path)
     else:
         model, filled = _trees_and_filled_feed(spark, data_dir)
     rows = spread(filled, ID, _BYTES_WORTH_EXPLAINING_APART)
