@@ -62,14 +62,19 @@ def read_table(
     return reader.schema(schema).options(**_OPTIONS[format_name]).load(path)
 
 
-def read_first_existing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read the first of several candidate tables that exists."""
+def first_existing(spark: SparkSession, paths: Sequence[str]) -> str:
+    """The first of several candidate paths that exists."""
     for path in paths:
         if exists(spark, path):
-            return read_table(spark, path)
+            return path
     raise FileNotFoundError(f"None of these exists: {', '.join(paths)}")
 
 
+def read_first_existing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read the first of several candidate tables that exists."""
+    return read_table(spark, first_existing(spark, paths))
+
+
 def write_table(df: DataFrame, path: str, format_name: str = "parquet", mode: str = "overwrite") -> None:
     """Write a table to a folder. CSV cannot tell empty text from null."""
     df.write.format(check_format(format_name)).options(**_OPTIONS[format_name]).mode(mode).save(path)

@@ -1,5 +1,6 @@
 """Paths and small JSON documents, through the same Hadoop file systems that Spark reads."""
 
+import hashlib
 import json
 import re
 from typing import Any
@@ -30,6 +31,16 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of all files at or below a path."""
+    file_system, location = resolve(spark, path)
+    files, found = file_system.listFiles(location, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(json.dumps(sorted(found)).encode()).hexdigest()
+
+
 def write_document(spark: SparkSession, path: str, content: Any, indent: int | None = 2) -> None:
     """Write a report or fitted state as one JSON file, replacing an earlier one."""
     encoded = (json.dumps(content, indent=indent, default=str) + "\n").encode()

@@ -6,7 +6,7 @@ from loanloom.fields import FEATURES, ID, NOISE, RAW_LABEL
 from loanloom.operators.columns import with_expressions
 from loanloom.runtime import materialize
 from loanloom.session import configure
-from loanloom.sources.formats import FORMATS, format_of, read_first_existing
+from loanloom.sources.formats import FORMATS, first_existing, format_of, read_table
 from loanloom.sources.storage import escape_glob, exists
 
 _RAW_FEATURES = dict.fromkeys(FEATURES, "string")
@@ -98,14 +98,19 @@ def schema_of(name: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in COLUMN_TYPES[name].items())
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where `load` finds a table."""
+    candidates = [f"{data_dir}/{name}.{suffix}" for suffix in reversed(FORMATS)]
+    return first_existing(spark, [*candidates, data_dir] if format_of(data_dir) else candidates)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `name`.parquet, .json or .csv from a data folder.
 
     A job with one input may also be given that table's own path. Ids, times and measures that
     arrive as text get their declared types; applicant fields stay as they are.
     """
-    candidates = [f"{data_dir}/{name}.{suffix}" for suffix in reversed(FORMATS)]
-    table = read_first_existing(spark, [*candidates, data_dir] if format_of(data_dir) else candidates)
+    table = read_table(spark, table_path(spark, data_dir, name))
     if name in ("applications", "new_applications"):
         table = _complete_plain_export(table)
     declared = COLUMN_TYPES[name]
