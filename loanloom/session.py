@@ -11,15 +11,20 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
-SETTINGS = {
+# These only save time, so they are not applied to a session that a caller has started itself.
+TUNING_SETTINGS = {
     # The JVM never compiles longer methods to machine code, and wide projections can exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Inferring constraints over dozens of derived columns costs more than it saves.
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A JSON document that repeats a key is readable; its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Streams remember every id that they have seen, which belongs on disk and not on the heap.
+}
+
+# A JSON document that repeats a key is readable; its last value counts.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# Streams remember every id that they have seen, which belongs on disk and not on the heap.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,22 +33,25 @@ SETTINGS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply `SETTINGS`, leaving alone whatever the session has set explicitly.
-
-    A local session also gets one shuffle partition per core, since streams cannot adapt that number.
-    """
-    context = spark.sparkContext
-    on_one_machine = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-    for key, value in (SETTINGS | on_one_machine if context.master.startswith("local") else SETTINGS).items():
+def configure(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Apply settings, leaving alone whatever the session has set explicitly."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def configure_for_streams(spark: SparkSession) -> SparkSession:
+    """Apply `STREAM_SETTINGS`. A local session also gets one shuffle partition per core, as streams cannot adapt."""
+    context = spark.sparkContext
+    on_one_machine = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    return configure(spark, STREAM_SETTINGS | on_one_machine if context.master.startswith("local") else STREAM_SETTINGS)
+
+
 def start_session(
     app_name: str = "loanloom", master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session for running jobs, with any further Spark `options`."""
     builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | dict(options or {}))
-    return configure((builder.master(master) if master else builder).getOrCreate())
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    return configure_for_streams(configure(spark, TUNING_SETTINGS | JSON_SETTINGS))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loanloom.runtime import small_table
-from loanloom.session import configure
 from loanloom.sources.storage import exists
 
 _MICROSECONDS = {
@@ -56,7 +55,7 @@ def read_table(
     format_name = check_format(format_name or format_of(path) or "parquet")
     if not exists(spark, path):
         raise FileNotFoundError(path)
-    reader = configure(spark).read.format(format_name)
+    reader = spark.read.format(format_name)
     if schema is None:
         return reader.options(**_OPTIONS_WITHOUT_SCHEMA[format_name]).load(path)
     return reader.schema(schema).options(**_OPTIONS[format_name]).load(path)

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.fields import FEATURES, ID, NOISE, RAW_LABEL
 from loanloom.operators.columns import with_expressions
 from loanloom.runtime import materialize
-from loanloom.session import configure
+from loanloom.session import JSON_SETTINGS, configure, configure_for_streams
 from loanloom.sources.formats import FORMATS, first_existing, format_of, read_table
 from loanloom.sources.storage import escape_glob, exists
 
 _RAW_FEATURES = dict.fromkeys(FEATURES, "string")
 _ENTRIES = "array<struct<entry_name:string,entry_text:string>>"
+_TABLES_OF_JSON = ("score_requests", "run_summaries")
 
 COLUMN_TYPES = {
     "applications": {
@@ -111,6 +112,8 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     arrive as text get their declared types; applicant fields stay as they are.
     """
     table = read_table(spark, table_path(spark, data_dir, name))
+    if name in _TABLES_OF_JSON:
+        configure(spark, JSON_SETTINGS)
     if name in ("applications", "new_applications"):
         table = _complete_plain_export(table)
     declared = COLUMN_TYPES[name]
@@ -136,7 +139,9 @@ def load_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """Follow `name`.parquet, one file or a growing folder, as a stream under its declared schema."""
     if not exists(spark, f"{data_dir}/{name}.parquet"):
         raise FileNotFoundError(f"{data_dir}/{name}.parquet")
-    reader = configure(spark).readStream.schema(schema_of(name))
+    if name in _TABLES_OF_JSON:
+        configure(spark, JSON_SETTINGS)
+    reader = configure_for_streams(spark).readStream.schema(schema_of(name))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only when it is spelled as a pattern.

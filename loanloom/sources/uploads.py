@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.fields import NOISE, REQUIRED_COLUMNS
 from loanloom.functions.sql import array_of, literal
 from loanloom.runtime import cached, concurrently, small_table
-from loanloom.session import configure
 from loanloom.sources.formats import write_table
 from loanloom.sources.merged import finished_numbers
 from loanloom.sources.storage import exists
@@ -90,7 +89,7 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files below a folder as rows of uploads. A file's id is a hash of its path."""
     if not exists(spark, folder):
         raise FileNotFoundError(folder)
-    files = configure(spark).read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
     return files.selectExpr(
         "xxhash64(_metadata.file_path) AS file_id", "_metadata.file_name AS file_name", "value AS csv_text"
     )

@@ -24,6 +24,8 @@ NOON = datetime(2025, 1, 6, 12)
 
 def sample_folder(scale: str) -> str:
     """One of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample data sets sf0.001 and sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
