@@ -1,6 +1,6 @@
 """Getting data in and out: uploaded files, format conversion and versioned snapshots."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from loanloom.sources.formats import FORMATS, check_format
 from loanloom.sources.output import Output
 from loanloom.sources.snapshots import SnapshotStore
 from loanloom.sources.tables import load
-from loanloom.sources.uploads import RawTable, check_headers, read_csv_folder
+from loanloom.sources.uploads import CsvFolder, RawTable, check_headers, upload_lines
 
 _SNAPSHOT_LISTING = (
     "experiment_name string, version_name string, row_count bigint, bad_rows bigint,"
@@ -22,9 +22,9 @@ _SNAPSHOT_LISTING = (
 )
 
 
-def _ingest(files: DataFrame, output_dir: str | None) -> DataFrame:
+def _ingest(files: DataFrame, lines_of: Callable[[DataFrame], DataFrame], output_dir: str | None) -> DataFrame:
     table = RawTable(files.sparkSession, Output.of_job(files.sparkSession, output_dir, "ingestion").folder)
-    table.load(files)
+    table.load(files, lines_of)
     return table.rows()
 
 
@@ -33,12 +33,13 @@ def ingest_application_files(spark: SparkSession, data_dir: str, output_dir: str
 
     Files that an earlier run has loaded are skipped, and malformed lines go to a quarantine table.
     """
-    return _ingest(spread_documents(load(spark, data_dir, "upload_files"), "file_id"), output_dir)
+    return _ingest(spread_documents(load(spark, data_dir, "upload_files"), "file_id"), upload_lines, output_dir)
 
 
 def ingest_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Like `ingest_application_files`, for a folder of CSV files."""
-    return _ingest(read_csv_folder(spark, data_dir), output_dir)
+    folder = CsvFolder(spark, data_dir)
+    return _ingest(folder.files(), folder.lines, output_dir)
 
 
 def validate_upload_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ _MICROSECONDS = {
 _CSV = {
     "header": "true",
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -42,20 +41,29 @@ def format_of(path: str) -> str | None:
     return next((name for name in FORMATS if path.rstrip("/").endswith(f".{name}")), None)
 
 
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether some line of a CSV table has an odd number of quotes, as one that ends inside a value does."""
+    return not spark.read.text(path).where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
+
+
 def read_table(
     spark: SparkSession,
     path: str,
     format_name: str | None = None,
     schema: StructType | str | None = None,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read a file or folder, by default in the format of its suffix or else as Parquet.
 
-    Types are never guessed: without a schema, CSV and JSON columns arrive as text.
+    Types are never guessed: without a schema, CSV and JSON columns arrive as text. Tasks can share
+    a CSV file only if no value holds a line break; unless `multi_line` says which, a scan finds out.
     """
     format_name = check_format(format_name or format_of(path) or "parquet")
     if not exists(spark, path):
         raise FileNotFoundError(path)
     reader = spark.read.format(format_name)
+    if format_name == "csv":
+        reader = reader.option("multiLine", _has_open_quotes(spark, path) if multi_line is None else multi_line)
     if schema is None:
         return reader.options(**_OPTIONS_WITHOUT_SCHEMA[format_name]).load(path)
     return reader.schema(schema).options(**_OPTIONS[format_name]).load(path)

@@ -40,7 +40,7 @@ class Output:
     def table(self, name: str, df: DataFrame, format_name: str = "parquet") -> DataFrame:
         """Write a table, replacing an earlier one, and return the stored copy."""
         write_table(df, self.path(name), format_name)
-        return read_table(self.spark, self.path(name), format_name, df.schema)
+        return read_table(self.spark, self.path(name), format_name, df.schema, multi_line=True)
 
     def document(self, name: str, content: Any) -> None:
         """Write a small report as `name`.json."""

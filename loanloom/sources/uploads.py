@@ -1,12 +1,15 @@
 """Applicant CSV files as the branches send them, each with a column layout of its own."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.fields import NOISE, REQUIRED_COLUMNS
 from loanloom.functions.sql import array_of, literal
-from loanloom.runtime import cached, concurrently, small_table
+from loanloom.operators.columns import aggregate
+from loanloom.operators.skew import join_lookup
+from loanloom.runtime import cached, concurrently, materialize, short_lived_copies, small_table
 from loanloom.sources.formats import write_table
 from loanloom.sources.merged import finished_numbers
 from loanloom.sources.storage import exists
@@ -15,6 +18,7 @@ from loanloom.sources.storage import exists
 # quantifiers are possessive, so a field of any length is matched without backtracking.
 _INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
 _FIELD = f'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
+_FILE_ID = "xxhash64(_metadata.file_path) AS file_id"
 _REQUIRED = array_of(map(literal, REQUIRED_COLUMNS))
 
 RAW_SCHEMA = "file_id bigint, line_no int, " + ", ".join(f"{name} string" for name in REQUIRED_COLUMNS)
@@ -34,14 +38,18 @@ def _split_fields(line: str) -> str:
     )
 
 
+def _header(line: str) -> str:
+    """The names in a header line. A quote that it leaves open runs to the end of that line."""
+    closed = f"""concat({line}, '"')"""
+    return f"coalesce({_split_fields(line)}, {_split_fields(closed)})"
+
+
 def _headers_and_lines(files: DataFrame) -> DataFrame:
     text = r"if(startswith(csv_text, '\ufeff'), substr(csv_text, 2), coalesce(csv_text, ''))"
     lines = files.selectExpr("file_id", rf"array_remove(split({text}, r'\r?\n'), '') AS lines")
-    # A quote that a header leaves open runs to the end of that line.
-    closed = _split_fields("""concat(lines[0], '"')""")
     return lines.selectExpr(
         "file_id",
-        f"if(size(lines) = 0, array(), coalesce({_split_fields('lines[0]')}, {closed})) AS header",
+        f"if(size(lines) = 0, array(), {_header('lines[0]')}) AS header",
         "slice(lines, 2, size(lines)) AS data_lines",
     )
 
@@ -60,39 +68,68 @@ def check_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(files: DataFrame) -> DataFrame:
-    """One row per data line, with the required columns found by name in its own file's header.
+def _with_layout(headed: DataFrame) -> DataFrame:
+    """Replace `header` by its `width` and the `positions` of the required columns in it."""
+    positions = f"transform({_REQUIRED}, name -> int(array_position(header, name)) - 1) AS positions"
+    return headed.selectExpr("*", "size(header) AS width", positions).drop("header")
+
+
+def upload_lines(files: DataFrame) -> DataFrame:
+    """Each data `line` of the uploads' `csv_text`, with its `line_no` and its file's layout."""
+    lines = _with_layout(_headers_and_lines(files)).selectExpr("*", "posexplode(data_lines) AS (line_index, line)")
+    return lines.selectExpr("file_id", "width", "positions", "line_index + 1 AS line_no", "line")
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The required columns of each data line, found by name in its own file's header.
 
     A malformed line has a `reason` and keeps its text in `line`; both are null otherwise.
     """
-    layouts = _headers_and_lines(files).selectExpr(
-        "file_id",
-        "size(header) AS width",
-        f"transform({_REQUIRED}, name -> int(array_position(header, name)) - 1) AS positions",
-        "data_lines",
-    )
-    lines = layouts.selectExpr("file_id", "width", "positions", "posexplode(data_lines) AS (line_index, line)")
     cells = [
         rf"nullif(btrim(get(fields, positions[{index}]), ' \t'), '') AS {name}"
         for index, name in enumerate(REQUIRED_COLUMNS)
     ]
     return lines.selectExpr("*", f"{_split_fields('line')} AS fields").selectExpr(
         "file_id",
-        "line_index + 1 AS line_no",
+        "line_no",
         "CASE WHEN fields IS NULL THEN 'unclosed_quote' WHEN size(fields) > width THEN 'too_many_fields' END AS reason",
         "if(fields IS NULL OR size(fields) > width, line, NULL) AS line",
         *cells,
     )
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files below a folder as rows of uploads. A file's id is a hash of its path."""
-    if not exists(spark, folder):
-        raise FileNotFoundError(folder)
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return files.selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id", "_metadata.file_name AS file_name", "value AS csv_text"
-    )
+@dataclass(frozen=True)
+class CsvFolder:
+    """The CSV files below a folder, as uploads. A file's id is a hash of its path."""
+
+    spark: SparkSession
+    folder: str
+
+    def files(self) -> DataFrame:
+        """Each file's `file_id` and `file_name`, without reading it."""
+        return self._read("binaryFile").selectExpr(_FILE_ID, "_metadata.file_name AS file_name")
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        """`upload_lines` for some of the files. Tasks share a file of any size, as a line break always ends a line."""
+        split = ["file_id", "split_start"]
+        line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
+        text = self._read("text").selectExpr(_FILE_ID, "_metadata.file_block_start AS split_start", line)
+        # A task numbers the lines of a split consecutively. Those numbers are fixed before they are read twice.
+        lines = materialize(text.where("line != ''").selectExpr("*", "monotonically_increasing_id() AS serial"))
+        splits = aggregate(lines, split, size="count(*)", first="min(serial)", top="min_by(line, serial)")
+        in_order = "OVER (PARTITION BY file_id ORDER BY split_start)"
+        placed = splits.join(files, "file_id", "left_semi").selectExpr(
+            *split, f"sum(size) {in_order} - size - first AS shift", f"first_value(top) {in_order} AS top"
+        )
+        layouts = materialize(_with_layout(placed.selectExpr(*split, "shift", f"{_header('top')} AS header")))
+        numbered = join_lookup(lines, layouts, split, ["serial"]).selectExpr("*", "int(serial + shift) AS line_no")
+        return numbered.where("line_no > 0")
+
+    def _read(self, format_name: str) -> DataFrame:
+        if not exists(self.spark, self.folder):
+            raise FileNotFoundError(self.folder)
+        options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True, "lineSep": "\n"}
+        return self.spark.read.load(self.folder, format_name, **options)
 
 
 @dataclass(frozen=True)
@@ -106,13 +143,13 @@ class RawTable:
     spark: SparkSession
     folder: str
 
-    def load(self, files: DataFrame) -> None:
+    def load(self, files: DataFrame, lines_of: Callable[[DataFrame], DataFrame]) -> None:
         """Append the files that are not loaded yet, and quarantine their malformed lines."""
         finished = self._finished_loads()
         if finished:
             files = files.join(self._read("loaded_files", "file_id bigint"), "file_id", "left_anti")
         partition = f"load_no={max(finished, default=0) + 1}"
-        with cached(parse_lines(files)) as lines:
+        with short_lived_copies(), cached(parse_lines(lines_of(files))) as lines:
             accepted = lines.where("reason IS NULL").drop("reason", "line")
             rejected = lines.where("reason IS NOT NULL").select("file_id", "line_no", "reason", "line")
             concurrently(
