@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +12,9 @@ from loanloom.runtime import input_bytes, small_table
 from loanloom.sources.formats import write_table
 from loanloom.sources.storage import find
 
+_MAX_RANGES = 32
+_MAX_STRETCHES = 10_000
+
 
 def finished_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """The numbers of the completely written `prefix`=N folders below `path`, ascending."""
@@ -18,6 +22,20 @@ def finished_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return sorted(int(marker.split("/")[-2].split("=")[1]) for marker in markers)
 
 
+def covering_ranges(keys: DataFrame, column: str) -> str:
+    """A condition that all values of an integer column meet: a few ranges that leave out their widest gaps."""
+    for shift in range(10, 64, 8):
+        stretched = keys.where(f"{column} IS NOT NULL").selectExpr(column, f"shiftright({column}, {shift}) AS stretch")
+        found = aggregate(stretched, ["stretch"], low=f"min({column})", high=f"max({column})")
+        if len(stretches := sorted(found.limit(_MAX_STRETCHES + 1).collect())) <= _MAX_STRETCHES:
+            break
+    if not stretches:
+        return "false"
+    by_gap = sorted(range(1, len(stretches)), key=lambda place: stretches[place - 1].high - stretches[place].low)
+    bounds = pairwise([0, *sorted(by_gap[: _MAX_RANGES - 1]), len(stretches)])
+    return " OR ".join(f"{column} BETWEEN {stretches[a].low}L AND {stretches[b - 1].high}L" for a, b in bounds)
+
+
 def _keep_all(rows: DataFrame) -> DataFrame:
     return rows
 
@@ -32,7 +50,9 @@ class MergedTable:
     double nothing.
 
     Once there are `snapshot_after` batches and they make up a fifth of the data, the merged table
-    is written out. Older folders are then no longer read and may be expired.
+    is written out. Older folders are then no longer read and may be expired. With `sort_by`, every
+    file is sorted by that column and a snapshot's files hold ranges of it, so that a filter on it
+    reads only the parts that it touches.
     """
 
     spark: SparkSession
@@ -40,6 +60,7 @@ class MergedTable:
     schema: StructType | str
     merge: Callable[[DataFrame], DataFrame] = _keep_all
     snapshot_after: int = 50
+    sort_by: str | None = None
 
     def next_batch_no(self) -> int:
         """The number that follows the last finished batch."""
@@ -48,9 +69,12 @@ class MergedTable:
     def upsert(self, changes: DataFrame, batch_no: int | None = None) -> None:
         """Merge a batch into the table. A stream passes its own batch number."""
         batch_no = self.next_batch_no() if batch_no is None else batch_no
-        write_table(self.merge(changes), f"{self.path}/batch={batch_no}")
+        merged = self.merge(changes)
+        in_order = merged.sortWithinPartitions(self.sort_by) if self.sort_by else merged
+        write_table(in_order, f"{self.path}/batch={batch_no}")
         if self._is_due_for_snapshot():
-            write_table(self.read(), f"{self.path}/snapshot={batch_no}")
+            content = self.read().orderBy(self.sort_by) if self.sort_by else self.read()
+            write_table(content, f"{self.path}/snapshot={batch_no}")
 
     def read(self) -> DataFrame:
         """The current content, one row per key."""
@@ -101,7 +125,8 @@ def replace_rows(path: str, rows: DataFrame, key: Sequence[str], batch_no: int |
 
 
 def summing_table(spark: SparkSession, path: str, key_schema: str, counts: Sequence[str]) -> MergedTable:
-    """A table of counts per key, to which every batch adds."""
+    """A table of counts per key, to which every batch adds. It is sorted by the first key column."""
     key = StructType.fromDDL(key_schema).names
     schema = ", ".join([key_schema, *(f"{name} bigint" for name in counts)])
-    return MergedTable(spark, path, schema, lambda rows: aggregate(rows, key, **{n: f"sum({n})" for n in counts}))
+    sums = {name: f"sum({name})" for name in counts}
+    return MergedTable(spark, path, schema, lambda rows: aggregate(rows, key, **sums), sort_by=key[0])

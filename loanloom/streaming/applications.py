@@ -1,5 +1,7 @@
 """Sinks for the feed of new applications, each of which they expect to see once."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -8,8 +10,10 @@ from loanloom.operators.columns import aggregate, with_expressions
 from loanloom.operators.drift import Thresholds, feature_tests
 from loanloom.operators.quality import breach_counts, valid_value_counts
 from loanloom.runtime import collect_bounded, concurrently, materialize
+from loanloom.sources.formats import replace_partitions, write_table
 from loanloom.sources.merged import MergedTable, replacing_table, summing_table
 from loanloom.sources.output import Output
+from loanloom.sources.storage import exists
 
 EVENT_DATE = "date(coalesce(submitted_at, arrived_at)) AS event_date"
 MAX_DAYS_PER_BATCH = 100_000
@@ -79,7 +83,7 @@ def daily_quality_table(output: Output) -> MergedTable:
 class DriftSink:
     """Tests each day against fixed reference counts, and again whenever more of its rows arrive.
 
-    Only counts per day, feature and value are kept, and only the days in a batch are retested.
+    Only counts per day, feature and value are kept, and only the days in a batch are read and retested.
     """
 
     def __init__(self, output: Output, reference: DataFrame, thresholds: Thresholds):
@@ -98,10 +102,17 @@ class DriftSink:
             return
         self.counts.upsert(valid_value_counts(raw, ["event_date"]), batch_no)
         touched = self.counts.read().where(f"event_date IN ({', '.join(f'DATE {str(day)!r}' for (day,) in days)})")
-        tests = feature_tests(self.reference, materialize(touched), ["event_date"], self.thresholds)
+        tests = materialize(feature_tests(self.reference, materialize(touched), ["event_date"], self.thresholds))
         self.tests.upsert(tests.selectExpr("*", f"{batch_no}L AS batch_no"), batch_no)
-        # More rows can clear a day as well as flag it, so the small alert table is rewritten.
-        self.output.table("alerts.parquet", self.results().where("drift_detected"))
+        self._replace_alerts(tests.where("drift_detected"), {day for (day,) in days})
+
+    def _replace_alerts(self, alerts: DataFrame, days: set[date]) -> None:
+        """Rewrite these days' partitions of the alert table. More rows can clear a day as well as flag it."""
+        path, flagged = self.output.path("alerts.parquet"), alerts.select("event_date").distinct().collect()
+        for day in days.difference(day for (day,) in flagged):
+            if exists(self.output.spark, partition := f"{path}/event_date={day}") or not exists(self.output.spark, path):
+                write_table(alerts.drop("event_date").limit(0), partition)
+        replace_partitions(alerts, path, "event_date")
 
     def results(self) -> DataFrame:
         """The current test of every day and feature."""

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 
 from loanloom.fields import ID, LABEL
-from loanloom.functions.sql import literal
-from loanloom.operators.columns import aggregate
 from loanloom.operators.outcomes import merge_facts, report_facts, unusable_reports, with_current_label
 from loanloom.runtime import cached, concurrently
-from loanloom.sources.merged import MergedTable, summing_table
+from loanloom.sources.merged import MergedTable, covering_ranges, summing_table
 from loanloom.sources.output import Output
 from loanloom.sources.tables import schema_of
 
@@ -52,15 +50,13 @@ class AccuracySink:
 
     def __init__(self, output: Output):
         schema = f"{ID} bigint, week_start date, prediction int, is_known boolean, {_FACTS}"
-        self.loans = MergedTable(output.spark, output.path("matched_loans"), schema, merge_facts)
+        self.loans = MergedTable(output.spark, output.path("matched_loans"), schema, merge_facts, sort_by=ID)
         counts = ["scored_rows", *_CELLS]
         self.weeks = summing_table(output.spark, output.path("weekly_counts"), "week_start date", counts)
 
     def __call__(self, facts: DataFrame, batch_no: int) -> None:
         with cached(merge_facts(facts)) as news:
-            # Ids tend to grow with time, so their range lets the scan skip the files of long settled loans.
-            low, high = aggregate(news, [], low=f"min({ID})", high=f"max({ID})").first()
-            nearby = self.loans.changes_before(batch_no).where(f"{ID} BETWEEN {literal(low)} AND {literal(high)}")
+            nearby = self.loans.changes_before(batch_no).where(covering_ranges(news, ID))
             before = merge_facts(nearby.join(news, ID, "left_semi"))
             after = merge_facts(before.unionByName(news))
             concurrently(

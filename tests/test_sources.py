@@ -17,8 +17,8 @@ from loanloom.plans.ingestion import (
     snapshot_training_data,
 )
 from loanloom.runtime import collect_bounded, materialize, shared_folder, short_lived_copies, small_table
-from loanloom.sources.formats import FORMATS, from_records, read_first_existing
-from loanloom.sources.merged import MergedTable, replace_rows
+from loanloom.sources.formats import FORMATS, from_records, read_first_existing, read_table
+from loanloom.sources.merged import MergedTable, covering_ranges, replace_rows
 from loanloom.sources.output import Output
 from loanloom.sources.snapshots import SnapshotStore
 from loanloom.sources.storage import exists
@@ -110,6 +110,16 @@ def test_replayed_and_unfinished_batches_are_not_counted_twice(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 10), ("b", 5)]
 
 
+def test_a_small_batch_after_a_snapshot_reads_only_the_parts_that_it_touches(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct(), snapshot_after=1, sort_by="id")
+    table.upsert(spark.range(400_000))
+    late_and_new = small_table(spark, [(3,), (None,), *zip(range(399_000, 401_000, 7))], "id bigint")
+    touched = table.changes_before(1).where(covering_ranges(late_and_new, "id"))
+    assert {3, *range(399_000, 400_000, 7)} <= {row.id for row in touched.collect()}
+    scan = touched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 50_000
+
+
 def test_newer_rows_replace_older_ones(spark, tmp_path):
     replace_rows(str(tmp_path), small_table(spark, [(1, 9.0), (2, 9.0)], "key int, x double"), ["key"])
     content = replace_rows(str(tmp_path), small_table(spark, [(2, None), (3, 1.0)], "key int, x double"), ["key"])
@@ -149,6 +159,35 @@ def test_a_folder_of_csv_files_is_ingested_and_a_missing_one_fails(spark, tmp_pa
     ]
 
 
+@pytest.fixture
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_several_tasks_share_one_upload_and_number_its_lines(spark, tmp_path, small_splits):
+    (tmp_path / "large.csv").write_bytes(b"\r\nverw,hoehe\r\n" + b"".join(b"1,%d\r\n\n" % n for n in range(1, 3000)))
+    loaded = ingest_csv_folder(spark, str(tmp_path))
+    assert rows_of(loaded.select("line_no", "hoehe")) == [(n, str(n)) for n in range(1, 3000)]
+    assert len(loaded.inputFiles()) > 3
+
+
+@pytest.mark.parametrize("note", ["one line", "two\nlines"])
+def test_a_csv_file_is_split_unless_a_value_holds_a_line_break(spark, tmp_path, small_splits, note):
+    (tmp_path / "notes.csv").write_text("note\n" + f'"{note}"\n' * 2000)
+    table = read_table(spark, str(tmp_path / "notes.csv"))
+    assert rows_of(table) == [(note,)] * 2000
+    assert (table.rdd.getNumPartitions() == 1) == ("\n" in note)
+
+
+def test_reading_a_table_leaves_a_session_alone(spark, data_dir):
+    own = spark.newSession()
+    before = own.conf.getAll
+    clean_fields(own, data_dir)
+    assert own.conf.getAll == before
+
+
 def test_snapshots_are_rewritten_one_version_at_a_time(spark, tmp_path):
     output, store = str(tmp_path / "out"), SnapshotStore(spark, str(tmp_path / "out"))
     early = [applicant(1, submitted_at=datetime(2023, 5, 1)), applicant(2, submitted_at=None, kredit="0")]

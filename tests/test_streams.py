@@ -50,9 +50,8 @@ def test_shuffled_repeated_and_replayed_batches_give_the_same_result(spark, data
     result = job(spark, **arguments)
     assert_same_table(result.toArrow(), sql_result(job.__name__, data_dir))
     if job is streams.stream_drift_alerts:
-        assert rows_of(spark.read.parquet(str(tmp_path / "out" / "alerts.parquet"))) == rows_of(
-            result.where("drift_detected")
-        )
+        alerts = spark.read.parquet(str(tmp_path / "out" / "alerts.parquet")).select(result.columns)
+        assert rows_of(alerts) == rows_of(result.where("drift_detected"))
 
 
 def test_later_requests_are_decided_by_a_replaced_model_and_earlier_answers_stay(spark, tmp_path):
