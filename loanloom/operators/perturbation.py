@@ -3,6 +3,7 @@
 import math
 import random
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -31,6 +32,8 @@ def shift_means(df: DataFrame, moments: Mapping[str, Moments], factor: float = M
 
 def change_variances(df: DataFrame, moments: Mapping[str, Moments], factor: float = VARIANCE_FACTOR) -> DataFrame:
     """Multiply the variance of each column of `moments` by `factor`, keeping its mean."""
+    if factor == 1:
+        return df
     stretch, means = literal(math.sqrt(factor)), {name: literal(m.mean) for name, m in moments.items()}
     return with_expressions(df, {name: f"{m} + ({quoted(name)} - {m}) * {stretch}" for name, m in means.items()})
 
@@ -67,16 +70,27 @@ def swap_codes(
     return with_expressions(df, swapped)
 
 
-def _combined(df: DataFrame, moments: Mapping[str, Moments], seed: int, key: str) -> DataFrame:
-    shifted = shift_means(df, moments, factor=0.15)
-    return swap_codes(blank_cells(shifted, rate=0.05, seed=seed, key=key), share=0.1, seed=seed, key=key)
+@dataclass(frozen=True)
+class Strengths:
+    """How strongly the scenarios alter the data. `variance_gain` is the share by which variances grow."""
 
+    mean_shift: float = MEAN_SHIFT
+    variance_gain: float = VARIANCE_FACTOR - 1
+    blank_rate: float = BLANK_RATE
+    swap_share: float = SWAP_SHARE
 
-# Each scenario takes the rows, the moments of their continuous columns, a seed and the row key.
-SCENARIOS: dict[str, Callable[[DataFrame, Mapping[str, Moments], int, str], DataFrame]] = {
-    "mean_shift": lambda df, moments, seed, key: shift_means(df, moments),
-    "missing_values": lambda df, moments, seed, key: blank_cells(df, seed=seed, key=key),
-    "variance_change": lambda df, moments, seed, key: change_variances(df, moments),
-    "categorical_shift": lambda df, moments, seed, key: swap_codes(df, seed=seed, key=key),
+
+def _combined(df: DataFrame, moments: Mapping[str, Moments], by: Strengths, seed: int, key: str) -> DataFrame:
+    """Three alterations together, each milder than by itself."""
+    blanked = blank_cells(shift_means(df, moments, by.mean_shift * 3 / 4), by.blank_rate / 2, seed=seed, key=key)
+    return swap_codes(blanked, by.swap_share * 2 / 3, seed=seed, key=key)
+
+
+# Each scenario takes the rows, the moments of their continuous columns, the strengths, a seed and the row key.
+SCENARIOS: dict[str, Callable[[DataFrame, Mapping[str, Moments], Strengths, int, str], DataFrame]] = {
+    "mean_shift": lambda df, moments, by, seed, key: shift_means(df, moments, by.mean_shift),
+    "missing_values": lambda df, moments, by, seed, key: blank_cells(df, by.blank_rate, seed=seed, key=key),
+    "variance_change": lambda df, moments, by, seed, key: change_variances(df, moments, 1 + by.variance_gain),
+    "categorical_shift": lambda df, moments, by, seed, key: swap_codes(df, by.swap_share, seed=seed, key=key),
     "combined": _combined,
 }

@@ -20,6 +20,7 @@ from loanloom.operators.perturbation import (
     SCENARIOS,
     SWAP_SHARE,
     VARIANCE_FACTOR,
+    Strengths,
     blank_cells,
     change_variances,
     shift_means,
@@ -29,7 +30,7 @@ from loanloom.operators.sampling import assign_split, held_out_side, resample
 from loanloom.operators.scaling import moments
 from loanloom.operators.steps import load_step
 from loanloom.plans.inputs import history, training_rows
-from loanloom.runtime import concurrently, materialize
+from loanloom.runtime import cached, concurrently, materialize, short_lived_copies
 from loanloom.sources.formats import read_first_existing, read_table
 from loanloom.sources.output import Output
 from loanloom.sources.tables import load
@@ -80,20 +81,25 @@ def _load_reference(spark: SparkSession, data_dir: str, paths: Sequence[str], se
     return materialize(half.selectExpr(ID, *FEATURES, LABEL))
 
 
-def _score_sets(reference: DataFrame, scorer: Scorer, scenarios: Sequence[str], seed: int, output: Output) -> DataFrame:
-    """The reference and each scenario's altered resample of it, scored, with their gaps kept for the tests."""
-    sample, found = concurrently(
-        output.spark, lambda: materialize(resample(reference, seed=seed)), lambda: moments(reference, CONTINUOUS)
-    )
+def _score_sets(
+    reference: DataFrame,
+    sample: DataFrame,
+    scorer: Scorer,
+    scenarios: Sequence[str],
+    strengths: Strengths,
+    seed: int,
+    output: Output,
+) -> DataFrame:
+    """The reference and each scenario's projection of the sample, scored, with their gaps kept for the tests."""
+    found = moments(reference, CONTINUOUS)
 
     def score(name: str, rows: DataFrame) -> DataFrame:
         scored = scorer(fill_from_batch(rows.selectExpr("*", f"struct({', '.join(FEATURES)}) AS unfilled")))
-        columns = f"{literal(name)} AS scenario", "unfilled.*", LABEL, "prediction", "prob_class_1"
-        return materialize(scored.selectExpr(*columns))
+        return scored.selectExpr(f"{literal(name)} AS scenario", "unfilled.*", LABEL, "prediction", "prob_class_1")
 
     def attempt(name: str) -> DataFrame | None:
         try:
-            return score(name, materialize(SCENARIOS[name](sample, found, seed, "draw_no")))
+            return score(name, SCENARIOS[name](sample, found, strengths, seed, "draw_no"))
         except Exception as error:
             logger.exception("Scenario %s failed", name)
             output.document(f"{name}/results", {"scenario": name, "error": str(error)})
@@ -156,18 +162,24 @@ def drift_scenario_run(
     model_path: str | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     seed: int = SEED,
+    sample_size: int | None = None,
+    strengths: Strengths = Strengths(),
 ) -> DataFrame:
     """Stress a model with altered resamples of reference data, test for drift and consolidate the alerts.
 
     The reference is a stratified half of the first existing table in `reference_paths`, by default
     of the training rows. `model_path` names a saved model.json or a table of leaves; the default is
-    the stored tree model. A scenario that fails is reported in its result file and left out.
+    the stored tree model. All scenarios alter one resample of `sample_size` rows, at most and by
+    default as many as the reference has. One that fails is reported in its result file and left out.
     """
     if unknown := [name for name in scenarios if name not in SCENARIOS]:
         raise ValueError(f"Unknown scenarios {unknown}; choose from {', '.join(SCENARIOS)}")
     output, scorer = Output.of_job(spark, output_dir, "drift_scenarios"), _load_scorer(spark, data_dir, model_path)
-    reference = _load_reference(spark, data_dir, reference_paths, seed)
-    results = materialize(_nested_results(_score_sets(reference, scorer, scenarios, seed, output), thresholds))
-    for result in results.collect():
-        output.document(f"{result.scenario}/results", result.asDict(recursive=True))
-    return output.table("consolidated.parquet", _consolidate(results, reference.count()))
+    with short_lived_copies():
+        reference = _load_reference(spark, data_dir, reference_paths, seed)
+        sample = materialize(resample(reference, sample_size, seed))
+        with cached(_score_sets(reference, sample, scorer, scenarios, strengths, seed, output)) as scored:
+            results = materialize(_nested_results(scored, thresholds))
+        for result in results.collect():
+            output.document(f"{result.scenario}/results", result.asDict(recursive=True))
+        return output.table("consolidated.parquet", _consolidate(results, reference.count()))

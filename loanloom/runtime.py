@@ -82,7 +82,7 @@ def temporary_copy(df: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def short_lived_copies() -> Iterator[None]:
-    """Remove what this thread materializes in the block on leaving it, as a job that never ends must."""
+    """Remove what the block materializes, `concurrently` or not, on leaving it."""
     with ExitStack() as scope:
         scope.callback(_COPY_SCOPE.reset, _COPY_SCOPE.set(scope))
         yield
@@ -155,5 +155,5 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -10,7 +10,8 @@ from loanloom.operators import perturbation
 from loanloom.operators.drift import drift_verdicts, metric_changes
 from loanloom.plans.monitoring import performance_alerts, weekly_drift_monitor
 from loanloom.plans.stress import blank_random_cells, drift_scenario_run, shift_random_codes
-from loanloom.runtime import small_table
+from loanloom.runtime import shared_folder, small_table
+from loanloom.sources.storage import find
 from tests.support import NOON, add_rows, applicant, read_json, rows_of, sample_folder
 
 
@@ -120,6 +121,17 @@ def test_only_the_combined_scenario_is_detected_as_drift(spark, tmp_path):
         assert row.critical == (row.severity == "high" or row.alert_count > 0)
 
 
+def test_scenarios_of_strength_zero_alter_no_value_and_leave_no_table_behind(spark, data_dir, tmp_path):
+    before = find(spark, shared_folder(spark), "loanloom/intermediate-*")
+    options = {"sample_size": 200, "strengths": perturbation.Strengths(0.0, 0.0, 0.0, 0.0)}
+    results = drift_scenario_run(spark, data_dir, str(tmp_path), list(perturbation.SCENARIOS), **options)
+    assert (results.count(), results.drop("scenario").distinct().count()) == (5, 1)
+    first, *others = (read_json(tmp_path / name / "results.json")["tests"] for name in perturbation.SCENARIOS)
+    assert all(tests == [pytest.approx(test) for test in first] for tests in others)
+    assert {test["current_count"] for test in first} == {200}
+    assert find(spark, shared_folder(spark), "loanloom/intermediate-*") == before
+
+
 def test_a_failing_scenario_is_reported_and_the_others_go_on(spark, data_dir, training_table, tmp_path, monkeypatch):
     training_table.write.parquet(str(tmp_path / "reference"))
     monkeypatch.setitem(perturbation.SCENARIOS, "broken", lambda rows, *_: rows.select("no_such_column"))
