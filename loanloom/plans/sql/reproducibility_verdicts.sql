@@ -1,8 +1,8 @@
 WITH facts AS (
     SELECT *,
-        [coalesce(json_extract_string(document, '$.data_info.' || fact), if(fact = 'output_shape', '[0,0]', '0'))
-            FOR fact IN ['output_shape', 'missing_values', 'duplicates']] AS data_facts,
-        [coalesce(json_extract_string(document, '$.feature_info.' || fact), '0')
+        [coalesce(json_extract_string(document, '$.data_info.' || fact), '0')::DOUBLE
+            FOR fact IN ['output_shape[0]', 'output_shape[1]', 'missing_values', 'duplicates']] AS data_facts,
+        [coalesce(json_extract_string(document, '$.feature_info.' || fact), '0')::DOUBLE
             FOR fact IN ['original_features', 'transformed_features', 'selected_features']] AS feature_facts
     FROM ({{readable_summaries}})
 ),

@@ -3,16 +3,28 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.functions.sql import literal
 from loanloom.operators.artefacts import latest_model_files, model_versions
-from loanloom.operators.runs import active_runs, best_runs, experiment_pages, latest_metrics, nested_runs, rank_runs
+from loanloom.operators.cleaning import parse_numbers
+from loanloom.operators.columns import present, require_columns, strip_prefixes
+from loanloom.operators.runs import (
+    RANKING_METRICS,
+    active_runs,
+    best_runs,
+    experiment_pages,
+    latest_metrics,
+    nested_runs,
+    rank_runs,
+)
 from loanloom.operators.summaries import summary_metrics, summary_parameters, unreadable_summaries
 from loanloom.plans.inputs import parsed_summaries
 from loanloom.runtime import cached, concurrently, materialize
+from loanloom.sources.formats import read_table
 from loanloom.sources.merged import MergedTable, replace_rows
 from loanloom.sources.output import Output
-from loanloom.sources.tables import load
+from loanloom.sources.tables import load, table_path
 
 
 def latest_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,6 +56,13 @@ def compare_runs_report(
     return ranking.where(f"rank_no <= {int(top_count)}")
 
 
+def rank_exported_runs(spark: SparkSession, data_dir: str, top_count: int = 5) -> DataFrame:
+    """The top runs by `pr_auc` of `run_export`, a tracking tool's wide table with columns like metrics.pr_auc."""
+    wide = require_columns(strip_prefixes(read_table(spark, table_path(spark, data_dir, "run_export"))), "run_id", "pr_auc")
+    shown = parse_numbers(wide.select(*present(wide, ["run_id", "model_name", *RANKING_METRICS])), RANKING_METRICS)
+    return shown.orderBy(F.desc_nulls_last("pr_auc"), "run_id").limit(top_count)
+
+
 def export_experiments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, metric: str = "roc_auc"
 ) -> DataFrame:

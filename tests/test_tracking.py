@@ -1,14 +1,19 @@
-"""What the ledger and reproducibility jobs write, and how they signal problems."""
+"""What the ledger, report and reproducibility jobs write, and how they signal problems."""
 
+import json
+
+import pandas as pd
 import pytest
 
+from loanloom.fields import LABEL
 from loanloom.operators.runs import active_runs, best_runs, experiment_pages, nested_runs
 from loanloom.plans.evaluation import evaluate_models
+from loanloom.plans.exploration import correlation_matrix, exploratory_report
 from loanloom.plans.reproducibility import NotReproducibleError, check_reproducibility
-from loanloom.plans.tracking import compare_runs_report, export_experiments
+from loanloom.plans.tracking import compare_runs_report, export_experiments, publish_results
 from loanloom.sources.tables import load
 from tests.odd_rows import ODD_ROWS
-from tests.support import add_rows, read_csv_folder, rows_of, sql_result
+from tests.support import NOON, add_rows, read_csv_folder, rows_of, sql_result
 
 
 def test_the_whole_ranking_is_written_and_an_unknown_experiment_reported(spark, data_dir, tmp_path):
@@ -52,3 +57,33 @@ def test_the_reproducibility_gate_fails_and_says_what_it_could_not_compare(spark
     one_sided = spark.read.json(str(tmp_path / "out" / "one_sided_models.json"))
     assert rows_of(one_sided.select("model_name", "only_in")) == [("gone", "baseline"), ("z", "baseline")]
     assert rows_of(spark.read.json(str(tmp_path / "out" / "unreadable_summaries.json")).select("summary_id")) == [(0,)]
+
+
+def test_publishing_stores_each_summarys_parameters(spark, tmp_path):
+    summary = {
+        "model_metrics": {"weak": {"roc_auc": 0.6}, "strong": {"roc_auc": 0.8}},
+        "data_info": {"output_shape": [10, 2]},
+        "feature_info": {"original_features": 20, "selected_features": 15},
+    }
+    row = {"summary_id": 7, "study_id": 1, "written_at": NOON, "summary_json": json.dumps(summary)}
+    publish_results(spark, add_rows(tmp_path, "run_summaries", [row]), str(tmp_path / "out"))
+    stored = spark.read.parquet(str(tmp_path / "out" / "parameters")).drop("batch", "batch_no")
+    assert rows_of(stored) == [(7, "10x2", 20, 0, 15, "strong")]
+
+
+def test_the_correlations_with_the_label_are_written_in_descending_order(spark, data_dir, tmp_path):
+    matrix = correlation_matrix(spark, data_dir, str(tmp_path)).where(f"field_b = '{LABEL}' AND field_a != field_b")
+    written = read_csv_folder(tmp_path / "label_correlations.csv")
+    assert written.pearson_r.is_monotonic_decreasing and len(written) == 20
+    assert dict(zip(written.field_a, written.pearson_r)) == pytest.approx({r.field_a: r.pearson_r for r in matrix.collect()})
+
+
+def test_the_exploratory_tables_describe_the_training_rows(spark, data_dir, training_frame, tmp_path):
+    exploratory_report(spark, data_dir, str(tmp_path))
+    labels, gaps, correlations = (
+        pd.read_parquet(tmp_path / f"{name}.parquet") for name in ("label_distribution", "missing_counts", "correlations")
+    )
+    assert dict(zip(labels[LABEL], labels.row_count)) == training_frame[LABEL].value_counts().to_dict()
+    assert dict(zip(gaps.field_name, gaps.missing_count)) == training_frame.isna().sum().to_dict()
+    found = correlations.set_index(["field_a", "field_b"]).pearson_r.to_dict()
+    assert found == pytest.approx(training_frame.corr().stack().to_dict(), abs=1e-9)
