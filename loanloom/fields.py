@@ -1,6 +1,7 @@
 """The fields of a loan application and of a decision request, and the values that they allow."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True)
@@ -8,8 +9,8 @@ class Rule:
     """The numbers that one field allows. Bounds are included unless `low_excluded` is set."""
 
     name: str
-    low: int
-    high: int | None = None
+    low: float
+    high: float | None = None
     whole: bool = False
     low_excluded: bool = False
 
@@ -67,4 +68,48 @@ AMOUNT = "hoehe"
 CONTINUOUS = (AMOUNT, "laufzeit", "lebensalter")
 REQUIRED_COLUMNS = (*FEATURES, RAW_LABEL)
 REQUEST_FIELDS = tuple(rule.name for rule in REQUEST_RULES)
-LOWEST_ALLOWED = {rule.name: rule.low for rule in FEATURE_RULES}
+
+
+@dataclass(frozen=True)
+class Fields:
+    """A lender's own applicant fields and label, stated as changes to the standard ones.
+
+    `changes` maps a field to the parts of its `Rule` that differ, such as {"laufzeit": {"high": 84}}.
+    A new name adds a field, which is a code if it is `whole`, and None removes one. `label` is the
+    raw label's column, of 0 and 1, and `bad_value` is the one of them that marks a bad loan.
+    """
+
+    changes: Mapping[str, Mapping | None] = field(default_factory=dict)
+    label: str = RAW_LABEL
+    bad_value: int = 0
+    amount: str = AMOUNT
+
+    @property
+    def rules(self) -> list[Rule]:
+        """The rule of every feature, in column order."""
+        standard = {rule.name: vars(rule) for rule in FEATURE_RULES}
+        kept = {name: change for name, change in (standard | dict(self.changes)).items() if change is not None}
+        return [Rule(**standard.get(name, {"name": name}) | dict(change)) for name, change in kept.items()]
+
+    @property
+    def label_rule(self) -> Rule:
+        """The rule of the raw label."""
+        return Rule(self.label, 0, 1, whole=True)
+
+    @property
+    def features(self) -> list[str]:
+        """The names of all features."""
+        return [rule.name for rule in self.rules]
+
+    @property
+    def codes(self) -> list[str]:
+        """The features that are whole-number codes."""
+        return [rule.name for rule in self.rules if rule.whole]
+
+    @property
+    def continuous(self) -> list[str]:
+        """The other features, the amount first."""
+        return sorted((rule.name for rule in self.rules if not rule.whole), key=lambda name: name != self.amount)
+
+
+STANDARD_FIELDS = Fields()

@@ -6,21 +6,11 @@ outliers and contradictions. Rules for columns that a table lacks are skipped.
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from loanloom.fields import (
-    AMOUNT,
-    FEATURE_RULES,
-    FEATURES,
-    LABEL,
-    LOWEST_ALLOWED,
-    RAW_LABEL,
-    RAW_LABEL_RULE,
-    REQUIRED_COLUMNS,
-    Rule,
-)
+from loanloom.fields import LABEL, REQUIRED_COLUMNS, STANDARD_FIELDS, Fields, Rule
 from loanloom.functions.parsing import finite, number, trimmed, valid_value, valid_value_of_text
 from loanloom.functions.sql import in_own_method, literal, quoted
 from loanloom.operators.columns import absent, present, with_expressions
@@ -48,24 +38,27 @@ def parse_numbers(df: DataFrame, columns: Iterable[str] = REQUIRED_COLUMNS) -> D
     return with_expressions(df, parsed)
 
 
-def clean_values(df: DataFrame, rules: Sequence[Rule] = FEATURE_RULES) -> DataFrame:
-    """Give each text or numeric field its typed, valid value or null, and turn a raw label into `target_bad`."""
-    types = dict(df.dtypes)
+def clean_values(df: DataFrame, rules: Sequence[Rule] | None = None, fields: Fields = STANDARD_FIELDS) -> DataFrame:
+    """Give each text or numeric field its typed, valid value or null, and turn a raw label into `target_bad`.
+
+    The `rules` are by default those of `fields`.
+    """
+    types, rules = dict(df.dtypes), fields.rules if rules is None else rules
 
     def clean(rule: Rule) -> str:
         if types[rule.name] == "string":
             return valid_value_of_text(rule, quoted(rule.name))
         return valid_value(rule, finite(quoted(rule.name)))
 
-    cleaned = {rule.name: clean(rule) for rule in (*rules, RAW_LABEL_RULE) if rule.name in types}
-    if RAW_LABEL in cleaned:
-        cleaned[LABEL] = f"1 - {cleaned.pop(RAW_LABEL)}"
-    return with_expressions(df, cleaned).drop(RAW_LABEL)
+    cleaned = {rule.name: clean(rule) for rule in rules if rule.name in types}
+    if fields.label in types:
+        cleaned[LABEL] = f"int({clean(fields.label_rule)} = {int(fields.bad_value)})"
+    return with_expressions(df, cleaned).drop(*{fields.label} - {LABEL})
 
 
-def derive_label(df: DataFrame) -> DataFrame:
+def derive_label(df: DataFrame, fields: Fields = STANDARD_FIELDS) -> DataFrame:
     """Turn the raw label, if there is one, into `target_bad` and touch nothing else."""
-    return clean_values(df, rules=())
+    return clean_values(df, (), fields)
 
 
 @dataclass(frozen=True)
@@ -73,10 +66,17 @@ class Cleaner(Step):
     """The first step of a saved model. It types raw rows and reads absent features as missing."""
 
     keep_forbidden: bool = False
+    fields: Fields = field(default_factory=Fields)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        complete = with_expressions(df, dict.fromkeys(absent(df, FEATURES), "double(NULL)"))
-        return derive_label(parse_numbers(complete, FEATURES)) if self.keep_forbidden else clean_values(complete)
+        complete = with_expressions(df, dict.fromkeys(absent(df, self.fields.features), "double(NULL)"))
+        if self.keep_forbidden:
+            return derive_label(parse_numbers(complete, self.fields.features), self.fields)
+        return clean_values(complete, fields=self.fields)
+
+    @classmethod
+    def _from_state(cls, state: dict) -> "Cleaner":
+        return cls(state["keep_forbidden"], Fields(**state.get("fields", {})))
 
 
 def labelled(df: DataFrame) -> DataFrame:
@@ -90,36 +90,38 @@ def assert_binary_label(df: DataFrame) -> DataFrame:
     return with_expressions(df, {LABEL: f"if({LABEL} IN (0, 1), {LABEL}, raise_error({message}))"})
 
 
-def fences(column: str, q1: float, q3: float) -> tuple[float, float]:
+def fences(column: str, q1: float, q3: float, fields: Fields = STANDARD_FIELDS) -> tuple[float, float]:
     """Tukey's outlier fences, the lower one raised to the lowest value that the column allows."""
     reach = FENCE_FACTOR * (q3 - q1)
-    return max(q1 - reach, float(LOWEST_ALLOWED.get(column, "-inf"))), q3 + reach
+    return max([q1 - reach, *(float(rule.low) for rule in fields.rules if rule.name == column)]), q3 + reach
 
 
-def drop_outliers(df: DataFrame, column: str = AMOUNT) -> DataFrame:
-    """Keep the rows between the column's fences. Rows without a value go too, unless none has one."""
+def drop_outliers(df: DataFrame, fields: Fields = STANDARD_FIELDS) -> DataFrame:
+    """Keep the rows between the amount's fences. Rows without an amount go too, unless none has one."""
+    column = fields.amount
     quartiles = quantiles(df, present(df, [column]), (0.25, 0.75))
     if column not in quartiles:
         return df
-    low, high = fences(column, *quartiles[column])
+    low, high = fences(column, *quartiles[column], fields)
     return df.where(f"{quoted(column)} >= {literal(low)} AND {quoted(column)} <= {literal(high)}")
 
 
-def strict_groups(valid: DataFrame) -> DataFrame:
+def strict_groups(valid: DataFrame, fields: Fields = STANDARD_FIELDS) -> DataFrame:
     """Drop amount outliers, fill the gaps and group equal applicants. Reads `valid` several times."""
-    kept = drop_outliers(valid)
-    return applicant_groups(Imputer.fit(kept).transform(kept), present(valid, FEATURES))
+    kept = drop_outliers(valid, fields)
+    filled = Imputer.fit(kept, fields.continuous, fields.codes).transform(kept)
+    return applicant_groups(filled, present(valid, fields.features))
 
 
-def clean_strictly(valid: DataFrame) -> DataFrame:
+def clean_strictly(valid: DataFrame, fields: Fields = STANDARD_FIELDS) -> DataFrame:
     """Training rows from valid values: no outliers, gaps, duplicates, conflicts or missing labels."""
-    return undisputed_rows(strict_groups(valid), present(valid, FEATURES))
+    return undisputed_rows(strict_groups(valid, fields), present(valid, fields.features))
 
 
-def distinct_numbers(raw: DataFrame) -> DataFrame:
+def distinct_numbers(raw: DataFrame, fields: Fields = STANDARD_FIELDS) -> DataFrame:
     """Drop rows that repeat another's trimmed text and label, then parse the numbers, allowed or not."""
-    features = present(raw, FEATURES)
-    texts = derive_label(trim_text(raw, features))
+    features = present(raw, fields.features)
+    texts = derive_label(trim_text(raw, features), fields)
     return parse_numbers(keep_first_copy(texts, present(texts, [*features, LABEL])), features)
 
 

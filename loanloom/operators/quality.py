@@ -62,13 +62,13 @@ def field_profile(raw: DataFrame, rules: Sequence[Rule] = APPLICATION_RULES) ->
     return small_table(raw.sparkSession, [(name, sum(of.values()), *of.values()) for name, of in sizes.items()], schema)
 
 
-def validation_report(raw: DataFrame, profile: DataFrame) -> dict:
+def validation_report(raw: DataFrame, profile: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> dict:
     """The shape, types and absent columns of a raw table, together with its `field_profile`."""
     fields = [row.asDict() for row in profile.collect()]
     return {
         "shape": [fields[0]["row_count"] if fields else raw.count(), len(raw.columns)],
         "column_types": dict(raw.dtypes),
-        "missing_columns": absent(raw, REQUIRED_COLUMNS),
+        "missing_columns": absent(raw, required),
         "missing_values": sum(field["blank_count"] for field in fields),
         "fields": fields,
     }

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.fields import FEATURES, ID, LABEL, RAW_LABEL
+from loanloom.fields import FEATURES, ID, LABEL, RAW_LABEL, STANDARD_FIELDS, Fields
+from loanloom.functions.sql import quoted
 from loanloom.models.stored import LinearTerms
 from loanloom.operators.cleaning import clean_strictly, clean_values, labelled
 from loanloom.operators.columns import present, require_columns
@@ -22,7 +23,7 @@ _DOCUMENT_BYTES_WORTH_A_TASK = 64 << 10
 
 
 def _id_and(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return raw.selectExpr(ID, *present(raw, columns))
+    return raw.selectExpr(ID, *map(quoted, present(raw, dict.fromkeys(columns))))
 
 
 def raw_history(spark: SparkSession, data_dir: str, columns: Sequence[str] = LABELLED_FEATURES) -> DataFrame:
@@ -35,16 +36,22 @@ def raw_feed(spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATUR
     return _id_and(load(spark, data_dir, "new_applications"), columns).distinct()
 
 
-def history(spark: SparkSession, data_dir: str, columns: Sequence[str] = LABELLED_FEATURES) -> DataFrame:
-    """The valid values of past applications, with `target_bad` in place of the raw label."""
+def history(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, fields: Fields = STANDARD_FIELDS
+) -> DataFrame:
+    """The valid values of past applications, by default of all `fields`, with `target_bad` for the raw label."""
+    columns = [*fields.features, fields.label] if columns is None else columns
     raw = raw_history(spark, data_dir, columns)
     is_slow_to_parse = len(columns) >= len(FEATURES)
-    return clean_values(spread(raw, ID) if is_slow_to_parse else raw)
+    return clean_values(spread(raw, ID) if is_slow_to_parse else raw, fields=fields)
 
 
-def labelled_history(spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATURES) -> DataFrame:
+def labelled_history(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, fields: Fields = STANDARD_FIELDS
+) -> DataFrame:
     """The past applications that have a label, raw or already derived."""
-    return labelled(require_columns(history(spark, data_dir, [*columns, RAW_LABEL, LABEL]), LABEL))
+    with_labels = [*(fields.features if columns is None else columns), fields.label, LABEL]
+    return labelled(require_columns(history(spark, data_dir, with_labels, fields), LABEL))
 
 
 def feed(spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATURES) -> DataFrame:
@@ -52,10 +59,10 @@ def feed(spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATURES)
     return clean_values(raw_feed(spark, data_dir, columns))
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_rows(spark: SparkSession, data_dir: str, fields: Fields = STANDARD_FIELDS) -> DataFrame:
     """The strictly cleaned history, stored so that it can be read many times."""
-    with cached(require_columns(history(spark, data_dir), LABEL)) as valid:
-        return materialize(clean_strictly(valid))
+    with cached(require_columns(history(spark, data_dir, fields=fields), LABEL)) as valid:
+        return materialize(clean_strictly(valid, fields))
 
 
 def spread_documents(table: DataFrame, key: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Models that go from raw text to a score: training one, and retraining it when the data has drifted."""
 
 import time
+from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.fields import ID, LABEL, SEED
+from loanloom.fields import ID, LABEL, SEED, STANDARD_FIELDS, Fields
 from loanloom.models.preparation import FEATURE_COUNT, FeatureConfig, fit_raw_model
 from loanloom.models.settings import Logistic, setting_of
 from loanloom.models.trees import TreeClassifier
@@ -36,24 +37,31 @@ def train_from_raw(
     selection: str = "mutual_info",
     component_count: int | None = None,
     seed: int = SEED,
+    hyperparameters: Mapping | None = None,
+    feature_switches: Mapping | None = None,
+    experiment: str = "raw_models",
+    fields: Fields = STANDARD_FIELDS,
 ) -> DataFrame:
     """Train one model from raw text to a score, with all preprocessing learned on the train side.
 
     It is saved as one file, model.json, which `score_with_saved_model` takes. Returns every
-    labelled application as scored by the reloaded copy.
+    labelled application as scored by the reloaded copy. `feature_switches` are further settings
+    of `FeatureConfig`, such as {"ratios": false}.
     """
-    setting, started = setting_of(kind), time.monotonic()
-    config = FeatureConfig(feature_count, selection, standardise=True, component_count=component_count)
+    setting, started = setting_of(kind, **(hyperparameters or {})), time.monotonic()
+    switches = {"standardise": True, "component_count": component_count, **(feature_switches or {})}
+    config = FeatureConfig(feature_count, selection, **switches)
     output = Output.of_job(spark, output_dir, "raw_model")
-    split = assign_split(materialize(labelled_history(spark, data_dir)), test_share, seed)
-    model = fit_raw_model(train_side(split), setting, config, seed).saved_copy(spark, output.path("model.json"))
+    split = assign_split(materialize(labelled_history(spark, data_dir, fields=fields)), test_share, seed)
+    fitted = fit_raw_model(train_side(split), setting, config, seed, fields)
+    model = fitted.saved_copy(spark, output.path("model.json"))
     scored = with_prediction(model.transform(split)).select(ID, "split_name", LABEL, "prob_class_1", "prediction")
     scores = output.table("predictions.parquet", scored)
 
     by_side = metrics_by(scores, "split_name")
     metrics = {f"{side}_{name}": value for side, values in by_side.items() for name, value in values.items()}
     params = asdict(setting) | asdict(config) | {"test_share": test_share, "seed": seed}
-    log_runs(spark, output.ledger_dir, "raw_models", [Run(kind, params, metrics, time.monotonic() - started)])
+    log_runs(spark, output.ledger_dir, experiment, [Run(kind, params, metrics, time.monotonic() - started)])
     classifier = model.steps[-1]
     summary = {"model_kind": kind, "params": params, "metrics": by_side, "features": classifier.features}
     if isinstance(classifier, TreeClassifier):

@@ -101,7 +101,7 @@ def _saved_model_and_its_inputs(
     *preparation, model = load_step(spark, model_path).steps
     if not isinstance(model, kind):
         raise ValueError(f"{model_path} holds a {type(model).__name__}, not a {kind.__name__}")
-    prepared = Chain(preparation).transform(raw_feed(spark, data_dir))
+    prepared = Chain(preparation).transform(load(spark, data_dir, "new_applications").distinct())
     return model, materialize(align_columns(prepared, model.features, keep=[ID]))
 
 

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.fields import FEATURES, ID, REQUIRED_COLUMNS
+from loanloom.fields import FEATURES, ID, STANDARD_FIELDS, Fields
 from loanloom.operators.columns import absent, present
 from loanloom.operators.duplicates import repeated_applicants
 from loanloom.operators.quality import (
@@ -14,29 +14,32 @@ from loanloom.operators.quality import (
     quality_by_group,
     validation_report,
 )
-from loanloom.plans.inputs import LABELLED_FEATURES, history, raw_history
+from loanloom.plans.inputs import LABELLED_FEATURES, history
 from loanloom.sources.output import Output
 from loanloom.sources.tables import load
 
 logger = logging.getLogger(__name__)
 
 
-def validate_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_applications(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fields: Fields = STANDARD_FIELDS
+) -> DataFrame:
     """Count each raw field's blank, non-numeric, out-of-bounds, fractional and valid cells.
 
     The JSON report also names the required columns that are absent.
     """
-    raw = load(spark, data_dir, "applications")
-    if missing := absent(raw, REQUIRED_COLUMNS):
+    raw, required = load(spark, data_dir, "applications"), [*fields.features, fields.label]
+    if missing := absent(raw, required):
         logger.warning("Required columns are absent: %s", ", ".join(missing))
-    profile = field_profile(raw)
-    Output.of_job(spark, output_dir, "validation").document("validation_report", validation_report(raw, profile))
+    profile = field_profile(raw, [*fields.rules, fields.label_rule])
+    report = validation_report(raw, profile, required)
+    Output.of_job(spark, output_dir, "validation").document("validation_report", report)
     return profile
 
 
-def invalid_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_code_values(spark: SparkSession, data_dir: str, fields: Fields = STANDARD_FIELDS) -> DataFrame:
     """List the forbidden numbers that occur in each coded field, and how often."""
-    return forbidden_codes(raw_history(spark, data_dir))
+    return forbidden_codes(load(spark, data_dir, "applications"), [*fields.rules, fields.label_rule])
 
 
 def most_missing_fields(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

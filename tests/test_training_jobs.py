@@ -1,16 +1,24 @@
 """The training jobs end to end: held-out quality, consistency of what they report, and resuming."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
 from loanloom.fields import ID, LABEL
+from loanloom.models import tuning
+from loanloom.models.settings import Forest
 from loanloom.operators.steps import load_step
 from loanloom.plans import full_run
 from loanloom.plans.raw_models import retrain_on_drift, train_and_score_feed, train_from_raw
 from loanloom.plans.reproducibility import reproducibility_rerun
-from loanloom.plans.scoring import explain_local_surrogates
+from loanloom.plans.scoring import (
+    explain_linear_scores,
+    explain_local_surrogates,
+    explain_tree_scores,
+    score_with_saved_model,
+)
 from loanloom.plans.tracking import compare_runs_report
 from loanloom.plans.training import compare_two_models, train_all_models
 from loanloom.plans.tuning import fit_kernel_svm, tune_boosting, tune_forest, tune_linear_models
@@ -52,6 +60,26 @@ def test_all_models_share_a_split_and_a_failing_one_does_not_stop_the_others(spa
     assert dict(ledger.collect()) == pytest.approx(precisions | {"svm": None})
 
 
+def test_the_default_models_hold_up_and_their_folds_foretell_the_test_side(spark, data_dir, tmp_path):
+    train_all_models(spark, data_dir, str(tmp_path))
+    results = read_json(tmp_path / "training_results.json")
+    assert not results["failures"] and len(results["models"]) == 5
+    assert results["models"]["random_forest"]["params"].items() >= {"tree_count": 300, "max_depth": 30}.items()
+    for metrics in (model["metrics"] for model in results["models"].values()):
+        assert metrics["roc_auc"] > 0.7
+        assert metrics["cv_accuracy_mean"] == pytest.approx(metrics["accuracy"], abs=0.04)
+
+
+def test_the_two_model_comparison_fails_if_the_forest_does(spark, data_dir, tmp_path, monkeypatch):
+    def lose_cluster(*_):
+        raise ConnectionError("cluster lost")
+
+    monkeypatch.setitem(tuning._LEARNERS, Forest, lose_cluster)
+    with pytest.raises(ConnectionError):
+        compare_two_models(spark, data_dir, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 def test_the_two_model_comparison_reports_the_metrics_of_its_own_rows(spark, data_dir, tmp_path):
     scores = frame_of(compare_two_models(spark, data_dir, str(tmp_path)))
     for _, rows in scores.groupby("model_name"):
@@ -129,6 +157,18 @@ def test_a_saved_tree_model_scores_the_raw_feed_and_can_be_explained(spark, data
         train_from_raw(spark, data_dir, kind="crystal_ball")
 
 
+@pytest.mark.parametrize(
+    ("explain", "kind", "hyperparameters"),
+    [(explain_tree_scores, "gradient_boosting", {"tree_count": 6, "max_depth": 12}), (explain_linear_scores, "svm", {})],
+)
+def test_the_contributions_of_a_saved_model_add_up_to_its_log_odds(spark, data_dir, tmp_path, explain, kind, hyperparameters):
+    train_from_raw(spark, data_dir, str(tmp_path), kind, hyperparameters=hyperparameters)
+    chances = frame_of(score_with_saved_model(spark, data_dir, str(tmp_path / "model.json"))).prob_class_1
+    parts = frame_of(explain(spark, data_dir, model_path=str(tmp_path / "model.json"))).drop(columns=ID)
+    np.testing.assert_allclose(parts.sum(axis=1), np.log(chances / (1 - chances)), atol=1e-9)
+    np.testing.assert_allclose(parts.drop(columns="base_value").mean(), 0, atol=1e-9)
+
+
 @pytest.mark.parametrize("has_drifted", [False, True])
 def test_retraining_happens_only_after_severe_drift(spark, tmp_path, has_drifted):
     for table in ("new_applications", "loan_outcomes", "model_terms"):
@@ -170,6 +210,12 @@ def test_a_full_run_resumes_after_a_failure_and_redoes_only_what_is_stale(spark,
     assert scores.test_average_precision[0] == pytest.approx(average_precision(*held_out(scores)))
     assert set(read_json(tmp_path / "run_summary.json")["stages"]) == set(full_run.STAGES)
 
+    names = ("metrics", "confusion_matrices", "classification_reports", "roc_curves", "precision_recall_curves")
+    metrics, confusion, report, roc, curve = (pd.read_parquet(tmp_path / "evaluation" / f"{n}.parquet") for n in names)
+    assert confusion.case_count.sum() == report.support.max() == (scores.split_name == "test").sum()
+    assert metrics.roc_auc.item() == pytest.approx(scores.test_roc_auc[0])
+    assert set(held_out(scores)[1]) == set(curve.threshold) <= set(roc.threshold)
+
     from_raw = load_step(spark, str(tmp_path / "model.json")).transform(load(spark, data_dir, "applications"))
     rescored = frame_of(from_raw.select(ID, "prob_class_1")).set_index(ID).prob_class_1[scores[ID]]
     np.testing.assert_allclose(rescored, scores.prob_class_1)
