@@ -43,7 +43,7 @@ def _parse(messages: DataFrame) -> DataFrame:
 
 
 def _links(parsed: DataFrame) -> DataFrame:
-    """Per message, quote `level` and earlier `source` message, how many `words` of the quoted passages it first wrote."""
+    """Per message, quote `level` and earlier `source` message, the `words` in the passages quoted from it."""
     rows = parsed.select(*_MESSAGE, "turn", F.inline("passages"))
     written = rows.where("level = 0").groupBy("thread", "passage")
     originals = written.agg(F.min("number").alias("source"), F.min_by("turn", "number").alias("source_turn"))

@@ -105,7 +105,8 @@ def _repeats_by_text(docs: DataFrame, sketcher: Sketcher, block_members: int) ->
     collisions = _collisions(sketches)
     units = _colliding_units(docs, collisions, sketcher)
     clustered = _paragraph_clusters(units, sketcher.threshold, block_members).union(_window_clusters(units))
-    stretches = materialize(merge_spans(clustered.where("original < rank"), "rank", F.min("original").alias("original")))
+    later = clustered.where("original < rank")
+    stretches = materialize(merge_spans(later, "rank", F.min("original").alias("original")))
 
     ids = collisions.selectExpr("rank AS original", "first_id AS original_id")
     repeat = F.struct("start", "end", "original_id")
@@ -128,7 +129,8 @@ def find_repeats(docs: DataFrame, sketcher: Sketcher = Sketcher(), block_members
     first_id = F.col("repeats.first_id")
     is_later_copy = first_id.isNotNull() & ~first_id.eqNullSafe(F.col("doc_id"))
     all_of_it = F.struct(F.lit(0).alias("start"), F.length(whole_text()).alias("end"), first_id.alias("original_id"))
-    return found.withColumn("repeats", F.coalesce(F.when(is_later_copy, F.array(all_of_it)), "repeats.spans", F.array()))
+    repeats = F.coalesce(F.when(is_later_copy, F.array(all_of_it)), "repeats.spans", F.array())
+    return found.withColumn("repeats", repeats)
 
 
 def remove_repeats(docs: DataFrame, sketcher: Sketcher = Sketcher(), block_members: int = BLOCK_MEMBERS) -> DataFrame:

@@ -51,7 +51,9 @@ class PositionalIndex:
         """Index whole texts: every word, or only those in column `term` of `terms`. A `folder` keeps the index."""
 
         def store(name: str, table: DataFrame) -> DataFrame:
-            return Output.of_job(docs.sparkSession, folder, "index").table(name, table) if folder else materialize(table)
+            if folder is None:
+                return materialize(table)
+            return Output.of_job(docs.sparkSession, folder, "index").table(name, table)
 
         texts = spread_texts(docs.select(whole_text().alias("text"))).withColumn("text_key", digest(F.col("text")))
         postings = texts.select("text_key", F.posexplode(words_of(F.col("text"))).alias("position", "term"))
@@ -87,7 +89,8 @@ class PositionalIndex:
         around = nearby.groupBy("query", "text_key", "anchor", "length").agg(
             F.sort_array(F.collect_list(F.struct("position", "term"))).alias("found")
         )
-        tails = around.selectExpr("*", "explode(transform(found, (word, i) -> slice(found, i + 1, size(found)))) AS tail")
+        from_each_word = "transform(found, (word, i) -> slice(found, i + 1, size(found)))"
+        tails = around.selectExpr("*", f"explode({from_each_word}) AS tail")
         ends = tails.where("size(array_distinct(tail.term)) = length").selectExpr(
             "query",
             "text_key",

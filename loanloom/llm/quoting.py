@@ -40,7 +40,8 @@ def own_text(text: str) -> str:
     lines = quote_levels(text)
     if not any(level for level, _ in lines):
         return text
-    runs = ("\n".join(content for _, content in run) for level, run in groupby(lines, lambda line: line[0]) if not level)
+    by_level = groupby(lines, lambda line: line[0])
+    runs = ("\n".join(content for _, content in run) for level, run in by_level if not level)
     return "\n\n".join(run.lstrip("\r\n").rstrip() for run in runs if run.strip())
 
 

@@ -46,7 +46,8 @@ links AS (
     SELECT one.vec_id, other.vec_id AS partner
     FROM comparable AS one JOIN comparable AS other USING (label)
     WHERE one.vec_id != other.vec_id
-        AND CASE WHEN len(one.vector) = len(other.vector) THEN list_cosine_similarity(one.vector, other.vector) END >= 0.98
+        AND CASE WHEN len(one.vector) = len(other.vector)
+            THEN list_cosine_similarity(one.vector, other.vector) END >= 0.98
 ),
 reached AS (
     SELECT vec_id, vec_id AS partner FROM embeddings

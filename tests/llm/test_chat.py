@@ -12,11 +12,12 @@ from loanloom.runtime import small_table
 from tests.llm.corpus import prose, with_clashes
 from tests.support import rows_of
 
+QUESTION = "Shall we meet on Monday? The room is free all day."
 THREAD = [
-    (1, 0, "ann", "Shall we meet on Monday? The room is free all day."),
+    (1, 0, "ann", QUESTION),
     (1, 1, "bo", "On Sunday, ann wrote:\n> shall we meet\n> on MONDAY?\n\nMonday is too early."),
     (1, 2, "cy", "I have booked it.\n\n> The room is free all day."),
-    (1, 3, "ann", "> ann wrote:\n> > Shall we meet on Monday? The room is free all day.\n>\n> Monday is too early.\nFriday?"),
+    (1, 3, "ann", f"> ann wrote:\n> > {QUESTION}\n>\n> Monday is too early.\nFriday?"),
     (1, 4, "bo", "> Nobody ever said this.\nFine."),
     (2, 0, "cy", "> Monday is too early.\nThat is from another thread."),
 ]

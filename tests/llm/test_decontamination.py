@@ -65,9 +65,10 @@ def test_the_overlap_job_equals_its_sql(spark, tmp_path, request, is_large):
     texts = [None, "", ITEM.upper(), edited(ITEM, 12), edited(ITEM, 9, 19), ITEM.replace(" ", "_\n"), "éclair 42"]
     texts += ["ÉCLAIR, 42!", "ha " * 30, f"{prose(2, 5000)} {ITEM} and {ITEM}"]
     docs = sample_table("documents").select(["doc_id", "text"]).to_pylist()
+    items += map(dict.values, sample_table("benchmark").to_pylist())
     tables = {
         "documents": documents(spark, [*map(dict.values, docs), *enumerate(texts, 1000)]).toArrow(),
-        "benchmark": small_table(spark, [*map(dict.values, sample_table("benchmark").to_pylist()), *items], ITEMS).toArrow(),
+        "benchmark": small_table(spark, items, ITEMS).toArrow(),
     }
     for name, table in tables.items():
         add_rows(tmp_path, name, table)

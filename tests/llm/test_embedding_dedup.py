@@ -42,7 +42,8 @@ def test_the_recursion_within_a_task_skips_distant_intervals_but_no_pair():
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     units = units[np.lexsort(np.floor(units / 0.2).T)]
     parts = list(Sequence(None, None, units, units).join(slice(0, 3000), slice(0, 3000), 0.98, 0.2))
-    assert sorted(pair for part in parts for pair in zip(*part)) == list(zip(*np.triu(units @ units.T >= 0.98, 1).nonzero()))
+    expected = np.triu(units @ units.T >= 0.98, 1).nonzero()
+    assert sorted(pair for part in parts for pair in zip(*part)) == list(zip(*expected))
     assert len(parts) < 16 * 17 / 2 * 0.6
 
 

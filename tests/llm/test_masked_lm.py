@@ -71,7 +71,8 @@ def test_held_out_text_scores_far_better_than_its_shuffled_words(spark, model):
 
 
 def test_scores_depend_neither_on_neighbouring_rows_nor_on_which_counts_tasks_carry(spark, model):
-    rows = [(None, "w01 rare once unseen"), (1, None), (2, " "), *[(3, "w01 rare once unseen")] * 2, (4, "w05 rare " * 9000)]
+    text = "w01 rare once unseen"
+    rows = [(None, text), (1, None), (2, " "), *[(3, text)] * 2, (4, "w05 rare " * 9000)]
     fewer = replace(model, vocabulary=Vocabulary.of(model.counts, TRAINING.classes, TRAINING.embedded_tokens, 20))
     carried, joined = (rows_of(score_documents(documents(spark, rows), variant)) for variant in (model, fewer))
     np.testing.assert_allclose(np.array(joined, float), np.array(carried, float), rtol=1e-5)

@@ -81,7 +81,8 @@ def test_the_job_removes_what_brute_force_removes(spark, tmp_path, as_if_large):
 
 
 def test_odd_rows_have_defined_results(spark):
-    rows = [(None, PASSAGE), (None, f"x\n{PASSAGE}"), (1, None), (2, ""), (3, "brief"), (4, "brief"), *[(5, PASSAGE)] * 2]
+    rows = [(None, PASSAGE), (None, f"x\n{PASSAGE}"), (1, None), (2, ""), (3, "brief"), (4, "brief")]
+    rows += [(5, PASSAGE)] * 2
     found = remove_repeats(documents(spark, rows))
     assert rows_of(found.select("doc_id", "text")) == [(None, ""), (None, "x\n"), *rows[2:]]
 

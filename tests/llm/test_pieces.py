@@ -19,7 +19,7 @@ from loanloom.runtime import small_table
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of, sample_table
 
-FRAGMENTS = [" ", " ", "     ", "▁", "\n", "\r", "\x00", "a", "b", "ab", "the", "ing", "ﬁ", "é", "梦", "🧪", "<s>", "1", ");"]
+FRAGMENTS = [" ", " ", "     ", "▁", "\n", "\r", "\x00", *"a b ab the ing ﬁ e\u0301 梦 🧪 <s> 1 );".split()]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(), min_size=1, max_size=4)
 
 

@@ -13,7 +13,7 @@ from tests.support import rows_of
 COPIED, OWN, PASSED_ON = (hashlib.sha1(name).hexdigest() for name in (b"copied", b"own", b"passed on"))
 ACCESS_KEY = "AKIA" + "Q7W3E5R2T6Y4U8I9"
 COPIED_TOKEN, OWN_TOKEN = "glpat-" + "Zq8Lm3Xv7Rt1Kp5Wn9Yh", "glpat-" + "Hy2Nw6Pk4Tr0Vx8Ml3Qz"
-FRAGMENTS = ["Token", "ſecret", "API_KEY", "passwd", "=", " = ", ":", '"', "'", " ", "\n", "😀", "abc", "AKIA", ACCESS_KEY, OWN]
+FRAGMENTS = [*"Token ſecret API_KEY passwd = : ' 😀 abc AKIA".split(), " = ", '"', " ", "\n", ACCESS_KEY, OWN]
 BASE_RULES = (
     ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),

@@ -55,4 +55,5 @@ def test_only_distinct_misses_are_encoded_and_each_tokenizer_has_its_own_counts(
     pq.write_table(stored.append_column("n_tokens", pa.array([-1])), folder / "altered.parquet")
     assert counts(["old text", "new", "new", None, ""]) == [-1, 1, 1, 0, 0]
     assert pq.read_table(folder).num_rows == 4
-    assert counts(["old text"], MODEL_FILE) == [len(sentencepiece.SentencePieceProcessor(MODEL_FILE).encode("old text"))]
+    pieces = sentencepiece.SentencePieceProcessor(MODEL_FILE).encode("old text")
+    assert counts(["old text"], MODEL_FILE) == [len(pieces)]
