@@ -94,7 +94,8 @@ def tree_contributions(filled: DataFrame, model: LeafModel) -> DataFrame:
 
     def explain(matrix: np.ndarray) -> np.ndarray:
         values = np.zeros((len(model.features), len(matrix)))
-        for pattern, path, value, (seen, shares) in zip(_patterns(model, matrix), model.paths, model.values, background):
+        leaves = zip(_patterns(model, matrix), model.paths, model.values, background)
+        for pattern, path, value, (seen, shares) in leaves:
             places = pattern.astype(np.intp) if len(seen) == 2 ** len(path) else seen.searchsorted(pattern)
             for position, by_pattern in zip(path, value * _reach_values(seen, shares, len(path))):
                 values[model.intervals[position].feature] += by_pattern.take(places)

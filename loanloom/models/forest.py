@@ -24,7 +24,8 @@ from loanloom.runtime import materialize
 def grow_in_tasks(data: TrainingData, setting: Forest, fit: FitRows, keep: Callable[[Growth], object]) -> list:
     """What `keep` takes from each group of finished trees, in the order of the trees."""
     spark, rules, rows = data.rows.sparkSession, Rules.of(setting, fit, data.seed), data.binned(fit)
-    shares = np.array_split(np.arange(setting.tree_count), min(setting.tree_count, spark.sparkContext.defaultParallelism))
+    task_count = min(setting.tree_count, spark.sparkContext.defaultParallelism)
+    shares = np.array_split(np.arange(setting.tree_count), task_count)
     grown = in_tasks(spark, lambda trees: [keep(growth) for growth in whole_trees(rules, trees, rows)], shares)
     return [part for share in grown for part in share]
 
@@ -60,15 +61,16 @@ def _covering_settings(settings: Sequence[Forest]) -> dict[Forest, dict[int, For
     }
 
 
+def _cut_to(forest: TreeClassifier, setting: Forest) -> TreeClassifier:
+    return replace(forest, roots=forest.roots[: setting.tree_count], depth=min(setting.max_depth, forest.depth))
+
+
 def held_out_forest_scores(data: TrainingData, settings: Sequence[Forest]) -> DataFrame:
     """`HELD_OUT_SCORES` of every row under every setting. Only one fold's forest exists at a time."""
     scores = []
     for covering, members in _covering_settings(settings).items():
         for fold in data.folds:
             whole = fit_forest(data, covering, fold)
-            cut_short = {
-                (number, fold): replace(whole, roots=whole.roots[: own.tree_count], depth=min(own.max_depth, whole.depth))
-                for number, own in members.items()
-            }
-            scores.append(materialize(data.score_held_out(cut_short)))
+            models = {(number, fold): _cut_to(whole, setting) for number, setting in members.items()}
+            scores.append(materialize(data.score_held_out(models)))
     return reduce(DataFrame.union, scores) if scores else data.score_held_out({})

@@ -174,7 +174,8 @@ class LeafModel:
         """The log-odds of a bad loan for each row of a feature matrix."""
         masks, sums = self._lookups
         if len(matrix) > (stride := 1 + _LEAF_BYTES_AT_ONCE // len(sums)):
-            return np.concatenate([self.log_odds(matrix[first : first + stride]) for first in range(0, len(matrix), stride)])
+            parts = np.split(matrix, range(stride, len(matrix), stride))
+            return np.concatenate([self.log_odds(part) for part in parts])
         reached = np.full((len(matrix), len(sums)), 255, np.uint8)
         for (points, allows), column in zip(masks, matrix.T):
             reached &= allows.take(np.searchsorted(points, column), axis=0)

@@ -48,7 +48,7 @@ def add(left, right):
 
 
 def in_tasks(spark: SparkSession, work: Callable, items: Sequence) -> list:
-    """`work(item)` for each item in a task of its own, in order. Results must be arrays, or lists and tuples of them."""
+    """`work(item)` for each item in a task of its own, in order. Its results travel by `pack`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pack(work(items[number])) for batch in batches for number in batch["id"].to_pylist())

@@ -58,7 +58,8 @@ def compare_runs_report(
 
 def rank_exported_runs(spark: SparkSession, data_dir: str, top_count: int = 5) -> DataFrame:
     """The top runs by `pr_auc` of `run_export`, a tracking tool's wide table with columns like metrics.pr_auc."""
-    wide = require_columns(strip_prefixes(read_table(spark, table_path(spark, data_dir, "run_export"))), "run_id", "pr_auc")
+    export = read_table(spark, table_path(spark, data_dir, "run_export"))
+    wide = require_columns(strip_prefixes(export), "run_id", "pr_auc")
     shown = parse_numbers(wide.select(*present(wide, ["run_id", "model_name", *RANKING_METRICS])), RANKING_METRICS)
     return shown.orderBy(F.desc_nulls_last("pr_auc"), "run_id").limit(top_count)
 

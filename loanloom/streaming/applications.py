@@ -108,9 +108,9 @@ class DriftSink:
 
     def _replace_alerts(self, alerts: DataFrame, days: set[date]) -> None:
         """Rewrite these days' partitions of the alert table. More rows can clear a day as well as flag it."""
-        path, flagged = self.output.path("alerts.parquet"), alerts.select("event_date").distinct().collect()
-        for day in days.difference(day for (day,) in flagged):
-            if exists(self.output.spark, partition := f"{path}/event_date={day}") or not exists(self.output.spark, path):
+        spark, path = self.output.spark, self.output.path("alerts.parquet")
+        for day in days.difference(day for (day,) in alerts.select("event_date").distinct().collect()):
+            if exists(spark, partition := f"{path}/event_date={day}") or not exists(spark, path):
                 write_table(alerts.drop("event_date").limit(0), partition)
         replace_partitions(alerts, path, "event_date")
 

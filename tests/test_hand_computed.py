@@ -1,6 +1,5 @@
 """Reports on inputs small enough to work out by hand."""
 
-import json
 import math
 
 import pytest
@@ -57,7 +56,7 @@ def test_a_tuned_model_may_lead_but_is_never_chosen(spark, tmp_path):
 
 
 def test_chi_square_is_corrected_only_with_one_degree_of_freedom(spark, tmp_path):
-    sides = {"applications": ("1" * 15 + "2" * 5, "1" * 10 + "2" * 10), "new_applications": ("1" * 5 + "2" * 15, "1123" * 5)}
+    sides = {"applications": ("1112" * 5, "1122" * 5), "new_applications": ("1222" * 5, "1123" * 5)}
     for table, (telephones, housings) in sides.items():
         rows = [applicant(n, telef=telef, wohn=wohn) for n, (telef, wohn) in enumerate(zip(telephones, housings))]
         add_rows(tmp_path, table, rows)
@@ -71,15 +70,16 @@ def test_chi_square_is_corrected_only_with_one_degree_of_freedom(spark, tmp_path
 
 
 def test_model_versions_rank_by_their_names_as_text(spark, tmp_path):
-    sizes = {"models/a/v10/model.bin": 1, "models/a/v10/metrics.csv": 2, "models/a/v9/model.bin.tmp": 4, "models/a/x": 8}
-    add_rows(tmp_path, "store_objects", [{"object_key": key, "size_bytes": size} for key, size in sizes.items()])
-    assert rows_of(list_model_versions(spark, str(tmp_path))) == [("a", "v10", 2, 2, 3, True), ("a", "v9", 1, 1, 4, False)]
+    sizes = {"v10/model.bin": 1, "v10/metrics.csv": 2, "v9/model.bin.tmp": 4, "stray": 8}
+    objects = [{"object_key": f"models/a/{key}", "size_bytes": size} for key, size in sizes.items()]
+    versions = list_model_versions(spark, add_rows(tmp_path, "store_objects", objects))
+    assert rows_of(versions) == [("a", "v10", 2, 2, 3, True), ("a", "v9", 1, 1, 4, False)]
 
 
 def test_summary_counts_compare_as_numbers_and_a_shape_needs_whole_ones(spark, tmp_path):
     facts = [("[12, 3]", "100"), ("[1.2e1, 3.0]", "1e2"), ('[12.7, "3"]', "100"), ("[12, 3]", '"100"')]
-    models = json.dumps({"m": {"roc_auc": 0.5}})
-    texts = [f'{{"model_metrics": {models}, "data_info": {{"output_shape": {s}, "duplicates": {n}}}}}' for s, n in facts]
+    template = '{"model_metrics": {"m": {}}, "data_info": {"output_shape": %s, "duplicates": %s}}'
+    texts = [template % pair for pair in facts]
     rows = [{"summary_id": n, "study_id": 1, "written_at": NOON, "summary_json": text} for n, text in enumerate(texts)]
     verdicts = reproducibility_verdicts(spark, add_rows(tmp_path, "run_summaries", rows))
     assert rows_of(verdicts.select("summary_id", "data_consistent")) == [(1, True), (2, False), (3, False)]
@@ -88,6 +88,7 @@ def test_summary_counts_compare_as_numbers_and_a_shape_needs_whole_ones(spark, t
 
 
 def test_a_wide_export_of_runs_is_ranked_by_number(spark, tmp_path):
-    (tmp_path / "run_export.csv").write_text("run_id,metrics.pr_auc,params.model_name\na,0.5,svm\nb,,none\nc,.75,forest\n")
+    lines = ["run_id,metrics.pr_auc,params.model_name", "a,0.5,svm", "b,,none", "c,.75,forest"]
+    (tmp_path / "run_export.csv").write_text("\n".join(lines))
     top = rank_exported_runs(spark, str(tmp_path), top_count=2)
     assert list(map(tuple, top.collect())) == [("c", "forest", 0.75), ("a", "svm", 0.5)]

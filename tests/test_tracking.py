@@ -75,14 +75,14 @@ def test_the_correlations_with_the_label_are_written_in_descending_order(spark,
     matrix = correlation_matrix(spark, data_dir, str(tmp_path)).where(f"field_b = '{LABEL}' AND field_a != field_b")
     written = read_csv_folder(tmp_path / "label_correlations.csv")
     assert written.pearson_r.is_monotonic_decreasing and len(written) == 20
-    assert dict(zip(written.field_a, written.pearson_r)) == pytest.approx({r.field_a: r.pearson_r for r in matrix.collect()})
+    expected = dict(matrix.select("field_a", "pearson_r").collect())
+    assert dict(zip(written.field_a, written.pearson_r)) == pytest.approx(expected)
 
 
 def test_the_exploratory_tables_describe_the_training_rows(spark, data_dir, training_frame, tmp_path):
     exploratory_report(spark, data_dir, str(tmp_path))
-    labels, gaps, correlations = (
-        pd.read_parquet(tmp_path / f"{name}.parquet") for name in ("label_distribution", "missing_counts", "correlations")
-    )
+    names = ("label_distribution", "missing_counts", "correlations")
+    labels, gaps, correlations = (pd.read_parquet(tmp_path / f"{name}.parquet") for name in names)
     assert dict(zip(labels[LABEL], labels.row_count)) == training_frame[LABEL].value_counts().to_dict()
     assert dict(zip(gaps.field_name, gaps.missing_count)) == training_frame.isna().sum().to_dict()
     found = correlations.set_index(["field_a", "field_b"]).pearson_r.to_dict()

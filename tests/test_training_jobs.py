@@ -158,11 +158,14 @@ def test_a_saved_tree_model_scores_the_raw_feed_and_can_be_explained(spark, data
 
 
 @pytest.mark.parametrize(
-    ("explain", "kind", "hyperparameters"),
-    [(explain_tree_scores, "gradient_boosting", {"tree_count": 6, "max_depth": 12}), (explain_linear_scores, "svm", {})],
+    ("explain", "kind", "values"),
+    [
+        (explain_tree_scores, "gradient_boosting", {"tree_count": 6, "max_depth": 12}),
+        (explain_linear_scores, "svm", {}),
+    ],
 )
-def test_the_contributions_of_a_saved_model_add_up_to_its_log_odds(spark, data_dir, tmp_path, explain, kind, hyperparameters):
-    train_from_raw(spark, data_dir, str(tmp_path), kind, hyperparameters=hyperparameters)
+def test_the_contributions_of_a_saved_model_add_up_to_its_log_odds(spark, data_dir, tmp_path, explain, kind, values):
+    train_from_raw(spark, data_dir, str(tmp_path), kind, hyperparameters=values)
     chances = frame_of(score_with_saved_model(spark, data_dir, str(tmp_path / "model.json"))).prob_class_1
     parts = frame_of(explain(spark, data_dir, model_path=str(tmp_path / "model.json"))).drop(columns=ID)
     np.testing.assert_allclose(parts.sum(axis=1), np.log(chances / (1 - chances)), atol=1e-9)
