@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from loanloom.llm.frames import digest, spread_texts, whole_text
 from loanloom.operators.skew import join_lookup
 from loanloom.runtime import is_small, materialize
-from loanloom.sources.output import Output
 
 # A word consists of ASCII letters and digits and of anything beyond ASCII.
 WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
@@ -48,12 +47,13 @@ class PositionalIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, terms: DataFrame | None = None, folder: str | None = None) -> "PositionalIndex":
-        """Index whole texts: every word, or only those in column `term` of `terms`. A `folder` keeps the index."""
+        """Index whole texts: every word, or only those in column `term` of `terms`. A new `folder` keeps it."""
 
         def store(name: str, table: DataFrame) -> DataFrame:
             if folder is None:
                 return materialize(table)
-            return Output.of_job(docs.sparkSession, folder, "index").table(name, table)
+            table.write.parquet(f"{folder}/{name}")
+            return docs.sparkSession.read.parquet(f"{folder}/{name}")
 
         texts = spread_texts(docs.select(whole_text().alias("text"))).withColumn("text_key", digest(F.col("text")))
         postings = texts.select("text_key", F.posexplode(words_of(F.col("text"))).alias("position", "term"))
