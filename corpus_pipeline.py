@@ -10,7 +10,7 @@ from loanloom.llm.pieces import PieceCodec, encode_pieces
 from loanloom.llm.secret_scan import redact_secrets
 from loanloom.llm.simhash import drop_near_duplicates
 from loanloom.llm.tokenizer_files import tokenizer_path
-from loanloom.sources.output import Output
+from loanloom.runtime import new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +29,10 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask all credentials but the widely copied examples, and measure the texts anew."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Mask all credentials but the widely copied examples, and measure the changed texts anew."""
+    masked = redact_secrets(docs.select("doc_id", "source", "text", F.struct("*").alias("row")))
+    changed = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
+    return masked.withColumn("row", F.coalesce(F.when(F.expr("text != row.text"), changed), "row")).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +51,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the data folder's documents. Each result is written to `output_dir` and read back."""
-    output, docs = Output.of_job(spark, output_dir, "corpus_pipeline"), corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to the data folder's documents. Each writes a new table in `output_dir` for the next to read."""
+    folder, docs = output_dir or new_folder(spark, "corpus_pipeline"), corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = output.table(name, stage(spark, docs, sf_dir))
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
