@@ -1,6 +1,7 @@
 """Fitted preprocessing steps: a little learned state plus a row-by-row transformation."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from importlib import import_module
 
@@ -69,3 +70,9 @@ def restore_step(description: dict) -> Step:
 def load_step(spark: SparkSession, path: str) -> Step:
     """Load a saved step or chain."""
     return restore_step(read_document(spark, path))
+
+
+def save_as_chain(spark: SparkSession, step_paths: Sequence[str], path: str) -> None:
+    """Join saved steps into one saved `Chain`, without unpacking a large model on the way."""
+    steps = [read_document(spark, step_path) for step_path in step_paths]
+    write_document(spark, path, Chain([]).describe() | {"state": {"steps": steps}})
