@@ -1,4 +1,8 @@
-"""From raw documents to token ids: five stages, each working on all that the one before it kept."""
+"""From raw documents to token ids: five stages, each working on all that the one before it kept.
+
+Every stage reads whole texts of any length, carries extra columns along under any name, accepts
+null in every column and turns an empty table into an empty one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,29 +18,44 @@ from loanloom.runtime import new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or are far from every language that `docs` is labelled with."""
+    """Drop the documents that are far from every language that `docs` is labelled with.
+
+    Null, empty and letterless texts go too. A row's own label, null or not, has no say, and repeated rows fare alike.
+    """
     return drop_rejected(docs, fit_language_model(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and that only once."""
+    """Keep the document with the smallest id of each group of near duplicates, and that only once.
+
+    Null ids come last and a digest settles ties. Null and empty texts form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a window of the data folder's benchmark."""
+    """Drop the documents that hold a window of the data folder's benchmark, in all their rows.
+
+    Null and empty texts stay.
+    """
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask all credentials but the widely copied examples, and measure the changed texts anew."""
+    """Mask all credentials but the widely copied examples, and measure the changed texts anew.
+
+    Every row stays. The owner is `source`, with null as one more, and repeated rows do not make an example.
+    """
     masked = redact_secrets(docs.select("doc_id", "source", "text", F.struct("*").alias("row")))
     changed = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
     return masked.withColumn("row", F.coalesce(F.when(F.expr("text != row.text"), changed), "row")).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, and note whether they decode back to it."""
+    """Replace each text by its SentencePiece ids, and note whether they decode back to it.
+
+    Every row stays, and null and empty texts have no pieces. The three new columns replace any of their names.
+    """
     encoded = encode_pieces(docs, PieceCodec.load(spark, tokenizer_path(PIECE_MODEL)))
     return encoded.drop("text").withColumn("n_pieces", F.size("piece_ids").cast("bigint"))
 
