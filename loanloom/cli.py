@@ -5,10 +5,11 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import is_dataclass
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,12 +21,12 @@ _HELPER_MODULES = ("inputs", "sql")
 logger = logging.getLogger(__name__)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules that start from a session and a data folder."""
+def jobs(modules: Iterable[ModuleType] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that start from a session and a data folder, by default those of `plans`."""
     names = (info.name for info in pkgutil.iter_modules(plans.__path__) if info.name not in _HELPER_MODULES)
     return {
         name: function
-        for module in (import_module(f"{plans.__name__}.{name}") for name in names)
+        for module in modules or (import_module(f"{plans.__name__}.{name}") for name in names)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -45,15 +46,16 @@ def _reader(parameter: inspect.Parameter) -> Callable[[str], object]:
     return _json_value
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(modules: Iterable[ModuleType] = ()) -> argparse.ArgumentParser:
+    """The parser for all `jobs`."""
     parser = argparse.ArgumentParser(
         "loanloom", epilog="Options other than names and paths take JSON, or @FILE to read it from a file."
     )
     parser.add_argument("--master", help="Spark master; by default whatever the Spark configuration names")
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
+    parser.add_argument("--save", help="a new folder for the whole result, as Parquet")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(jobs(modules).items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -70,13 +72,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, modules: Iterable[ModuleType] = ()) -> int:
     """Run one job and print the start of its result. Returns the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    job, master, shown = (options.pop(name) for name in ("job", "master", "show"))
+    job, master, shown, folder = (options.pop(name) for name in ("job", "master", "show", "save"))
     try:
-        job(start_session(job.__name__, master), **options).show(shown)
+        result = job(start_session(job.__name__, master), **options)
+        if folder:
+            result.write.parquet(folder)
+            result = result.sparkSession.read.parquet(folder)
+        result.show(shown)
     except (FileNotFoundError, LookupError, RuntimeError, ValueError) as error:
         logger.error("%s: %s", type(error).__name__, error)
         return 1
