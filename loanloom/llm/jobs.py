@@ -13,20 +13,15 @@ from loanloom.llm.passages import remove_repeats
 from loanloom.llm.pieces import PieceCodec, encode_pieces
 from loanloom.llm.secret_scan import BASE_KINDS, find_secrets
 from loanloom.llm.simhash import near_duplicate_groups
+from loanloom.llm.tables import corpus_table
 from loanloom.llm.token_counts import count_tokens
 from loanloom.llm.tokenizer_files import tokenizer_path
 from loanloom.runtime import new_folder
-from loanloom.sources.formats import read_table
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
-def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `name`.parquet from a data folder."""
-    return read_table(spark, f"{data_dir}/{name}.parquet")
-
-
 def reply_ordered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation in reply order and without quotes, as ChatML."""
     return format_chats(thread_messages(corpus_table(spark, data_dir, "conversations")))
