@@ -7,7 +7,6 @@ explains each row against that summary.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,20 +65,19 @@ def _background(filled: DataFrame, model: LeafModel) -> list[tuple[np.ndarray, n
     return list(zip(np.split(patterns, starts), np.split(rows / rows[leaves == 0].sum(), starts)))
 
 
-@cache
 def _shapley_weights(size: int) -> np.ndarray:
     """What each of a conditions that only one row meets is worth, if b others are met only by the other row."""
     return np.array([[1 / (a * math.comb(a + b, a)) if a else 0.0 for b in range(size + 1)] for a in range(size + 1)])
 
 
-def _reach_values(seen: np.ndarray, shares: np.ndarray, size: int) -> np.ndarray:
+def _reach_values(seen: np.ndarray, shares: np.ndarray, size: int, weights: np.ndarray) -> np.ndarray:
     """Per condition and `seen` pattern, the Shapley value for reaching a leaf against that background.
 
     A mixed row reaches the leaf if no condition fails in both rows, and it takes each condition that
     fails in one of them from the other (Lundberg et al. 2020).
     """
     fails, failures = (seen[:, None] >> np.arange(size) & 1).astype(float), np.bitwise_count(seen)
-    weights, values = _shapley_weights(size), []
+    values = []
     for own in np.array_split(np.arange(len(seen)), 1 + len(seen) ** 2 // _PATTERN_PAIRS_AT_ONCE):
         mixable = (seen[own, None] & seen == 0) * shares
         gained = (mixable * weights[failures, failures[own, None]]) @ fails
@@ -90,14 +88,14 @@ def _reach_values(seen: np.ndarray, shares: np.ndarray, size: int) -> np.ndarray
 
 def tree_contributions(filled: DataFrame, model: LeafModel) -> DataFrame:
     """`base_value` and each feature's exact Shapley value, in the unit of the leaves. Reads `filled` twice."""
-    background = _background(filled, model)
+    background, weights = _background(filled, model), _shapley_weights(len(model.features))
 
     def explain(matrix: np.ndarray) -> np.ndarray:
         values = np.zeros((len(model.features), len(matrix)))
         leaves = zip(_patterns(model, matrix), model.paths, model.values, background)
         for pattern, path, value, (seen, shares) in leaves:
             places = pattern.astype(np.intp) if len(seen) == 2 ** len(path) else seen.searchsorted(pattern)
-            for position, by_pattern in zip(path, value * _reach_values(seen, shares, len(path))):
+            for position, by_pattern in zip(path, value * _reach_values(seen, shares, len(path), weights)):
                 values[model.intervals[position].feature] += by_pattern.take(places)
         return values.T
 

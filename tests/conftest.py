@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Tasks must not find the package in the working folder, as they would not on a cluster.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # A zone with daylight saving time shows that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Europe/Berlin",
     }
