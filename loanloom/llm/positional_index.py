@@ -47,7 +47,10 @@ class PositionalIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, terms: DataFrame | None = None, folder: str | None = None) -> "PositionalIndex":
-        """Index whole texts: every word, or only those in column `term` of `terms`. A new `folder` keeps it."""
+        """Index whole texts, in a new `folder` if the index is to last.
+
+        If all queries' words are known, as column `term` of `terms`, other words may be left out.
+        """
 
         def store(name: str, table: DataFrame) -> DataFrame:
             if folder is None:
