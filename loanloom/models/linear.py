@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from loanloom.functions import arithmetic
 from loanloom.functions.sql import literal, quoted, total
 from loanloom.models.classifier import Classifier, sigmoid, standardise
-from loanloom.models.data import NO_FOLD, TrainingData
+from loanloom.models.data import TrainingData
 from loanloom.models.newton import Objective, minimise
 from loanloom.models.settings import KernelSvm, LinearSvm, Logistic
 from loanloom.operators.columns import require_columns, with_expressions
