@@ -7,7 +7,6 @@ import re
 from loanloom.llm.jobs import secret_report
 from loanloom.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm.corpus import documents, prose
-from tests.support import rows_of
 
 # All credentials in this file are made up for the tests.
 COPIED, OWN, PASSED_ON = (hashlib.sha1(name).hexdigest() for name in (b"copied", b"own", b"passed on"))
