@@ -1,99 +1,121 @@
 """A SentencePiece model as a weighted transducer from characters to piece ids.
 
-Three machines are composed with an input, state by state as it is read:
+Three machines are composed with an input. Their states are made when an input first reaches them.
 
-- the normaliser, which is deterministic and so just rewrites the input;
-- the lexicon, with one path per piece, and a fallback arc that spells any other character in bytes;
-- the weights. A unigram piece costs its negative score. BPE scores are merge ranks, whose sum means
+- The normaliser is deterministic, and so just rewrites the input.
+- The lexicon has an arc for each piece, and a fallback arc that spells any other character in bytes.
+- The weights: a unigram piece costs its negative score. BPE scores are merge ranks, whose sum means
   nothing; but a sequence is the BPE encoding exactly if each two neighbours would stay apart when
   encoded by themselves (Berglund et al. 2024). So such a pair costs 0, and any other is infinite.
 
 The shortest path in the tropical semiring (min, +) is then the encoding that the library gives.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 from math import inf
 
 from loanloom.llm.piece_model import SPACE_MARK, Kind, PieceModel
 
-_OUTPUT = ""
-_NO_PIECE = ""
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED = 400_000
-_LONGEST_REMEMBERED_PREFIX = 32
+_MAX_REMEMBERED_ARCS = 1_000_000
 
-# A path's weight, its last piece, that piece's output in reverse, and the path before it.
-Path = tuple[float, str, tuple[int, ...], "Path | None"]
-_EMPTY_PATH: Path = (0.0, _NO_PIECE, (), None)
 
+class State(dict):
+    """Maps a symbol to what its arc gives, which `arc` works out when the symbol is first read."""
+
+    def __init__(self, arc: Callable):
+        super().__init__()
+        self.arc = arc
+
+    def __missing__(self, symbol: str):
+        return self.setdefault(symbol, self.arc(symbol))
+
+
+def _prefixes(strings: dict[str, object]) -> set[str]:
+    return {string[:end] for string in strings for end in range(1, len(string) + 1)}
 
-def _prefix_tree(entries: Iterable[tuple[Iterable[str], object]]) -> dict:
-    """The start state of a deterministic machine. A state maps symbols to states and `_OUTPUT` to its output."""
-    start = {}
-    for symbols, output in entries:
-        state = start
-        for symbol in symbols:
-            state = state.setdefault(symbol, {})
-        state[_OUTPUT] = output
-    return start
 
+def _merge_history(scores: dict[str, float], piece: str) -> list[tuple[str, str, float]]:
+    """While BPE merges a piece's characters: the first symbol, the last symbol and the next merge's score."""
+    symbols, steps = list(piece), []
+    while not steps or steps[-1][2] > -inf:
+        merges = [scores.get(left + right, -inf) for left, right in pairwise(symbols)] or [-inf]
+        at = merges.index(max(merges))
+        steps.append((symbols[0], symbols[-1], merges[at]))
+        symbols[at : at + 2] = ["".join(symbols[at : at + 2])]
+    return steps
 
-class Normaliser:
-    """Applies a model's longest matching rewrite rule at each place, and then its handling of spaces."""
+
+class PieceTransducer:
+    """The three machines of a model. Only the model travels to a task, where they are compiled anew."""
 
     def __init__(self, model: PieceModel):
-        self.start = _prefix_tree(model.rules.items())
+        self.model, self.ids, self.unknown_id = model, model.ids_of(Kind.NORMAL), model.kinds.index(Kind.UNKNOWN)
+        self.scores = {piece: model.scores[number] for piece, number in self.ids.items()}
+        self.byte_ids = {int(piece[1:-1], 16): number for piece, number in model.ids_of(Kind.BYTE).items()}
+        self.unknown_weight = 0.0 if model.merges else _UNKNOWN_PENALTY - min(self.scores.values())
+        self.piece_prefixes, self.rule_prefixes = _prefixes(self.ids), _prefixes(model.rules)
         self.rules_stay_in_words = not any(" " in source for source in model.rules)
-        self.adds_prefix, self.squeezes_spaces = model.adds_prefix, model.squeezes_spaces
-
-    def _outputs(self, text: str) -> Iterator[str]:
-        at = 0
-        while at < len(text):
-            state, ahead, output = self.start, at, text[at]
-            at += 1
-            while ahead < len(text) and (state := state.get(text[ahead])):
-                ahead += 1
-                if _OUTPUT in state:
-                    at, output = ahead, state[_OUTPUT]
-            yield output
-
-    @cached_property
-    def _rewrite(self):
-        return lru_cache(_REMEMBERED * self.rules_stay_in_words)(lambda text: "".join(self._outputs(text)))
-
-    def __call__(self, text: str) -> str:
-        prefix = " " if text and self.adds_prefix else ""
-        if self.start:
-            text = " ".join(map(self._rewrite, text.split(" ") if self.rules_stay_in_words else [text]))
-        if self.squeezes_spaces:
+        self._forget_states()
+
+    def __reduce__(self):
+        return PieceTransducer, (self.model,)
+
+    def _forget_states(self) -> None:
+        self.rewrites = State(lambda text: "".join(self._rewritten(text)))
+        self.lexicon = State(lambda read: (State(partial(self._lexicon_state, read)), self._arcs_into(read)))
+        self.weights = State(lambda previous: State(partial(self._weight, previous)))
+        self.histories = State(partial(_merge_history, self.scores))
+
+    def _rewritten(self, text: str) -> Iterator[str]:
+        """The output of the longest rule at each place, or the character itself."""
+        start = 0
+        while start < len(text):
+            end = longest = start + 1
+            while end <= len(text) and text[start:end] in self.rule_prefixes:
+                longest, end = end if text[start:end] in self.model.rules else longest, end + 1
+            yield self.model.rules.get(text[start:longest], text[start])
+            start = longest
+
+    def normalise(self, text: str) -> str:
+        """Apply the model's rules, and then its handling of spaces."""
+        prefix = " " if text and self.model.adds_prefix else ""
+        if self.model.rules:
+            in_words = self.rules_stay_in_words
+            text = " ".join(map(self.rewrites.__getitem__, text.split(" "))) if in_words else self.rewrites.arc(text)
+        if self.model.squeezes_spaces:
             return (prefix + " ".join(filter(None, text.split(" ")))).replace(" ", SPACE_MARK).rstrip(SPACE_MARK)
         return (prefix + text).replace(" ", SPACE_MARK)
 
-
-class MergeWeights(dict):
-    """The weight, 0 or infinite, of each pair (previous piece, piece) under BPE, worked out when first needed."""
-
-    def __init__(self, scores: dict[str, float]):
-        super().__init__()
-        self.scores, self.histories = scores, {}
-
-    def _history(self, piece: str) -> list[tuple[str, str, float]]:
-        """While a piece's characters merge: the first symbol, the last symbol and the next merge's score."""
-        if piece not in self.histories:
-            symbols, steps = list(piece), []
-            while not steps or steps[-1][2] > -inf:
-                scores = [self.scores.get(left + right, -inf) for left, right in pairwise(symbols)] or [-inf]
-                at = scores.index(max(scores))
-                steps.append((symbols[0], symbols[-1], scores[at]))
-                symbols[at : at + 2] = ["".join(symbols[at : at + 2])]
-            self.histories[piece] = steps
-        return self.histories[piece]
+    def _lexicon_state(self, read: str, character: str) -> tuple[State, list]:
+        """A state is the longest end of the input that some piece starts with, or else the last character."""
+        read += character
+        while len(read) > 1 and read not in self.piece_prefixes:
+            read = read[1:]
+        return self.lexicon[read]
+
+    def _arcs_into(self, read: str) -> list[tuple[int, str | None, State, list[int]]]:
+        """What ends here, longest first: how far back it starts, its piece, the weights after it, its ids reversed."""
+        pieces = (read[start:] for start in range(len(read)) if read[start:] in self.ids)
+        arcs = [(-len(p), p, self.weights[p if self.model.merges else None], [self.ids[p]]) for p in pieces]
+        if read[-1] not in self.ids:
+            ids = [self.byte_ids[byte] for byte in read[-1].encode()] if self.byte_ids else [self.unknown_id]
+            arcs.append((-1, None, self.weights[None], ids[::-1]))
+        return arcs
+
+    def _weight(self, previous: str | None, piece: str | None) -> float:
+        if piece is None:
+            return self.unknown_weight
+        if not self.model.merges:
+            return -self.scores[piece]
+        can_form = self.histories[piece][-1][0] == piece
+        return 0.0 if can_form and (previous is None or self._stay_apart(previous, piece)) else inf
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Replay the merges of both in order, the best and then the leftmost first, watching their border."""
-        lefts, rights = iter(self._history(left)), iter(self._history(right))
+        lefts, rights = iter(self.histories[left]), iter(self.histories[right])
         (_, last, next_left), (first, _, next_right) = next(lefts), next(rights)
         while (across := self.scores.get(last + first, -inf)) <= next_left or across < next_right:
             if next_left == next_right == -inf:
@@ -104,65 +126,34 @@ class MergeWeights(dict):
                 first, _, next_right = next(rights)
         return False
 
-    def __missing__(self, pair: tuple[str, str]) -> float:
-        previous, piece = pair
-        can_form = self._history(piece)[-1][0] == piece
-        if len(self) > _REMEMBERED:
-            self.clear()
-        self[pair] = 0.0 if can_form and (previous == _NO_PIECE or self._stay_apart(previous, piece)) else inf
-        return self[pair]
-
-
-class PieceTransducer:
-    """The lexicon and weights of a model. Its size is bounded by the vocabulary."""
-
-    def __init__(self, model: PieceModel):
-        ids = model.ids_of(Kind.NORMAL)
-        scores = {piece: model.scores[number] for piece, number in ids.items()}
-        # Pieces are stored back to front, so that one walk finds all arcs into a position.
-        self.lexicon = _prefix_tree(
-            (reversed(piece), (0.0 if model.merges else -scores[piece], piece, (ids[piece],))) for piece in ids
-        )
-        self.pair_weights = MergeWeights(scores) if model.merges else None
-        self.byte_ids = {int(piece[1:-1], 16): number for piece, number in model.ids_of(Kind.BYTE).items()}
-        self.unknown_id = model.kinds.index(Kind.UNKNOWN)
-        self.unknown_weight = 0.0 if model.merges else _UNKNOWN_PENALTY - min(scores.values())
-        self.paths: dict[str, Path] = {}
-
-    def _fallback(self, character: str, before: Path) -> Path:
-        ids = [self.byte_ids[byte] for byte in character.encode()] if self.byte_ids else [self.unknown_id]
-        return before[0] + self.unknown_weight, _NO_PIECE, tuple(reversed(ids)), before
-
-    def _relax(self, text: str, paths: list[Path]) -> Path:
-        """The shortest path to the next position, given those to all earlier ones. Longer pieces win ties."""
-        at, state, pair_weights = len(paths) - 1, self.lexicon, self.pair_weights
-        best = (inf, *_EMPTY_PATH[1:]) if _OUTPUT in state.get(text[at], ()) else self._fallback(text[at], paths[at])
-        while at >= 0 and (state := state.get(text[at])):
-            if arc := state.get(_OUTPUT):
-                (weight, piece, output), before = arc, paths[at]
-                weight += before[0] if pair_weights is None else before[0] + pair_weights[before[1], piece]
-                if weight <= best[0]:
-                    best = weight, piece, output, before
-            at -= 1
-        return best
-
-    def _shortest_path(self, text: str) -> Path:
-        """A prefix's shortest path does not depend on what follows, so words share those of their prefixes."""
-        known, paths = self.paths, [_EMPTY_PATH]
-        if len(known) > _REMEMBERED:
-            known.clear()
-        for end in range(1, min(len(text), _LONGEST_REMEMBERED_PREFIX) + 1):
-            prefix = text[:end]
-            paths.append(known.get(prefix) or known.setdefault(prefix, self._relax(text, paths)))
-        while len(paths) <= len(text):
-            paths.append(self._relax(text, paths))
-        return paths[-1]
-
-    def encode(self, text: str) -> list[int]:
-        """The output of the shortest path for a normalised text."""
-        path, ids = self.paths.get(text) or self._shortest_path(text), []
-        while path:
-            _, _, output, path = path
-            ids += output
-        ids.reverse()
-        return ids
+    def shortest_paths(self, texts: list[str], shared: list[int]) -> tuple[list[int], list[int]]:
+        """The ids of normalised texts in a row, and the offsets at which each text's start and the last end.
+
+        Paths into a position do not depend on what follows. So each text takes over those of the
+        `shared` characters that it has in common with the one before it.
+        """
+        states = [self.rewrites, *self.weights.values(), *(state for state, _ in self.lexicon.values())]
+        if sum(map(len, states)) > _MAX_REMEMBERED_ARCS:
+            self._forget_states()
+        # Per position: the shortest path's weight, its states in the lexicon and the weights, its last ids, its rest.
+        paths, ids, offsets = [(0.0, State(partial(self._lexicon_state, "")), self.weights[None], [], None)], [], [0]
+        for text, known in zip(texts, shared):
+            del paths[known + 1 :]
+            best = paths[known]
+            for character in text[known:]:
+                (state, arcs), lowest = best[1][character], inf
+                for start, piece, weights, output in arcs:
+                    before = paths[start]
+                    if (weight := before[0] + before[2][piece]) < lowest:
+                        best, lowest = (weight, state, weights, output, before), weight
+                        # No weight is negative, so nothing is shorter than 0.
+                        if not weight:
+                            break
+                paths.append(best)
+            backwards = []
+            while best:
+                _, _, _, output, best = best
+                backwards += output
+            ids += backwards[::-1]
+            offsets.append(len(ids))
+        return ids, offsets

@@ -1,5 +1,6 @@
 """SentencePiece encoding and decoding of whole texts, without a shuffle, through `piece_transducer`."""
 
+from codecs import utf_32_le_decode
 from collections.abc import Iterable
 from itertools import pairwise
 
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from loanloom.llm.batches import distinct_segments
 from loanloom.llm.frames import map_texts, spread_texts
 from loanloom.llm.piece_model import SPACE_MARK, Kind, PieceModel
-from loanloom.llm.piece_transducer import Normaliser, PieceTransducer
+from loanloom.llm.piece_transducer import PieceTransducer
 from loanloom.llm.tokenizer_files import read_tokenizer
 
 _PAIR_BITS = 20
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 8 << 20
+_LONGEST_SHARED_PREFIX = 16
 _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
@@ -28,6 +30,13 @@ def _pair_slots(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
     return (firsts * np.uint32(40_503) + seconds) & np.uint32(2**_PAIR_BITS - 1)
 
 
+def _shared_prefixes(texts: list[str]) -> list[int]:
+    """For each text, a number of leading characters that it has in common with the one before it."""
+    heads = np.array(texts, f"U{_LONGEST_SHARED_PREFIX}").view(np.uint32).reshape(-1, _LONGEST_SHARED_PREFIX)
+    agrees = (heads[1:] == heads[:-1]) & (heads[1:] != 0)
+    return [0, *np.logical_and.accumulate(agrees, axis=1).sum(axis=1).tolist()]
+
+
 class PieceCodec:
     """A compiled model, applied to Arrow batches.
 
@@ -36,7 +45,7 @@ class PieceCodec:
     """
 
     def __init__(self, model: PieceModel):
-        self.normaliser, self.transducer = Normaliser(model), PieceTransducer(model)
+        self.model, self.transducer = model, PieceTransducer(model)
         pairs = _code_points({left + right for piece in model.ids_of(Kind.NORMAL) for left, right in pairwise(piece)})
         self.never_adjacent = np.ones(2**_PAIR_BITS, bool)
         self.never_adjacent[_pair_slots(pairs[0::2], pairs[1::2])] = False
@@ -53,18 +62,21 @@ class PieceCodec:
         """Compile a SentencePiece model file."""
         return cls(PieceModel.parse(read_tokenizer(spark, model_file)))
 
+    def _segments(self, texts: list[str]) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray]:
+        """`distinct_segments` of the normalised texts, in UTF-32."""
+        points = [_code_points([self.transducer.normalise(text)]) for text in texts]
+        cuts = [self.never_adjacent.take(_pair_slots(np.concatenate([own[:1], own[:-1]]), own)) for own in points]
+        return distinct_segments(np.concatenate(points), np.cumsum([0, *map(len, points)]), np.concatenate(cuts))
+
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The piece ids of each text."""
-        normalised = [self.normaliser(text) for text in texts]
-        points, offsets = _code_points(normalised), np.cumsum([0, *map(len, normalised)])
-        is_cut = self.never_adjacent.take(_pair_slots(np.roll(points, 1), points))
-        segments, numbers, segment_offsets = distinct_segments(points, offsets, is_cut)
-        ids, ends = [], [0]
-        for segment in segments.to_numpy(zero_copy_only=False):
-            ids += self.transducer.encode(str(segment, "utf-32-le"))
-            ends.append(len(ids))
-        in_order = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())).take(numbers)
-        encoded = pa.ListArray.from_arrays(in_order.offsets.take(segment_offsets), in_order.values)
+        segments, numbers, offsets = self._segments(texts)
+        order = pc.sort_indices(segments).to_numpy()
+        in_order = [utf_32_le_decode(segment)[0] for segment in segments.take(order).to_numpy(zero_copy_only=False)]
+        ids, ends = self.transducer.shortest_paths(in_order, _shared_prefixes(in_order))
+        by_segment = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        as_read = by_segment.take(order.argsort()).take(numbers)
+        encoded = pa.ListArray.from_arrays(as_read.offsets.take(offsets), as_read.values)
         return encoded if self.transducer.byte_ids else self._merge_unknowns(encoded)
 
     def _merge_unknowns(self, encoded: pa.ListArray) -> pa.ListArray:
@@ -76,10 +88,10 @@ class PieceCodec:
     def _added_spaces(self, ids: np.ndarray) -> int:
         """How many of the leading spaces stem from the normaliser rather than from the text."""
         spaces = 0
-        for number in ids if self.normaliser.adds_prefix or self.normaliser.squeezes_spaces else ():
+        for number in ids if self.model.adds_prefix or self.model.squeezes_spaces else ():
             surface = self.surfaces[number].as_py()
             spaces += int(self.starts_word[number])
-            if surface and not (self.normaliser.squeezes_spaces and self.starts_word[number] and surface == b" "):
+            if surface and not (self.model.squeezes_spaces and self.starts_word[number] and surface == b" "):
                 break
         return spaces
 
