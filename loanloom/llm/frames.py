@@ -1,6 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -76,7 +76,7 @@ def map_texts(
 ) -> DataFrame:
     """Add the columns of `schema`, which `function` returns for a chunk of whole texts.
 
-    Only the text goes to Python, and the memory that `function` needs follows `chunk_bytes`.
+    Only the text goes to Python, and results leave it chunk by chunk, so its memory follows `chunk_bytes`.
     """
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
@@ -85,8 +85,10 @@ def map_texts(
         arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
         return pa.StructArray.from_arrays(arrays, fields=fields)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([as_struct(function(chunk)) for chunk in chunks(texts, chunk_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for chunk in (chunk for texts in batches for chunk in chunks(texts, chunk_bytes)):
+            yield as_struct(function(chunk))
+        pa.default_memory_pool().release_unused()
 
     # Unlike a projection, a generator keeps a later filter from calling the function a second time.
     results = F.inline(F.array(F.arrow_udf(apply, struct)(whole_text())))

@@ -17,7 +17,7 @@ from loanloom.llm.piece_transducer import PieceTransducer
 from loanloom.llm.tokenizer_files import read_tokenizer
 
 _PAIR_BITS = 20
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 3 << 20
 _LONGEST_SHARED_PREFIX = 16
 _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
