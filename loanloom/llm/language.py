@@ -6,13 +6,14 @@ every centroid, so the distance at which a text is rejected is learned per langu
 """
 
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import chunks
@@ -27,7 +28,7 @@ _SIZE_BANDS = FEATURE_BITS + 2
 _FIRST_PLANE_WITHOUT_LETTERS = 0x40000
 _MIXER = np.uint32(0x9E3779B1)
 _CLUSTERING_PASSES = 15
-_SAMPLE_SALTS = 1024
+_LOT_BUCKETS_PER_BIT = 16
 # A text is rejected only if its cosine is both unusually and substantially below that of its peers.
 _REJECTION_DEVIATIONS = 4.0
 _MIN_PEERS = 10
@@ -120,14 +121,18 @@ def _fit_vectoriser(labelled: DataFrame) -> Vectoriser:
 
 
 def _sample(labelled: DataFrame, rows: int) -> DataFrame:
-    """Per language, the `rows` distinct texts with the smallest hashes. Only those texts are shuffled."""
-    with_lots = labelled.withColumn("lot", F.xxhash64("text"))
-    lots = with_lots.select("lang", "lot").distinct()
-    for group in (["lang", F.pmod("lot", F.lit(_SAMPLE_SALTS))], ["lang"]):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy("lot"))
-        lots = lots.withColumn("place", place).where(F.col("place") <= rows)
-    last_lots = collect_bounded(lots.groupBy("lang").agg(F.max("lot")), MAX_LANGUAGES, "languages")
-    bounds = small_table(labelled.sparkSession, last_lots, "lang string, last_lot bigint")
+    """Per language, up to `rows` distinct texts with the smallest hashes, found from a histogram of the hashes."""
+    with_lots = labelled.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    bucket = F.floor(F.log2(F.col("lot") + 1.0) * _LOT_BUCKETS_PER_BIT)
+    histogram = with_lots.select("lang", "lot").distinct().groupBy("lang", bucket).agg(F.max("lot"), F.count("*"))
+    taken, last_lots = Counter(), {}
+    for language, _, lot, size in sorted(collect_bounded(histogram, MAX_LANGUAGES * 64 * _LOT_BUCKETS_PER_BIT, "lots")):
+        taken[language] += size
+        if taken[language] <= rows or language not in last_lots:
+            last_lots[language] = lot
+    if len(last_lots) > MAX_LANGUAGES:
+        raise ValueError(f"Expected at most {MAX_LANGUAGES} languages")
+    bounds = small_table(labelled.sparkSession, last_lots.items(), "lang string, last_lot bigint")
     return with_lots.join(F.broadcast(bounds), "lang").where("lot <= last_lot").dropDuplicates(["lang", "lot"])
 
 
