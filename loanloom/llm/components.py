@@ -19,7 +19,7 @@ from loanloom.runtime import input_bytes, materialize
 
 LINKS = "node bigint, other bigint"
 BYTES_PER_TASK = 8 << 20
-_LINKS_AT_ONCE = 1 << 20
+_LINKS_AT_ONCE = 1 << 19
 
 Links = tuple[np.ndarray, np.ndarray]
 

@@ -19,23 +19,26 @@ from loanloom.runtime import materialize
 
 BLOCK_MEMBERS = 512
 _SHINGLES_PER_MEMBER = 512
-_COLUMNS_AT_ONCE = 4096
+_CELLS_AT_ONCE = 1 << 22
 
 
-def similar_pairs(nodes: np.ndarray, shingles: pa.ListArray, threshold: float) -> Links:
-    """The pairs of nodes whose sets of shingles reach the threshold."""
+def _similar_links(nodes: np.ndarray, shingles: pa.ListArray, threshold: float) -> Links:
+    """Links that connect all nodes whose sets of shingles reach the threshold."""
     sizes = shingles.value_lengths().to_numpy()
     _, numbers, counts = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
     is_shared, width = counts[numbers] > 1, np.count_nonzero(counts > 1)
     rows, columns = np.arange(len(nodes)).repeat(sizes)[is_shared], (counts > 1).cumsum()[numbers[is_shared]] - 1
-    common = np.zeros((len(nodes), len(nodes)))
-    for start in range(0, width, _COLUMNS_AT_ONCE):
-        part = columns // _COLUMNS_AT_ONCE == start // _COLUMNS_AT_ONCE
-        incidence = np.zeros((len(nodes), min(width - start, _COLUMNS_AT_ONCE)), np.float32)
+    common, stride = np.zeros((len(nodes), len(nodes))), _CELLS_AT_ONCE // len(nodes) + 1
+    for start in range(0, width, stride):
+        part = (columns >= start) & (columns < start + stride)
+        incidence = np.zeros((len(nodes), min(width - start, stride)), np.float32)
         incidence[rows[part], columns[part] - start] = 1
         common += incidence @ incidence.T
-    left, right = np.nonzero(common / (sizes[:, None] + sizes - common) >= threshold)
-    return nodes[left[left < right]], nodes[right[left < right]]
+    similar = (common / (sizes[:, None] + sizes - common) >= threshold) | np.eye(len(nodes), dtype=bool)
+    # Two nodes with the same first partner are connected through it, which spares most pairs of a tight group.
+    first = similar.argmax(axis=1)
+    left, right = np.nonzero(similar & (first[:, None] < first))
+    return np.append(nodes, nodes[left]), np.append(nodes[first], nodes[right])
 
 
 def _blocks(members: DataFrame, sets: DataFrame, *keys: str) -> DataFrame:
@@ -46,7 +49,7 @@ def _blocks(members: DataFrame, sets: DataFrame, *keys: str) -> DataFrame:
 def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (tile.values.flatten() for batch in batches for tile in batch[0])
-        pairs = (similar_pairs(nodes.to_numpy(), shingles, threshold) for nodes, shingles in members)
+        pairs = (_similar_links(nodes.to_numpy(), shingles, threshold) for nodes, shingles in members)
         return link_batches(spanning_links(pairs))
 
     return tiles.select("members").mapInArrow(verify, LINKS)

@@ -8,18 +8,17 @@ keys few (Schleimer et al. 2003).
 """
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import chain, pairwise
 
 import numpy as np
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
-_WORD = re.compile(r"[^ \t-\r]+")
 _SEED_SHARE = 0.4
+_SHINGLES_AT_ONCE = 1024
 
 
 def tune_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
@@ -66,7 +65,8 @@ class Sketcher:
         for start, end in pairwise(line_starts):
             if end - start >= self.min_words:
                 shingles = self._grams(words[start:end], self.shingle_words)
-                signature = (self._permutations * shingles).min(axis=2)
+                parts = (shingles[at : at + _SHINGLES_AT_ONCE] for at in range(0, len(shingles), _SHINGLES_AT_ONCE))
+                signature = reduce(np.minimum, ((self._permutations * part).min(axis=2) for part in parts))
                 yield start, end - 1, shingles, (signature @ self._multipliers[: signature.shape[1]]).view(np.int64)
 
     def _window_keys(self, words: np.ndarray) -> np.ndarray:
@@ -74,14 +74,17 @@ class Sketcher:
         seeds = self._grams(words, seed_words).view(np.int64)
         return sliding_window_view(seeds, len(words) - self.min_words + 1).min(axis=0)
 
+    def _sketch(self, words: np.ndarray, line_starts: list[int]) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+        """The paragraphs, each window's key, and the distinct keys of both in ascending order."""
+        paragraphs, window_keys = list(self._paragraphs(words, line_starts)), self._window_keys(words)
+        return paragraphs, window_keys, _distinct(np.concatenate([window_keys, *(bands for *_, bands in paragraphs)]))
+
     def keys(self, text: str) -> tuple[int, np.ndarray]:
         """The number of words in a text, and its distinct keys in ascending order."""
         words, line_starts = _hashed_words(text)
         if len(words) < self.min_words:
             return len(words), np.empty(0, np.int64)
-        bands = (paragraph[-1] for paragraph in self._paragraphs(words, line_starts))
-        keys = np.sort(np.concatenate([self._window_keys(words), *bands]))
-        return len(words), keys[np.append(True, keys[1:] != keys[:-1])]
+        return len(words), self._sketch(words, line_starts)[-1]
 
     def colliding_units(self, text: str, places: list[int]) -> tuple[list[tuple], np.ndarray]:
         """The paragraphs and windows of a text that have one of the keys at the given `places` of its `keys`.
@@ -89,17 +92,28 @@ class Sketcher:
         A paragraph is (start, end, digest of its shingles, colliding bands, shingles), and the
         windows are rows of starts, ends, keys and hashes. Positions are in code points.
         """
-        (words, line_starts), colliding = _hashed_words(text), self.keys(text)[1][places]
-        starts, ends = np.fromiter(map(re.Match.span, _WORD.finditer(text)), (np.int64, 2)).T
-        paragraphs, colliding_set = [], set(colliding.tolist())
-        for first, last, shingles, bands in self._paragraphs(words, line_starts):
-            if shared := sorted(colliding_set.intersection(bands.tolist())):
-                distinct = np.sort(np.unique(shingles)).view(np.int64)
-                paragraphs.append((starts[first], ends[last], xxhash.xxh3_128_digest(distinct), shared, distinct))
-        keys = self._window_keys(words)
+        (words, line_starts), (starts, ends) = _hashed_words(text), _word_bounds(text)
+        paragraphs, window_keys, keys = self._sketch(words, line_starts)
+        collides, units = np.bincount(places, minlength=len(keys)) > 0, []
+        for first, last, shingles, bands in paragraphs:
+            if len(shared := bands[collides[keys.searchsorted(bands)]]):
+                distinct = _distinct(shingles.view(np.int64))
+                units.append((starts[first], ends[last], xxhash.xxh3_128_digest(distinct), shared, distinct))
         hashes = self._grams(words, self.min_words).view(np.int64)
-        windows = np.stack([starts[: len(keys)], ends[self.min_words - 1 :], keys, hashes])
-        return paragraphs, windows[:, np.isin(keys, colliding)]
+        windows = np.stack([starts[: len(hashes)], ends[self.min_words - 1 :], window_keys, hashes])
+        return units, windows[:, collides[keys.searchsorted(window_keys)]]
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
+
+
+def _word_bounds(text: str) -> np.ndarray:
+    """The code points at which words start, and those at which they end."""
+    points = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
+    is_space = (points == ord(" ")) | ((points >= ord("\t")) & (points <= ord("\r")))
+    return np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T
 
 
 def _hashed_words(text: str) -> tuple[np.ndarray, list[int]]:
