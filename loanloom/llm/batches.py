@@ -10,11 +10,11 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 4 << 20
 
 
-def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.StringArray]:
-    """Runs of whole texts of about `size` bytes. No text may be null."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES, kind: pa.DataType = pa.string()) -> Iterator[pa.Array]:
+    """Runs of whole texts, or values of another `kind`, of about `size` bytes. None may be null."""
     ends = pc.binary_length(texts).to_numpy().cumsum()
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
-    return (texts[start:end].cast(pa.string()) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    return (texts[start:end].cast(kind) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
 def utf8_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ from loanloom.llm.decontamination import find_contamination
 from loanloom.llm.embedding_dedup import embedding_groups
 from loanloom.llm.frames import whole_text
 from loanloom.llm.language import fit_language_model, identify_language
-from loanloom.llm.masked_lm import fit_masked_model, score_documents
+from loanloom.llm.masked_lm import train_and_score
 from loanloom.llm.passages import remove_repeats
 from loanloom.llm.pieces import PieceCodec, encode_pieces
 from loanloom.llm.secret_scan import BASE_KINDS, find_secrets
@@ -121,5 +121,4 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pseudo-log-likelihood under a masked model trained on all documents."""
-    docs = corpus_table(spark, data_dir, "documents")
-    return score_documents(docs, fit_masked_model(docs))
+    return train_and_score(corpus_table(spark, data_dir, "documents"))

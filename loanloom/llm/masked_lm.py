@@ -20,15 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import chunks, sums_between
-from loanloom.llm.frames import map_texts, spread_texts, whole_text
-from loanloom.llm.vocabulary import Described, Vocabulary, token_frequencies, tokenise
+from loanloom.llm.frames import map_texts, spread_texts
+from loanloom.llm.vocabulary import Vocabulary, token_frequencies, tokenise
 from loanloom.llm.window_network import Adam, WindowNetwork
 from loanloom.operators.partials import reduce_partitions
 from loanloom.runtime import keeps_only_result, materialize
 
 _MIN_STRETCH, _MAX_STRETCH = 256, 4096
 _MIN_STEPS_PER_CHUNK = 64
-_PARTIAL_SCORES = "n_tokens bigint, known_part double, rare_tokens array<string>"
+_ENCODING_CHUNK_BYTES = 8 << 20
+_ENCODED = "n_tokens bigint, inputs binary, count_part double, rare_tokens array<string>"
 
 
 @dataclass(frozen=True)
@@ -48,11 +49,12 @@ class Training:
 
 @dataclass(frozen=True, eq=False)
 class MaskedModel:
-    """A trained network, its vocabulary, and the table of all tokens' `counts`."""
+    """A trained network, its vocabulary, the table of all tokens' `counts`, and the encoded `corpus`."""
 
     network: WindowNetwork
     vocabulary: Vocabulary
     counts: DataFrame
+    corpus: DataFrame
 
 
 class _Stream(NamedTuple):
@@ -64,10 +66,10 @@ class _Stream(NamedTuple):
     radius: int
 
     @classmethod
-    def of(cls, described: Described, numbers: np.ndarray, offsets: np.ndarray, edge: int, radius: int) -> "_Stream":
-        padded = np.insert(numbers, offsets.repeat(radius), len(described.inputs))
-        inputs, classes = np.append(described.inputs, edge), np.append(described.classes, 0)
-        return cls(inputs.take(padded), classes.take(padded), padded < len(described.inputs), radius)
+    def of(cls, texts: pa.BinaryArray, vocabulary: Vocabulary, radius: int) -> "_Stream":
+        edges = np.full(radius, vocabulary.edge, vocabulary.input_type).tobytes()
+        inputs = np.frombuffer(edges.join([b"", *texts.to_pylist(), b""]), vocabulary.input_type).astype(np.intp)
+        return cls(inputs, vocabulary.class_of_input().take(inputs), inputs != vocabulary.edge, radius)
 
     def stretches(self, length: int) -> list[tuple[slice, slice]]:
         """Cover all tokens: the positions that each stretch reads, and those that it predicts."""
@@ -76,19 +78,40 @@ class _Stream(NamedTuple):
         return [(slice(start - self.radius, end + self.radius), slice(start, end)) for start, end in bounds]
 
 
+def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Tokenise once for all later passes. `count_part` sums log P(token | class), but for the rare tokens' counts."""
+
+    def encode(texts: pa.StringArray) -> list:
+        tokens, numbers, offsets = tokenise(texts)
+        inputs, counts = vocabulary.describe(tokens)
+        shares = np.maximum(counts, 1) / (vocabulary.class_totals[vocabulary.class_of_input()[inputs]] + 1)
+        rare = np.flatnonzero((counts == 0).take(numbers))
+        return [
+            np.diff(offsets),
+            [text.tobytes() for text in np.split(inputs.take(numbers), offsets[1:-1])],
+            sums_between(np.log(shares).take(numbers), offsets),
+            pa.ListArray.from_arrays(rare.searchsorted(offsets).astype(np.int32), tokens.take(numbers[rare])),
+        ]
+
+    encoded = map_texts(spread_texts(docs.select("doc_id", "text")), encode, _ENCODED, _ENCODING_CHUNK_BYTES)
+    return materialize(encoded.drop("text").withColumn("row_no", F.monotonically_increasing_id()))
+
+
+def _streams(texts: pa.Array, vocabulary: Vocabulary, radius: int) -> Iterator[_Stream]:
+    return (_Stream.of(chunk, vocabulary, radius) for chunk in chunks(texts, kind=pa.binary()))
+
+
 def _train_locally(
     batches: Iterator[pa.RecordBatch], network: WindowNetwork, vocabulary: Vocabulary, learning_rate: float
 ) -> Iterator[list]:
     """The number of tokens in a partition, and the arrays of the network trained on them times that number."""
     trainer, random, seen = Adam(network, learning_rate), np.random.default_rng(0), 0
-    for texts in (chunk for batch in batches for chunk in chunks(batch[0])):
-        tokens, numbers, offsets = tokenise(texts)
-        stream = _Stream.of(vocabulary.describe(tokens), numbers, offsets, vocabulary.edge, network.radius)
-        stretches = stream.stretches(min(max(len(numbers) // _MIN_STEPS_PER_CHUNK, _MIN_STRETCH), _MAX_STRETCH))
+    for stream in (stream for batch in batches for stream in _streams(batch["inputs"], vocabulary, network.radius)):
+        stretches = stream.stretches(min(max(len(stream.inputs) // _MIN_STEPS_PER_CHUNK, _MIN_STRETCH), _MAX_STRETCH))
         random.shuffle(stretches)
         for read, predicted in stretches:
             trainer.step(stream.inputs[read], stream.classes[predicted], stream.is_token[predicted].astype(np.float32))
-        seen += len(numbers)
+        seen += int(stream.is_token.sum())
     if seen:
         yield [seen, *(array * seen for array in trainer.network)]
 
@@ -100,31 +123,44 @@ def fit_masked_model(docs: DataFrame, training: Training = Training()) -> Masked
     """
     counts = materialize(token_frequencies(docs))
     vocabulary = Vocabulary.of(counts, training.classes, training.embedded_tokens, training.carried_tokens)
-    priors = (vocabulary.class_totals + 1) / (vocabulary.class_totals + 1).sum()
+    corpus, priors = _encode(docs, vocabulary), (vocabulary.class_totals + 1) / (vocabulary.class_totals + 1).sum()
     network = WindowNetwork.untrained(vocabulary.edge + 1, priors, training.radius, training.width, training.hidden)
     for pass_no in range(training.epochs * training.slices):
-        texts = docs.where(F.pmod(F.xxhash64("text"), F.lit(training.slices)) == pass_no % training.slices)
+        texts = corpus.where(F.pmod(F.xxhash64("row_no"), F.lit(training.slices)) == pass_no % training.slices)
         train = partial(_train_locally, network=network, vocabulary=vocabulary, learning_rate=training.learning_rate)
-        if sums := reduce_partitions(spread_texts(texts.select(whole_text())), train):
+        if sums := reduce_partitions(texts.select("inputs"), train):
             network = WindowNetwork(*(array / sums[0] for array in sums[1:]))
-    return MaskedModel(network, vocabulary, counts)
-
-
-def _partial_scores(texts: pa.StringArray, network: WindowNetwork, vocabulary: Vocabulary) -> list:
-    """`_PARTIAL_SCORES`, which lack only the log-counts of the rare tokens."""
-    tokens, numbers, offsets = tokenise(texts)
-    described = vocabulary.describe(tokens)
-    stream = _Stream.of(described, numbers, offsets, vocabulary.edge, network.radius)
-    of_class = np.zeros(len(stream.inputs))
-    for read, predicted in stream.stretches(_MAX_STRETCH):
-        of_class[predicted] = network.log_probabilities(stream.inputs[read], stream.classes[predicted])
-    within_class = np.log(np.maximum(described.counts, 1) / (vocabulary.class_totals[described.classes] + 1))
-    rare = np.flatnonzero((described.counts == 0)[numbers])
-    return [
-        np.diff(offsets),
-        sums_between(of_class[stream.is_token] + within_class[numbers], offsets),
-        pa.ListArray.from_arrays(rare.searchsorted(offsets).astype(np.int32), tokens.take(numbers[rare])),
-    ]
+    return MaskedModel(network, vocabulary, counts, corpus)
+
+
+def _class_parts(encoded: DataFrame, network: WindowNetwork, vocabulary: Vocabulary) -> DataFrame:
+    """Add `class_part`, the sum of log P(class | both sides)."""
+
+    def per_token(stream: _Stream) -> np.ndarray:
+        scores = np.zeros(len(stream.inputs))
+        for read, predicted in stream.stretches(_MAX_STRETCH):
+            scores[predicted] = network.log_probabilities(stream.inputs[read], stream.classes[predicted])
+        return scores * stream.is_token
+
+    def per_text(texts: pa.Array) -> pa.Array:
+        sums = []
+        for stream in _streams(texts, vocabulary, network.radius):
+            sums += sums_between(per_token(stream), np.flatnonzero(~stream.is_token)[:: network.radius])
+        return pa.array(sums, pa.float64())
+
+    return encoded.select("*", F.explode(F.array(F.arrow_udf(per_text, "double")("inputs"))).alias("class_part"))
+
+
+def _scores(encoded: DataFrame, model: MaskedModel) -> DataFrame:
+    rare = encoded.select("row_no", F.explode("rare_tokens").alias("token"))
+    counted = rare.join(model.counts.where("count > 1"), "token")
+    # Decimals add up to the same sum in any order.
+    rare_parts = counted.groupBy("row_no").agg(F.sum(F.ln("count").cast("decimal(8, 6)")).alias("rare_part"))
+    total = "class_part + count_part + nvl(double(rare_part), 0)"
+    parts = _class_parts(encoded, model.network, model.vocabulary).join(rare_parts, "row_no", "left")
+    return parts.selectExpr(
+        "doc_id", "n_tokens", f"{total} AS log_likelihood", f"exp(try_divide({total}, -n_tokens)) AS pseudo_perplexity"
+    )
 
 
 @keeps_only_result
@@ -134,13 +170,11 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     `log_likelihood` sums the natural logarithm of each token's probability given both sides. A text
     without tokens, null included, has 0 there and no perplexity. An unseen token counts as seen once.
     """
-    score = partial(_partial_scores, network=model.network, vocabulary=model.vocabulary)
-    scored = map_texts(spread_texts(docs.select("doc_id", "text")), score, _PARTIAL_SCORES).drop("text")
-    rows = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()))
-    rare = rows.select("row_no", F.explode("rare_tokens").alias("token")).join(model.counts.where("count > 1"), "token")
-    # Decimals add up to the same sum in any order.
-    rare_parts = rare.groupBy("row_no").agg(F.sum(F.ln("count").cast("decimal(8, 6)")).alias("rare_part"))
-    total = "known_part + nvl(double(rare_part), 0)"
-    return rows.join(rare_parts, "row_no", "left").selectExpr(
-        "doc_id", "n_tokens", f"{total} AS log_likelihood", f"exp(try_divide({total}, -n_tokens)) AS pseudo_perplexity"
-    )
+    return _scores(_encode(docs, model.vocabulary), model)
+
+
+@keeps_only_result
+def train_and_score(docs: DataFrame, training: Training = Training()) -> DataFrame:
+    """`score_documents` under a model of those very documents, which spares tokenising them again."""
+    model = fit_masked_model(docs, training)
+    return _scores(model.corpus, model)

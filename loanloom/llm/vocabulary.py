@@ -8,7 +8,6 @@ language and their part of speech.
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -61,14 +60,6 @@ def _numbers_in(values: pa.Array, listed: pa.Array) -> np.ndarray:
     return pc.index_in(values, value_set=listed).fill_null(len(listed)).to_numpy()
 
 
-class Described(NamedTuple):
-    """Per token: its input number, its class, and its count if it is a common one or else 0."""
-
-    inputs: np.ndarray
-    classes: np.ndarray
-    counts: np.ndarray
-
-
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
     """The part of the counts that tasks carry: a bounded list of common tokens, and each class's total."""
@@ -104,10 +95,22 @@ class Vocabulary:
         """The last input number, which stands for the places before and after a text."""
         return self.own_inputs + len(self.class_totals)
 
-    def describe(self, tokens: pa.StringArray) -> Described:
-        """A token without an input number of its own takes that of its class."""
-        ranks = _numbers_in(tokens, self.common)
+    @property
+    def input_type(self) -> np.dtype:
+        """The narrowest type that holds every input number."""
+        return np.min_scalar_type(self.edge)
+
+    def _classes(self, tokens: pa.StringArray, ranks: np.ndarray) -> np.ndarray:
         by_ending = self.own_classes + _numbers_in(pc.utf8_slice_codeunits(tokens, -_ENDING_LENGTH), self.endings)
-        classes = np.where(ranks < self.own_classes, ranks, by_ending)
-        inputs = np.where(ranks < self.own_inputs, ranks, self.own_inputs + classes)
-        return Described(inputs, classes, self.common_counts[ranks])
+        return np.where(ranks < self.own_classes, ranks, by_ending)
+
+    def class_of_input(self) -> np.ndarray:
+        """The class that each input number belongs to, with 0 for the `edge`."""
+        own = self._classes(self.common[: self.own_inputs], np.arange(self.own_inputs))
+        return np.concatenate([own, np.arange(len(self.class_totals)), [0]])
+
+    def describe(self, tokens: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's input number, by default that of its class, and its count if it is common or else 0."""
+        ranks = _numbers_in(tokens, self.common)
+        inputs = np.where(ranks < self.own_inputs, ranks, self.own_inputs + self._classes(tokens, ranks))
+        return inputs.astype(self.input_type), self.common_counts[ranks]

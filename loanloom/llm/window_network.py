@@ -12,13 +12,12 @@ _MOMENTUM, _SCALE_MEMORY = 0.9, 0.99
 
 
 class WindowNetwork(NamedTuple):
-    """Embeddings, one hidden layer with a weight matrix per place in the window, and a softmax."""
+    """Embeddings, one hidden layer over the whole window, and a softmax whose last column of weights is its bias."""
 
     embeddings: np.ndarray
-    window_weights: np.ndarray
+    hidden_weights: np.ndarray
     hidden_bias: np.ndarray
     output_weights: np.ndarray
-    output_bias: np.ndarray
 
     @classmethod
     def untrained(cls, inputs: int, priors: np.ndarray, radius: int, width: int, hidden: int) -> "WindowNetwork":
@@ -26,17 +25,16 @@ class WindowNetwork(NamedTuple):
         random = np.random.default_rng(0)
         arrays = (
             random.normal(0, 0.3, (inputs, width)),
-            random.normal(0, (2 * radius * width) ** -0.5, (2 * radius, hidden, width)),
+            random.normal(0, (2 * radius * width) ** -0.5, (hidden, 2 * radius * width)),
             np.zeros((hidden, 1)),
-            random.normal(0, 0.3 * hidden**-0.5, (len(priors), hidden)),
-            np.log(priors)[:, None],
+            np.column_stack([random.normal(0, 0.3 * hidden**-0.5, (len(priors), hidden)), np.log(priors)]),
         )
         return cls(*(array.astype(np.float32) for array in arrays))
 
     @property
     def radius(self) -> int:
         """How many tokens are seen on each side."""
-        return len(self.window_weights) // 2
+        return self.hidden_weights.shape[1] // self.embeddings.shape[1] // 2
 
     def _places(self, length: int) -> list[slice]:
         """Per place in the window, the part of a stream that fills it."""
@@ -44,13 +42,13 @@ class WindowNetwork(NamedTuple):
         return [slice(shift, shift + length - 2 * self.radius) for shift in shifts]
 
     def _forward(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The embedded stream, and per predicted position a column of hidden values and one of logits <= 0."""
-        embedded = self.embeddings.take(stream, axis=0)
-        hidden = np.repeat(self.hidden_bias, len(stream) - 2 * self.radius, axis=1)
-        for weights, place in zip(self.window_weights, self._places(len(stream))):
-            hidden += weights @ embedded[place].T
-        logits = self.output_weights @ np.tanh(hidden, out=hidden)
-        logits += self.output_bias
+        """Per predicted position: a row of embeddings, a column of hidden values and a 1, and one of logits <= 0."""
+        windows = np.column_stack([stream[place] for place in self._places(len(stream))])
+        embedded = self.embeddings.take(windows, axis=0).reshape(len(windows), -1)
+        hidden = np.empty((self.output_weights.shape[1], len(windows)), embedded.dtype)
+        units, hidden[-1] = np.matmul(self.hidden_weights, embedded.T, out=hidden[:-1]), 1
+        np.tanh(np.add(units, self.hidden_bias, out=units), out=units)
+        logits = self.output_weights @ hidden
         logits -= logits.max(axis=0)
         return embedded, hidden, logits
 
@@ -61,25 +59,25 @@ class WindowNetwork(NamedTuple):
         return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
 
     def gradients(self, stream: np.ndarray, classes: np.ndarray, weights: np.ndarray) -> "WindowNetwork":
-        """The gradients of minus the weighted sum of `log_probabilities`."""
+        """The gradients of minus the weighted sum of `log_probabilities`. Arrays are reused, to stay in the cache."""
         embedded, hidden, logits = self._forward(stream)
         errors = np.exp(logits, out=logits)
         errors *= weights / errors.sum(axis=0)
         errors[classes, np.arange(len(classes))] -= weights
-        hidden_errors = self.output_weights.T @ errors
-        hidden_errors *= 1 - hidden * hidden
+        by_output_weight = errors @ hidden.T
 
-        places, stream_errors = self._places(len(stream)), np.zeros(embedded.shape[::-1], embedded.dtype)
-        for place_weights, place in zip(self.window_weights, places):
-            stream_errors[:, place] += place_weights.T @ hidden_errors
+        hidden_errors, units = self.output_weights[:, :-1].T @ errors, hidden[:-1]
+        hidden_errors *= np.subtract(1, np.square(units, out=units), out=units)
+        by_hidden_weight = hidden_errors @ embedded
+
+        places = self._places(len(stream))
+        window_errors = np.matmul(self.hidden_weights.T, hidden_errors, out=embedded.reshape(embedded.shape[::-1]))
+        stream_errors = np.zeros((self.embeddings.shape[1], len(stream)), embedded.dtype)
+        for place, place_errors in zip(places, np.split(window_errors, len(places))):
+            stream_errors[:, place] += place_errors
         by_input = [np.bincount(stream, row, len(self.embeddings)) for row in stream_errors]
-        return WindowNetwork(
-            np.stack(by_input, axis=1, dtype=embedded.dtype),
-            np.stack([hidden_errors @ embedded[place] for place in places]),
-            hidden_errors.sum(axis=1, keepdims=True),
-            errors @ hidden.T,
-            errors.sum(axis=1, keepdims=True),
-        )
+        by_embedding = np.stack(by_input, axis=1, dtype=embedded.dtype)
+        return WindowNetwork(by_embedding, by_hidden_weight, hidden_errors.sum(axis=1, keepdims=True), by_output_weight)
 
 
 class Adam:
