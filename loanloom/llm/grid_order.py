@@ -4,7 +4,8 @@ Unit vectors with cosine t lie within epsilon = sqrt(2 - 2t), and projecting the
 axes only brings them closer. They are sorted by their cells in a grid of width epsilon on those
 axes. Two intervals of that sequence are joined by splitting them again and again, and are skipped
 as soon as their bounding boxes lie over epsilon apart. Spark runs the recursion down to pairs of
-blocks, whatever the size of a group, and tasks continue it within each pair.
+blocks, whatever the size of a group, and tasks continue it within each pair. Only the projections
+are sorted; a vector itself is copied once for each block that its own cannot rule out.
 """
 
 import math
@@ -17,17 +18,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.components import Links, spanning_links
+from loanloom.llm.frames import broadcast_if_small
 from loanloom.operators.skew import join_lookup, number_rows
 from loanloom.runtime import materialize
 
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 65_536
+# Blocks of long vectors have fewer rows, so that a task's memory does not follow the dimension.
+BLOCK_VALUES = 1 << 22
 SAMPLE_ROWS = 4096
 AXES = 12
 _GROUP = ["label", "dimension"]
 _FAN_OUT = 8
 _LEAF_ROWS = 256
+# Also covers the projections, which are rounded to single precision.
 _ROUNDING_SLACK = 1e-6
 
+# Per length of vector, its leading principal axes as columns.
+Axes = dict[int, np.ndarray]
+
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     scaled = matrix.astype(np.float64) / np.abs(matrix).max(axis=1, keepdims=True)
@@ -41,22 +49,28 @@ def _by_dimension(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarra
         yield lengths == length, _unit_rows(vectors.filter(lengths == length).flatten().to_numpy().reshape(-1, length))
 
 
-def _projection(vectors: DataFrame, sample_rows: int) -> Column:
-    """Coordinates on the leading principal axes of a hash sample, or the first ones for lengths that it lacks."""
+def _principal_axes(vectors: DataFrame, sample_rows: int) -> Axes:
     sample = vectors.orderBy(F.xxhash64("node")).limit(sample_rows).select("embedding").toArrow()
-    axes = {
+    return {
         units.shape[1]: np.linalg.svd(units - units.mean(axis=0), full_matrices=False).Vh[:AXES].T
         for _, units in _by_dimension(sample[0].combine_chunks())
     }
 
+
+def _project(units: np.ndarray, axes: Axes) -> np.ndarray:
+    """Coordinates on the principal axes, or the first ones for a length that the sample lacked."""
+    return units @ axes[units.shape[1]] if units.shape[1] in axes else units[:, :AXES]
+
+
+def _point(axes: Axes) -> Column:
     def project(embeddings: pa.Array) -> pa.Array:
-        points = np.zeros((len(embeddings), AXES))
+        points = np.zeros((len(embeddings), AXES), np.float32)
         for rows, units in _by_dimension(embeddings):
-            coordinates = units @ axes[units.shape[1]] if units.shape[1] in axes else units[:, :AXES]
+            coordinates = _project(units, axes)
             points[rows, : coordinates.shape[1]] = coordinates
         return pa.ListArray.from_arrays(np.arange(0, points.size + 1, AXES, np.int32), points.ravel())
 
-    return F.arrow_udf(project, "array<double>")("embedding")
+    return F.arrow_udf(project, "array<float>")("embedding")
 
 
 def _box(low: str, high: str) -> list[Column]:
@@ -66,19 +80,18 @@ def _box(low: str, high: str) -> list[Column]:
     ]
 
 
-def _sorted_blocks(vectors: DataFrame, epsilon: float, block_rows: int, sample_rows: int) -> DataFrame:
-    """Each group's grid order cut into numbered blocks, with their `members` and bounding boxes."""
-    projected = vectors.withColumns({"dimension": F.size("embedding"), "point": _projection(vectors, sample_rows)})
-    celled = materialize(projected).withColumn("cell", F.transform("point", lambda value: F.floor(value / epsilon)))
-    numbered = number_rows(celled.select(*_GROUP, "cell", "node"), _GROUP, ["cell", "node"], "position")
-    placed = celled.join(numbered.select("node", "position"), "node")
-    members = F.sort_array(F.collect_list(F.struct("position", "node", "weight", "point", "embedding")))
-    blocks = placed.groupBy(*_GROUP, F.expr(f"(position - 1) div {block_rows}").alias("block"))
-    return materialize(blocks.agg(members.alias("members"), *_box("point", "point")))
+def _grid_order(vectors: DataFrame, axes: Axes, epsilon: float, block_rows: int) -> DataFrame:
+    """Each node's projected `point`, its `position` in its group's grid order, and the `block` that holds it."""
+    points = materialize(vectors.select(*_GROUP, "node", _point(axes).alias("point")))
+    celled = points.withColumn("cell", F.transform("point", lambda value: F.floor(value / epsilon)))
+    numbered = number_rows(celled, _GROUP, ["cell", "node"], "position").drop("cell")
+    rows_per_block = f"greatest(least({block_rows}, {BLOCK_VALUES} div dimension), 1)"
+    return materialize(numbered.selectExpr("*", f"(position - 1) div {rows_per_block} AS block"))
 
 
-def _close_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
+def _close_blocks(order: DataFrame, epsilon: float) -> DataFrame:
     """The pairs `first` <= `second` of a group's blocks that the recursion over intervals cannot rule out."""
+    blocks = materialize(order.groupBy(*_GROUP, "block").agg(*_box("point", "point")))
     last_block, widths = blocks.agg(F.max("block")).first()[0] or 0, [1]
     while widths[-1] * _FAN_OUT <= last_block:
         widths.append(widths[-1] * _FAN_OUT)
@@ -105,11 +118,10 @@ class Sequence(NamedTuple):
     units: np.ndarray
 
     @classmethod
-    def of(cls, members: pa.StructArray) -> "Sequence":
-        """The `members` of one or two blocks."""
-        _, nodes, weights, *lists = members.flatten()
-        points, embeddings = (values.flatten().to_numpy().reshape(len(members), -1) for values in lists)
-        return cls(nodes.to_numpy(), weights.to_numpy(), points, _unit_rows(embeddings))
+    def of(cls, members: pa.Table, axes: Axes) -> "Sequence":
+        """The sorted rows of one or two blocks."""
+        units = _unit_rows(members["embedding"].combine_chunks().flatten().to_numpy().reshape(len(members), -1))
+        return cls(members["node"].to_numpy(), members["weight"].to_numpy(), _project(units, axes), units)
 
     def join(self, first: slice, second: slice, threshold: float, epsilon: float) -> Iterator[Links]:
         """The positions of the linked pairs between two intervals, which are either disjoint or the same."""
@@ -134,9 +146,10 @@ def _halves(interval: slice) -> list[slice]:
     return [interval] if is_leaf else [slice(interval.start, middle), slice(middle, interval.stop)]
 
 
-def _join_blocks(blocks: pa.ListArray, threshold: float, epsilon: float) -> pa.Table:
+def _join_blocks(members: pa.Table, axes: Axes, threshold: float, epsilon: float) -> pa.Table:
     """Join two blocks with each other, or a single one with itself."""
-    sequence = Sequence.of(blocks.flatten())
+    sequence = Sequence.of(members.sort_by("position"), axes)
+    _, block_sizes = np.unique(members["block"].to_numpy(), return_counts=True)
     size = len(sequence.nodes)
     partners, roots = np.zeros(size, np.int64), np.arange(size)
 
@@ -146,7 +159,7 @@ def _join_blocks(blocks: pa.ListArray, threshold: float, epsilon: float) -> pa.T
             np.add.at(partners, columns, sequence.weights[rows])
             yield rows, columns
 
-    intervals = slice(0, len(blocks[0])), slice(size - len(blocks[-1]), size)
+    intervals = slice(0, block_sizes[0]), slice(size - block_sizes[-1], size)
     for positions, smallest in spanning_links(counted(sequence.join(*intervals, threshold, epsilon))):
         roots[positions] = smallest
     found = {"node": sequence.nodes, "other": sequence.nodes[roots], "partners": partners}
@@ -163,11 +176,13 @@ def cosine_join(
     The axes are fitted on at most `sample_rows` vectors, which has no bearing on the result.
     """
     epsilon = math.sqrt(2 - 2 * threshold) + _ROUNDING_SLACK
-    blocks = _sorted_blocks(vectors, epsilon, block_rows, sample_rows)
-    uses = _close_blocks(blocks, epsilon).withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
+    sized, axes = vectors.withColumn("dimension", F.size("embedding")), _principal_axes(vectors, sample_rows)
+    order = _grid_order(sized, axes, epsilon, block_rows)
+    uses = _close_blocks(order, epsilon).withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
+    placed = sized.join(broadcast_if_small(order.select("node", "position", "block")), "node")
 
     def join(tile: pa.Table) -> pa.Table:
-        return _join_blocks(tile["members"].combine_chunks(), threshold, epsilon)
+        return _join_blocks(tile, axes, threshold, epsilon)
 
-    tiles = uses.join(blocks.drop("low", "high"), [*_GROUP, "block"]).groupBy(*_GROUP, "first", "second")
+    tiles = placed.join(broadcast_if_small(uses), [*_GROUP, "block"]).groupBy(*_GROUP, "first", "second")
     return tiles.applyInArrow(join, "node bigint, other bigint, partners bigint")

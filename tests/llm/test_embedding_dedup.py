@@ -37,6 +37,13 @@ def test_small_blocks_and_poor_axes_change_nothing(spark, as_if_large):
     assert_same_table(found.toArrow(), statement_result(EMBEDDING_DUPLICATES, embeddings=vectors.toArrow()))
 
 
+def test_a_bound_on_the_values_per_block_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr("loanloom.llm.grid_order.BLOCK_VALUES", 400)
+    vectors = scattered(spark)
+    found = embedding_groups(vectors).select(*RESULT)
+    assert_same_table(found.toArrow(), statement_result(EMBEDDING_DUPLICATES, embeddings=vectors.toArrow()))
+
+
 def test_the_recursion_within_a_task_skips_distant_intervals_but_no_pair():
     units = np.random.default_rng(2).normal(size=(3000, 3))
     units /= np.linalg.norm(units, axis=1, keepdims=True)
