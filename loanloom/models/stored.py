@@ -77,9 +77,9 @@ class LinearTerms:
         """SQL for the log-odds of a row that has valid values of `fields`. Other terms count as 0."""
         return total([literal(self.intercept), *map(self.effect_of, fields)])
 
-    def score(self, valid: DataFrame, threshold: float | None = None) -> DataFrame:
+    def score(self, valid: DataFrame, threshold: float | None = None, features: Sequence[str] = FEATURES) -> DataFrame:
         """Add `prediction` and both classes' chances, and with a threshold `binary_prediction` too."""
-        scored = valid.selectExpr("*", f"{self.log_odds(present(valid, FEATURES))} AS _log_odds")
+        scored = valid.selectExpr("*", f"{self.log_odds(present(valid, features))} AS _log_odds")
         scored = scored.selectExpr(
             *map(quoted, valid.columns),
             "int(_log_odds > 0) AS prediction",

@@ -50,6 +50,6 @@ class Imputer(Step):
         return with_expressions(df, filled)
 
 
-def fill_from_batch(valid: DataFrame) -> DataFrame:
+def fill_from_batch(valid: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Close the gaps of every feature, codes too, with its median in this very table."""
-    return Imputer.fit(valid, by_median=FEATURES, by_mode=()).transform(valid)
+    return Imputer.fit(valid, by_median=features, by_mode=()).transform(valid)

@@ -44,9 +44,9 @@ def _spellings(raw: DataFrame, rules: Sequence[Rule], groups: Sequence[str] = ()
     )
 
 
-def valid_value_counts(raw: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def valid_value_counts(raw: DataFrame, groups: Sequence[str] = (), rules: Sequence[Rule] = FEATURE_RULES) -> DataFrame:
     """The `value_counts` of a raw table's features after cleaning, with null for all other cells."""
-    cleaned = _spellings(raw, _present_rules(raw, FEATURE_RULES), groups).selectExpr(
+    cleaned = _spellings(raw, _present_rules(raw, rules), groups).selectExpr(
         "*", "field_name AS feature_name", "if(kind = 'valid', number, NULL) AS value"
     )
     return aggregate(cleaned, [*groups, "feature_name", "value"], row_count="sum(size)")
@@ -103,9 +103,9 @@ def missing_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def quality_by_group(valid: DataFrame, group: str) -> DataFrame:
+def quality_by_group(valid: DataFrame, group: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """Rows, gaps, duplicates and label balance per value of `group`."""
-    features = present(valid, FEATURES)
+    features = present(valid, features)
     distinct = aggregate(valid, [group, *features, LABEL], copies="count(*)")
     return aggregate(
         distinct,

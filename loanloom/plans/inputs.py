@@ -54,9 +54,11 @@ def labelled_history(
     return labelled(require_columns(history(spark, data_dir, with_labels, fields), LABEL))
 
 
-def feed(spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATURES) -> DataFrame:
-    """The valid values of new applications, each once."""
-    return clean_values(raw_feed(spark, data_dir, columns))
+def feed(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, fields: Fields = STANDARD_FIELDS
+) -> DataFrame:
+    """The valid values of new applications, each once, by default of all `fields`."""
+    return clean_values(raw_feed(spark, data_dir, fields.features if columns is None else columns), fields=fields)
 
 
 def training_rows(spark: SparkSession, data_dir: str, fields: Fields = STANDARD_FIELDS) -> DataFrame:

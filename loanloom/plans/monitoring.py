@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.fields import CODES, CONTINUOUS, FEATURES, ID, LABEL
+from loanloom.fields import ID, LABEL, STANDARD_FIELDS, Fields
 from loanloom.functions.arithmetic import sigmoid, week_start
 from loanloom.functions.sql import literal
 from loanloom.models.stored import LinearTerms
@@ -32,9 +32,11 @@ from loanloom.sources.output import Output
 from loanloom.sources.tables import load
 
 
-def _stored_counts(reference: DataFrame, current: DataFrame, groups: Sequence[str] = ()) -> list[DataFrame]:
+def _stored_counts(
+    reference: DataFrame, current: DataFrame, fields: Fields, groups: Sequence[str] = ()
+) -> list[DataFrame]:
     """The valid values of both raw sides, counted by those of `groups` that the side has."""
-    counts = (valid_value_counts(side, present(side, groups)) for side in (reference, current))
+    counts = (valid_value_counts(side, present(side, groups), fields.rules) for side in (reference, current))
     return concurrently(reference.sparkSession, *(partial(materialize, side) for side in counts))
 
 
@@ -44,20 +46,22 @@ def _row_counts(counts: DataFrame, group: str, name: str) -> DataFrame:
     return aggregate(per_feature, [group], **{name: "max(size)"})
 
 
-def _both_sides(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> list[DataFrame]:
-    return _stored_counts(raw_history(spark, data_dir, columns), raw_feed(spark, data_dir, columns))
+def _both_sides(spark: SparkSession, data_dir: str, columns: Sequence[str], fields: Fields) -> list[DataFrame]:
+    return _stored_counts(raw_history(spark, data_dir, columns), raw_feed(spark, data_dir, columns), fields)
 
 
-def drift_ks_tests(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def drift_ks_tests(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, fields: Fields = STANDARD_FIELDS
+) -> DataFrame:
     """Test each continuous feature for drift between the history and the new applications."""
-    return ks_tests(*_both_sides(spark, data_dir, CONTINUOUS), thresholds=thresholds)
+    return ks_tests(*_both_sides(spark, data_dir, fields.continuous, fields), thresholds=thresholds)
 
 
 def drift_chi_square_tests(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, fields: Fields = STANDARD_FIELDS
 ) -> DataFrame:
     """Test each coded feature for drift between the history and the new applications."""
-    return chi_square_tests(*_both_sides(spark, data_dir, CODES), thresholds=thresholds)
+    return chi_square_tests(*_both_sides(spark, data_dir, fields.codes, fields), thresholds=thresholds)
 
 
 def weekly_drift_monitor(
@@ -67,6 +71,7 @@ def weekly_drift_monitor(
     first_week: str | None = None,
     last_week: str | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    fields: Fields = STANDARD_FIELDS,
 ) -> DataFrame:
     """Give each week of new applications a drift verdict against the whole history.
 
@@ -74,15 +79,16 @@ def weekly_drift_monitor(
     a rerun replaces only the weeks that it covers.
     """
     output = Output.of_job(spark, output_dir, "weekly_drift")
-    dated = raw_feed(spark, data_dir, ["submitted_at", *FEATURES]).where("submitted_at IS NOT NULL")
+    dated = raw_feed(spark, data_dir, ["submitted_at", *fields.features]).where("submitted_at IS NOT NULL")
     if first_week:
         dated = dated.where(f"submitted_at >= {week_start(literal(str(first_week)))}")
     if last_week:
         dated = dated.where(f"submitted_at < {week_start(literal(str(last_week)))} + 7")
     weeks = dated.selectExpr("*", f"{week_start('submitted_at')} AS week_start")
-    reference, current = _stored_counts(raw_history(spark, data_dir, FEATURES), weeks, ["week_start"])
-    tests = materialize(feature_tests(reference, current, ["week_start"], thresholds))
-    verdicts = drift_verdicts(_row_counts(current, "week_start", "row_count"), tests, ["week_start"], thresholds)
+    reference, current = _stored_counts(raw_history(spark, data_dir, fields.features), weeks, fields, ["week_start"])
+    tests = materialize(feature_tests(reference, current, ["week_start"], thresholds, fields.continuous, fields.codes))
+    sizes = _row_counts(current, "week_start", "row_count")
+    verdicts = drift_verdicts(sizes, tests, ["week_start"], thresholds, len(fields.features))
     concurrently(
         spark,
         lambda: replace_partitions(tests, output.path("feature_tests.parquet"), "week_start"),
@@ -91,26 +97,34 @@ def weekly_drift_monitor(
     return verdicts
 
 
-def drift_by_branch(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def drift_by_branch(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, fields: Fields = STANDARD_FIELDS
+) -> DataFrame:
     """Locate drift by comparing each branch's new applications with that branch's own history."""
-    sides = (read(spark, data_dir, ["branch_id", *FEATURES]) for read in (raw_history, raw_feed))
-    reference, current = _stored_counts(*(side.where("branch_id IS NOT NULL") for side in sides), ["branch_id"])
+    sides = (read(spark, data_dir, ["branch_id", *fields.features]) for read in (raw_history, raw_feed))
+    reference, current = _stored_counts(*(side.where("branch_id IS NOT NULL") for side in sides), fields, ["branch_id"])
     branches = _row_counts(reference, "branch_id", "reference_rows").join(
         _row_counts(current, "branch_id", "current_rows"), "branch_id"
     )
-    tests = feature_tests(reference, current, ["branch_id"], thresholds)
-    return drift_verdicts(branches, tests, ["branch_id"], thresholds)
+    tests = feature_tests(reference, current, ["branch_id"], thresholds, fields.continuous, fields.codes)
+    return drift_verdicts(branches, tests, ["branch_id"], thresholds, len(fields.features))
 
 
-def drift_densities(spark: SparkSession, data_dir: str, bin_count: int = 30) -> DataFrame:
+def drift_densities(
+    spark: SparkSession, data_dir: str, bin_count: int = 30, fields: Fields = STANDARD_FIELDS
+) -> DataFrame:
     """Compute the density histograms that show how the continuous features have moved."""
-    reference, current = _both_sides(spark, data_dir, CONTINUOUS)
+    reference, current = _both_sides(spark, data_dir, fields.continuous, fields)
     counts = reference.selectExpr("*", "'reference' AS side_name").union(current.selectExpr("*", "'current'"))
     return histograms(counts, ["side_name"], bin_count).drop("bin_high")
 
 
 def approx_daily_ks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, profile_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    profile_path: str | None = None,
+    fields: Fields = STANDARD_FIELDS,
 ) -> DataFrame:
     """Estimate each day's drift in the continuous features, to within 0.01, from a small saved profile.
 
@@ -118,8 +132,10 @@ def approx_daily_ks(
     """
     if profile_path is None:
         profile_path = Output.of_job(spark, output_dir, "daily_ks").path("reference_profile.json")
-        ReferenceProfile.fit(history(spark, data_dir, CONTINUOUS), CONTINUOUS).save(spark, profile_path)
-    days = feed(spark, data_dir, ["submitted_at", *CONTINUOUS]).selectExpr("*", "date(submitted_at) AS event_date")
+        past = history(spark, data_dir, fields.continuous, fields)
+        ReferenceProfile.fit(past, fields.continuous).save(spark, profile_path)
+    recent = feed(spark, data_dir, ["submitted_at", *fields.continuous], fields)
+    days = recent.selectExpr("*", "date(submitted_at) AS event_date")
     return load_step(spark, profile_path).ks_estimates(days.where("event_date IS NOT NULL"), ["event_date"])
 
 
@@ -129,17 +145,18 @@ def performance_alerts(
     output_dir: str | None = None,
     model_names: Sequence[str] = ("best_model", "previous_model"),
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    fields: Fields = STANDARD_FIELDS,
 ) -> DataFrame:
     """Compare each stored model's weekly quality with its quality on the history, and write the alerts."""
     terms = load(spark, data_dir, "model_terms")
     models = [LinearTerms.load(terms, name) for name in model_names]
 
     def with_log_odds(valid: DataFrame, *kept: str) -> DataFrame:
-        scores = (f"{model.log_odds(present(valid, FEATURES))} AS z{i}" for i, model in enumerate(models))
+        scores = (f"{model.log_odds(present(valid, fields.features))} AS z{i}" for i, model in enumerate(models))
         return valid.selectExpr(*kept, *scores)
 
-    past = with_log_odds(labelled_history(spark, data_dir), LABEL)
-    dated = feed(spark, data_dir, ["submitted_at", *FEATURES]).where("submitted_at IS NOT NULL")
+    past = with_log_odds(labelled_history(spark, data_dir, fields=fields), LABEL)
+    dated = feed(spark, data_dir, ["submitted_at", *fields.features], fields).where("submitted_at IS NOT NULL")
     recent = with_log_odds(dated, ID, f"{week_start('submitted_at')} AS week_start")
     settled = label_applications(recent, load(spark, data_dir, "loan_outcomes"))
     # The history joins the weeks as one more group, the one without a date.

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.fields import FEATURES, ID, SEED
+from loanloom.fields import ID, SEED, STANDARD_FIELDS, Fields
 from loanloom.functions.sql import quoted
 from loanloom.models.classifier import Classifier
 from loanloom.models.explain import VARIATION_COUNT, linear_contributions, local_surrogates, tree_contributions
@@ -47,6 +47,7 @@ def score_applications(
     model_name: str = LIVE_MODEL,
     threshold: float = 0.3,
     output_format: str = "parquet",
+    fields: Fields = STANDARD_FIELDS,
 ) -> DataFrame:
     """Score each new application once with a stored linear model.
 
@@ -55,9 +56,9 @@ def score_applications(
     """
     check_format(output_format)
     model, raw = stored_terms(spark, data_dir, model_name), load(spark, data_dir, "new_applications")
-    if missing := model.missing_fields(present(raw, FEATURES)):
+    if missing := model.missing_fields(present(raw, fields.features)):
         logger.warning("The input lacks fields of %s: %s", model_name, ", ".join(missing))
-    scored = model.score(Cleaner().transform(_with_input_kept(raw)), threshold)
+    scored = model.score(Cleaner(fields=fields).transform(_with_input_kept(raw)), threshold, fields.features)
     output = Output.of_job(spark, output_dir, "scoring")
     return _write_predictions(
         scored, output, output_format, model=model_name, threshold=threshold, missing_fields=missing
@@ -80,17 +81,18 @@ def score_with_saved_model(
     return _write_predictions(scored, output, output_format, model=model_path, threshold=threshold)
 
 
-def _stored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(Cleaner().transform(raw_feed(spark, data_dir)))
+def _stored_feed(spark: SparkSession, data_dir: str, fields: Fields) -> DataFrame:
+    return materialize(Cleaner(fields=fields).transform(raw_feed(spark, data_dir, fields.features)))
 
 
-def _trees_and_filled_feed(spark: SparkSession, data_dir: str) -> tuple[LeafModel, DataFrame]:
-    return LeafModel.load(load(spark, data_dir, "model_leaves")), fill_from_batch(_stored_feed(spark, data_dir))
+def _trees_and_filled_feed(spark: SparkSession, data_dir: str, fields: Fields) -> tuple[LeafModel, DataFrame]:
+    model = LeafModel.load(load(spark, data_dir, "model_leaves"), fields.features)
+    return model, fill_from_batch(_stored_feed(spark, data_dir, fields), fields.features)
 
 
-def score_with_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_trees(spark: SparkSession, data_dir: str, fields: Fields = STANDARD_FIELDS) -> DataFrame:
     """Score new applications with the stored boosted trees, filling gaps from the scored batch itself."""
-    model, filled = _trees_and_filled_feed(spark, data_dir)
+    model, filled = _trees_and_filled_feed(spark, data_dir, fields)
     return model.score(filled).select(ID, "log_odds", "prob_class_1", "prediction")
 
 
@@ -106,27 +108,34 @@ def _saved_model_and_its_inputs(
 
 
 def explain_linear_scores(
-    spark: SparkSession, data_dir: str, model_name: str = LIVE_MODEL, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = LIVE_MODEL,
+    model_path: str | None = None,
+    fields: Fields = STANDARD_FIELDS,
 ) -> DataFrame:
     """Split every linear score into a base value and one contribution per feature, in log-odds.
 
     It explains a stored linear model, or a saved model.json in terms of that model's own features.
     """
     if not model_path:
-        return linear_contributions(_stored_feed(spark, data_dir), stored_terms(spark, data_dir, model_name))
+        valid = _stored_feed(spark, data_dir, fields)
+        return linear_contributions(valid, stored_terms(spark, data_dir, model_name), fields.features)
     model, inputs = _saved_model_and_its_inputs(spark, data_dir, model_path, LinearClassifier)
     terms = linear_terms(model, model_path, dict(zip(model.features, model.means)))
     return linear_contributions(inputs, terms, model.features)
 
 
-def explain_tree_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def explain_tree_scores(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, fields: Fields = STANDARD_FIELDS
+) -> DataFrame:
     """Split every tree model's score into a base value and each feature's exact Shapley value.
 
     It explains the stored boosted trees, or a saved model.json in terms of that model's own features.
     The parts add up to the log-odds of boosted trees, and to the probability of a forest.
     """
     if not model_path:
-        leaves, filled = _trees_and_filled_feed(spark, data_dir)
+        leaves, filled = _trees_and_filled_feed(spark, data_dir, fields)
         return tree_contributions(filled, leaves)
     model, inputs = _saved_model_and_its_inputs(spark, data_dir, model_path, TreeClassifier)
     # Trained trees send a missing value the way of the largest ones.
@@ -140,6 +149,7 @@ def explain_local_surrogates(
     model_path: str | None = None,
     variation_count: int = VARIATION_COUNT,
     seed: int = SEED,
+    fields: Fields = STANDARD_FIELDS,
 ) -> DataFrame:
     """Explain every prediction by a linear model of random variations of that application.
 
@@ -148,6 +158,6 @@ def explain_local_surrogates(
     if model_path:
         model, filled = _saved_model_and_its_inputs(spark, data_dir, model_path)
     else:
-        model, filled = _trees_and_filled_feed(spark, data_dir)
+        model, filled = _trees_and_filled_feed(spark, data_dir, fields)
     rows = spread(filled, ID, _BYTES_WORTH_EXPLAINING_APART)
     return local_surrogates(rows, model.probability, model.features, variation_count, seed=seed)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.fields import FEATURES, ID
+from loanloom.fields import ID, STANDARD_FIELDS, Fields
 from loanloom.functions.arithmetic import week_start
 from loanloom.operators.cleaning import clean_values, parse_numbers
 from loanloom.operators.drift import DEFAULT_THRESHOLDS, Thresholds
@@ -19,9 +19,13 @@ from loanloom.streaming.outcomes import AccuracySink, LabelSink
 from loanloom.streaming.runner import CATCH_UP, Pace, once_each, run_stream
 
 
-def _scored_feed(spark: SparkSession, data_dir: str, model_name: str, pace: Pace) -> DataFrame:
-    feed = load_stream(spark, data_dir, "new_applications", pace.files_per_batch)
-    return stored_terms(spark, data_dir, model_name).score(clean_values(feed))
+def _live_feed(spark: SparkSession, data_dir: str, pace: Pace, fields: Fields) -> DataFrame:
+    return load_stream(spark, data_dir, "new_applications", pace.files_per_batch, fields.features)
+
+
+def _scored_feed(spark: SparkSession, data_dir: str, model_name: str, pace: Pace, fields: Fields) -> DataFrame:
+    valid = clean_values(_live_feed(spark, data_dir, pace, fields), fields=fields)
+    return stored_terms(spark, data_dir, model_name).score(valid, features=fields.features)
 
 
 def stream_decide_requests(
@@ -45,11 +49,12 @@ def stream_score_applications(
     output_dir: str | None = None,
     model_name: str = LIVE_MODEL,
     pace: Pace = CATCH_UP,
+    fields: Fields = STANDARD_FIELDS,
 ) -> DataFrame:
     """Score each new application once as it arrives, and keep a prediction summary per day and branch."""
     output = Output.of_job(spark, output_dir, "live_scores")
     sink = ScoreSink(output)
-    scores = _scored_feed(spark, data_dir, model_name, pace).selectExpr(
+    scores = _scored_feed(spark, data_dir, model_name, pace, fields).selectExpr(
         ID, EVENT_DATE, "branch_id", "prediction", "prob_class_1"
     )
     run_stream(once_each(scores, ID), sink, output, pace)
@@ -57,12 +62,16 @@ def stream_score_applications(
 
 
 def stream_validate_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    fields: Fields = STANDARD_FIELDS,
 ) -> DataFrame:
     """Keep daily counts of the feed's rule breaches and late rows."""
     output = Output.of_job(spark, output_dir, "live_quality")
     table = daily_quality_table(output)
-    counts = quality_counts(parse_numbers(load_stream(spark, data_dir, "new_applications", pace.files_per_batch)))
+    counts = quality_counts(parse_numbers(_live_feed(spark, data_dir, pace, fields), fields.features), fields.rules)
     run_stream(once_each(counts, ID), table.upsert, output, pace)
     return table.read()
 
@@ -73,16 +82,18 @@ def stream_drift_alerts(
     output_dir: str | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     pace: Pace = CATCH_UP,
+    fields: Fields = STANDARD_FIELDS,
 ) -> DataFrame:
     """Keep each day of the feed tested for drift against the history as it was when the stream first ran."""
     output = Output.of_job(spark, output_dir, "live_drift")
     if exists(spark, output.path("reference_counts.parquet/_SUCCESS")):
         reference = read_table(spark, output.path("reference_counts.parquet"))
     else:
-        reference = output.table("reference_counts.parquet", valid_value_counts(raw_history(spark, data_dir)))
-    sink = DriftSink(output, reference, thresholds)
-    dated = load_stream(spark, data_dir, "new_applications", pace.files_per_batch).where("submitted_at IS NOT NULL")
-    by_day = dated.selectExpr(ID, "date(submitted_at) AS event_date", *FEATURES)
+        counts = valid_value_counts(raw_history(spark, data_dir, fields.features), rules=fields.rules)
+        reference = output.table("reference_counts.parquet", counts)
+    sink = DriftSink(output, reference, thresholds, fields)
+    dated = _live_feed(spark, data_dir, pace, fields).where("submitted_at IS NOT NULL")
+    by_day = dated.selectExpr(ID, "date(submitted_at) AS event_date", *fields.features)
     run_stream(once_each(by_day, ID), sink, output, pace)
     return sink.results()
 
@@ -103,11 +114,12 @@ def stream_live_accuracy(
     output_dir: str | None = None,
     model_name: str = LIVE_MODEL,
     pace: Pace = CATCH_UP,
+    fields: Fields = STANDARD_FIELDS,
 ) -> DataFrame:
     """Track the live model's weekly accuracy by matching its scores with outcomes, after any delay."""
     output = Output.of_job(spark, output_dir, "live_accuracy")
     sink = AccuracySink(output)
-    dated = _scored_feed(spark, data_dir, model_name, pace).where("submitted_at IS NOT NULL")
+    dated = _scored_feed(spark, data_dir, model_name, pace, fields).where("submitted_at IS NOT NULL")
     scores = dated.selectExpr(ID, f"{week_start('submitted_at')} AS week_start", "prediction")
     reports = load_stream(spark, data_dir, "loan_outcomes", pace.files_per_batch)
     run_stream(loan_facts(scores, reports), sink, output, pace)

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.fields import FEATURES, ID, STANDARD_FIELDS, Fields
+from loanloom.fields import ID, STANDARD_FIELDS, Fields
 from loanloom.operators.columns import absent, present
 from loanloom.operators.duplicates import repeated_applicants
 from loanloom.operators.quality import (
@@ -14,7 +14,7 @@ from loanloom.operators.quality import (
     quality_by_group,
     validation_report,
 )
-from loanloom.plans.inputs import LABELLED_FEATURES, history
+from loanloom.plans.inputs import history
 from loanloom.sources.output import Output
 from loanloom.sources.tables import load
 
@@ -42,18 +42,21 @@ def invalid_code_values(spark: SparkSession, data_dir: str, fields: Fields = STA
     return forbidden_codes(load(spark, data_dir, "applications"), [*fields.rules, fields.label_rule])
 
 
-def most_missing_fields(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def most_missing_fields(
+    spark: SparkSession, data_dir: str, count: int = 10, fields: Fields = STANDARD_FIELDS
+) -> DataFrame:
     """Rank the `count` fields with the most missing or unusable values."""
-    valid = history(spark, data_dir).drop(ID)
+    valid = history(spark, data_dir, fields=fields).drop(ID)
     return missing_counts(valid, valid.columns).where(f"missing_count > 0 AND rank_no <= {int(count)}")
 
 
-def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_groups(spark: SparkSession, data_dir: str, fields: Fields = STANDARD_FIELDS) -> DataFrame:
     """Find applicants entered more than once, however spelled, and flag contradictory labels."""
-    valid = history(spark, data_dir)
-    return repeated_applicants(valid, present(valid, FEATURES))
+    valid = history(spark, data_dir, fields=fields)
+    return repeated_applicants(valid, present(valid, fields.features))
 
 
-def quality_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_by_branch(spark: SparkSession, data_dir: str, fields: Fields = STANDARD_FIELDS) -> DataFrame:
     """Summarise gaps, duplicates and label balance per sending branch."""
-    return quality_by_group(history(spark, data_dir, ["branch_id", *LABELLED_FEATURES]), "branch_id")
+    valid = history(spark, data_dir, ["branch_id", *fields.features, fields.label], fields)
+    return quality_by_group(valid, "branch_id", fields.features)

@@ -1,5 +1,7 @@
 """The named input tables of a data folder, as batches and as streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.fields import FEATURES, ID, NOISE, RAW_LABEL
@@ -94,9 +96,10 @@ COLUMN_TYPES = {
 }
 
 
-def schema_of(name: str) -> str:
-    """The declared schema of a named table."""
-    return ", ".join(f"{column} {kind}" for column, kind in COLUMN_TYPES[name].items())
+def schema_of(name: str, raw_fields: Sequence[str] = ()) -> str:
+    """The declared schema of a named table, followed by those of `raw_fields` that it lacks, as text."""
+    added = {column: "string" for column in raw_fields if column not in COLUMN_TYPES[name]}
+    return ", ".join(f"{column} {kind}" for column, kind in (COLUMN_TYPES[name] | added).items())
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -135,13 +138,15 @@ def _complete_plain_export(table: DataFrame) -> DataFrame:
     return materialize(table.selectExpr(f"monotonically_increasing_id() AS {ID}", "*"))
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow `name`.parquet, one file or a growing folder, as a stream under its declared schema."""
+def load_stream(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, raw_fields: Sequence[str] = ()
+) -> DataFrame:
+    """Follow `name`.parquet, one file or a growing folder, as a stream of its declared columns and `raw_fields`."""
     if not exists(spark, f"{data_dir}/{name}.parquet"):
         raise FileNotFoundError(f"{data_dir}/{name}.parquet")
     if name in _TABLES_OF_JSON:
         configure(spark, JSON_SETTINGS)
-    reader = configure_for_streams(spark).readStream.schema(schema_of(name))
+    reader = configure_for_streams(spark).readStream.schema(schema_of(name, raw_fields))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only when it is spelled as a pattern.

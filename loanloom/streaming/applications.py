@@ -1,11 +1,12 @@
 """Sinks for the feed of new applications, each of which they expect to see once."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from loanloom.fields import FEATURE_RULES, ID
+from loanloom.fields import ID, Fields, Rule
 from loanloom.operators.columns import aggregate, with_expressions
 from loanloom.operators.drift import Thresholds, feature_tests
 from loanloom.operators.quality import breach_counts, valid_value_counts
@@ -61,9 +62,9 @@ class ScoreSink:
         return averaged.withColumnRenamed("probability_sum", "avg_probability")
 
 
-def quality_counts(numbers: DataFrame, late_after: str = "1 HOUR") -> DataFrame:
+def quality_counts(numbers: DataFrame, rules: Sequence[Rule], late_after: str = "1 HOUR") -> DataFrame:
     """What each parsed application adds to the daily counts of `daily_quality_table`."""
-    breaches = breach_counts(FEATURE_RULES)
+    breaches = breach_counts(rules)
     return with_expressions(numbers, breaches).selectExpr(
         ID,
         EVENT_DATE,
@@ -86,8 +87,8 @@ class DriftSink:
     Only counts per day, feature and value are kept, and only the days in a batch are read and retested.
     """
 
-    def __init__(self, output: Output, reference: DataFrame, thresholds: Thresholds):
-        self.output, self.reference, self.thresholds = output, reference, thresholds
+    def __init__(self, output: Output, reference: DataFrame, thresholds: Thresholds, fields: Fields):
+        self.output, self.reference, self.thresholds, self.fields = output, reference, thresholds, fields
         counted = "event_date date, feature_name string, value double"
         self.counts = summing_table(output.spark, output.path("daily_counts"), counted, ["row_count"])
         results = StructType.fromDDL(
@@ -100,9 +101,10 @@ class DriftSink:
         days = collect_bounded(raw.select("event_date").distinct(), MAX_DAYS_PER_BATCH, "days in a batch")
         if not days:
             return
-        self.counts.upsert(valid_value_counts(raw, ["event_date"]), batch_no)
+        self.counts.upsert(valid_value_counts(raw, ["event_date"], self.fields.rules), batch_no)
         touched = self.counts.read().where(f"event_date IN ({', '.join(f'DATE {str(day)!r}' for (day,) in days)})")
-        tests = materialize(feature_tests(self.reference, materialize(touched), ["event_date"], self.thresholds))
+        current, continuous, codes = materialize(touched), self.fields.continuous, self.fields.codes
+        tests = materialize(feature_tests(self.reference, current, ["event_date"], self.thresholds, continuous, codes))
         self.tests.upsert(tests.selectExpr("*", f"{batch_no}L AS batch_no"), batch_no)
         self._replace_alerts(tests.where("drift_detected"), {day for (day,) in days})
 

@@ -1,17 +1,21 @@
-"""Cleaning and training under a lender's own ranges, fields and label."""
+"""Cleaning, training, scoring and monitoring under a lender's own ranges, fields and label."""
+
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from loanloom.fields import FEATURES, ID, LABEL, Fields
+from loanloom.models.settings import Boosting
 from loanloom.operators.steps import load_step
+from loanloom.plans import baselines, monitoring, scoring, streams, validation
 from loanloom.plans.cleaning import build_training_table, clean_fields
 from loanloom.plans.full_run import full_training_run
 from loanloom.plans.raw_models import train_from_raw
 from loanloom.sources.formats import from_records
 from loanloom.sources.tables import load
-from tests.support import add_rows, read_json
+from tests.support import add_rows, read_json, rows_of
 
 OWN = {
     "changes": dict.fromkeys(FEATURES) | {"laufzeit": {"high": 84}, "income": {"low": 0}, "verw": {"high": 12}},
@@ -36,6 +40,16 @@ def folder(tmp_path_factory):
     return add_rows(tmp_path_factory.mktemp("own"), "applications", table)
 
 
+@pytest.fixture
+def with_feed(spark, folder, tmp_path):
+    """The same history, and one day of made-up applications over 84 months, with incomes beyond all earlier ones."""
+    add_rows(tmp_path, "applications", load(spark, folder, "applications").selectExpr("*", "1L AS branch_id").toArrow())
+    day = datetime(2025, 1, 6)
+    same = {"branch_id": 1, "submitted_at": day, "arrived_at": day, "laufzeit": "84", "verw": "12"}
+    rows = [{ID: number, **same, "income": str(9000 + number if number else -1)} for number in range(50)]
+    return add_rows(tmp_path, "new_applications", pa.Table.from_pylist(rows))
+
+
 def test_the_training_table_follows_the_own_rules(spark, folder):
     table = build_training_table(spark, folder, fields=Fields(**OWN)).toArrow().to_pandas()
     assert list(table) == [ID, "laufzeit", "verw", "income", LABEL]
@@ -63,3 +77,43 @@ def test_a_full_run_takes_own_fields_and_sees_files_that_arrive_later(spark, fol
         assert scores.agg({ID: "max"}).first()[0] == rows[ID][-1].as_py()
     assert scores.first().test_roc_auc > 0.8
     assert read_json(tmp_path / "out" / "run_summary.json")["data_info"]["input_shape"] == [600, 5]
+
+
+def test_quality_reports_count_gaps_by_the_own_rules(spark, with_feed):
+    raw, fields = load(spark, with_feed, "applications"), Fields(**OWN)
+    gaps = {"income": raw.where("income < 0").count(), "laufzeit": raw.where("laufzeit = 85").count()}
+    missing = validation.most_missing_fields(spark, with_feed, fields=fields)
+    assert dict(rows_of(missing.select("field_name", "missing_count"))) == gaps
+    assert validation.quality_by_branch(spark, with_feed, fields).first().missing_cells == sum(gaps.values())
+
+
+def test_drift_is_found_in_added_fields_and_in_values_that_only_the_own_rules_allow(spark, with_feed):
+    fields = Fields(**OWN)
+    income, term = sorted(monitoring.drift_ks_tests(spark, with_feed, fields=fields).collect())
+    assert (income.ks_statistic, income.current_count, term.current_count) == (1, 49, 50)
+    for job in (monitoring.weekly_drift_monitor, monitoring.drift_by_branch):
+        verdicts = job(spark, with_feed, fields=fields).select("drifted_names", "drift_ratio", "severity")
+        assert rows_of(verdicts) == [("income,laufzeit,verw", 1, "high")]
+    estimates = monitoring.approx_daily_ks(spark, with_feed, fields=fields)
+    assert rows_of(estimates.select("feature_name", "current_count")) == [("income", 49), ("laufzeit", 50)]
+
+
+def test_streams_validate_and_test_the_own_fields(spark, with_feed):
+    day = streams.stream_validate_daily(spark, with_feed, fields=Fields(**OWN)).first()
+    assert (day.clean_rows, day.missing_cells, day.invalid_code_cells, day.out_of_range_cells) == (49, 0, 0, 1)
+    alerts = streams.stream_drift_alerts(spark, with_feed, fields=Fields(**OWN)).where("drift_detected")
+    assert rows_of(alerts.select("feature_name", "current_count")) == [("income", 49), ("laufzeit", 50), ("verw", 50)]
+
+
+def test_stored_models_of_own_fields_are_served_alike_in_batch_and_on_a_stream(spark, with_feed):
+    fields = Fields(**OWN)
+    terms = baselines.fit_model_terms(spark, with_feed, with_feed, fields=fields).collect()
+    values = {"intercept": 1, "laufzeit": 84, "verw": 12, "income": 9001}
+    log_odds = sum(term.weight * values[term.field_name] for term in terms)
+    scores = dict(rows_of(scoring.score_applications(spark, with_feed, fields=fields).select(ID, "prob_class_1")))
+    assert len(terms) == 4 and scores[1] == pytest.approx(1 / (1 + np.exp(-log_odds)))
+    live = streams.stream_score_applications(spark, with_feed, fields=fields).first()
+    assert live.avg_probability == pytest.approx(sum(scores.values()) / 50)
+
+    baselines.fit_model_leaves(spark, with_feed, with_feed, Boosting(tree_count=30, max_depth=1), fields)
+    assert set(rows_of(scoring.score_with_trees(spark, with_feed, fields).select("prediction"))) == {(1,)}
