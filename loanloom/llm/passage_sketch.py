@@ -1,17 +1,19 @@
 """MinHash keys under which repeated passages of different texts collide.
 
-A paragraph, which is a line of enough words, gets one key per band of its MinHash signature. A
-passage that was pasted into the middle of a paragraph, or that runs over several short ones, hardly
-moves those signatures. So every window of that many words gets a band of one row too: its smallest
-long shingle. Equal windows always collide, and neighbours mostly share their key, which keeps the
-keys few (Schleimer et al. 2003).
+A paragraph, which is a line of any length, gets one key per band of its MinHash signature. One edit
+can make a short paragraph unlike its original, so short neighbours are also signed together, in
+groups of enough words. A passage that was pasted into the middle of a paragraph hardly moves those
+signatures. So every window of that many words gets a band of one row too: its smallest long
+shingle. Equal windows always collide, and neighbours mostly share their key, which keeps the keys
+few (Schleimer et al. 2003).
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from itertools import chain, pairwise
+from functools import cached_property
+from itertools import chain, groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import xxhash
@@ -30,12 +32,22 @@ def tune_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, i
     raise ValueError(f"{max_hashes} hashes cannot reach a recall of {recall} at similarity {threshold}")
 
 
+class _Paragraphs(NamedTuple):
+    """A row per paragraph or group: its range of `words`, the range of `shingles` that it `owns`, and its `bands`."""
+
+    words: np.ndarray
+    owns: np.ndarray
+    bands: np.ndarray
+    shingles: np.ndarray
+
+
 @dataclass(frozen=True)
 class Sketcher:
     """What counts as a repeat: at least `min_words` words, compared in lower case between ASCII white space.
 
     Paragraphs are similar from a Jaccard `threshold` on their shingles. A pair right at the
-    threshold is found with probability `recall`, and closer pairs all but surely.
+    threshold is found with probability `recall`, and closer pairs all but surely. A paragraph
+    shorter than a shingle is similar only to one with the same words.
     """
 
     min_words: int = 50
@@ -58,50 +70,83 @@ class Sketcher:
         return np.random.default_rng(1).integers(0, 2**64, (*shape, 1), np.uint64) | 1
 
     def _grams(self, words: np.ndarray, length: int) -> np.ndarray:
-        return np.correlate(words, self._multipliers[:length])
+        return np.correlate(words, self._multipliers[:length]) if len(words) >= length else words[:0]
 
-    def _paragraphs(self, words: np.ndarray, line_starts: list[int]) -> Iterator[tuple]:
-        """Each paragraph's first and last word, its shingles and its band keys."""
-        for start, end in pairwise(line_starts):
-            if end - start >= self.min_words:
-                shingles = self._grams(words[start:end], self.shingle_words)
-                parts = (shingles[at : at + _SHINGLES_AT_ONCE] for at in range(0, len(shingles), _SHINGLES_AT_ONCE))
-                signature = reduce(np.minimum, ((self._permutations * part).min(axis=2) for part in parts))
-                yield start, end - 1, shingles, (signature @ self._multipliers[: signature.shape[1]]).view(np.int64)
+    def _groups(self, lines: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+        """Cut each run of short lines into groups of at least `min_words`, the last of which takes the rest.
+
+        Overlapping groups would resemble each other, and so chain unrelated text into one component.
+        """
+        for is_short, run in groupby(lines, lambda line: line[1] - line[0] < self.min_words):
+            if is_short:
+                (start, *_), ends = zip(*run)
+                for end in ends:
+                    if end - start >= self.min_words and not 0 < ends[-1] - end < self.min_words:
+                        yield start, end
+                        start = end
+
+    def _bands(self, shingles: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+        """A row of band keys for each range of the shingles."""
+        bands, rows, _ = self._permutations.shape
+        signatures = np.full((bands, rows, len(ranges)), 2**64 - 1, np.uint64)
+        # `reduceat` needs an element at the end of each range too.
+        padded = np.append(shingles, np.uint64(0))
+        for at in range(0, len(shingles), _SHINGLES_AT_ONCE):
+            part = padded[at : at + _SHINGLES_AT_ONCE + 1]
+            within = np.minimum(np.maximum(ranges - at, 0), len(part) - 1)
+            met = within[:, 0] < within[:, 1]
+            least = np.minimum.reduceat(self._permutations * part, within[met].ravel(), axis=2)[..., ::2]
+            signatures[..., met] = np.minimum(signatures[..., met], least)
+        return (self._multipliers[:rows] @ signatures).T.view(np.int64)
+
+    def _paragraphs(self, words: np.ndarray, line_starts: list[int]) -> _Paragraphs:
+        lines = [(start, end) for start, end in pairwise(line_starts) if start < end]
+        full = [(start, end) for start, end in chain(lines, self._groups(lines)) if end - start >= self.shingle_words]
+        tiny = [(start, end) for start, end in lines if end - start < self.shingle_words]
+        running = self._grams(words, self.shingle_words)
+        shingles = np.concatenate([running, *(self._grams(words[start:end], end - start) for start, end in tiny)])
+        ranges = [(start, end - self.shingle_words + 1) for start, end in full]
+        owns = np.array([*ranges, *pairwise(range(len(running), len(shingles) + 1))])
+        return _Paragraphs(np.array(full + tiny), owns, self._bands(shingles, owns), shingles)
 
     def _window_keys(self, words: np.ndarray) -> np.ndarray:
+        if len(words) < self.min_words:
+            return np.empty(0, np.int64)
         seed_words = math.ceil(_SEED_SHARE * self.min_words)
         seeds = self._grams(words, seed_words).view(np.int64)
         return sliding_window_view(seeds, len(words) - self.min_words + 1).min(axis=0)
 
-    def _sketch(self, words: np.ndarray, line_starts: list[int]) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+    def _sketch(self, words: np.ndarray, line_starts: list[int]) -> tuple[_Paragraphs, np.ndarray, np.ndarray]:
         """The paragraphs, each window's key, and the distinct keys of both in ascending order."""
-        paragraphs, window_keys = list(self._paragraphs(words, line_starts)), self._window_keys(words)
-        return paragraphs, window_keys, _distinct(np.concatenate([window_keys, *(bands for *_, bands in paragraphs)]))
+        paragraphs, window_keys = self._paragraphs(words, line_starts), self._window_keys(words)
+        return paragraphs, window_keys, _distinct(np.append(window_keys, paragraphs.bands))
 
     def keys(self, text: str) -> tuple[int, np.ndarray]:
         """The number of words in a text, and its distinct keys in ascending order."""
         words, line_starts = _hashed_words(text)
-        if len(words) < self.min_words:
-            return len(words), np.empty(0, np.int64)
+        if not len(words):
+            return 0, np.empty(0, np.int64)
         return len(words), self._sketch(words, line_starts)[-1]
 
     def colliding_units(self, text: str, places: list[int]) -> tuple[list[tuple], np.ndarray]:
         """The paragraphs and windows of a text that have one of the keys at the given `places` of its `keys`.
 
-        A paragraph is (start, end, digest of its shingles, colliding bands, shingles), and the
-        windows are rows of starts, ends, keys and hashes. Positions are in code points.
+        A paragraph or group is (start, end, first word, word count, digest of its shingles, colliding
+        bands, shingles), and the windows are rows of starts, ends, first words, keys and hashes. Starts
+        and ends are in code points.
         """
         (words, line_starts), (starts, ends) = _hashed_words(text), _word_bounds(text)
         paragraphs, window_keys, keys = self._sketch(words, line_starts)
         collides, units = np.bincount(places, minlength=len(keys)) > 0, []
-        for first, last, shingles, bands in paragraphs:
-            if len(shared := bands[collides[keys.searchsorted(bands)]]):
-                distinct = _distinct(shingles.view(np.int64))
-                units.append((starts[first], ends[last], xxhash.xxh3_128_digest(distinct), shared, distinct))
+        is_shared = collides[keys.searchsorted(paragraphs.bands)]
+        for row in np.flatnonzero(is_shared.any(axis=1)):
+            (first, after), shared = paragraphs.words[row], paragraphs.bands[row, is_shared[row]]
+            distinct = _distinct(paragraphs.shingles[slice(*paragraphs.owns[row])].view(np.int64))
+            place = starts[first], ends[after - 1], first, after - first
+            units.append((*place, xxhash.xxh3_128_digest(distinct), shared, distinct))
         hashes = self._grams(words, self.min_words).view(np.int64)
-        windows = np.stack([starts[: len(hashes)], ends[self.min_words - 1 :], window_keys, hashes])
-        return units, windows[:, collides[keys.searchsorted(window_keys)]]
+        at = np.flatnonzero(collides[keys.searchsorted(window_keys)])
+        return units, np.stack([starts[at], ends[at + self.min_words - 1], at, window_keys[at], hashes[at]])
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 All texts are sketched once, and only those with a colliding key are read again. Colliding
 paragraphs are checked by exact Jaccard similarity and clustered into components; colliding windows
-are clustered by a hash of all their words. Each cluster stays in its earliest document.
+are clustered by a hash of all their words. Each cluster stays in its earliest document. In later ones,
+adjacent matches are merged into stretches, and those of enough words go.
 """
 
 from collections.abc import Iterator
@@ -32,9 +33,12 @@ from loanloom.runtime import keeps_only_result, materialize
 
 _UNITS = """
     rank bigint,
-    paragraphs array<struct<start: int, end: int, set_key: binary, bands: array<bigint>, shingles: array<bigint>>>,
-    start array<int>, end array<int>, key array<bigint>, hash array<bigint>
+    paragraphs array<struct<
+        start: int, end: int, word: int, n_words: int, set_key: binary, bands: array<bigint>, shingles: array<bigint>
+    >>,
+    start array<int>, end array<int>, word array<int>, key array<bigint>, hash array<bigint>
 """
+_MATCH = ("rank", "start", "end", "word", "n_words", "original")
 _TEXTS_AT_ONCE = 128
 
 
@@ -67,7 +71,7 @@ def _colliding_units(docs: DataFrame, collisions: DataFrame, sketcher: Sketcher)
 
     def units_of(rank: int, text: str, places: list[int]) -> dict:
         paragraphs, windows = sketcher.colliding_units(text, places)
-        return dict(zip(schema.names, [rank, paragraphs, *windows[:2].astype("int32"), *windows[2:]]))
+        return dict(zip(schema.names, [rank, paragraphs, *windows[:3].astype("int32"), *windows[3:]]))
 
     def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,7 +84,7 @@ def _colliding_units(docs: DataFrame, collisions: DataFrame, sketcher: Sketcher)
 
 
 def _paragraph_clusters(units: DataFrame, threshold: float, block_members: int) -> DataFrame:
-    """(rank, start, end, original): each paragraph with the earliest text in its component."""
+    """`_MATCH`: each paragraph, or group of short ones, with the earliest text in its component."""
     paragraphs = units.select("rank", F.inline("paragraphs"))
     distinct = paragraphs.groupBy("set_key").agg(
         F.min("rank").alias("earliest"), F.first("bands").alias("bands"), F.first("shingles").alias("shingles")
@@ -88,15 +92,28 @@ def _paragraph_clusters(units: DataFrame, threshold: float, block_members: int)
     sets = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     clustered = with_component(sets, jaccard_links(sets, threshold, block_members), "earliest")
     originals = materialize(clustered.selectExpr("set_key", "component AS original"))
-    return join_lookup(paragraphs, originals, ["set_key"], ["rank"]).select("rank", "start", "end", "original")
+    return join_lookup(paragraphs, originals, ["set_key"], ["rank"]).select(*_MATCH)
 
 
-def _window_clusters(units: DataFrame) -> DataFrame:
-    """(rank, start, end, original): each window that several texts have, with the earliest of those."""
-    windows = units.select("rank", F.inline(F.arrays_zip("start", "end", "key", "hash")))
+def _window_clusters(units: DataFrame, n_words: int) -> DataFrame:
+    """`_MATCH`: each window that several texts have, with the earliest of those."""
+    windows = units.select("rank", F.inline(F.arrays_zip("start", "end", "word", "key", "hash")))
     spread = windows.groupBy("key", "hash").agg(F.min("rank").alias("original"), F.max("rank").alias("latest"))
     repeated = materialize(spread.where("original < latest").drop("latest"))
-    return windows.join(repeated, ["key", "hash"]).select("rank", "start", "end", "original")
+    return windows.join(repeated, ["key", "hash"]).withColumn("n_words", F.lit(n_words)).select(*_MATCH)
+
+
+def _long_stretches(matches: DataFrame, min_words: int) -> DataFrame:
+    """(rank, start, end, original): each run of at least `min_words` words that the matches cover without a gap."""
+    in_words = matches.withColumns(
+        {"chars": F.struct("start", "end"), "start": F.col("word"), "end": F.col("word") + F.col("n_words")}
+    )
+    # A stock line beside a copied passage must not decide where that passage is said to come from.
+    source = F.struct(F.greatest(min_words - F.col("n_words"), F.lit(0)).alias("lacking"), "original")
+    ends = F.min("chars.start").alias("first_char"), F.max("chars.end").alias("last_char")
+    merged = merge_spans(in_words, "rank", *ends, F.min(source).alias("source"))
+    long_enough = merged.where(F.col("end") - F.col("start") >= min_words)
+    return long_enough.selectExpr("rank", "first_char AS start", "last_char AS end", "source.original")
 
 
 @keeps_only_result
@@ -104,9 +121,9 @@ def _repeats_by_text(docs: DataFrame, sketcher: Sketcher, block_members: int) ->
     sketches = _sketches(docs, sketcher)
     collisions = _collisions(sketches)
     units = _colliding_units(docs, collisions, sketcher)
-    clustered = _paragraph_clusters(units, sketcher.threshold, block_members).union(_window_clusters(units))
-    later = clustered.where("original < rank")
-    stretches = materialize(merge_spans(later, "rank", F.min("original").alias("original")))
+    paragraphs = _paragraph_clusters(units, sketcher.threshold, block_members)
+    later = paragraphs.union(_window_clusters(units, sketcher.min_words)).where("original < rank")
+    stretches = materialize(_long_stretches(later, sketcher.min_words))
 
     ids = collisions.selectExpr("rank AS original", "first_id AS original_id")
     repeat = F.struct("start", "end", "original_id")
@@ -120,10 +137,14 @@ def _repeats_by_text(docs: DataFrame, sketcher: Sketcher, block_members: int) ->
 def find_repeats(docs: DataFrame, sketcher: Sketcher = Sketcher(), block_members: int = BLOCK_MEMBERS) -> DataFrame:
     """Add `repeats`: the disjoint (start, end, original_id) of each whole text, in code points, that should go.
 
-    A stretch goes if it is a paragraph whose component holds one of an earlier document, or a run of
-    `min_words` words that an earlier document has too. Earlier means a smaller id; null ids come last,
-    and a digest settles ties. Repetition within one document stays, and so do texts that are null or
-    too short. Rows with the same id and text are one document and get the same result.
+    A paragraph of any length, or a group of short ones, matches if its component holds one of an earlier
+    document, and a run of `min_words` words if an earlier document has it too. Adjacent matches form a
+    stretch, which goes if it has `min_words` words, so a lone licence line stays. Its original is the
+    earliest among its matches of that length, or else that of its longest match.
+
+    Earlier means a smaller id; null ids come last, and a digest settles ties. Repetition within one
+    document stays, and so do texts that are null or too short. Rows with the same id and text are one
+    document and get the same result.
     """
     found = attach(docs, digest(whole_text()), _repeats_by_text(docs, sketcher, block_members))
     first_id = F.col("repeats.first_id")

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, count, groupby
 
 import pytest
 
@@ -21,23 +21,45 @@ def is_similar(one, other):
     return len(one & other) / len(one | other) >= 0.8
 
 
+def plain_paragraphs(text):
+    """The word numbers of every line, and of every group of short lines."""
+    numbers = count()
+    lines = [[next(numbers) for _ in line.split()] for line in text.split("\n") if line.strip()]
+    yield from lines
+    for run in (run for is_short, run in groupby(lines, lambda line: len(line) < 50) if is_short):
+        groups, rest = [], []
+        for line in run:
+            if len(rest := rest + line) >= 50:
+                groups, rest = [*groups, rest], []
+        if groups:
+            yield from [*groups[:-1], groups[-1] + rest]
+
+
 def plain_dedup(texts):
     """Each text without what an earlier one has."""
-    doomed, first_with, paragraphs = [set() for _ in texts], {}, []
+    matched, first_with, paragraphs = [set() for _ in texts], {}, []
     for number, text in enumerate(texts):
-        words = list(re.finditer(r"\S+", text))
+        words = text.lower().split()
         for start in range(len(words) - 49):
-            window = words[start : start + 50]
-            if first_with.setdefault(" ".join(word[0] for word in window).lower(), number) < number:
-                doomed[number].update(range(window[0].start(), window[-1].end()))
-        for line in re.finditer(r"\S.*\S", text):
-            if len(parts := line[0].lower().split()) >= 50:
-                paragraphs.append((number, line.span(), frozenset(zip(*(parts[shift:] for shift in range(5))))))
+            if first_with.setdefault(" ".join(words[start : start + 50]), number) < number:
+                matched[number].update(range(start, start + 50))
+        for places in plain_paragraphs(text):
+            parts = tuple(words[place] for place in places)
+            shingles = frozenset(parts[start : start + 5] for start in range(max(len(parts) - 4, 1)))
+            paragraphs.append((number, tuple(places), shingles))
     groups = components_of(paragraphs, ((a, b) for a, b in combinations(paragraphs, 2) if is_similar(a[2], b[2])))
-    for (number, span, _), group in groups.items():
+    for (number, places, _), group in groups.items():
         if min(member[0] for member in group) < number:
-            doomed[number].update(range(*span))
-    return ["".join(c for place, c in enumerate(text) if place not in gone) for text, gone in zip(texts, doomed)]
+            matched[number].update(places)
+    return list(map(without_long_runs, texts, matched))
+
+
+def without_long_runs(text, matched):
+    words = list(re.finditer(r"\S+", text))
+    marks = "".join("x" if place in matched else " " for place in range(len(words)))
+    for run in reversed(list(re.finditer("x{50,}", marks))):
+        text = text[: words[run.start()].start()] + text[words[run.end() - 1].end() :]
+    return text
 
 
 @pytest.mark.parametrize(("threshold", "recall"), [(0.8, 0.999), (0.5, 0.9), (1.0, 0.99)])
@@ -80,6 +102,27 @@ def test_the_job_removes_what_brute_force_removes(spark, tmp_path, as_if_large):
     assert [span.original_id for row in found[:10] for span in row.repeats] == [0, 0, 0, 0, 0, 7]
 
 
+def test_edited_passages_of_short_paragraphs_go_and_lone_lines_stay(spark):
+    # All texts and their edits are made up for the test.
+    stock, own = prose(50, 12), [prose(seed, 70) for seed in range(51, 54)]
+    a, b, c, d, e, f = (prose(60 + seed, size) for seed, size in enumerate([31, 26, 10, 30, 12, 30]))
+    items = [prose(100 + seed, 3) for seed in range(80)]
+    cases = [
+        (stock, stock),
+        (f"{a}\n{b}\n{c}",) * 2,
+        (f"{d}\n{e}\n{f}",) * 2,
+        ("\n".join(items[:20]),) * 2,
+        (f"{prose(70, 40)}\n{a}\n\n{edited(b, 0)}\n{c}\n{stock}", f"{prose(70, 40)}\n"),
+        (f"{own[0]}\n{d}\n{edited(e, 6)}\n{f}", f"{own[0]}\n"),
+        (f"{stock}\n{own[1]}\n{a}\n{c}\n{own[2]}\n{b}",) * 2,
+        ("\n".join(items), "\n".join(["", *items[20:]])),
+    ]
+    texts, expected = map(list, zip(*cases))
+    found = sorted(remove_repeats(documents(spark, enumerate(texts))).select("doc_id", "text", "repeats").collect())
+    assert [row.text for row in found] == expected == plain_dedup(texts)
+    assert [(row.doc_id, span.original_id) for row in found for span in row.repeats] == [(4, 1), (5, 2), (7, 3)]
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(None, PASSAGE), (None, f"x\n{PASSAGE}"), (1, None), (2, ""), (3, "brief"), (4, "brief")]
     rows += [(5, PASSAGE)] * 2
