@@ -45,7 +45,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask all credentials but the widely copied examples, and measure the changed texts anew.
 
-    Every row stays. The owner is `source`, with null as one more, and repeated rows do not make an example.
+    Every row stays. The owner is `source`, with null as one more, and copies of one text do not make an example.
     """
     masked = redact_secrets(docs.select("doc_id", "source", "text", F.struct("*").alias("row")))
     changed = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))

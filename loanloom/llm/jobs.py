@@ -86,7 +86,10 @@ def _span_list(secrets: Column) -> Column:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's findings by base kind. `spans` adds a "live" span for each owner-specific credential."""
+    """Each document's findings by base kind. `spans` adds a "live" span for each owner-specific credential.
+
+    `unclear_spans` has the findings of every detector that are neither live nor examples.
+    """
     base = F.filter("secrets", lambda secret: secret.kind.isin(BASE_KINDS))
     live = F.filter("secrets", lambda secret: secret.verdict == "live")
     added = F.transform(live, lambda secret: secret.withField("kind", F.lit("live")))
@@ -97,8 +100,9 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         _span_list(F.concat(base, added)).alias("spans"),
         *(
             F.expr(f"bigint(size(array_distinct(filter(secrets, s -> s.verdict = '{verdict}').start))) AS n_{verdict}")
-            for verdict in ("live", "example")
+            for verdict in ("live", "example", "unclear")
         ),
+        _span_list(F.filter("secrets", lambda secret: secret.verdict == "unclear")).alias("unclear_spans"),
     )
 
 

@@ -31,9 +31,9 @@ def plain_base_spans(text):
 
 
 def owned(spark):
-    rows = [(n, f"{COPIED} {COPIED_TOKEN}", f"owner {n % 3}") for n in range(6)]
+    rows = [(n, f"{COPIED} {COPIED_TOKEN}" + " again" * n, f"owner {n % 3}") for n in range(6)]
     rows += [(10 + n, f"é {OWN} and {OWN_TOKEN}.", None) for n in range(6)]
-    rows += [(20 + n, PASSED_ON, f"owner {n}") for n in range(3)] * 2
+    rows += [(20 + n, PASSED_ON + " again" * n, f"owner {n}") for n in range(3)] * 2
     return documents(spark, [*rows, (30, "password: changeme", "a"), (31, None, "a"), (32, "", "a")], ", source string")
 
 
@@ -76,5 +76,22 @@ def test_redaction_masks_overlapping_findings_once_and_spares_examples(spark):
     ]
 
 
+def test_unclear_findings_of_wide_detectors_are_reported_and_masked(spark, tmp_path):
+    # The address and its password are made up for the test.
+    rows = [(n, f"{n} {OWN_TOKEN}", f"owner {n}") for n in range(3)] + [(3, "ftp://me:k3Jx9Q@host.invalid", "a")]
+    docs = documents(spark, rows, ", source string")
+    masked = [text for _, text in sorted(redact_secrets(docs).select("doc_id", "text").collect())]
+    assert masked == ["0 <SECRET>", "1 <SECRET>", "2 <SECRET>", "ftp://me:<SECRET>@host.invalid"]
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    reported = [(row.n_unclear, row.unclear_spans) for row in sorted(secret_report(spark, str(tmp_path)).collect())]
+    assert reported == [(1, "prefixed:2:28")] * 3 + [(1, "url_password:9:15")]
+
+
+def test_exact_copies_of_one_text_leave_its_credentials_live(spark):
+    docs = documents(spark, [(n, f"{OWN} {OWN_TOKEN}", f"owner {n}") for n in range(6)], ", source string")
+    verdicts = [[(secret.kind, secret.verdict) for secret in row.secrets] for row in find_secrets(docs).collect()]
+    assert verdicts == [[("hex", "live"), ("prefixed", "live")]] * 6
+
+
 def test_an_empty_table_has_no_secrets(spark):
     assert find_secrets(documents(spark, [], ", source string")).count() == 0
