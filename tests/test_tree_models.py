@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from loanloom.fields import ID, LABEL
-from loanloom.models import boosting, forest_importance
+from loanloom.models import boosting, forest_importance, forest_passes
 from loanloom.models.boosting import LEAF_PENALTY, fit_boosting
 from loanloom.models.data import NO_FOLD, training_data
 from loanloom.models.forest import fit_forests, held_out_forest_scores
@@ -43,6 +43,15 @@ def data(spark):
         yield prepared
 
 
+@pytest.fixture
+def collected(data, monkeypatch):
+    """The names of all columns that leave Spark as Arrow tables."""
+    names, frame = set(), type(data.rows)
+    to_arrow = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda df: names.update(df.columns) or to_arrow(df))
+    return names
+
+
 @pytest.mark.parametrize("setting", [Forest(60, 7), Boosting(20, 0.2, 3)])
 def test_trees_come_close_to_the_true_risk_and_survive_saving(spark, data, tmp_path, setting):
     model = fit_models(data, [setting])[0].saved_copy(spark, str(tmp_path / "model.json"))
@@ -117,7 +126,7 @@ def test_a_grid_scores_smaller_forests_as_if_they_were_grown_alone(data):
 def test_importances_over_rows_that_no_task_holds_are_those_of_the_same_forest(spark, monkeypatch):
     matrix, labels, setting = MATRIX.copy(), LABELS.copy(), Forest(12, 8, balanced=False)
     matrix[:1500], labels[:1500] = [20, 9, 9, 1], np.arange(1500) % 10 == 0
-    monkeypatch.setattr(forest_importance, "NODES_PER_PASS", 15)
+    monkeypatch.setattr(forest_passes, "NODES_PER_PASS", 15)
     with training_data(table_of(spark, matrix, labels).coalesce(2), NAMES) as data:
         (model,) = fit_models(data, [setting])
         importances = forest_importance.forest_importances(data, setting, rows_per_task=700)
@@ -146,6 +155,12 @@ def test_the_row_bound_gives_a_stratified_sample_of_exactly_that_size(data):
     assert len(model.nodes.left) < 5 * 2 * 50
 
 
+def test_importances_of_a_small_table_leave_its_rows_in_spark(data, collected):
+    importances = forest_importance.forest_importances(data, Forest(12, 6))
+    assert importances["a"] > importances["noise"] > importances["same"] == 0
+    assert collected and "bins" not in collected
+
+
 def test_leaves_keep_their_minimum_size(data):
     (model,) = fit_models(data, [Forest(12, 30, min_leaf_rows=200)])
     reached = walk(model.nodes, to_bins(MATRIX, model.thresholds), model.roots, model.depth)
