@@ -1,42 +1,55 @@
 """Random forests (Breiman 2001): every tree has its own bootstrap sample and feature draws from the root down.
 
 A fully grown tree grows with its rows, so a forest is fitted on at most `max_fit_rows` of them.
-Spark draws and bins that sample, ships it once at a byte per cell, and deals the trees out to tasks;
-no row is shuffled. Thresholds come from all rows outside the held-out fold, and all rows are scored.
+That sample stays in Spark, which grows the trees over it (`forest_passes`); only the model is collected.
+Thresholds come from all rows outside the held-out fold, and all rows are scored.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from loanloom.models.data import FitRows, TrainingData
-from loanloom.models.forest_growth import Growth, Rules, whole_trees
+from loanloom.models.forest_growth import Growth, Rules
+from loanloom.models.forest_passes import grow_trees, tree_groups
 from loanloom.models.settings import Forest
-from loanloom.models.trees import TreeClassifier, side_by_side
-from loanloom.operators.partials import in_tasks
-from loanloom.runtime import materialize
+from loanloom.models.trees import Nodes, TreeClassifier, side_by_side
+from loanloom.operators.partials import pack, unpack
+from loanloom.runtime import materialize, temporary_copy
 
 
-def grow_in_tasks(data: TrainingData, setting: Forest, fit: FitRows, keep: Callable[[Growth], object]) -> list:
-    """What `keep` takes from each group of finished trees, in the order of the trees."""
-    spark, rules, rows = data.rows.sparkSession, Rules.of(setting, fit, data.seed), data.binned(fit)
-    task_count = min(setting.tree_count, spark.sparkContext.defaultParallelism)
-    shares = np.array_split(np.arange(setting.tree_count), task_count)
-    grown = in_tasks(spark, lambda trees: [keep(growth) for growth in whole_trees(rules, trees, rows)], shares)
-    return [part for share in grown for part in share]
+def _whole_trees(data: TrainingData, fit: FitRows, rules: Rules, trees: np.ndarray) -> tuple[Nodes, np.ndarray, int]:
+    """The nodes, gains and depth of some trees, with each branch put in the place of the node that it grew from."""
+
+    def keep(node: int, branch: Growth) -> pa.RecordBatch:
+        return pack((node, tuple(branch.nodes), branch.gains, branch.depth))
+
+    top, branches = grow_trees(data, fit, rules, trees, keep, "packed binary")
+    with temporary_copy(branches) as found:
+        finished = sorted(unpack(found.toArrow().to_batches()), key=lambda branch: branch[0])
+    parts, size, gains, depth = [top.nodes], len(top.nodes.left), top.gains, top.depth
+    for node, (feature, cut, left, value), branch_gains, branch_depth in finished:
+        numbers = np.append(node, np.arange(size, size + len(left) - 1)).astype(np.int32)
+        branch = Nodes(feature, cut, numbers[left], value)
+        for above, below in zip(top.nodes, branch):
+            above[node] = below[0]
+        parts.append([array[1:] for array in branch])
+        size, gains, depth = size + len(left) - 1, gains + branch_gains, max(depth, branch_depth)
+    return Nodes(*map(np.concatenate, zip(*parts))), gains, depth
 
 
 def fit_forest(data: TrainingData, setting: Forest, held_out: int) -> TreeClassifier:
     """A forest on the rows outside a fold."""
     fit = data.fit_rows(held_out, setting.max_fit_rows, setting.max_bins)
-    parts = grow_in_tasks(data, setting, fit, lambda done: (tuple(done.nodes), len(done.salts), done.gains, done.depth))
-    groups, tree_counts, gains, depths = zip(*parts)
-    nodes, starts = side_by_side(groups)
-    roots = np.concatenate([start + np.arange(count) for start, count in zip(starts, tree_counts)])
+    rules, groups = Rules.of(setting, fit, data.seed), tree_groups(setting, fit)
+    parts, gains, depths = zip(*(_whole_trees(data, fit, rules, trees) for trees in groups))
+    nodes, starts = side_by_side(parts)
+    roots = np.concatenate([start + np.arange(len(trees)) for start, trees in zip(starts, groups)])
     thresholds = [cuts.tolist() for cuts in fit.thresholds]
     return TreeClassifier(data.features, thresholds, max(depths), sum(gains).tolist(), None, roots, nodes)
 

@@ -6,7 +6,6 @@ out the same however the rows and the work are divided.
 """
 
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +18,6 @@ from loanloom.models.trees import Layout, Nodes, best_splits, descend, gather, l
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(9)])
 _DRAWS = np.searchsorted(_POISSON, (np.arange(2**12) + 0.5) / 2**12).astype(np.uint8)
 _SUBSET_BITS = 14
-_DRAWS_AT_ONCE = 60_000
 
 
 def _mixed(bits: np.ndarray) -> np.ndarray:
@@ -130,9 +128,3 @@ class Growth:
         merit = self._bad_share(counts) * counts.imag
         merit[_size(counts) < self.rules.setting.min_leaf_rows] = -np.inf
         return merit
-
-
-def whole_trees(rules: Rules, trees: np.ndarray, rows: Binned) -> Iterator[Growth]:
-    """Grow some of a forest's trees from their roots, as many at a time as fit a processor's cache."""
-    groups = np.array_split(trees, min(len(trees), 1 + len(trees) * len(rows.lots) // _DRAWS_AT_ONCE))
-    return (Growth(rules, group).finish(rows) for group in groups)

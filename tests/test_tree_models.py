@@ -7,8 +7,9 @@ import pytest
 from loanloom.fields import ID, LABEL
 from loanloom.models import boosting, forest_importance, forest_passes
 from loanloom.models.boosting import LEAF_PENALTY, fit_boosting
-from loanloom.models.data import NO_FOLD, training_data
+from loanloom.models.data import NO_FOLD, block_of, training_data
 from loanloom.models.forest import fit_forests, held_out_forest_scores
+from loanloom.models.forest_growth import Growth, Rules
 from loanloom.models.linear import fit_kernel, fit_linear
 from loanloom.models.settings import Boosting, Forest, KernelSvm, LinearSvm
 from loanloom.models.trees import to_bins, walk
@@ -37,6 +38,10 @@ def table_of(spark, matrix, labels):
     return spark.createDataFrame(pa.table(columns | dict(zip(NAMES, matrix.T))))
 
 
+def fitted_rows(data, fit):
+    return fit.binned(block_of(data.rows.toArrow().combine_chunks().to_batches()[0]))
+
+
 @pytest.fixture(scope="module")
 def data(spark):
     with training_data(table_of(spark, MATRIX, LABELS).coalesce(2), NAMES) as prepared:
@@ -161,6 +166,20 @@ def test_importances_of_a_small_table_leave_its_rows_in_spark(data, collected):
     assert collected and "bins" not in collected
 
 
+@pytest.mark.parametrize("setting", [Forest(12, 30), Forest(3, 1)])
+def test_a_forest_leaves_its_rows_in_spark_and_equals_one_grown_in_one_piece(data, collected, monkeypatch, setting):
+    monkeypatch.setattr(forest_passes, "ROWS_PER_TASK", 1000)
+    (model,) = fit_models(data, [setting])
+    assert collected and "bins" not in collected
+    fit, trees = data.fit_rows(NO_FOLD, None, setting.max_bins), np.arange(setting.tree_count)
+    rows = fitted_rows(data, fit)
+    plain = Growth(Rules.of(setting, fit, data.seed), trees).finish(rows)
+    found = model.nodes.value[walk(model.nodes, rows.bins, model.roots, model.depth)]
+    np.testing.assert_array_equal(found, plain.nodes.value[walk(plain.nodes, rows.bins, trees, plain.depth)])
+    np.testing.assert_allclose(model.gains, plain.gains, rtol=1e-9)
+    assert len(model.nodes.left) == len(plain.nodes.left)
+
+
 def test_leaves_keep_their_minimum_size(data):
     (model,) = fit_models(data, [Forest(12, 30, min_leaf_rows=200)])
     reached = walk(model.nodes, to_bins(MATRIX, model.thresholds), model.roots, model.depth)
