@@ -1,8 +1,8 @@
 """Gradient-boosted trees (Friedman 2001). Each tree is finished on current gradients before the next begins.
 
 A level of a tree needs one histogram of gradients. Spark sums those over all fitted rows, in one
-pass per level that all folds and settings of a grid share. If the rows are too few to be worth
-dividing, the models are divided among the tasks instead; the trees are the same to the last bit.
+pass per level that all folds and settings of a grid share. However the rows are divided, the trees
+are the same to the last bit.
 Models that differ only in their number of trees are prefixes of one another.
 """
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from loanloom.models.classifier import sigmoid
-from loanloom.models.data import Binned, FitRows, TrainingData, block_of
+from loanloom.models.data import ROWS_WORTH_A_TASK, Binned, FitRows, TrainingData, block_of
 from loanloom.models.settings import ROWS_PER_TASK, Boosting
 from loanloom.models.trees import (
     Nodes,
@@ -29,7 +29,7 @@ from loanloom.models.trees import (
     walk,
     with_children,
 )
-from loanloom.operators.partials import in_tasks, reduce_partitions
+from loanloom.operators.partials import reduce_partitions
 from loanloom.runtime import cached, concurrently, temporary_copy
 
 LEAF_PENALTY = 1.0
@@ -104,19 +104,6 @@ class _Model:
         return TreeClassifier(features, thresholds, self.setting.max_depth, gains, self.base_log_odds, roots, nodes)
 
 
-def _boost_alone(work: tuple[_Model, Binned]) -> tuple[list, list]:
-    """The trees and gains of one model, grown in one task."""
-    model, rows = work
-    log_odds, columns = np.full(len(rows.labels), model.base_log_odds), rows.bins.T.copy()
-    for tree_no in range(model.setting.tree_count):
-        gradients, at = _gradients(rows.labels, log_odds), np.zeros((1, len(log_odds)), np.intp)
-        while len(model.trees) == tree_no:
-            tree = model.grow(_histogram(columns, gradients, at[0], model.open_nodes, model.fit.bin_counts))
-            at = walk(tree, rows.bins, at, 1)
-        log_odds += model.trees[-1].value[at[0]]
-    return list(map(tuple, model.trees)), model.gains
-
-
 class _Orders(NamedTuple):
     """What a pass needs of one model. `recent` are the finished trees that the stored log-odds lack."""
 
@@ -160,7 +147,7 @@ def _caught_up(batches: Iterator[pa.RecordBatch], orders: dict[int, _Orders]) ->
         yield batch.drop_columns("log_odds").append_column("log_odds", column)
 
 
-def _boost_together(data: TrainingData, models: Sequence[_Model]) -> None:
+def _boost_together(data: TrainingData, models: Sequence[_Model], rows_per_task: int) -> None:
     """Grow all models from one copy of the rows, which has a column of each row's log-odds by model."""
 
     def orders(stored_trees: list[int]) -> dict[int, _Orders]:
@@ -171,7 +158,9 @@ def _boost_together(data: TrainingData, models: Sequence[_Model]) -> None:
         }
 
     sampled = data.rows.where(F.col("lot") <= int(max(model.fit.last_lots.max() for model in models)))
-    task_count = math.ceil(4 * max(model.fit.label_counts.sum() for model in models) / ROWS_PER_TASK)
+    row_count = max(model.fit.label_counts.sum() for model in models)
+    cores = data.rows.sparkSession.sparkContext.defaultParallelism
+    task_count = math.ceil(max(4 * row_count / rows_per_task, min(cores, row_count / ROWS_WORTH_A_TASK)))
     upcoming = sampled.repartition(task_count, "lot").withColumn("log_odds", F.lit([m.base_log_odds for m in models]))
     with ExitStack() as held:
         while orders(stored_trees := [len(model.trees) for model in models]):
@@ -200,11 +189,5 @@ def fit_boosting(
     samples = dict(zip(keys, concurrently(spark, *(partial(data.fit_rows, *key) for key in keys))))
     longest = {family_of(*fit): fit for fit in sorted(fits, key=lambda fit: fit[0].tree_count)}
     models = {family: _Model(fit[0], samples[sample_of(*fit)]) for family, fit in longest.items()}
-    if all(sample.label_counts.sum() <= rows_per_task for sample in samples.values()):
-        rows = dict(zip(keys, concurrently(spark, *(partial(data.binned, samples[key]) for key in keys))))
-        work = [(models[family], rows[sample_of(*fit)]) for family, fit in longest.items()]
-        for model, grown in zip(models.values(), in_tasks(spark, _boost_alone, work)):
-            model.trees, model.gains = grown
-    else:
-        _boost_together(data, list(models.values()))
+    _boost_together(data, list(models.values()), rows_per_task)
     return [models[family_of(setting, fold)].prefix(data.features, setting.tree_count) for setting, fold in fits]

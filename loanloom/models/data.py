@@ -27,7 +27,6 @@ from loanloom.runtime import cached
 NO_FOLD = 0
 ROWS_WORTH_A_TASK = 4_000
 HELD_OUT_SCORES = f"setting_no int, {ID} bigint, fold_no int, {LABEL} int, prob_class_1 double"
-BINNED = "lot bigint, label int, bins binary"
 # A double holds a lot exactly without these last bits.
 _SPARE_LOT_BITS = 11
 
@@ -59,18 +58,6 @@ class Binned(NamedTuple):
     labels: np.ndarray
     bins: np.ndarray
 
-    @classmethod
-    def of(cls, table: pa.Table) -> "Binned":
-        """From at least one row of schema `BINNED`."""
-        bins = np.frombuffer(b"".join(table["bins"].to_numpy()), np.uint8).reshape(len(table), -1)
-        return cls(table["lot"].to_numpy(), table["label"].to_numpy(), bins)
-
-    def as_batch(self) -> pa.RecordBatch:
-        """The rows under schema `BINNED`."""
-        content = [None, pa.py_buffer(self.bins.tobytes())]
-        bins = pa.Array.from_buffers(pa.binary(self.bins.shape[1]), len(self.bins), content).cast(pa.binary())
-        return pa.record_batch({"lot": self.lots, "label": self.labels, "bins": bins})
-
 
 class FitRows(NamedTuple):
     """The rows that trees are fitted on: those outside a fold, up to a last lot for either label."""
@@ -163,11 +150,6 @@ class TrainingData:
         last_lots = [((int(found[label, quota - 1]) + 1) << _SPARE_LOT_BITS) - 1 for label, quota in quotas.items()]
         return FitRows(held_out, np.array(last_lots), np.array(list(quotas.values())), thresholds)
 
-    def binned(self, fit: FitRows) -> Binned:
-        """The rows of a fit in one piece, for a caller that has bounded their number."""
-        rows = self.blocks.mapInArrow(lambda batches: (fit.binned(b).as_batch() for b in blocks_in(batches)), BINNED)
-        return Binned.of(rows.toArrow())
-
     def sample(self, size: int, held_out: int = NO_FOLD) -> np.ndarray:
         """The features of `size` random rows outside a fold."""
         drawn = self.rows.where(f"fold != {held_out}").orderBy("lot").limit(size).toArrow()

@@ -153,7 +153,7 @@ def test_neither_labels_nor_features_of_the_held_out_fold_reach_its_model(spark,
 
 
 def test_the_row_bound_gives_a_stratified_sample_of_exactly_that_size(data):
-    rows = data.binned(data.fit_rows(1, 400, max_bins=4))
+    rows = fitted_rows(data, data.fit_rows(1, 400, max_bins=4))
     assert (len(rows.labels), rows.labels.sum()) == (400, round(400 * LABELS[FOLDS != 1].mean()))
     assert rows.bins.max() == 3
     (model,) = fit_models(data, [Forest(5, max_fit_rows=50)])
@@ -180,6 +180,12 @@ def test_a_forest_leaves_its_rows_in_spark_and_equals_one_grown_in_one_piece(dat
     assert len(model.nodes.left) == len(plain.nodes.left)
 
 
+def test_boosting_a_small_table_leaves_its_rows_in_spark(data, collected):
+    (model,) = fit_models(data, [Boosting(2, 0.2, 2)])
+    assert len(model.roots) == 2
+    assert collected and "bins" not in collected
+
+
 def test_leaves_keep_their_minimum_size(data):
     (model,) = fit_models(data, [Forest(12, 30, min_leaf_rows=200)])
     reached = walk(model.nodes, to_bins(MATRIX, model.thresholds), model.roots, model.depth)
