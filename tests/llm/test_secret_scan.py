@@ -22,7 +22,7 @@ BASE_RULES = (
 
 def plain_base_spans(text):
     found = [
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, length) in enumerate(BASE_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -50,6 +50,15 @@ def test_base_spans_follow_their_rules_and_all_stay(spark, tmp_path, as_if_large
         assert [span for span in row.spans.split(",") if span and not span.startswith("live:")] == base
 
 
+def test_an_assignment_is_reported_from_its_name_and_masked_from_its_value(spark, tmp_path):
+    docs = documents(spark, [(1, f'é token = "{OWN}"', "owner")], ", source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = secret_report(spark, str(tmp_path)).collect()
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:51,hex:11:51").hexdigest()
+    assert row.spans == "assign:2:51,hex:11:51,live:11:51"
+    assert redact_secrets(docs).first().text == 'é token = "<SECRET>"'
+
+
 def test_ownership_tells_examples_from_live_credentials(spark):
     found = find_secrets(owned(spark)).collect()
     verdicts = {row.doc_id: [secret[2:] for secret in row.secrets] for row in found}
