@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 from loanloom.llm.components import with_component
 from loanloom.llm.frames import (
     attach,
-    broadcast_if_small,
     digest,
     distinct_texts,
     map_texts,
@@ -28,6 +27,7 @@ from loanloom.llm.frames import (
 )
 from loanloom.llm.jaccard import BLOCK_MEMBERS, jaccard_links
 from loanloom.llm.passage_sketch import Sketcher
+from loanloom.llm.shared_keys import shared_places
 from loanloom.operators.skew import join_lookup
 from loanloom.runtime import keeps_only_result, materialize
 
@@ -42,8 +42,12 @@ _MATCH = ("rank", "start", "end", "word", "n_words", "original")
 _TEXTS_AT_ONCE = 128
 
 
+@keeps_only_result
 def _sketches(docs: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """Per distinct text: `text_key`, a shorter `text_no`, its smallest id as `first_id`, `n_words` and `keys`."""
+    """Per distinct text: `text_key`, its smallest id as `first_id`, `n_words` and the `places` of shared keys, if any.
+
+    The keys themselves, which are about as large as the texts, are not kept.
+    """
 
     def sketch(texts: pa.StringArray) -> list:
         return list(zip(*map(sketcher.keys, texts.to_pylist())))
@@ -52,17 +56,13 @@ def _sketches(docs: DataFrame, sketcher: Sketcher) -> DataFrame:
     texts = sketched.groupBy(digest(whole_text()).alias("text_key")).agg(
         F.min("doc_id").alias("first_id"), F.first("n_words").alias("n_words"), F.first("keys").alias("keys")
     )
-    return materialize(texts.withColumn("text_no", F.monotonically_increasing_id()))
+    numbered = materialize(texts.withColumn("text_no", F.monotonically_increasing_id()))
+    return numbered.join(shared_places(numbered), "text_no", "left").drop("text_no", "keys")
 
 
 def _collisions(sketches: DataFrame) -> DataFrame:
     """The texts that share a key with another, with the `places` of those keys and a `rank` by `first_id`."""
-    postings = sketches.select("text_no", F.posexplode("keys").alias("place", "key"))
-    # As a stored table it enters the join by a plain shuffle, whose hot partitions Spark splits.
-    shared = materialize(postings.groupBy("key").count().where("count > 1").select("key"))
-    colliding = postings.join(broadcast_if_small(shared), "key", "left_semi")
-    places = colliding.groupBy("text_no").agg(F.collect_list("place").alias("places"))
-    ordered = places.join(sketches, "text_no").orderBy(F.asc_nulls_last("first_id"), "text_key")
+    ordered = sketches.where("places IS NOT NULL").orderBy(F.asc_nulls_last("first_id"), "text_key")
     return materialize(ordered.select("text_key", "first_id", "places", F.monotonically_increasing_id().alias("rank")))
 
 
@@ -79,7 +79,7 @@ def _colliding_units(docs: DataFrame, collisions: DataFrame, sketcher: Sketcher)
                 rows = batch.slice(start, _TEXTS_AT_ONCE).to_pylist()
                 yield pa.RecordBatch.from_pylist([units_of(**row) for row in rows], schema)
 
-    texts = distinct_texts(docs, collisions).join(collisions, "text_key")
+    texts = distinct_texts(docs, materialize(collisions.select("text_key"))).join(collisions, "text_key")
     return materialize(texts.select("rank", "text", "places").mapInArrow(units, _UNITS))
 
 
