@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loanloom.fields import FEATURE_RULES
+from loanloom.models.data import FitRows
 from loanloom.plans import sql
 from loanloom.sources.tables import COLUMN_TYPES, schema_of
 
@@ -102,3 +103,10 @@ def average_precision(labels, scores) -> float:
     """The mean, over bad cases, of the precision at that case's score."""
     labels, scores = np.asarray(labels), np.asarray(scores)
     return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]]))
+
+
+def counted_binning(spark, monkeypatch):
+    """An accumulator of the rows that tasks turn into bins for fitting trees."""
+    counter, binned = spark.sparkContext.accumulator(0), FitRows.binned
+    monkeypatch.setattr(FitRows, "binned", lambda fit, block: counter.add(len(block.ids)) or binned(fit, block))
+    return counter
