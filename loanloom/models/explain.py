@@ -21,7 +21,7 @@ from loanloom.operators.partials import as_doubles, to_matrix
 from loanloom.operators.sampling import draw_distinct
 
 VARIATION_COUNT = 256
-_VARIATIONS_AT_ONCE = 4096
+_VARIATIONS_AT_ONCE = 32_768
 _PATTERN_PAIRS_AT_ONCE = 1 << 20
 
 
@@ -111,6 +111,7 @@ def local_surrogates(
     variation_count: int = VARIATION_COUNT,
     top_count: int = 10,
     seed: int = SEED,
+    varied_probability: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """Explain any model by a weighted linear fit to variations of each row (Ribeiro et al. 2016).
 
@@ -118,7 +119,8 @@ def local_surrogates(
     application. Each feature's column says how much keeping the row's own value adds to the chance
     of a bad loan. `intercept` plus all of them is `local_prediction`, `fit_r2` says how well the
     line fits, and `top_features` names the largest effects. All rows use the same subsets and
-    donors, so the regression is solved once and is a matrix product per row.
+    donors, so the regression is solved once and is a matrix product per row. A model that can
+    score variations without building them passes its `varied_probability`.
     """
     pair_count = variation_count // 2
     drawn = draw_distinct(filled, pair_count, seed).selectExpr("draw_no", *as_doubles(features)).collect()
@@ -134,9 +136,14 @@ def local_surrogates(
     ridge = np.diag([0.0, *[1.0] * 2 * len(features)])
     regression = np.linalg.solve(design.T * closeness @ design + ridge, design.T * closeness)
 
-    def explain_some(rows: np.ndarray) -> np.ndarray:
+    def chances_of(rows: np.ndarray) -> np.ndarray:
+        if varied_probability:
+            return varied_probability(rows, kept, donors)
         variations = np.where(kept.T[:, None, :], rows.T[:, :, None], donors.T[:, None, :])
-        chances = probability(np.ascontiguousarray(variations).reshape(len(features), -1).T).reshape(len(rows), -1)
+        return probability(np.ascontiguousarray(variations).reshape(len(features), -1).T).reshape(len(rows), -1)
+
+    def explain_some(rows: np.ndarray) -> np.ndarray:
+        chances = chances_of(rows)
         lines = chances @ regression.T
         unexplained = (chances - lines @ design.T) ** 2 @ closeness
         spread = (chances - np.average(chances, 1, closeness, keepdims=True)) ** 2 @ closeness

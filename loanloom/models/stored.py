@@ -21,6 +21,8 @@ INTERCEPT = "intercept"
 MAX_TERMS = 10_000
 MAX_LEAVES = 5_000_000
 _LEAF_BYTES_AT_ONCE = 16 << 20
+_VARIED_BYTES_AT_ONCE = 16
+_FEATURES_PER_TABLE = 5
 
 
 class Term(NamedTuple):
@@ -185,6 +187,28 @@ class LeafModel:
         """The chance of a bad loan for each row of a feature matrix."""
         return sigmoid(self.log_odds(matrix))
 
+    def varied_probability(self, rows: np.ndarray, kept: np.ndarray, donors: np.ndarray) -> np.ndarray:
+        """The `probability` per row and variation, which has the row's `kept` features and else its donor's.
+
+        No variation is built. Rows and donors are looked up once, and a row's masks are combined once
+        for every subset of a few features, from which each variation picks its own.
+        """
+        (masks, sums), log_odds = self._lookups, np.zeros((len(kept), len(rows)))
+        own_gaps, donor_gaps = ([p.searchsorted(c) for (p, _), c in zip(masks, side.T)] for side in (rows, donors))
+        tables = np.array_split(np.arange(len(masks)), math.ceil(len(masks) / _FEATURES_PER_TABLE))
+        for first in range(0, len(sums), _VARIED_BYTES_AT_ONCE):
+            allows = [whole[:, first : first + _VARIED_BYTES_AT_ONCE] for _, whole in masks]
+            donated = np.where(kept.T[:, :, None], 255, [own[gaps] for own, gaps in zip(allows, donor_gaps)])
+            reached = np.bitwise_and.reduce(donated)[:, :, None].repeat(len(rows), axis=2)
+            for features in tables:
+                by_subset = np.full((1, *reached.shape[1:]), 255, np.uint8)
+                for feature in features:
+                    by_subset = np.concatenate([by_subset, by_subset & allows[feature][own_gaps[feature]].T.copy()])
+                reached &= by_subset.take(kept[:, features] @ 2 ** np.arange(len(features)), axis=0)
+            for by_state, states in zip(sums[first:], reached.swapaxes(0, 1)):
+                log_odds += by_state.take(states, mode="clip")
+        return sigmoid(np.ascontiguousarray(log_odds.T))
+
     def score(self, filled: DataFrame) -> DataFrame:
         """Add `log_odds`, `prob_class_1` and `prediction`."""
         scored = filled.withColumn("log_odds", matrix_column(self.log_odds, self.features))

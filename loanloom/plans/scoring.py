@@ -160,4 +160,7 @@ def explain_local_surrogates(
     else:
         model, filled = _trees_and_filled_feed(spark, data_dir, fields)
     rows = spread(filled, ID, _BYTES_WORTH_EXPLAINING_APART)
-    return local_surrogates(rows, model.probability, model.features, variation_count, seed=seed)
+    varied = model.varied_probability if isinstance(model, LeafModel) else None
+    return local_surrogates(
+        rows, model.probability, model.features, variation_count, seed=seed, varied_probability=varied
+    )
