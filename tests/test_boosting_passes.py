@@ -12,3 +12,10 @@ def test_boosting_bins_each_row_once(spark, monkeypatch):
     with training_data(table_of(spark, MATRIX, LABELS).coalesce(2), NAMES) as data:
         fit_boosting(data, [(Boosting(3), NO_FOLD)])
     assert binned.value == len(LABELS)
+
+
+def test_all_settings_of_a_fold_share_its_binned_rows(spark, monkeypatch):
+    binned = counted_binning(spark, monkeypatch)
+    with training_data(table_of(spark, MATRIX, LABELS).coalesce(2), NAMES) as data:
+        fit_boosting(data, [(Boosting(2, 0.1, depth), fold) for depth in (1, 2) for fold in data.folds])
+    assert binned.value == len(data.folds) * len(LABELS)
