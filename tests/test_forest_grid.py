@@ -7,6 +7,7 @@ import numpy as np
 from loanloom.models.data import NO_FOLD, training_data
 from loanloom.models.forest import fit_forest, probabilities_of_cuts
 from loanloom.models.settings import Forest, expand_grid
+from tests.support import counted_binning
 from tests.test_tree_models import LABELS, MATRIX, NAMES, table_of
 
 
@@ -18,3 +19,10 @@ def test_one_walk_scores_every_size_and_depth(spark):
     for number, setting in cuts.items():
         alone = replace(forest, roots=forest.roots[: setting.tree_count], depth=setting.max_depth)
         np.testing.assert_allclose(found[number], alone.probability(MATRIX), atol=1e-12)
+
+
+def test_a_forest_on_a_sample_reads_the_other_rows_once(spark, monkeypatch):
+    binned = counted_binning(spark, monkeypatch)
+    with training_data(table_of(spark, MATRIX, LABELS).coalesce(2), NAMES) as data:
+        fit_forest(data, Forest(4, 8, max_fit_rows=300), NO_FOLD)
+    assert binned.value == len(LABELS)
