@@ -1,5 +1,8 @@
 """Boosting does the work on each row once, not once per pass."""
 
+import numpy as np
+
+from loanloom.models import boosting
 from loanloom.models.boosting import fit_boosting
 from loanloom.models.data import NO_FOLD, training_data
 from loanloom.models.settings import Boosting
@@ -19,3 +22,27 @@ def test_all_settings_of_a_fold_share_its_binned_rows(spark, monkeypatch):
     with training_data(table_of(spark, MATRIX, LABELS).coalesce(2), NAMES) as data:
         fit_boosting(data, [(Boosting(2, 0.1, depth), fold) for depth in (1, 2) for fold in data.folds])
     assert binned.value == len(data.folds) * len(LABELS)
+
+
+def test_a_pass_works_on_equal_rows_once_and_counts_all_copies(spark, monkeypatch):
+    counted, gradients = spark.sparkContext.accumulator(0j), boosting._gradients
+
+    def counting(labels, copies, *others):
+        counted.add(complex(len(labels), copies.sum()))
+        return gradients(labels, copies, *others)
+
+    monkeypatch.setattr(boosting, "_gradients", counting)
+    matrix = (MATRIX > 0.5).astype(float)
+    with training_data(table_of(spark, matrix, LABELS).repartition(3), NAMES) as data:
+        fit_boosting(data, [(Boosting(1, max_depth=1), NO_FOLD)], rows_per_task=1000)
+    assert counted.value == complex(len(np.unique(np.column_stack([matrix, LABELS]), axis=0)), len(LABELS))
+
+
+def test_log_odds_that_are_summed_anew_give_the_same_trees(spark, monkeypatch):
+    fits = [(Boosting(5, 0.3, 2), 1), (Boosting(2, 0.1, 3), 2)]
+    with training_data(table_of(spark, MATRIX, LABELS).coalesce(2), NAMES) as data:
+        expected = fit_boosting(data, fits)
+        monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 3)
+        monkeypatch.setattr(boosting, "CHECKPOINTS_PER_LINEAGE", 2)
+        found = fit_boosting(data, fits)
+    np.testing.assert_equal([tuple(model.nodes) for model in found], [tuple(model.nodes) for model in expected])
