@@ -4,7 +4,7 @@ import pytest
 
 from loanloom.plans.inputs import training_rows
 from loanloom.runtime import SMALL_TABLE_SETTING
-from loanloom.session import start_session
+from loanloom.session import TUNING_SETTINGS, configure, start_session
 from tests.support import sample_folder
 
 
@@ -34,6 +34,15 @@ def as_if_large(spark):
     spark.conf.unset(SMALL_TABLE_SETTING)
 
 
+@pytest.fixture
+def untuned(spark):
+    """The session without the library's tuning, like one that a caller has started itself."""
+    for key in TUNING_SETTINGS:
+        spark.conf.unset(key)
+    yield spark
+    configure(spark, TUNING_SETTINGS)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return sample_folder("sf0.001")
