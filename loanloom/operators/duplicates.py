cleaning_qc_report: report on the clean table without reading it back

Symptom: The report read the written table twice and shuffled all its rows to count duplicates, although the same rows had just been cached as groups.
Evidence: On 1.5 million applications, the read-backs were 2,716,348 of 4,217,700 rows read and 79 of 173 MB shuffled, and held the largest task (59 MB).
Fix: Let the write fill the cached groups, then make the report from them. The duplicate count shuffles row hashes first and compares whole rows only if a hash recurs, so it stays exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 861 -> 525 s, shuffle 1.74 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 20.31 -> 8.31 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4181 -> 2287 s, shuffle 9.19 -> 6.19 GB, spill 7.51 -> 4.69 GB, read 97.62 -> 49.32 GB, longest task 69 -> 42 s, peak JVM execution memory of a task 1544 -> 839 MB; with hot keys, at 1 GB of input CPU 861 -> 549 s, shuffle 1.75 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 20.33 -> 8.33 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -20,8 +20,16 @@ def keep_first_copy(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return aggregate(df, columns, **{ID: f"min({ID})"}).selectExpr(ID, *map(quoted, columns))
 
 
-def duplicate_count(df: DataFrame, columns: Sequence[str]) -> int:
-    """How many rows repeat another row in `columns`."""
+def duplicate_count(df: DataFrame, columns: Sequence[str], likely_distinct: bool = False) -> int:
+    """How many rows repeat another row in `columns`.
+
+    Of a table that is `likely_distinct`, only a hash of each row is shuffled at first. If a hash
+    recurs, the rows themselves are compared, so the count is exact either way.
+    """
+    if likely_distinct:
+        hashes = df.selectExpr(f"xxhash64({', '.join(map(quoted, columns))}) AS row_hash")
+        if duplicate_count(hashes, ["row_hash"]) == 0:
+            return 0
     copies = aggregate(df, columns, _copies="count(*)")
     return aggregate(copies, [], surplus="coalesce(sum(_copies - 1), 0)").first().surplus
 

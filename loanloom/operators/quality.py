@@ -138,11 +138,11 @@ def completeness(df: DataFrame) -> dict:
     }
 
 
-def table_summary(df: DataFrame) -> dict:
-    """`completeness`, and the number of rows that repeat another one apart from the id."""
+def table_summary(df: DataFrame, likely_distinct: bool = False) -> dict:
+    """`completeness`, and the `duplicate_count` of rows that repeat another one apart from the id."""
     summary, duplicates = concurrently(
         df.sparkSession,
         lambda: completeness(df),
-        lambda: duplicate_count(df, [name for name in df.columns if name != ID]),
+        lambda: duplicate_count(df, [name for name in df.columns if name != ID], likely_distinct),
     )
     return summary | {"duplicates": duplicates}

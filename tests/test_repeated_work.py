@@ -3,8 +3,11 @@
 import pytest
 
 from loanloom.fields import FEATURES
+from loanloom.operators.duplicates import duplicate_count
+from loanloom.operators.quality import table_summary
 from loanloom.plans import cleaning
-from tests.support import add_rows, applicant, rows_of
+from loanloom.runtime import small_table
+from tests.support import add_rows, applicant, read_json, rows_of
 
 # These rows, with their corrupted cells and repeated ids, are made up for the tests.
 ODD_LOANS = [
@@ -52,3 +55,28 @@ def test_the_passes_of_strict_cleaning_read_values_that_are_already_valid(spark,
 )
 def test_null_repeated_and_no_rows_are_accounted_for(untuned, tmp_path, loans, account):
     assert rows_of(cleaning.cleaning_qc_report(untuned, add_rows(tmp_path, "applications", loans))) == [account]
+
+
+@pytest.mark.parametrize("loans", [ODD_LOANS, []])
+def test_the_quality_report_describes_the_clean_table_without_reading_it_back(spark, tmp_path, plans_given_to, loans):
+    plans, output = plans_given_to(cleaning, "table_summary"), tmp_path / "out"
+    cleaning.cleaning_qc_report(spark, add_rows(tmp_path, "applications", loans), str(output))
+    stored = table_summary(spark.read.parquet(str(output / "clean_table.parquet")))
+    assert stored.items() <= read_json(output / "qc_report.json").items()
+    assert ["InMemoryRelation" in plan for plan in plans] == [True]
+
+
+@pytest.mark.parametrize(
+    ("rows", "duplicates"),
+    [
+        ([], 0),
+        ([(1.0, 2.0), (2.0, 1.0)], 0),
+        # Spark's hash skips nulls, so these two different rows have the same one.
+        ([(1.0, None), (None, 1.0)], 0),
+        ([(0.0, 1.0), (-0.0, 1.0)], 1),
+        ([(1.0, None), (None, 1.0), (None, 1.0), (None, None), (None, None)], 2),
+    ],
+)
+def test_duplicates_are_counted_exactly_where_none_are_expected(spark, rows, duplicates):
+    table = small_table(spark, rows, "a double, `b.c` double")
+    assert duplicate_count(table, table.columns, likely_distinct=True) == duplicates
