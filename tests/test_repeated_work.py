@@ -4,6 +4,7 @@ import pytest
 
 from loanloom.fields import FEATURES
 from loanloom.operators.duplicates import duplicate_count
+from loanloom.operators.imputation import Imputer
 from loanloom.operators.quality import table_summary
 from loanloom.plans import cleaning
 from loanloom.runtime import small_table
@@ -80,3 +81,22 @@ def test_the_quality_report_describes_the_clean_table_without_reading_it_back(sp
 def test_duplicates_are_counted_exactly_where_none_are_expected(spark, rows, duplicates):
     table = small_table(spark, rows, "a double, `b.c` double")
     assert duplicate_count(table, table.columns, likely_distinct=True) == duplicates
+
+
+def test_fill_values_are_learned_only_once_the_distinct_rows_are_cached(spark, tmp_path, plans_given_to):
+    plans = plans_given_to(Imputer, "fit")
+    cleaning.process_applications(spark, add_rows(tmp_path, "applications", ODD_LOANS))
+    # Spark knows the number of rows only of a cache that has been filled.
+    assert ["rowCount=6" in plan.splitlines()[0] for plan in plans] == [True]
+
+
+@pytest.mark.parametrize(("loans", "rows", "duplicates"), [(ODD_LOANS, 3, 1), (ODD_LOANS[-1:], 0, 0), ([], 0, 0)])
+def test_the_summary_describes_the_processed_table_without_reading_it_back(
+    untuned, tmp_path, plans_given_to, loans, rows, duplicates
+):
+    plans, output = plans_given_to(cleaning, "table_summary"), tmp_path / "out"
+    stored = cleaning.process_applications(untuned, add_rows(tmp_path, "applications", loans), str(output))
+    summary = read_json(output / "processed_summary.json")
+    assert summary == table_summary(stored) | {"input_shape": [len(loans), 25]}
+    assert (summary["shape"], summary["duplicates"]) == ([rows, 21], duplicates)
+    assert ["InMemoryRelation" in plan for plan in plans] == [True]
