@@ -2,8 +2,10 @@
 
 import pytest
 
-from loanloom.fields import FEATURES
+from loanloom.fields import FEATURES, ID, LABEL
+from loanloom.models.preparation import FeatureConfig, fit_features
 from loanloom.operators.duplicates import duplicate_count
+from loanloom.operators.features import QuartileBins
 from loanloom.operators.imputation import Imputer
 from loanloom.operators.quality import table_summary
 from loanloom.plans import cleaning
@@ -40,6 +42,20 @@ def plans_given_to(monkeypatch, capsys):
     return watch
 
 
+@pytest.fixture
+def odd_processed(spark):
+    """Made-up processed rows with repeated ids, null labels, and null or stray numbers in few and many categories."""
+    return spark.range(0, 200, 1, 2).selectExpr(
+        f"id % 150 AS {ID}",
+        "if(id % 11 = 0, NULL, double(id % 37)) AS hoehe",
+        "if(id % 7 = 0, NULL, double(id % 4)) AS laufkont",
+        "CASE id % 18 WHEN 0 THEN NULL WHEN 3 THEN double('nan') ELSE id % 18 / 2 - 1 END AS verw",
+        "double(id % 13) AS moral",
+        "double(NULL) AS telef",
+        f"if(id % 17 = 0, NULL, int(id % 3 = 0)) AS {LABEL}",
+    )
+
+
 def test_the_passes_of_strict_cleaning_read_values_that_are_already_valid(spark, data_dir, plans_given_to):
     plans = plans_given_to(cleaning, "strict_groups")
     cleaning.cleaning_qc_report(spark, data_dir)
@@ -100,3 +116,37 @@ def test_the_summary_describes_the_processed_table_without_reading_it_back(
     assert summary == table_summary(stored) | {"input_shape": [len(loans), 25]}
     assert (summary["shape"], summary["duplicates"]) == ([rows, 21], duplicates)
     assert ["InMemoryRelation" in plan for plan in plans] == [True]
+
+
+def test_one_scan_after_the_quartiles_shortlists_and_scores_all_candidates(spark, odd_processed):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    table = odd_processed.mapInArrow(counting, odd_processed.schema)
+    QuartileBins.fit(table, ["hoehe"])
+    for_quartiles, rows_read.value = rows_read.value, 0
+    fit_features(table, FeatureConfig(), codes_are_valid=False)
+    assert rows_read.value == for_quartiles + odd_processed.count()
+
+
+def assert_scored_like_encoded_rows(table):
+    shortlisted, whole = (fit_features(table, FeatureConfig(6), codes_are_valid=valid) for valid in (False, True))
+    assert shortlisted.names == whole.names
+    assert shortlisted.ranking.scores.items() <= whole.ranking.scores.items()
+    assert all(name.startswith(("verw_", "moral_")) for name in {*whole.ranking.scores} - {*shortlisted.ranking.scores})
+
+
+@pytest.mark.parametrize(
+    ("kept", "dropped"), [("true", []), ("false", []), ("true", ["laufkont", "verw", "moral", "telef"])]
+)
+def test_scores_from_counts_equal_those_of_the_encoded_rows(odd_processed, kept, dropped):
+    assert_scored_like_encoded_rows(odd_processed.where(kept).drop(*dropped))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_scores_from_counts_hold_for_a_large_dictionary(odd_processed):
+    assert_scored_like_encoded_rows(odd_processed)
